@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.journal import POSTING_KEY
+from tallybook.operators.journal import POSTING_KEY, first_per_number, numbered_lines
 from tallybook.operators.statements import CLASS_TOTALS, MONTH_KEY, accumulate, with_results
 from tallybook.operators.updates import (
-    corrections,
+    latest_corrections,
     monthly_changes,
     restated_months,
     sheet_differences,
-    unbooked_lines,
+    unbooked,
+    with_actions,
 )
 from tallybook.sources.folders import Folder
 from tallybook.sources.stored import StoredTable
@@ -34,12 +35,13 @@ class StoredBooks:
 
     def merge(self, lines: DataFrame) -> None:
         """Insert the lines whose number is not booked yet; booked rows stay as they are."""
-        new_rows = unbooked_lines(lines, self.read()).selectExpr("*", "string(NULL) AS subject")
+        earliest = materialize(first_per_number(numbered_lines(lines)))
+        new_rows = unbooked(earliest, self.read()).selectExpr("*", "string(NULL) AS subject")
         self.table.append(new_rows, self.table.next_version())
 
     def correct(self, lines: DataFrame) -> DataFrame:
         """Replace or insert the rows that lines name by number, and return what each line did."""
-        applied = materialize(corrections(lines, self.read()))
+        applied = materialize(with_actions(materialize(latest_corrections(lines)), self.read()))
         self.table.upsert(applied.where("action != 'unchanged'"), self.table.next_version())
         return applied.drop("subject")
 
@@ -76,13 +78,14 @@ class StoredSheet:
 
     def fold(self, lines: DataFrame, version: int) -> None:
         """Count each unbooked number's earliest line, withdrawing a later one that arrived before it."""
-        counted = self.lines.read(before=version).selectExpr(*POSTING_KEY, "line_id AS counted_line_id")
-        earliest = (
-            unbooked_lines(lines, self.postings)
-            .join(counted, POSTING_KEY, "left")
+        earliest = materialize(first_per_number(numbered_lines(lines)).drop("remarks"), self.lines.folder.spark)
+        counted = self.lines.read(before=version, matching=earliest.select(*POSTING_KEY))
+        winners = (
+            unbooked(earliest, self.postings)
+            .join(counted.selectExpr(*POSTING_KEY, "line_id AS counted_line_id"), POSTING_KEY, "left")
             .where("counted_line_id IS NULL OR line_id < counted_line_id")
         )
-        self.lines.upsert(earliest, version)
+        self.lines.upsert(winners, version)
         for pending in range(self.months.next_version(), version + 1):
             self._restate(pending)
 

@@ -107,20 +107,18 @@ class ClosingCycle:
         return self.spark.read.parquet(folder.path)
 
     def _process(self, folder: Folder) -> None:
-        records, members = run_together(
+        records, newest = run_together(
             self.spark,
             lambda: materialize(text_records(self.journal_files)),
-            lambda: materialize(charts.newest_charts(self.chart_files).drop("description")),
-        )
-        journal = processed_journal(
-            records, charts.account_names(members), UPLOAD_ORDER, self.rules.layout, self.rules.keep_legs
+            lambda: materialize(charts.newest_charts(self.chart_files)),
         )
+        journal = processed_journal(records, newest, UPLOAD_ORDER, self.rules.layout, self.rules.keep_legs)
         journal = write_table(journal.select(*PROCESSED_COLUMNS), folder)
         run_together(
             self.spark,
             lambda: export_journal(journal, self.outputs.processed),
             lambda: write_table(rejected_lines(records), self.outputs.reports / "quarantine"),
-            lambda: report_chart_gaps(journal, members, self.outputs.reports),
+            lambda: report_chart_gaps(journal, newest, self.outputs.reports),
         )
 
     def _balance(self, folder: Folder) -> None:
@@ -146,8 +144,8 @@ def export_sheet(sheet: DataFrame, folder: Folder) -> DataFrame:
     return read_csv(folder, wide.schema)
 
 
-def report_chart_gaps(journal: DataFrame, members: DataFrame, reports: Folder) -> None:
+def report_chart_gaps(journal: DataFrame, newest: DataFrame, reports: Folder) -> None:
     """List the accounts that a journal uses without a name, and the charts that could not be read."""
     unnamed = journal.where("subject IS NULL").groupBy(*charts.ACCOUNT_KEY).agg(F.count("*").alias("row_count"))
     write_table(unnamed, reports / "unknown_codes")
-    write_table(charts.unreadable_charts(members), reports / "unreadable_charts")
+    write_table(charts.unreadable_charts(newest), reports / "unreadable_charts")

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _TAG = "s"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
@@ -35,28 +36,32 @@ def parse_object(text: Column | str) -> Column:
 
 
 def members(value: Column) -> Column:
-    """The ``(name, value)`` members of an object in their order; null if the value is no object.
+    """The ``(name, value)`` members of an object in their order; none if the value is no object.
 
     A repeated name counts once, at its first place, with its last value.
     """
-    return _once(F.from_json(_only_objects(value), "map<string,string>"), _distinct_members)
+    return _once(F.from_json(_object_or_empty(value), "map<string,string>"), _distinct_members)
 
 
-def string_fields(value: Column, *names: str) -> Column:
-    """Generate one column per named field of an object, null unless the field is a JSON string.
+def string_fields(all_members: Column, *fields: str) -> Column:
+    """For each member, its name and the given fields of its value, null unless they are JSON strings.
 
-    As a generator it also keeps later filters from being pushed down into a second parse.
+    The values are joined into one JSON array, since starting a parser costs more than one value does.
     """
-    parsed = F.from_json(_only_objects(value), ", ".join(f"{_TAG}{name} string" for name in names))
+    schema = ArrayType(StructType([StructField(_TAG + field, StringType()) for field in fields]))
 
-    def texts(found: Column) -> Column:
-        return F.struct(*(_text(found[_TAG + name]).alias(name) for name in names))
+    def describe(member: Column, found: Column) -> Column:
+        return F.struct(member["name"].alias("key"), *(_text(found[_TAG + field]).alias(field) for field in fields))
 
-    return F.inline(F.transform(F.array(parsed), texts))
+    def describe_all(listed: Column) -> Column:
+        values = F.array_join(F.transform(listed["value"], _object_or_empty), ",")
+        return F.zip_with(listed, F.from_json(F.concat(F.lit("["), values, F.lit("]")), schema), describe)
 
+    return _once(all_members, describe_all)
 
-def _only_objects(value: Column) -> Column:
-    return F.when(value.startswith("{"), value)
+
+def _object_or_empty(value: Column) -> Column:
+    return F.when(value.startswith("{"), value).otherwise("{}")
 
 
 def _text(value: Column) -> Column:

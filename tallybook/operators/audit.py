@@ -78,7 +78,7 @@ def profit_transfers(postings: DataFrame) -> DataFrame:
             *MONTH_KEY,
             "profit",
             "transferred",
-            "CASE WHEN NOT has_transfer THEN 'missing' WHEN transferred = profit THEN 'ok' ELSE 'differs' END AS status",
+            "if(has_transfer, if(transferred = profit, 'ok', 'differs'), 'missing') AS status",
             "profit - transferred AS untransferred",
         )
         .transform(accumulate, ["untransferred"])

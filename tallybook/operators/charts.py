@@ -1,9 +1,14 @@
-"""Account names and categories: current lookups, their history and checks against the books."""
+"""Account names and categories: current lookups, their history and checks against the books.
+
+``charts`` below is chart files in indexed form: one row per file and code, with the first name in
+file order as ``subject`` and the code's ``name_count``. One further row with a null code stands for
+a file's other members, or for the file itself if it has none, so no file is lost from sight.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.money import or_zero
+from tallybook.functions.money import or_zero, sum_where
 from tallybook.functions.periods import utc_day
 from tallybook.operators.rows import join_lookup, keep_first, keep_last
 from tallybook.operators.running import previous, total, with_running
@@ -13,28 +18,33 @@ from tallybook.workspace import materialize
 ACCOUNT_KEY = ["ledger_id", "subject_code"]
 
 
+def all_charts(chart_files: DataFrame) -> DataFrame:
+    """Every chart file in indexed form. Placing whole files first spares their members a shuffle."""
+    return _index(chart_files.repartition("file_id"))
+
+
 def newest_charts(chart_files: DataFrame) -> DataFrame:
-    """The ``chart_members`` of each ledger's newest file. Older files never stand in and are not parsed."""
-    files = chart_files.select("ledger_id", "file_id", "json_text")
-    return chart_members(keep_last(files, ["ledger_id"], ["file_id"]))
+    """Each ledger's newest file in indexed form. Older files never stand in and are not parsed."""
+    return _index(keep_last(chart_files.select("ledger_id", "file_id", "json_text"), ["ledger_id"], ["file_id"]))
 
 
-def account_names(members: DataFrame) -> DataFrame:
-    """One row per chart file and code: the first name in file order, and how many names it has."""
-    accounts = members.where("subject_code IS NOT NULL").select(*ACCOUNT_KEY, "file_id", "subject", "member_no")
-    named = keep_first(accounts, [*ACCOUNT_KEY, "file_id"], ["member_no"], name_count=F.count("*").cast("int"))
-    return named.select(*ACCOUNT_KEY, "subject", "name_count", "file_id")
+def account_names(charts: DataFrame) -> DataFrame:
+    return charts.where("subject_code IS NOT NULL").select(*ACCOUNT_KEY, "subject", "name_count", "file_id")
 
 
-def attach_subjects(rows: DataFrame, names: DataFrame) -> DataFrame:
-    """Add each row's account name as ``subject``, null if its ledger's chart lacks the code."""
-    return join_lookup(rows, names.select(*ACCOUNT_KEY, "subject"), ACCOUNT_KEY)
+def unreadable_charts(charts: DataFrame) -> DataFrame:
+    return charts.where("NOT is_readable").select("file_id", "ledger_id")
+
+
+def attach_subjects(rows: DataFrame, charts: DataFrame) -> DataFrame:
+    """Add each row's account name as ``subject`` from one chart per ledger, null if that lacks the code."""
+    return join_lookup(rows, account_names(charts).select(*ACCOUNT_KEY, "subject"), ACCOUNT_KEY)
 
 
 def unknown_accounts(rows: DataFrame, charts: DataFrame) -> DataFrame:
-    """The rows whose code has no name in ``charts``, one chart per ledger, with the ``cause``."""
-    unnamed = attach_subjects(rows, account_names(charts)).where("subject IS NULL")
-    files = charts.select("ledger_id", "is_readable").distinct()
+    """The rows that ``attach_subjects`` leaves without a name, with the ``cause``."""
+    unnamed = attach_subjects(rows, charts).where("subject IS NULL")
+    files = _one_row_per_file(charts).select("ledger_id", "is_readable")
     cause = (
         F.when(F.col("is_readable"), "unknown_code")
         .when(~F.col("is_readable"), "unreadable_chart")
@@ -43,10 +53,6 @@ def unknown_accounts(rows: DataFrame, charts: DataFrame) -> DataFrame:
     return join_lookup(unnamed, files, ["ledger_id"]).select(*rows.columns, cause.alias("cause"))
 
 
-def unreadable_charts(members: DataFrame) -> DataFrame:
-    return members.where("NOT is_readable").select("file_id", "ledger_id")
-
-
 def attach_categories(rows: DataFrame, ledgers: DataFrame, category_files: DataFrame) -> DataFrame:
     """Add ``category`` and ``subject`` from the nested chart of each ledger's scheme, or empty text."""
     listed = category_accounts(category_files).where("is_first").drop("category_no", "is_first")
@@ -60,17 +66,11 @@ def attach_categories(rows: DataFrame, ledgers: DataFrame, category_files: DataF
 
 def chart_health(chart_files: DataFrame) -> DataFrame:
     """One row per chart file, with what lookups would silently pass over in it."""
-    file_key = ["file_id", "ledger_id", "is_missing", "is_readable"]
-    files = (
-        chart_members(chart_files.selectExpr("*", "json_text IS NULL AS is_missing"))
-        .groupBy(*file_key)
-        .agg(F.count("member_no").alias("member_count"), F.sort_array(F.collect_list("subject_code")).alias("ids"))
-    )
-    repeats = F.filter("ids", lambda code, at: code == F.get("ids", at + 1))
+    is_account = F.col("subject_code").isNotNull()
     counts = {
-        "account_count": F.array_size("ids"),
-        "skipped_members": F.col("member_count").cast("int") - F.array_size("ids"),
-        "repeated_ids": F.array_size(F.array_distinct(repeats)),
+        "account_count": sum_where(is_account, "name_count"),
+        "skipped_members": sum_where(~is_account, "name_count"),
+        "repeated_ids": F.count_if(is_account & (F.col("name_count") > 1)),
     }
     status = F.expr(
         """CASE WHEN is_missing THEN 'missing'
@@ -81,7 +81,9 @@ def chart_health(chart_files: DataFrame) -> DataFrame:
     )
     newest = chart_files.groupBy("ledger_id").agg(F.max("file_id").alias("newest_file_id"))
     return (
-        files.withColumns({name: F.when(F.col("is_readable"), count) for name, count in counts.items()})
+        all_charts(chart_files.selectExpr("*", "json_text IS NULL AS is_missing"))
+        .groupBy("file_id", "ledger_id", "is_missing", "is_readable")
+        .agg(*(F.when(F.col("is_readable"), count.cast("int")).alias(name) for name, count in counts.items()))
         .transform(join_lookup, newest, ["ledger_id"])
         .withColumns({"status": status, "is_newest": F.col("file_id") == F.col("newest_file_id")})
         .select("file_id", "ledger_id", "status", *counts, "is_newest")
@@ -90,15 +92,11 @@ def chart_health(chart_files: DataFrame) -> DataFrame:
 
 def name_history(chart_files: DataFrame) -> DataFrame:
     """One row per run of consecutive readable uploads in which an account keeps the same name."""
-    members = materialize(chart_members(chart_files).drop("description"))
+    charts = materialize(all_charts(chart_files)).where("is_readable")
     following = previous(F.struct("file_id", "uploaded_at"))
-    uploads = _readable_uploads(members).withColumn("newest_first", F.bitwise_not("file_id"))
+    uploads = _one_row_per_file(charts).withColumn("newest_first", F.bitwise_not("file_id"))
     uploads = with_running(uploads, ["ledger_id"], ["newest_first"], {"next_upload": following})
-    names = materialize(
-        account_names(members)
-        .drop("name_count")
-        .join(uploads.select("file_id", "uploaded_at", "next_upload"), "file_id")
-    )
+    names = materialize(account_names(charts).join(uploads.select("file_id", "uploaded_at", "next_upload"), "file_id"))
 
     expected = previous(F.struct(F.col("next_upload.file_id"), "subject"))
     starts_run = ~F.col("expected").eqNullSafe(F.struct("file_id", "subject"))
@@ -114,16 +112,16 @@ def name_history(chart_files: DataFrame) -> DataFrame:
 
 def stale_names(postings: DataFrame, chart_files: DataFrame) -> DataFrame:
     """The postings whose booked name differs from the chart that was in force on their date."""
-    members = materialize(chart_members(chart_files).drop("description"))
+    charts = materialize(all_charts(chart_files)).where("is_readable")
     by_day = Window.partitionBy("ledger_id").orderBy("from_day")
     in_force = (
-        _readable_uploads(members)
+        _one_row_per_file(charts)
         .groupBy("ledger_id", utc_day("uploaded_at").alias("from_day"))
         .agg(F.max("file_id").alias("file_id"))
         .withColumns({"file_id": F.max("file_id").over(by_day), "until_day": F.lead("from_day").over(by_day)})
     )
     on_that_day = F.expr("posting_date >= from_day AND (until_day IS NULL OR posting_date < until_day)")
-    names = account_names(members).selectExpr("file_id", "subject_code", "subject AS new_subject")
+    names = account_names(charts).selectExpr("file_id", "subject_code", "subject AS new_subject")
     return (
         join_lookup(postings, in_force, ["ledger_id"], where=on_that_day)
         .transform(join_lookup, names, ["file_id", "subject_code"])
@@ -148,6 +146,11 @@ def dormant_accounts(names: DataFrame, postings: DataFrame, idle_limit: int = 18
     )
 
 
-def _readable_uploads(members: DataFrame) -> DataFrame:
-    first_rows = members.where("is_readable AND coalesce(member_no, 1) = 1")
-    return first_rows.select("ledger_id", "file_id", "uploaded_at")
+def _index(chart_files: DataFrame) -> DataFrame:
+    members = chart_members(chart_files).drop("description")
+    file_and_code = [name for name in members.columns if name not in ("member_no", "subject")]
+    return keep_first(members, file_and_code, ["member_no"], name_count=F.count("member_no").cast("int"))
+
+
+def _one_row_per_file(charts: DataFrame) -> DataFrame:
+    return charts.where("member_no = 1 OR member_no IS NULL")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.accounts import ASSET, EXPENSE, INCOME, in_class
-from tallybook.functions.money import sum_credits, sum_debits
 from tallybook.functions.numbering import entry_no
 from tallybook.operators.rows import stack
 from tallybook.workspace import materialize, materialize_observing
@@ -17,10 +16,18 @@ _ENTRY_KEY = ["ledger_id", "entry_no"]
 
 def account_flows(postings: DataFrame) -> DataFrame:
     """How much went from each account to each other one. A credit is shared out over its entry's debits."""
+
+    def per_account(legs: DataFrame, code: str, amount: str) -> DataFrame:
+        return legs.repartition(*_ENTRY_KEY).groupBy(*_ENTRY_KEY, code).agg(F.sum(amount).alias(amount))
+
+    credits, debits = _entry_sides(postings)
+    debit_share = F.col("debit") / F.sum("debit").over(Window.partitionBy(*_ENTRY_KEY))
     return (
-        _entry_links(postings)
+        per_account(debits, "to_code", "debit")
+        .withColumn("share", debit_share)
+        .join(per_account(credits, "from_code", "credit"), _ENTRY_KEY)
         .groupBy(*LINK_KEY)
-        .agg(F.expr("sum(credit * (debit / entry_debits)) AS flow"), F.count("*").alias("entry_count"))
+        .agg(F.expr("sum(credit * share) AS flow"), F.count("*").alias("entry_count"))
     )
 
 
@@ -31,8 +38,9 @@ def fund_trace(postings: DataFrame) -> DataFrame:
     links and extends only the arrivals that the last pass improved.
     """
     key = ["ledger_id", "source_code", "reached_code"]
+    credits, debits = _entry_sides(postings)
     links = materialize(
-        _entry_links(postings, "posting_date")
+        credits.join(debits, _ENTRY_KEY)
         .where("from_code != to_code")
         .groupBy(*LINK_KEY)
         .agg(F.collect_set("posting_date").alias("dates"))
@@ -112,24 +120,13 @@ def _look_through(flows: DataFrame, mixes: DataFrame) -> DataFrame:
     )
 
 
-def _entry_links(postings: DataFrame, *debit_details: str) -> DataFrame:
-    """One row per entry, credited account and debited account, with further columns of the debit.
+def _entry_sides(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The credits and the debits by entry.
 
-    An entry's legs differ in the last digit of their number, so there are only a few to gather.
+    An entry's legs differ in the last digit of their number, so joining its sides gives a few rows.
     """
-    credit = F.struct(F.col("subject_code").alias("from_code"), "credit")
-    debit = F.struct(F.col("subject_code").alias("to_code"), "debit", *debit_details)
+    legs = postings.withColumn("entry_no", entry_no())
     return (
-        postings.withColumn("entry_no", entry_no())
-        .repartition(*_ENTRY_KEY)
-        .groupBy(*_ENTRY_KEY, "subject_code", *debit_details)
-        .agg(sum_credits().alias("credit"), sum_debits().alias("debit"))
-        .groupBy(*_ENTRY_KEY)
-        .agg(
-            F.collect_list(F.when(F.col("credit") > 0, credit)).alias("credits"),
-            F.collect_list(F.when(F.col("debit") > 0, debit)).alias("debits"),
-            F.sum("debit").alias("entry_debits"),
-        )
-        .select("*", F.inline("credits"))
-        .select("*", F.inline("debits"))
+        legs.where("amount < 0").selectExpr(*_ENTRY_KEY, "subject_code AS from_code", "-amount AS credit"),
+        legs.where("amount > 0").selectExpr(*_ENTRY_KEY, "subject_code AS to_code", "amount AS debit", "posting_date"),
     )

@@ -65,12 +65,12 @@ def with_calendar(rows: DataFrame) -> DataFrame:
 
 def processed_journal(
     lines: DataFrame,
-    names: DataFrame,
+    charts: DataFrame,
     order: Sequence[str] = TYPED_ORDER,
     layout: Layout = Layout.SIGN_LAST,
     keep_legs: bool = False,
 ) -> DataFrame:
-    """The valid lines, numbered, deduplicated, named from ``names`` and given calendar columns.
+    """The valid lines, numbered, deduplicated, named from their ledger's chart and given calendar columns.
 
     By default one line is kept per number. ``keep_legs`` loses no money instead: it pads dates
     before numbering and drops only true repeats.
@@ -79,7 +79,7 @@ def processed_journal(
     return (
         numbered_lines(lines, layout, pad_dates=keep_legs)
         .transform(deduplicate, order)
-        .transform(attach_subjects, names)
+        .transform(attach_subjects, charts)
         .transform(with_calendar)
     )
 

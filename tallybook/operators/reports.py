@@ -31,12 +31,15 @@ def trial_balance(postings: DataFrame) -> DataFrame:
         accounts.join(years, "ledger_id")
         .where("posting_year >= used_in AND (next_used_in IS NULL OR posting_year < next_used_in)")
         .selectExpr(
-            "*",
+            "ledger_id",
+            "posting_year",
+            "subject_code",
+            "closing - if(posting_year = used_in, year_debits - year_credits, 0) AS opening",
             "if(posting_year = used_in, year_debits, 0) AS debits",
             "if(posting_year = used_in, year_credits, 0) AS credits",
+            "closing",
+            "out_of_balance",
         )
-        .withColumn("opening", F.expr("closing - debits + credits"))
-        .select("ledger_id", "posting_year", "subject_code", "opening", "debits", "credits", "closing", "out_of_balance")
     )
 
 

@@ -141,16 +141,17 @@ def account_grid(pivot: DataFrame) -> DataFrame:
 def wide_sheet(pivot: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
     """Pivot or sheet rows with one column per code; by default all codes in use, ascending."""
     codes = distinct_codes(_ledger_codes(pivot)) if codes is None else codes
-    movements = F.col("movements")
-    cells = (or_zero(movements[code]).alias(code) for code in codes)
-    return pivot.select("ledger_id", year_month("month").alias("year_month"), *cells, *_figures(pivot))
+    # One lookup per column would generate more code than the JVM compiles, so the row is built as an array.
+    dense = pivot.withColumn("cells", _cells(F.lit(list(codes)).cast("array<string>")))
+    cells = (f"cells[{at}] AS `{code.replace('`', '``')}`" for at, code in enumerate(codes))
+    return spell_months(dense).selectExpr("ledger_id", "year_month", *cells, *_figures(pivot))
 
 
 def pivot_lines(pivot: DataFrame) -> DataFrame:
     """Each ledger's own pivot as numbered CSV lines. Line 0 is the header, naming only its own codes."""
     by_month = Window.partitionBy("ledger_id").orderBy("month")
     codes = _ledger_codes(pivot).groupBy("ledger_id").agg(F.sort_array(F.collect_set("subject_code")).alias("codes"))
-    cells = F.transform("codes", lambda code: or_zero(F.col("movements")[code]).cast("string"))
+    cells = _cells(F.col("codes")).cast("array<string>")
     headers = codes.select(
         "ledger_id", F.lit(0).alias("line_no"), F.concat_ws(",", F.lit("YearMonth"), "codes").alias("csv_line")
     )
@@ -201,6 +202,10 @@ def classified_accounts(postings: DataFrame) -> DataFrame:
     )
 
 
+def _cells(codes: Column) -> Column:
+    return F.transform(codes, lambda code: or_zero(F.col("movements")[code]))
+
+
 def _ledger_codes(pivot: DataFrame) -> DataFrame:
     return pivot.select("ledger_id", F.explode(F.map_keys("movements")).alias("subject_code"))
 

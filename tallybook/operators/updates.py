@@ -4,33 +4,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import or_zero
-from tallybook.operators.journal import POSTING_COLUMNS, POSTING_KEY, first_per_number, numbered_lines
+from tallybook.operators.journal import POSTING_COLUMNS, POSTING_KEY, numbered_lines
 from tallybook.operators.rows import keep_last, stack
 from tallybook.operators.statements import CLASS_TOTALS, MONTH_KEY, class_sums, with_month
 
 _VALUES = [name for name in POSTING_COLUMNS if name not in POSTING_KEY]
 
 
-def unbooked_lines(lines: DataFrame, books: DataFrame) -> DataFrame:
-    """The earliest valid line of each posting number that its ledger's books lack."""
-    return first_per_number(numbered_lines(lines)).join(books.select(*POSTING_KEY), POSTING_KEY, "left_anti")
+def booked_under(numbered: DataFrame, books: DataFrame) -> DataFrame:
+    """The postings that have the number of one of the lines.
 
+    Narrowing the books first lets Spark leave them unshuffled whenever the lines are few.
+    """
+    return books.join(numbered.select(*POSTING_KEY), POSTING_KEY, "left_semi")
 
-def corrections(lines: DataFrame, books: DataFrame) -> DataFrame:
-    """The latest valid line for each supplied number, with the ``action`` that it takes on the books.
 
-    The booked account name is kept only while the code stays the same.
-    """
+def unbooked(numbered: DataFrame, books: DataFrame) -> DataFrame:
+    """The lines whose number their ledger's books lack."""
+    return numbered.join(booked_under(numbered, books), POSTING_KEY, "left_anti")
+
+
+def latest_corrections(lines: DataFrame) -> DataFrame:
+    """The latest valid line for each number that lines bring along themselves."""
     supplied = numbered_lines(lines.where("given_no != ''")).select(*POSTING_COLUMNS, "line_id")
-    booked = books.select(*POSTING_KEY, F.struct(*_VALUES).alias("old"), "subject")
+    return keep_last(supplied, POSTING_KEY, ["line_id"])
+
+
+def with_actions(corrections: DataFrame, books: DataFrame) -> DataFrame:
+    """Each correction with its ``action`` on the books. The booked name is kept while the code is."""
+    booked = booked_under(corrections, books).select(*POSTING_KEY, F.struct(*_VALUES).alias("old"), "subject")
     action = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("old") == F.struct(*_VALUES), "unchanged")
         .otherwise("updated")
     )
     return (
-        keep_last(supplied, POSTING_KEY, ["line_id"])
-        .join(booked, POSTING_KEY, "left")
+        corrections.join(booked, POSTING_KEY, "left")
         .withColumn("action", action)
         .selectExpr(
             *POSTING_COLUMNS,

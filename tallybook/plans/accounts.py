@@ -19,7 +19,7 @@ def account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line with the current name of its account, null if there is none."""
     lines = JOURNAL_LINES.read(spark, data_dir).select("line_id", *charts.ACCOUNT_KEY)
-    return charts.attach_subjects(lines, account_lookup(spark, data_dir))
+    return charts.attach_subjects(lines, charts.newest_charts(CHART_FILES.read(spark, data_dir)))
 
 
 def attach_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,7 @@ def attach_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines whose code has no name in their ledger's newest chart, and why."""
     lines = valid_lines(JOURNAL_LINES.read(spark, data_dir)).select("line_id", *charts.ACCOUNT_KEY, "amount")
-    members = materialize(charts.newest_charts(CHART_FILES.read(spark, data_dir)).drop("description"))
-    return charts.unknown_accounts(lines, members)
+    return charts.unknown_accounts(lines, materialize(charts.newest_charts(CHART_FILES.read(spark, data_dir))))
 
 
 def validate_charts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tallybook.functions.numbering import Layout, entry_no
 from tallybook.operators import charts, journal
 from tallybook.operators.journal import CALENDAR_COLUMNS, POSTING_COLUMNS, POSTING_KEY, PROCESSED_COLUMNS
 from tallybook.operators.journal_checks import ledger_faults, unbalanced_entries
-from tallybook.operators.rows import stack
+from tallybook.operators.rows import join_lookup, stack
 from tallybook.operators.validation import rejected_lines, valid_lines
 from tallybook.sources.exports import read_csv, write_csv, write_table
 from tallybook.sources.folders import Folder
@@ -43,10 +43,9 @@ def require_balanced(spark: SparkSession, data_dir: str, out_dir: str | None = N
         lambda: write_table(unbalanced_entries(lines), out / "unbalanced_entries"),
     )
     sound = faults.where("is_sound").select("ledger_id")
-    sound_charts = CHART_FILES.read(spark, data_dir).join(sound, "ledger_id", "left_semi")
-    processed = journal.processed_journal(
-        lines.join(sound, "ledger_id", "left_semi"), charts.account_names(charts.newest_charts(sound_charts))
-    )
+    sound_lines = join_lookup(lines, sound, ["ledger_id"], "left_semi")
+    sound_charts = join_lookup(CHART_FILES.read(spark, data_dir), sound, ["ledger_id"], "left_semi")
+    processed = journal.processed_journal(sound_lines, charts.newest_charts(sound_charts))
     processed = materialize(processed.select(*PROCESSED_COLUMNS))
     export_journal(processed, out / "processed")
     written = processed.groupBy("ledger_id").count()
@@ -168,16 +167,16 @@ def _process_and_export(
     spark: SparkSession, data_dir: str, out: Folder, columns: list[str], keep_legs: bool
 ) -> DataFrame:
     lines = JOURNAL_LINES.read(spark, data_dir)
-    members, _ = run_together(
+    newest, _ = run_together(
         spark,
-        lambda: materialize(charts.newest_charts(CHART_FILES.read(spark, data_dir)).drop("description")),
+        lambda: materialize(charts.newest_charts(CHART_FILES.read(spark, data_dir))),
         lambda: write_table(rejected_lines(lines), out / "quarantine"),
     )
-    processed = journal.processed_journal(lines, charts.account_names(members), keep_legs=keep_legs)
+    processed = journal.processed_journal(lines, newest, keep_legs=keep_legs)
     processed = materialize(processed.select(*columns))
     run_together(
         spark,
         lambda: export_journal(processed, out / "processed", ties_by="line_id" if keep_legs else "subject_code"),
-        lambda: report_chart_gaps(processed, members, out),
+        lambda: report_chart_gaps(processed, newest, out),
     )
     return processed

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.operators import charts
+from tallybook.operators.charts import newest_charts
 from tallybook.sources.tables import CHART_FILES, JOURNAL_FILES, JOURNAL_LINES, POSTINGS
 from tallybook.streaming.entries import LegPairs, OpenEntries
 from tallybook.streaming.intake import FileIngestion, JournalProcessing
@@ -14,8 +14,8 @@ from tallybook.workspace import job_folder
 
 def stream_process_journal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Process lines as they arrive, keeping one row per posting number across batches and restarts."""
-    names = charts.account_names(charts.newest_charts(CHART_FILES.read(spark, data_dir)))
-    return _feed_lines(JournalProcessing(job_folder(spark, "stream_process_journal", out_dir), names), data_dir)
+    charts = newest_charts(CHART_FILES.read(spark, data_dir))
+    return _feed_lines(JournalProcessing(job_folder(spark, "stream_process_journal", out_dir), charts), data_dir)
 
 
 def stream_journal_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

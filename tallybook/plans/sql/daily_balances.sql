@@ -5,7 +5,8 @@ WITH accounts AS (
     FROM postings
     GROUP BY ledger_id, subject_code
 ), days AS (
-    SELECT *, unnest(generate_series(date_trunc('month', opened), last_day(ledger_end), INTERVAL 1 DAY))::DATE AS posting_date
+    SELECT *,
+        unnest(generate_series(date_trunc('month', opened), last_day(ledger_end), INTERVAL 1 DAY))::DATE AS posting_date
     FROM accounts
     WHERE left(subject_code, 1) IN ('1', '2')
 )

@@ -4,7 +4,8 @@ WITH usable AS (
     FROM $judged_lines
     WHERE origin = 'typed' AND NOT list_has_any(failed, ['bad_date', 'bad_amount'])
 ), marked AS (
-    SELECT *, (sum(amount) OVER (PARTITION BY ledger_id, posting_date ORDER BY line_id) = 0)::INTEGER AS ends FROM usable
+    SELECT *, (sum(amount) OVER (PARTITION BY ledger_id, posting_date ORDER BY line_id) = 0)::INTEGER AS ends
+    FROM usable
 ), grouped AS (
     SELECT *, (1 + sum(ends) OVER (PARTITION BY ledger_id, posting_date ORDER BY line_id) - ends)::INTEGER AS group_no
     FROM marked

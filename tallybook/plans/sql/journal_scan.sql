@@ -6,7 +6,8 @@ FROM (
     SELECT *,
            if(list_contains(failed, 'bad_date'), NULL, try_cast(entry_date AS DATE)) AS parsed_date,
            if(list_contains(failed, 'bad_id'), NULL, try_cast(split_part(given_no, '.', 1) AS BIGINT)) AS parsed_no,
-           if(list_contains(failed, 'bad_amount'), NULL, try_cast(split_part(amount, '.', 1) AS BIGINT)) AS parsed_amount
+           if(list_contains(failed, 'bad_amount'), NULL,
+              try_cast(split_part(amount, '.', 1) AS BIGINT)) AS parsed_amount
     FROM $judged_lines
     WHERE origin = 'uploaded'
 ) r

@@ -4,8 +4,9 @@ WITH signed AS (
     FROM $described_postings
     WHERE digit IN ('1', '2')
 ), netted AS (
-    SELECT *, sum(greatest(item_amount, 0)) OVER (PARTITION BY ledger_id, subject_code ORDER BY posting_date, posting_no)
-              - sum(greatest(-item_amount, 0)) OVER (PARTITION BY ledger_id, subject_code) AS unpaid
+    SELECT *,
+           sum(greatest(item_amount, 0)) OVER (PARTITION BY ledger_id, subject_code ORDER BY posting_date, posting_no)
+           - sum(greatest(-item_amount, 0)) OVER (PARTITION BY ledger_id, subject_code) AS unpaid
     FROM signed
 )
 SELECT ledger_id, posting_no, subject_code, item_amount, least(item_amount, unpaid)::BIGINT AS open_amount, age_days,

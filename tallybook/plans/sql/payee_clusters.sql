@@ -1,6 +1,9 @@
 -- Two names are one edit apart if they are equal after the same position is cut from the longer or from both.
 WITH RECURSIVE payees AS (
-    SELECT payee, count(*) AS posting_count FROM $described_postings WHERE payee IS NOT NULL AND digit = '5' GROUP BY ALL
+    SELECT payee, count(*) AS posting_count
+    FROM $described_postings
+    WHERE payee IS NOT NULL AND digit = '5'
+    GROUP BY ALL
 ), names AS (
     SELECT payee FROM payees WHERE length(payee) BETWEEN 8 AND 60
 ), cuts AS (

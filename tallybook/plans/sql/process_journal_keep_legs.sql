@@ -1,6 +1,7 @@
 WITH padded AS (
     SELECT line_id, ledger_id, coalesce(given_no, try_cast(
-               strftime(posting_date, '%Y%m%d') || right(remarks, 2) || if(amount >= 0, '1', '0') AS BIGINT)) AS posting_no,
+               strftime(posting_date, '%Y%m%d') || right(remarks, 2) || if(amount >= 0, '1', '0') AS BIGINT
+           )) AS posting_no,
            posting_date, subject_code, amount, remarks
     FROM $numbered_lines
 )

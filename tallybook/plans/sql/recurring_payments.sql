@@ -1,6 +1,7 @@
 WITH payments AS (
     SELECT ledger_id, payee, subject_code, posting_date, sum(amount)::BIGINT AS paid,
-           posting_date - lag(posting_date) OVER (PARTITION BY ledger_id, payee, subject_code ORDER BY posting_date) AS gap
+           posting_date - lag(posting_date)
+               OVER (PARTITION BY ledger_id, payee, subject_code ORDER BY posting_date) AS gap
     FROM $described_postings
     WHERE payee IS NOT NULL AND amount > 0 AND digit = '5'
     GROUP BY ledger_id, payee, subject_code, posting_date

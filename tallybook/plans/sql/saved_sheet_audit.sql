@@ -16,5 +16,6 @@ terms(column_name, digit, sign) AS (
     FROM (SELECT DISTINCT file_id, ledger_id FROM cells) files LEFT JOIN checked USING (file_id)
     GROUP BY ALL
 )
-SELECT *, CASE WHEN broad_mismatches = 0 THEN 'broad' WHEN narrow_mismatches = 0 THEN 'narrow' ELSE 'neither' END AS verdict
+SELECT *, CASE WHEN broad_mismatches = 0 THEN 'broad' WHEN narrow_mismatches = 0 THEN 'narrow'
+               ELSE 'neither' END AS verdict
 FROM counts

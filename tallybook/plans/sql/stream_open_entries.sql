@@ -1,7 +1,8 @@
 WITH summed AS (
     SELECT *, sum(amount) OVER (PARTITION BY ledger_id, entry_no ORDER BY line_id) AS so_far FROM $numbered_lines
 ), marked AS (
-    SELECT *, coalesce(line_id > max(if(so_far = 0, line_id, NULL)) OVER (PARTITION BY ledger_id, entry_no), true) AS is_after
+    SELECT *, coalesce(line_id > max(if(so_far = 0, line_id, NULL))
+                                 OVER (PARTITION BY ledger_id, entry_no), true) AS is_after
     FROM summed
 )
 SELECT ledger_id, entry_no, sum(amount)::BIGINT AS imbalance, count(*) AS line_count,

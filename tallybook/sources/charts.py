@@ -18,16 +18,18 @@ def chart_members(chart_files: DataFrame) -> DataFrame:
     whose ``member_no`` is null, so one parse serves both lookups and reports on ``is_readable``.
     """
     file_columns = [name for name in chart_files.columns if name != "json_text"]
+    each_member = F.posexplode_outer(string_fields(F.col("members"), "id", "description"))
     return (
         chart_files.select(*file_columns, parse_object("json_text").alias("members"))
         .withColumn("is_readable", F.col("members").isNotNull())
-        .select(*file_columns, "is_readable", F.posexplode_outer("members").alias("place", "member"))
-        .select(
+        .select(*file_columns, "is_readable", each_member.alias("place", "member"))
+        .selectExpr(
             *file_columns,
             "is_readable",
-            (F.col("place") + 1).alias("member_no"),
-            F.col("member.name").alias("subject"),
-            string_fields(F.col("member.value"), "id", "description").alias("subject_code", "description"),
+            "place + 1 AS member_no",
+            "member.id AS subject_code",
+            "member.key AS subject",
+            "member.description",
         )
     )
 
@@ -43,11 +45,8 @@ def category_accounts(category_files: DataFrame) -> DataFrame:
     categories = category_files.select(
         "scheme_id", F.posexplode(parse_object("json_text")).alias("place", "member")
     ).selectExpr("scheme_id", "place + 1 AS category_no", "member.name AS category", "member.value AS codes")
-    listed = (
-        categories.select("*", F.inline(members(F.col("codes"))).alias("subject_code", "account"))
-        .select("*", string_fields(F.col("account"), "name").alias("subject"))
-        .where("subject IS NOT NULL")
-    )
+    each_code = F.inline(string_fields(members(F.col("codes")), "name")).alias("subject_code", "subject")
+    listed = categories.select("*", each_code).where("subject IS NOT NULL")
     first_category = F.min("category_no").over(Window.partitionBy("scheme_id", "subject_code"))
     return listed.select(
         "scheme_id",

@@ -4,12 +4,13 @@ An export is a folder of part files, written in parallel. When it is ordered, th
 another in the order of their names.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from tallybook.sources.folders import Folder
+from tallybook.sources.folders import DONE_MARKER, Folder
 
 # The header that each column has in journal and sheet files.
 HEADERS = {
@@ -48,6 +49,12 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Left unset, the character that escapes an escape is NUL, which the reader then drops from quoted text.
+_EXACT_READ = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+
+# What a finished or half-written export consists of, with the checksum files of a local disk.
+_EXPORT_ENTRY = re.compile(rf"\.?(part-[0-9]{{5,}}.*|_SUCCESS|_temporary|{DONE_MARKER})(\.crc)?")
+
 
 def write_csv(rows: DataFrame, folder: Folder, order_by: Sequence[str] = ()) -> None:
     """Write UTF-8 CSV with a header in every part, replacing an earlier export."""
@@ -63,8 +70,7 @@ def read_csv(folder: Folder, schema: StructType) -> DataFrame:
     Every part's header must name the schema's columns and every value must fit, or the read fails.
     """
     titled = StructType([StructField(HEADERS.get(field.name, field.name), field.dataType) for field in schema])
-    reader = folder.spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(titled).csv(folder.path).toDF(*schema.names)
+    return folder.spark.read.options(**_DIALECT, **_EXACT_READ).schema(titled).csv(folder.path).toDF(*schema.names)
 
 
 def write_table(rows: DataFrame, folder: Folder) -> DataFrame:
@@ -76,6 +82,6 @@ def write_table(rows: DataFrame, folder: Folder) -> DataFrame:
 
 def _require_replaceable(folder: Folder) -> None:
     """Refuse a location that holds anything but an earlier export, so a wrong path destroys nothing."""
-    foreign = [name for name in folder.names() if not name.lstrip(".").startswith(("part-", "_"))]
+    foreign = [name for name in folder.names() if not _EXPORT_ENTRY.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{folder.path} is not an earlier export: it holds {foreign[0]}")

@@ -71,7 +71,7 @@ class StoredTable:
         return self._scan(parts).where("NOT _removed").select(*self.columns)
 
     def _write(self, rows: DataFrame, version: int, kind: str, remove_if: Column | None = None) -> None:
-        removed = F.lit(False) if remove_if is None else remove_if
+        removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
         bookkeeping = F.lit(version).cast("bigint").alias("_version"), removed.alias("_removed")
         target = self.folder / f"{version:08d}-{kind}-{uuid.uuid4().hex}"
         rows.select(*self.columns, *bookkeeping).write.parquet(target.path)

@@ -22,9 +22,9 @@ class JournalProcessing(StreamJob):
     The state store remembers each number's earliest line, so a batch never reads the journal.
     """
 
-    def __init__(self, folder: Folder, names: DataFrame):
+    def __init__(self, folder: Folder, charts: DataFrame):
         super().__init__(folder)
-        self.names = materialize(names)
+        self.charts = materialize(charts)
         self.journal = StoredTable(folder / "journal", f"{POSTINGS.schema}, line_id bigint", POSTING_KEY)
         self.quarantine = StoredTable(folder / "quarantine", f"{JOURNAL_LINES.schema}, reason string")
 
@@ -40,7 +40,7 @@ class JournalProcessing(StreamJob):
     def _store(self, earliest: DataFrame, batch_no: int) -> None:
         # A stateful stream's own session has no adaptive execution, which the join needs for hot accounts.
         earliest = materialize(earliest, self.folder.spark)
-        self.journal.upsert(attach_subjects(earliest, self.names), batch_no)
+        self.journal.upsert(attach_subjects(earliest, self.charts), batch_no)
 
 
 class FileIngestion(StreamJob):

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallybook.sources.folders import Folder
+from tallybook.sources.stored import StoredTable
 
 Flow = tuple[DataFrame, Callable[[DataFrame, int], None]]
 
@@ -55,6 +56,19 @@ class StreamJob(ABC):
                 query.stop()
 
 
+def upsert_into(table: StoredTable) -> Callable[[DataFrame, int], None]:
+    """A function that stores the changed rows of a streaming aggregation."""
+
+    def store(changed: DataFrame, batch_no: int) -> None:
+        if batch_no >= table.next_version():
+            table.upsert(changed, batch_no)
+        else:
+            # Spark saves an aggregation's state only as its rows are consumed, also in a repeated batch.
+            changed.write.format("noop").mode("append").save()
+
+    return store
+
+
 def read_feed(landing: Folder, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear in a folder or its subfolders."""
     landing.create()

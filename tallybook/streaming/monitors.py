@@ -7,12 +7,12 @@ from tallybook.functions.accounts import ASSET, in_class
 from tallybook.functions.money import or_zero, sum_debits
 from tallybook.functions.periods import MICROS_PER_MINUTE, time_slot
 from tallybook.operators.charts import ACCOUNT_KEY
-from tallybook.operators.rows import join_lookup, stack
+from tallybook.operators.rows import stack
 from tallybook.operators.running import total, with_running
 from tallybook.operators.validation import judged_lines, valid_lines
 from tallybook.sources.folders import Folder
 from tallybook.sources.stored import StoredTable
-from tallybook.streaming.job import Flow, StreamJob
+from tallybook.streaming.job import Flow, StreamJob, upsert_into
 from tallybook.workspace import materialize, run_together
 
 
@@ -39,7 +39,7 @@ class IntakeQuality(StreamJob):
             )
             .selectExpr("*", "invalid_lines / line_count AS invalid_share")
         )
-        return {"windows": (changed_windows, self.windows.upsert)}
+        return {"windows": (changed_windows, upsert_into(self.windows))}
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -158,15 +158,23 @@ class OverdraftAlerts(StreamJob):
 
 
 def apply_lines(accounts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each line with its account's balance before and after it, and the account's alerts so far."""
-    opened = join_lookup(lines, accounts, ACCOUNT_KEY).fillna(0, ["balance", "alert_count"])
-    overdraws = F.expr("balance + moved - amount >= 0 AND balance + moved < 0")
-    steps = {"moved": total("amount")}, {"new_alerts": total(overdraws.cast("int"))}
-    return with_running(opened, ACCOUNT_KEY, ["line_id"], *steps, sample_from=lines).select(
-        "line_id",
-        *ACCOUNT_KEY,
-        F.expr("balance + moved - amount AS balance_before"),
-        F.expr("balance + moved AS balance_after"),
-        F.expr("int(alert_count + new_alerts) AS alert_no"),
-        overdraws.alias("overdraws"),
+    """Each line with its account's balance before and after it, and the account's alerts so far.
+
+    A known account takes part as a first row without ``line_id`` that brings its balance and count.
+    """
+    rows = stack(accounts.withColumnRenamed("balance", "amount"), lines)
+    overdraws = F.expr("balance_after - amount >= 0 AND balance_after < 0")
+    steps = {"balance_after": total("amount")}, {"alert_no": total(F.coalesce("alert_count", overdraws.cast("int")))}
+    return (
+        with_running(rows, ACCOUNT_KEY, ["line_id"], *steps, sample_from=lines)
+        .where("line_id IS NOT NULL")
+        .withColumn("overdraws", overdraws)
+        .selectExpr(
+            "line_id",
+            *ACCOUNT_KEY,
+            "balance_after - amount AS balance_before",
+            "balance_after",
+            "int(alert_no) AS alert_no",
+            "overdraws",
+        )
     )

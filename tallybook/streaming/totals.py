@@ -8,8 +8,7 @@ from tallybook.operators.statements import spell_months, with_month
 from tallybook.operators.validation import valid_lines
 from tallybook.sources.folders import Folder
 from tallybook.sources.stored import StoredTable
-from tallybook.streaming.job import Flow, StreamJob
-from tallybook.workspace import materialize
+from tallybook.streaming.job import Flow, StreamJob, upsert_into
 
 
 class MonthlyTotals(StreamJob):
@@ -34,7 +33,7 @@ class MonthlyTotals(StreamJob):
                 F.max("entered_at").alias("last_entered_at"),
             )
         )
-        return {"totals": (changed_totals, self.totals.upsert)}
+        return {"totals": (changed_totals, upsert_into(self.totals))}
 
     def result(self) -> DataFrame:
         return spell_months(self.totals.read())
@@ -55,4 +54,4 @@ class LiveBalanceSheet(StreamJob):
 
     def _store(self, lines: DataFrame, batch_no: int) -> None:
         # Version 0 is the opening sheet.
-        self.sheet.fold(materialize(lines, self.folder.spark), batch_no + 1)
+        self.sheet.fold(lines, batch_no + 1)
