@@ -7,10 +7,11 @@ import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tallybook import plans
-from tallybook.cycle import ClosingCycle, Outputs, Rules
+from tallybook.cycle import ClosingCycle, DifferentRunError, Outputs, Rules
 from tallybook.functions.accounts import BROAD, NARROW
 from tallybook.functions.numbering import Layout
 from tallybook.operators.journal_checks import FaultyJournalError, require_sound
@@ -20,12 +21,14 @@ from tallybook.sources.files import read_uploads
 from tallybook.sources.folders import Folder
 from tallybook.sources.journals import text_records
 
+REPORTS = ("quarantine", "unknown_codes", "unreadable_charts")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (FaultyJournalError, FileExistsError) as error:
+    except (AnalysisException, DifferentRunError, FaultyJournalError, FileExistsError) as error:
         print(f"tallybook: {error}", file=sys.stderr)
         return 1
     return 0
@@ -51,6 +54,8 @@ def _parser() -> argparse.ArgumentParser:
     close.add_argument("--journal", required=True, help="a journal CSV file, or a folder of them")
     close.add_argument("--chart", required=True, help="a chart of accounts in JSON, or a folder of them")
     close.add_argument("--out", required=True, help="the folder for processed/, sheet/, closed/ and reports/")
+    for output in Outputs._fields:
+        close.add_argument(f"--{output}", help=f"another folder to use instead of OUT/{output}")
     close.add_argument("--progress", help="a folder that records finished stages; give it again to resume")
     close.add_argument("--strict", action="store_true", help="stop if a line is invalid or an entry does not balance")
     close.add_argument("--keep-legs", action="store_true", help="drop only true repeats, not rows that share a number")
@@ -82,13 +87,14 @@ def _close(arguments: argparse.Namespace) -> None:
         natural_signs=arguments.natural_signs,
         carry_balances=arguments.carry_balances,
     )
-    outputs = Outputs.under(Folder(spark, arguments.out))
+    elsewhere = {name: Folder(spark, path) for name in Outputs._fields if (path := getattr(arguments, name))}
+    outputs = Outputs.under(Folder(spark, arguments.out))._replace(**elsewhere)
     progress = Folder(spark, arguments.progress) if arguments.progress else None
-    summary = ClosingCycle(journal_files, chart_files, outputs, rules, progress).summary()
-    # The other reports name files by number.
-    write_table(journal_files.select("file_id", "path"), outputs.reports / "journal_files")
-    write_table(chart_files.select("file_id", "path"), outputs.reports / "chart_files")
-    summary.orderBy("ledger_id", "year_month").show()
+    cycle = ClosingCycle(journal_files, chart_files, outputs, rules, progress)
+    cycle.run()
+    cycle.summary().orderBy("ledger_id", "year_month").show()
+    for report in (outputs.reports / name for name in REPORTS):
+        print(f"{spark.read.parquet(report.path).count()} rows in {report.path}")
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -1,7 +1,9 @@
 """The closing cycle: from journal CSV and chart JSON to processed journal, balance sheet and closed journal."""
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,10 +12,12 @@ from pyspark.sql import functions as F
 from tallybook.functions.accounts import BROAD, ClassPrefixes
 from tallybook.functions.numbering import Layout
 from tallybook.operators import charts, closing, statements
-from tallybook.operators.journal import POSTING_KEY, PROCESSED_COLUMNS, UPLOAD_ORDER, processed_journal
+from tallybook.operators.journal import PROCESSED_COLUMNS, UPLOAD_ORDER, processed_journal
+from tallybook.operators.rows import stack
 from tallybook.operators.statements import MONTH_KEY, SHEET_TOTALS
 from tallybook.operators.validation import rejected_lines
-from tallybook.sources.exports import read_csv, write_csv, write_table
+from tallybook.outputs import export_journal, export_sheet, report_chart_gaps
+from tallybook.sources.exports import read_csv, write_table
 from tallybook.sources.folders import Folder
 from tallybook.sources.journals import text_records
 from tallybook.workspace import materialize, run_together, shared_folder
@@ -21,7 +25,7 @@ from tallybook.workspace import materialize, run_together, shared_folder
 
 @dataclass(frozen=True)
 class Rules:
-    """How the books are kept. The defaults are the plain rules; each option is the sounder choice."""
+    """How the books are kept. The three switches each replace a plain rule by a sounder one."""
 
     layout: Layout = Layout.SIGN_LAST
     prefixes: ClassPrefixes = BROAD
@@ -43,12 +47,16 @@ class Outputs(NamedTuple):
         return cls(*(folder / name for name in cls._fields))
 
 
+class DifferentRunError(ValueError):
+    """A progress folder belongs to a run on other files or under other rules."""
+
+
 class ClosingCycle:
-    """One run of the cycle. Asking for a stage runs it, and the stages before it, unless they are done.
+    """One run of the cycle.
 
-    Each stage keeps its result as Parquet in the ``progress`` folder and is marked done only after
-    its exports are complete. Giving the same folder again resumes a stopped run. Without one, every
-    run starts afresh and replaces the outputs.
+    Each stage keeps its table as Parquet in the ``progress`` folder, and each table and export is
+    marked done there once it is complete. Giving the same folder again resumes a stopped run.
+    Without one, every run starts afresh and replaces the outputs.
     """
 
     def __init__(
@@ -65,87 +73,99 @@ class ClosingCycle:
         self.outputs = outputs
         self.rules = rules
         self.progress = progress or shared_folder(self.spark).new_scratch()
+        if progress:
+            self._claim_progress()
+
+    def process(self) -> None:
+        """Run the first stage only: store and export the processed journal."""
+        journal = self.processed
+        self._once("processed_export", lambda _: export_journal(journal, self.outputs.processed))
 
-    def process(self) -> DataFrame:
+    def run(self) -> None:
+        """Run all stages. Each export is written while the next stage is being computed."""
+        self._once("processed", self._store_processed)
+        run_together(self.spark, self.process, self._balance_and_close)
+
+    @cached_property
+    def processed(self) -> DataFrame:
         """The processed journal."""
-        return self._stage("processed", self._process)
+        return self._table("processed", self._store_processed)
 
-    def balance(self) -> DataFrame:
+    @cached_property
+    def sheet(self) -> DataFrame:
         """The balance sheet, one row per ledger and month."""
-        return self._stage("sheet", self._balance)
+        rows = statements.sheet_rows(self.processed, self.rules.prefixes, self.rules.natural_signs)
+        return self._table("sheet", partial(write_table, rows))
 
-    def close(self) -> DataFrame:
+    @cached_property
+    def carried(self) -> DataFrame:
         """The carryover rows that the closed journal has beyond the processed one."""
-        return self._stage("carried", self._close)
+        rows = closing.carryover_rows(self.sheet, self.rules.carry_balances, self.rules.layout)
+        added = closing.unbooked_carryover(rows, self.processed, self.rules.keep_legs)
+        return self._table("carried", partial(write_table, added))
 
-    def closed_journal(self) -> DataFrame:
-        """The closed journal as read back from its export."""
-        return read_csv(self.outputs.closed, closing.closed_journal(self.process(), self.close()).schema)
+    def read_closed(self) -> DataFrame:
+        """The closed journal as ``run`` exported it."""
+        return read_csv(self.outputs.closed, closing.closed_journal(self.processed, self.carried).schema)
 
     def summary(self) -> DataFrame:
         """Per ledger and month: the rows processed, the running totals and what was carried over."""
-        carried = (
-            self.close()
-            .groupBy("ledger_id", F.add_months("posting_date", -1).alias("month"))
-            .agg(F.count("*").alias("carried_rows"), F.sum("amount").alias("carried_amount"))
+        carried = self.carried.groupBy("ledger_id", F.add_months("posting_date", -1).alias("month")).agg(
+            F.count("*").alias("carried_rows"), F.sum("amount").alias("carried_amount")
         )
         return (
-            statements.with_month(self.process())
+            statements.with_month(self.processed)
             .groupBy(*MONTH_KEY)
             .agg(F.count("*").alias("processed_rows"), F.count_if(F.isnull("subject")).alias("unnamed_rows"))
-            .join(self.balance().select(*MONTH_KEY, *SHEET_TOTALS), MONTH_KEY)
+            .join(self.sheet.select(*MONTH_KEY, *SHEET_TOTALS), MONTH_KEY)
             .join(carried, MONTH_KEY, "left")
             .fillna(0, ["carried_rows", "carried_amount"])
             .transform(statements.spell_months)
         )
 
-    def _stage(self, name: str, run: Callable[[Folder], None]) -> DataFrame:
-        folder = self.progress / name
-        if not folder.is_done():
-            run(folder)
-            folder.mark_done()
-        return self.spark.read.parquet(folder.path)
-
-    def _process(self, folder: Folder) -> None:
+    def _store_processed(self, folder: Folder) -> None:
         records, newest = run_together(
             self.spark,
             lambda: materialize(text_records(self.journal_files)),
             lambda: materialize(charts.newest_charts(self.chart_files)),
         )
-        journal = processed_journal(records, newest, UPLOAD_ORDER, self.rules.layout, self.rules.keep_legs)
-        journal = write_table(journal.select(*PROCESSED_COLUMNS), folder)
-        run_together(
+        rows = processed_journal(records, newest, UPLOAD_ORDER, self.rules.layout, self.rules.keep_legs)
+        journal, _ = run_together(
             self.spark,
-            lambda: export_journal(journal, self.outputs.processed),
+            lambda: write_table(rows.select(*PROCESSED_COLUMNS), folder),
             lambda: write_table(rejected_lines(records), self.outputs.reports / "quarantine"),
-            lambda: report_chart_gaps(journal, newest, self.outputs.reports),
         )
+        report_chart_gaps(journal, newest, self.outputs.reports)
 
-    def _balance(self, folder: Folder) -> None:
-        sheet = statements.sheet_rows(self.process(), self.rules.prefixes, self.rules.natural_signs)
-        export_sheet(write_table(sheet, folder), self.outputs.sheet)
-
-    def _close(self, folder: Folder) -> None:
-        journal = self.process()
-        carryover = closing.carryover_rows(self.balance(), self.rules.carry_balances, self.rules.layout)
-        added = write_table(closing.unbooked_carryover(carryover, journal, self.rules.keep_legs), folder)
-        export_journal(closing.closed_journal(journal, added), self.outputs.closed)
+    def _balance_and_close(self) -> None:
+        sheet = self.sheet
 
+        def export_closed(_: Folder) -> None:
+            export_journal(closing.closed_journal(self.processed, self.carried), self.outputs.closed)
 
-def export_journal(journal: DataFrame, folder: Folder, ties_by: str = "subject_code") -> None:
-    """Write a journal as CSV in the order of ledger and posting number."""
-    write_csv(journal, folder, [*POSTING_KEY, ties_by])
-
-
-def export_sheet(sheet: DataFrame, folder: Folder) -> DataFrame:
-    """Write pivot or sheet rows as CSV with one column per code, and return the export as read back."""
-    wide = statements.wide_sheet(sheet)
-    write_csv(wide, folder, ["ledger_id", "year_month"])
-    return read_csv(folder, wide.schema)
-
+        run_together(
+            self.spark,
+            lambda: self._once("sheet_export", lambda _: export_sheet(sheet, self.outputs.sheet)),
+            lambda: self._once("closed_export", export_closed),
+        )
 
-def report_chart_gaps(journal: DataFrame, newest: DataFrame, reports: Folder) -> None:
-    """List the accounts that a journal uses without a name, and the charts that could not be read."""
-    unnamed = journal.where("subject IS NULL").groupBy(*charts.ACCOUNT_KEY).agg(F.count("*").alias("row_count"))
-    write_table(unnamed, reports / "unknown_codes")
-    write_table(charts.unreadable_charts(newest), reports / "unreadable_charts")
+    def _once(self, step: str, action: Callable[[Folder], object]) -> Folder:
+        folder = self.progress / step
+        if not folder.is_done():
+            action(folder)
+            folder.mark_done()
+        return folder
+
+    def _table(self, step: str, store: Callable[[Folder], object]) -> DataFrame:
+        return self.spark.read.parquet(self._once(step, store).path)
+
+    def _claim_progress(self) -> None:
+        """Tie the progress folder to these uploads and rules, so that no run is finished with another's stages."""
+        uploads = stack(self.journal_files.withColumn("is_journal", F.lit(True)), self.chart_files)
+        listing = uploads.agg(F.bit_xor(F.xxhash64("is_journal", "file_id", "ledger_id", "uploaded_at"))).first()[0]
+        name = hashlib.sha256(f"{listing} {self.rules}".encode()).hexdigest()
+        claims = self.progress / "inputs"
+        if not claims.done_names():
+            (claims / name).mark_done()
+        if claims.done_names() != [name]:
+            raise DifferentRunError(f"{self.progress.path} holds a run on other files or under other rules")

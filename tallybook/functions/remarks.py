@@ -18,7 +18,10 @@ def is_blank() -> Column:
     return F.coalesce(F.ltrim("remarks") == "", F.lit(True))
 
 
+def has_payee() -> Column:
+    return F.col("remarks").rlike("[^0-9 ]")
+
+
 def payee() -> Column:
     """The remarks in lower case without leading spaces or trailing digits and spaces; null if empty."""
-    name = F.ltrim(F.rtrim("remarks", F.lit("0123456789 ")))
-    return F.when(F.col("remarks").rlike("[^0-9 ]"), F.lower(name))
+    return F.when(has_payee(), F.lower(F.ltrim(F.rtrim("remarks", F.lit("0123456789 ")))))

@@ -1,11 +1,12 @@
 """Ranking entries by how unusual they are for their own ledger.
 
-A ledger's habits are counts: which accounts it combines, which payees go with a combination and on
-which weekdays it books, and the mean and spread of each combination's amounts. An entry's surprise
-on each is the log of how much likelier the usual case is, so the four add up to one score.
+A ledger's habits are counts: which accounts it combines, which payees go with a combination, which
+accounts it debits for a payee (its coding) and on which weekdays it books, and the mean and spread
+of each combination's amounts. An entry's surprise on each aspect is the log of how much likelier
+the usual case is, so the surprises add up to one score.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import sum_credits, sum_debits
@@ -15,12 +16,16 @@ from tallybook.operators.rows import join_lookup
 from tallybook.operators.running import row_number, with_running
 from tallybook.workspace import materialize
 
-ASPECTS = ["accounts", "payee", "amount", "weekday"]
+ASPECTS = ["accounts", "payee", "coding", "amount", "weekday"]
 
 # A spread of log amounts is estimated as if this many further entries with this variance were known.
 PRIOR_ENTRIES = 2
 PRIOR_VARIANCE = 0.5
 
+# Real amounts have heavy tails however many are known, and an unusually small one puts less at stake.
+MAX_DEGREES_OF_FREEDOM = 10
+SMALL_AMOUNT_WEIGHT = 0.5
+
 _HABIT_KEY = ["ledger_id", "accounts"]
 
 
@@ -30,6 +35,7 @@ def rank_entries(postings: DataFrame) -> DataFrame:
     surprises = {
         "accounts": F.expr("ln(commonest_accounts / accounts_count)"),
         "payee": F.expr("ln(commonest_payee / payee_count)"),
+        "coding": F.expr("if(payee IS NULL, 0D, ln(commonest_coding / coding_count))"),
         "amount": _amount_surprise(),
         "weekday": F.expr("ln(array_max(weekday_counts) / weekday_counts[weekday(posting_date)])"),
     }
@@ -89,7 +95,15 @@ def _learn_habits(entries: DataFrame) -> DataFrame:
         F.array(*(F.expr(f"count_if(weekday(posting_date) = {day})") for day in range(7))).alias("weekday_counts")
     )
     combinations = join_lookup(combinations, commonest.join(weekdays, "ledger_id"), ["ledger_id"], "inner")
-    return join_lookup(payees.drop("log_sum", "log_squares"), combinations, _HABIT_KEY, "inner")
+
+    debited = F.substring_index("accounts", ">", -1)
+    return (
+        payees.drop("log_sum", "log_squares")
+        .repartition("ledger_id", "payee")
+        .withColumn("coding_count", F.sum("payee_count").over(Window.partitionBy("ledger_id", "payee", debited)))
+        .withColumn("commonest_coding", F.max("coding_count").over(Window.partitionBy("ledger_id", "payee")))
+        .transform(join_lookup, combinations, _HABIT_KEY, "inner")
+    )
 
 
 def _amount_surprise() -> Column:
@@ -97,5 +111,7 @@ def _amount_surprise() -> Column:
     own, others = F.col("log_amount").cast("double"), F.col("accounts_count") - 1
     mean = (F.col("log_sum") - own) / others
     spread = F.col("log_squares") - own * own - others * mean * mean + PRIOR_ENTRIES * PRIOR_VARIANCE
-    distance = F.pow(own - mean, 2) / (spread * (1 + 1 / others))
-    return F.when(others > 0, (others + PRIOR_ENTRIES) / 2 * F.log1p(distance)).otherwise(0.0)
+    variance = spread / (others - 1 + PRIOR_ENTRIES) * (1 + 1 / others)
+    freedom = F.least(others - 1 + PRIOR_ENTRIES, F.lit(MAX_DEGREES_OF_FREEDOM))
+    surprise = (freedom + 1) / 2 * F.log1p(F.pow(own - mean, 2) / (variance * freedom))
+    return F.when(others == 0, 0.0).when(own < mean, SMALL_AMOUNT_WEIGHT * surprise).otherwise(surprise)

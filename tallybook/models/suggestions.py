@@ -9,6 +9,7 @@ model may be as large as the books make it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.money import or_zero
 from tallybook.functions.remarks import payee
 from tallybook.operators.journal import POSTING_KEY
 from tallybook.operators.rows import join_lookup
@@ -36,7 +37,7 @@ def suggest(lines: DataFrame, model: DataFrame) -> DataFrame:
         join_lookup(_clues(lines.select(*POSTING_KEY, "remarks", "amount")), model, _CLUE_KEY)
         .groupBy(*POSTING_KEY)
         .agg(F.max(F.struct("confidence", "suggested_code")).alias("best"))
-        .select(*POSTING_KEY, "best.suggested_code", "best.confidence")
+        .select(*POSTING_KEY, "best.suggested_code", or_zero("best.confidence").alias("confidence"))
     )
 
 

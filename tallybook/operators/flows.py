@@ -1,6 +1,9 @@
-"""Money moving between the accounts of a ledger, directly and along chains of entries."""
+"""Money moving between the accounts of a ledger, directly and along chains of entries.
 
-from itertools import count
+Chains are followed on one row per pair of accounts, so a ledger's part is bounded by its chart.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +40,6 @@ def fund_trace(postings: DataFrame) -> DataFrame:
     Arriving earlier never closes a way onward, so pass n keeps just the earliest arrival within n
     links and extends only the arrivals that the last pass improved.
     """
-    key = ["ledger_id", "source_code", "reached_code"]
     credits, debits = _entry_sides(postings)
     links = materialize(
         credits.join(debits, _ENTRY_KEY)
@@ -45,17 +47,19 @@ def fund_trace(postings: DataFrame) -> DataFrame:
         .groupBy(*LINK_KEY)
         .agg(F.collect_set("posting_date").alias("dates"))
     )
-    reached = links.where(in_class(INCOME, code="from_code")).selectExpr(
+    first_links = links.where(in_class(INCOME, code="from_code")).selectExpr(
         "ledger_id",
         "from_code AS source_code",
         "to_code AS reached_code",
         "array_min(dates) AS first_date",
         "1 AS fewest_links",
-        "true AS is_improved",
+        "1 AS link_count",
+        "true AS is_unsettled",
     )
-    for link_count in count(2):
+
+    def add_a_link(reached: DataFrame) -> DataFrame:
         onward = (
-            reached.where("is_improved")
+            reached.where("is_unsettled")
             .withColumnRenamed("reached_code", "from_code")
             .join(links, ["ledger_id", "from_code"])
             .where("to_code != source_code AND array_max(dates) >= first_date")
@@ -64,17 +68,22 @@ def fund_trace(postings: DataFrame) -> DataFrame:
                 "source_code",
                 "to_code AS reached_code",
                 "array_min(filter(dates, day -> day >= first_date)) AS new_date",
-                f"{link_count} AS fewest_links",
+                "link_count + 1 AS link_count",
             )
         )
-        merged = stack(reached, onward).groupBy(*key).agg(
-            F.expr("least(min(first_date), min(new_date)) AS first_date"),
-            F.expr("min(fewest_links) AS fewest_links"),
-            F.expr("(min(first_date) IS NULL OR min(new_date) < min(first_date)) IS TRUE AS is_improved"),
+        return (
+            stack(reached, onward)
+            .repartition("ledger_id")
+            .groupBy("ledger_id", "source_code", "reached_code")
+            .agg(
+                F.expr("least(min(first_date), min(new_date)) AS first_date"),
+                F.expr("coalesce(min(fewest_links), max(link_count)) AS fewest_links"),
+                F.expr("max(link_count) AS link_count"),
+                F.expr("min(first_date) IS NULL OR min(new_date) < min(first_date) AS is_unsettled"),
+            )
         )
-        reached, progress = materialize_observing(merged, improved=F.count_if("is_improved"))
-        if not progress["improved"]:
-            return reached.drop("is_improved")
+
+    return _settle(first_links, add_a_link).drop("link_count")
 
 
 def funding_sources(flows: DataFrame, tolerance: float = 1e-13) -> DataFrame:
@@ -90,20 +99,47 @@ def funding_sources(flows: DataFrame, tolerance: float = 1e-13) -> DataFrame:
     def with_sender_kind(rows: DataFrame) -> DataFrame:
         return rows.join(passing, ["ledger_id", "from_code"], "left").fillna(False, "passes_on")
 
-    inflow = F.sum("flow").over(Window.partitionBy("ledger_id", "to_code"))
-    mixes = materialize(with_sender_kind(into_assets.withColumn("flow", F.col("flow") / inflow)))
-    # Each pass doubles the length of the chains that are resolved, so even rings settle quickly.
-    is_unsettled = ~F.col("passes_on") & (F.col("gain") > F.col("flow") * tolerance)
-    while True:
-        mixes, progress = materialize_observing(_look_through(mixes, mixes), unsettled=F.count_if(is_unsettled))
-        if not progress["unsettled"]:
-            break
+    def double_the_chains(mixes: DataFrame) -> DataFrame:
+        is_unsettled = ~F.col("passes_on") & (F.col("gain") > F.col("flow") * tolerance)
+        return _as_shares(_look_through(mixes, mixes).withColumn("is_unsettled", is_unsettled))
+
+    mixes = _settle(materialize(with_sender_kind(_as_shares(into_assets))), double_the_chains)
     spent = with_sender_kind(flows.where(in_class(EXPENSE, code="to_code")))
     return _look_through(spent, mixes.where("NOT passes_on")).selectExpr(
         "ledger_id", "to_code AS expense_code", "from_code AS origin_code", "flow AS funded"
     )
 
 
+def _settle(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Repeat a step on each ledger until it leaves no row ``is_unsettled``. Settled ledgers are set aside."""
+    is_active = F.count_if("is_unsettled").over(Window.partitionBy("ledger_id")) > 0
+    settled = []
+    while True:
+        rows, progress = materialize_observing(
+            step(rows).withColumn("is_active", is_active), active=F.count_if("is_active")
+        )
+        settled.append(rows.where("NOT is_active"))
+        if not progress["active"]:
+            return stack(*settled).drop("is_active", "is_unsettled")
+        rows = rows.where("is_active")
+
+
+def _as_shares(flows: DataFrame) -> DataFrame:
+    """Scale each account's inflows to sum to 1.
+
+    What comes back to an account around a ring has its mix already and is left out, which solves
+    simple rings at once. It stays only where there is nothing else.
+    """
+    is_own = F.col("from_code") == F.col("to_code")
+    from_others = F.sum(F.when(~is_own, F.col("flow"))).over(Window.partitionBy("ledger_id", "to_code"))
+    return (
+        flows.withColumn("from_others", from_others)
+        .where(~is_own | F.isnull("from_others"))
+        .withColumn("flow", F.coalesce(F.try_divide("flow", "from_others"), F.lit(1.0)))
+        .drop("from_others")
+    )
+
+
 def _look_through(flows: DataFrame, mixes: DataFrame) -> DataFrame:
     """Replace each sender that passes money on by its own senders. ``gain`` is the part that this added."""
     indirect = (
@@ -115,6 +151,7 @@ def _look_through(flows: DataFrame, mixes: DataFrame) -> DataFrame:
     direct = flows.where("NOT passes_on").select(*LINK_KEY, "passes_on", "flow")
     return (
         stack(direct, indirect)
+        .repartition("ledger_id")
         .groupBy(*LINK_KEY, "passes_on")
         .agg(F.sum("flow").alias("flow"), F.sum("gain").alias("gain"))
     )

@@ -11,14 +11,14 @@ Plain windows remain the right tool after an aggregation has left one row per da
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, Row
 
 from tallybook.functions.money import or_zero
 
-MIN_SLICE_ROWS_SETTING = "spark.tallybook.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+SLICE_ROWS_SETTING = "spark.tallybook.sliceRows"
+MIN_SLICE_ROWS = 10_000
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 16
 
@@ -120,45 +120,60 @@ def _windowed(step: Mapping[str, Measure], keys: Sequence[str], order: Sequence[
     }
 
 
+def _slice_sizes(spark: SparkSession, row_count: int) -> tuple[int, int]:
+    """The size above which a group is hot, by default one task's fair share, and the size of its slices."""
+    fixed = spark.conf.get(SLICE_ROWS_SETTING, None)
+    if fixed:
+        return int(fixed), int(fixed)
+    fair_share = row_count // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(fair_share, MIN_SLICE_ROWS), max(fair_share // SLICES_PER_TASK, MIN_SLICE_ROWS)
+
+
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
-    """The positions, as JSON, at which to cut the groups that are larger than one slice.
+    """The positions, as JSON, at which to cut the hot groups.
 
     The sample and the cuts grow with the number of shuffle partitions, not with the data.
     """
-    settings = rows.sparkSession.conf
     row_count = rows.count()
-    slice_rows = max(
-        int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-        row_count // (SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))),
-    )
-    if row_count <= slice_rows:
+    hot_rows, slice_rows = _slice_sizes(rows.sparkSession, row_count)
+    if row_count <= hot_rows:
         return []
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
-    sampled = F.sort_array(F.collect_list(F.struct(*keys, *order)))
+    fraction = spacing / slice_rows
     return (
         rows.select(*keys, *order)
-        .sample(spacing / slice_rows, seed=0)
+        .sample(fraction, seed=0)
         .groupBy(_group_hash(keys).alias("group_hash"))
-        .agg(F.filter(sampled, lambda _, at: at % spacing == spacing - 1).alias("cuts"))
-        .select("group_hash", F.explode("cuts").alias("cut"))
-        .select("group_hash", F.to_json("cut").alias("position"))
+        .agg(F.sort_array(F.collect_list(F.struct(*keys, *order))).alias("sampled"))
+        .where(F.array_size("sampled") > hot_rows * fraction)
+        .select("group_hash", F.posexplode("sampled").alias("place", "position"))
+        .where((F.col("place") + 1) % spacing == 0)
+        .select("group_hash", F.to_json("position").alias("position"))
         .collect()
     )
 
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[Row]) -> DataFrame:
-    """Add ``_slice``: the number of cuts at or before the row, or null outside the hot groups."""
+    """Add ``_slice``: the number of cuts at or before the row, or null outside the hot groups.
+
+    It is a binary search written as a fold. Unrolled, it would be too much code for the JVM to compile.
+    """
     as_json = F.lit(f"[{','.join(cut.position for cut in cuts)}]")
-    positions = F.sort_array(F.from_json(as_json, ArrayType(rows.select(*keys, *order).schema)))
+    position_type = rows.select(*keys, *order).schema.toNullable()
+    positions = F.sort_array(F.from_json(as_json, ArrayType(position_type)))
+    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def bisect(passed: Column, stride: Column) -> Column:
+        is_reached = F.try_element_at(positions, passed + stride) <= F.col("_position")
+        return F.when(is_reached, passed + stride).otherwise(passed)
+
     is_hot = _group_hash(keys).isin(sorted({cut.group_hash for cut in cuts}))
-    rows = rows.withColumns({"_is_hot": is_hot, "_position": F.struct(*keys, *order)})
-    rows = rows.withColumn("_slice", F.when(F.col("_is_hot"), 0))
-    # A binary search with one projection per bit, which keeps it inside generated code.
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        is_passed = F.try_element_at(positions, further) <= F.col("_position")
-        rows = rows.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
-    return rows.drop("_position")
+    return (
+        rows.withColumn("_is_hot", is_hot)
+        .withColumn("_position", F.when(F.col("_is_hot"), F.struct(*keys, *order).cast(position_type)))
+        .withColumn("_slice", F.when(F.col("_position").isNotNull(), F.aggregate(strides, F.lit(0), bisect)))
+        .drop("_position")
+    )
 
 
 def _earlier_slices(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.accounts import EXPENSE, in_class
 from tallybook.functions.periods import each_month, month_of
-from tallybook.functions.remarks import payee
+from tallybook.functions.remarks import has_payee, payee
 from tallybook.operators.charts import ACCOUNT_KEY
 from tallybook.operators.journal import POSTING_KEY
 from tallybook.operators.rows import join_lookup, stack
@@ -18,7 +18,7 @@ PAYEE_KEY = ["ledger_id", "payee", "subject_code"]
 
 def payee_expenses(postings: DataFrame) -> DataFrame:
     """The postings on expense accounts, refunds included, whose remarks name a ``payee``."""
-    return postings.where(in_class(EXPENSE)).withColumn("payee", payee()).where("payee IS NOT NULL")
+    return postings.where(in_class(EXPENSE) & has_payee()).withColumn("payee", payee())
 
 
 def purchases(postings: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.cycle import export_journal, report_chart_gaps
 from tallybook.functions.numbering import Layout, entry_no
 from tallybook.operators import charts, journal
 from tallybook.operators.journal import CALENDAR_COLUMNS, POSTING_COLUMNS, POSTING_KEY, PROCESSED_COLUMNS
 from tallybook.operators.journal_checks import ledger_faults, unbalanced_entries
 from tallybook.operators.rows import join_lookup, stack
 from tallybook.operators.validation import rejected_lines, valid_lines
+from tallybook.outputs import export_journal, report_chart_gaps
 from tallybook.sources.exports import read_csv, write_csv, write_table
 from tallybook.sources.folders import Folder
 from tallybook.sources.journals import RAW_FIELDS, text_records, typed_records
@@ -176,7 +176,7 @@ def _process_and_export(
     processed = materialize(processed.select(*columns))
     run_together(
         spark,
-        lambda: export_journal(processed, out / "processed", ties_by="line_id" if keep_legs else "subject_code"),
+        lambda: export_journal(processed, out / "processed"),
         lambda: report_chart_gaps(processed, newest, out),
     )
     return processed

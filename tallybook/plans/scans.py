@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.cycle import export_journal
 from tallybook.functions.fields import parse_amount, parse_date
 from tallybook.functions.money import or_zero
 from tallybook.functions.periods import month_of
 from tallybook.operators.charts import unreadable_charts
 from tallybook.operators.statements import spell_months
+from tallybook.outputs import export_journal
 from tallybook.sources.charts import category_accounts, chart_accounts, chart_members
 from tallybook.sources.exports import read_csv, write_table
 from tallybook.sources.journals import text_records, typed_records

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.cycle import export_sheet
 from tallybook.functions.accounts import BROAD, NARROW, ClassPrefixes
 from tallybook.operators import saved_sheets, statements
 from tallybook.operators.consolidation import consolidate
 from tallybook.operators.statements import MONTH_KEY, SHEET_TOTALS, spell_months
+from tallybook.outputs import export_sheet
 from tallybook.sources.exports import write_table
 from tallybook.sources.summaries import summary_cells
 from tallybook.sources.tables import LEDGERS, PIVOT_FILES, POSTINGS, SHEET_FILES

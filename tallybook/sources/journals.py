@@ -33,7 +33,8 @@ def text_records(journal_files: DataFrame, fields: Sequence[str] = RAW_FIELDS) -
         F.coalesce(unquote(F.expr(f"get(fields, int(places[{index}]) - 1)")), F.lit("")).alias(name)
         for index, name in enumerate(fields)
     )
-    return records.select("file_id", "record_no", "ledger_id", *values)
+    # Through a generator, so that a later filter tests the fields instead of splitting the record anew.
+    return records.select("file_id", "record_no", "ledger_id", F.inline(F.array(F.struct(*values))))
 
 
 def typed_records(journal_files: DataFrame) -> DataFrame:

@@ -113,16 +113,24 @@ def new_pairs(old: DataFrame, new: DataFrame, reach: int) -> DataFrame:
     Legs meet only within neighbouring time slots, so the work follows the number of pairs even for
     an entry number that is reused all year.
     """
-    legs = stack(old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))
     slot = time_slot("entered_at", reach)
-    leg = F.struct("line_id", "subject_code", "amount", "is_new", F.unix_micros("entered_at").alias("typed"))
-    credits = legs.where("amount < 0").select(
-        *ENTRY_KEY, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"), leg.alias("credit")
+    leg = F.struct("line_id", "subject_code", "amount", F.unix_micros("entered_at").alias("typed"))
+    seeking = new.select(
+        *ENTRY_KEY,
+        F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"),
+        (F.col("amount") > 0).alias("partner_is_credit"),
+        leg.alias("leg"),
+    )
+    # A pair of two new legs is found from its credit only.
+    partners = stack(old, new.where("amount > 0")).select(
+        *ENTRY_KEY, slot.alias("slot"), (F.col("amount") < 0).alias("partner_is_credit"), leg.alias("partner")
     )
-    debits = legs.where("amount > 0").select(*ENTRY_KEY, slot.alias("slot"), leg.alias("debit"))
     return (
-        credits.join(debits, [*ENTRY_KEY, "slot"])
-        .where(f"(credit.is_new OR debit.is_new) AND abs(credit.typed - debit.typed) <= {reach}")
+        seeking.join(partners, [*ENTRY_KEY, "slot", "partner_is_credit"])
+        .where(f"abs(leg.typed - partner.typed) <= {reach}")
+        .selectExpr(
+            *ENTRY_KEY, "if(partner_is_credit, partner, leg) AS credit", "if(partner_is_credit, leg, partner) AS debit"
+        )
         .selectExpr(
             "credit.line_id AS credit_line_id",
             "debit.line_id AS debit_line_id",

@@ -1,7 +1,8 @@
 """What all streaming jobs share, and a way to feed them from a stored table."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -88,20 +89,20 @@ def backfill(job: StreamJob, table: DataFrame, order: str, batches: int = 3) ->
     feed = read_feed(landing, table.schema)
     if landing.names():
         job.catch_up(feed)
-    for number, delivery in _deliveries(table, order, batches, job.folder / "waiting"):
-        delivery.move_to(landing / f"delivery-{number}")
-        job.catch_up(feed)
+    waiting = _split_once(table, order, batches, job.folder / "waiting")
+    for name in waiting.names():
+        if name.startswith("delivery="):
+            (waiting / name).move_to(landing / name.replace("=", "-"))
+            job.catch_up(feed)
     return job.result()
 
 
-def _deliveries(table: DataFrame, order: str, count: int, waiting: Folder) -> Iterator[tuple[int, Folder]]:
-    """Split the table once into folders of similar size, and yield those that are still waiting."""
-    if not waiting.is_done():
+def _split_once(table: DataFrame, order: str, count: int, attempts: Folder) -> Folder:
+    """A folder with the table in subfolders of similar size, whose names sort in the order of their rows."""
+    if not attempts.done_names():
         bounds = table.approxQuantile(order, [number / count for number in range(1, count)], 0.01)
-        delivery = sum(((F.col(order) > int(bound)).cast("int") for bound in bounds), F.lit(0))
-        table.withColumn("delivery", delivery).write.parquet(waiting.path, mode="overwrite", partitionBy="delivery")
-        waiting.mark_done()
-    names = waiting.names()
-    for number in range(count):
-        if f"delivery={number}" in names:
-            yield number, waiting / f"delivery={number}"
+        number = sum(((F.col(order) > int(bound)).cast("int") for bound in bounds), F.lit(0))
+        target = attempts / uuid.uuid4().hex
+        table.withColumn("delivery", F.format_string("%06d", number)).write.parquet(target.path, partitionBy="delivery")
+        target.mark_done()
+    return attempts / attempts.done_names()[0]

@@ -71,7 +71,8 @@ class TypingSessions(StreamJob):
 
     def _store(self, lines: DataFrame, batch_no: int) -> None:
         bursts = materialize(typing_bursts(lines, self.max_pause), self.folder.spark)
-        known = self.sessions.read(before=batch_no, matching=bursts.select("ledger_id"))
+        in_reach = F.unix_micros("last_at") + self.max_pause >= bursts.agg(F.unix_micros(F.min("first_at"))).scalar()
+        known = self.sessions.read(before=batch_no, matching=bursts.select("ledger_id")).where(in_reach)
         self.sessions.upsert(merge_sessions(known, bursts, self.max_pause), batch_no, remove_if=F.col("is_absorbed"))
 
 
