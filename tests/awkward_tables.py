@@ -83,7 +83,7 @@ def _postings(chance: random.Random) -> list[tuple]:
             subject = chance.choice([None, "", "Bank", "Food"])
             values = _mostly(chance, day, [_day(chance)]), code, _amount(chance), remarks, subject
             by_number[ledger, 10 * number + leg] = values
-    for at, offset in enumerate([0, 25, 60, 90, 126, 151, 180, 210, 240, 264]):
+    for at, offset in enumerate([-25, 0, 35, 65, 101, 126, 155, 185, 215, 239]):
         by_number[2, 9000 + 10 * at] = date(2023, 6, 1) + timedelta(days=offset), "574", 500 + at, "Rent 90", None
     return [(*key, *values) for key, values in by_number.items()]
 
@@ -93,7 +93,7 @@ def _raw_fields(chance: random.Random, postings: list[tuple]) -> list[str | None
     fields = [
         _mostly(chance, _mostly(chance, day.isoformat(), [f"{day.year}-{day.month}-{day.day}"]), ODD_DATES, 0.05),
         _mostly(chance, None, ODD_NUMBERS),
-        _mostly(chance, chance.choice(CODES), [None, "", *ODD_CODES], 0.05),
+        _mostly(chance, chance.choice(CODES + ["107"] * 4), [None, "", *ODD_CODES], 0.05),
         _mostly(chance, str(chance.choice([10, -10, 10, -10, 0, 20, -20, _amount(chance)])), ODD_AMOUNTS, 0.05),
         _remarks(chance),
     ]
@@ -122,7 +122,8 @@ def _object(chance: random.Random, keys: list[str], make_value) -> str:
 
 
 def _account(chance: random.Random) -> str:
-    account = {"id": chance.choice(["100", "200", "500"]), "description": chance.choice(["財布", 5, None, {"id": "1"}])}
+    description = chance.choice(["小銭入れ", 5, None, {"id": "1"}])
+    account = {"id": chance.choice(["100", "200", "500", "574"]), "description": description}
     return json.dumps(_mostly(chance, account, [{"id": 100}, {}, [account], json.dumps(account), None, 5], 0.2))
 
 

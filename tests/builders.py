@@ -1,7 +1,8 @@
 """Small tables built from rows written out in a test. All names and figures are made up."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -46,6 +47,21 @@ SAMPLE_NAMES = {
 SAMPLE_CHART = json.dumps({name: {"id": code} for code, name in SAMPLE_NAMES.items()})
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)

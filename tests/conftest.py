@@ -1,18 +1,23 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from tallybook.operators.running import MIN_SLICE_ROWS_SETTING
+from tallybook.operators.running import SLICE_ROWS_SETTING
 from tallybook.session import build_session
 from tallybook.sources.folders import Folder
 from tests.awkward_tables import write_awkward_tables
+from tests.builders import changed_settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.default.parallelism": "2",
+        # The tests run many tiny queries, for which the JVM's optimizing compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -25,25 +30,14 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(settings: dict[str, object]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def tiny_slices(configure):
     """Make groups of a few rows count as hot, so that small inputs take the paths of large ones."""
-    configure({MIN_SLICE_ROWS_SETTING: 1})
+    configure({SLICE_ROWS_SETTING: 3})
 
 
 @pytest.fixture

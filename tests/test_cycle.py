@@ -1,7 +1,7 @@
 import pytest
 
 from tallybook import cli
-from tallybook.cycle import ClosingCycle, Outputs
+from tallybook.cycle import ClosingCycle, DifferentRunError, Outputs, Rules
 from tallybook.sources.folders import Folder
 from tallybook.sources.tables import JOURNAL_FILES
 from tests.builders import SAMPLE_CHART, SAMPLE_JOURNAL, exported_text, file_times, sample_chart, uploads
@@ -18,10 +18,15 @@ class Stopped(Exception):
     pass
 
 
-def run_cycle(spark, path):
+def write_file(path, text):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text, encoding="utf-8")
+
+
+def run_cycle(spark, path, copies=2, rules=Rules()):
     out = Folder(spark, str(path))
-    journal_files = uploads(spark, JOURNAL_FILES, SAMPLE_JOURNAL, SAMPLE_JOURNAL)
-    ClosingCycle(journal_files, sample_chart(spark), Outputs.under(out), progress=out / "progress").close()
+    journal_files = uploads(spark, JOURNAL_FILES, *[SAMPLE_JOURNAL] * copies)
+    ClosingCycle(journal_files, sample_chart(spark), Outputs.under(out), rules, out / "progress").run()
 
 
 @pytest.fixture(scope="module")
@@ -49,23 +54,34 @@ def test_starting_a_finished_run_changes_nothing(spark, unbroken):
     assert file_times(unbroken) == before
 
 
-@pytest.mark.parametrize("stage, finished", [("processed", 0), ("sheet", 1), ("carried", 2)])
-def test_a_stopped_run_redoes_only_what_it_had_not_finished(spark, unbroken, tmp_path, monkeypatch, stage, finished):
+@pytest.mark.parametrize("other", [{"copies": 3}, {"rules": Rules(keep_legs=True)}])
+def test_a_run_cannot_be_resumed_with_other_files_or_rules(spark, unbroken, other):
+    with pytest.raises(DifferentRunError):
+        run_cycle(spark, unbroken, **other)
+
+
+@pytest.mark.parametrize("step", ["processed", "processed_export", "sheet", "sheet_export", "carried", "closed_export"])
+def test_a_stopped_run_redoes_only_what_it_had_not_finished(spark, unbroken, tmp_path, monkeypatch, step):
     mark_done = Folder.mark_done
 
     def stop_before_marking(folder):
-        if folder.path.endswith(stage):
+        if folder.path.endswith(f"/{step}"):
             raise Stopped
         mark_done(folder)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Folder, "mark_done", stop_before_marking)
         run_cycle(spark, tmp_path)
-    (tmp_path / EXPORTS[finished] / "part-99999.csv").write_text("a made-up half-written\npart")
-    kept = [file_times(tmp_path / name) for name in EXPORTS[:finished]]
+    finished = [marker.parent for marker in tmp_path.glob("progress/*/_DONE")]
+    for name in EXPORTS:
+        if tmp_path / "progress" / f"{name}_export" in finished:
+            finished.append(tmp_path / name)
+        else:
+            write_file(tmp_path / name / "part-99999.csv", "a made-up half-written\npart")
+    kept = [file_times(path) for path in finished]
 
     run_cycle(spark, tmp_path)
-    assert [file_times(tmp_path / name) for name in EXPORTS[:finished]] == kept
+    assert [file_times(path) for path in finished] == kept
     for name in EXPORTS:
         assert exported_text(tmp_path / name) == exported_text(unbroken / name)
 
@@ -75,11 +91,6 @@ def close_command(tmp_path, *options):
     return cli.main(["close", *options, *(f"{option}={tmp_path / name}" for option, name in locations.items())])
 
 
-def write_file(path, text):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(text, encoding="utf-8")
-
-
 def test_closing_plain_files_with_the_sound_rules(spark, tmp_path):
     write_file(tmp_path / "journals" / "all.csv", "﻿" + SAMPLE_JOURNAL)
     write_file(tmp_path / "charts" / "chart.json", SAMPLE_CHART)

@@ -1,25 +1,50 @@
 """Every job that has a SQL statement returns exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallybook.cli import available_jobs
+from tallybook.operators.running import SLICE_ROWS_SETTING
 from tallybook.plans.sheets import class_totals
 from tallybook.plans.sql import sql_names
+from tests.builders import changed_settings
 from tests.comparing import assert_matches_sql
 
 JOBS = available_jobs()
 STATED = sorted(set(JOBS) & set(sql_names()))
 
 
+def compare_side_by_side(request, spark, data_dir):
+    """Run the comparisons of the selected tests at once, since one small job leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in (test.callspec.params["name"] for test in selected)}
+
+
+@pytest.fixture(scope="module")
+def on_ordinary_tables(request, spark, medium_dir):
+    return compare_side_by_side(request, spark, medium_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    with changed_settings(spark, {SLICE_ROWS_SETTING: 3, "spark.sql.session.timeZone": "Pacific/Chatham"}):
+        return compare_side_by_side(request, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_ordinary_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), name, small_dir)
+def test_on_ordinary_tables(on_ordinary_tables, name):
+    on_ordinary_tables[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_hot_groups_outside_utc(spark, awkward_dir, tiny_slices, configure, name):
-    configure({"spark.sql.session.timeZone": "Pacific/Chatham", "spark.sql.shuffle.partitions": 2})
-    assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+def test_on_awkward_tables_with_hot_groups_outside_utc(on_awkward_tables, name):
+    on_awkward_tables[name].result()
 
 
 @pytest.mark.parametrize(

@@ -157,16 +157,18 @@ def test_planted_oddities_rank_first_and_for_the_right_reason(spark, tiny_slices
 
     planted = {
         (900, "amount"): purchase(900, scale=1000),
-        (901, "accounts"): purchase(901, code="595"),
+        (901, "accounts"): purchase(901, code="595", payee="Notary 01"),
         (902, "payee"): purchase(902, payee=None),
         (903, "weekday"): purchase(903, weekday=6),
+        (904, "coding"): purchase(904, code="523"),
     }
+    habits = [*map(purchase, range(200)), *(purchase(at, "523", "Town rail 01") for at in range(200, 300))]
     ordinary_elsewhere = [purchase(at, code="595", scale=1000, ledger=2) for at in range(50)]
     lone = entry(1, "2030-01-01", ("100", 0), ledger=3)
-    postings = books(spark, *map(purchase, range(200)), *planted.values(), *ordinary_elsewhere, lone)
+    postings = books(spark, *habits, *planted.values(), *ordinary_elsewhere, lone)
     ranked = anomalies.rank_entries(postings).collect()
 
-    assert {(row.entry_no, row.reason) for row in ranked if row.ledger_id == 1 and row.place <= 4} == set(planted)
-    assert sorted(row.place for row in ranked if row.ledger_id == 1) == list(range(1, 205))
+    assert {(row.entry_no, row.reason) for row in ranked if row.ledger_id == 1 and row.place <= 5} == set(planted)
+    assert sorted(row.place for row in ranked if row.ledger_id == 1) == list(range(1, 306))
     assert all(0 <= row.score < 2 for row in ranked if row.ledger_id != 1)
-    assert len(ranked) == 255
+    assert len(ranked) == 356

@@ -32,6 +32,7 @@ def test_lookup_matches_null_keys_and_narrower_types(spark):
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configure, how):
     configure(
         {
+            "spark.sql.shuffle.partitions": 8,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

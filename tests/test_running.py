@@ -4,7 +4,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tallybook.operators.running import MIN_SLICE_ROWS_SETTING, highest, previous, row_number, total, with_running
+from tallybook.operators.running import SLICE_ROWS_SETTING, highest, previous, row_number, total, with_running
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 
@@ -34,13 +34,13 @@ def one_row_at_a_time(rows: list[tuple], group_of) -> list[tuple]:
     return expected
 
 
-@pytest.mark.parametrize("min_slice_rows", [1, 60, 10_000])
+@pytest.mark.parametrize("slice_rows", [1, 60, 10_000])
 @pytest.mark.parametrize("keys", [["grp"], []])
-def test_measures_are_exact_wherever_groups_are_cut(spark, configure, keys, min_slice_rows):
-    configure({MIN_SLICE_ROWS_SETTING: min_slice_rows})
+def test_measures_are_exact_wherever_groups_are_cut(spark, configure, keys, slice_rows):
+    configure({SLICE_ROWS_SETTING: slice_rows})
     rows = random_rows()
     result = with_running(
-        frame(spark, SCHEMA, rows),
+        frame(spark, SCHEMA, rows).repartition(2),
         keys,
         ["major", "minor"],
         {"row_no": row_number(), "balance": total("amount"), "last_note": previous("note")},
@@ -50,12 +50,12 @@ def test_measures_are_exact_wherever_groups_are_cut(spark, configure, keys, min_
 
 
 def test_a_group_with_most_rows_is_spread_over_the_tasks(spark, configure):
-    configure({MIN_SLICE_ROWS_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False})
-    rows = spark.range(100_000).selectExpr("greatest(id, 90000) AS grp", "id")
+    configure({"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(1_000_000).selectExpr("greatest(id, 900000) AS grp", "id")
     numbered = with_running(rows, ["grp"], ["id"], {"row_no": row_number()})
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("row_no")).collect()
-    assert max(task[1] for task in tasks) < 33_000
-    assert max(task[2] for task in tasks) == 90_001
+    assert max(task[1] for task in tasks) < 250_000
+    assert max(task[2] for task in tasks) == 900_001
 
 
 def test_no_rows(spark, tiny_slices):

@@ -29,11 +29,6 @@ JOBS = {
 }
 
 
-@pytest.fixture(autouse=True)
-def few_state_partitions(configure):
-    configure({"spark.sql.shuffle.partitions": 2})
-
-
 def stop_after_storing(job, stop_at: int):
     """Make a job fail when it has stored a batch but Spark has not yet recorded that."""
     flows = job.flows
