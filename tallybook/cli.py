@@ -11,15 +11,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tallybook import plans
-from tallybook.cycle import ClosingCycle, DifferentRunError, Outputs, Rules
+from tallybook.cycle import ClosingCycle, DifferentRunError, Inputs, Outputs, Rules
 from tallybook.functions.accounts import BROAD, NARROW
 from tallybook.functions.numbering import Layout
 from tallybook.operators.journal_checks import FaultyJournalError, require_sound
 from tallybook.session import build_session
 from tallybook.sources.exports import write_table
-from tallybook.sources.files import read_uploads
+from tallybook.sources.files import read_large_journal, read_uploads
 from tallybook.sources.folders import Folder
-from tallybook.sources.journals import text_records
 
 REPORTS = ("quarantine", "unknown_codes", "unreadable_charts")
 
@@ -57,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     for output in Outputs._fields:
         close.add_argument(f"--{output}", help=f"another folder to use instead of OUT/{output}")
     close.add_argument("--progress", help="a folder that records finished stages; give it again to resume")
+    close.add_argument("--large", action="store_true", help="split big journals: one header, no breaks in fields")
     close.add_argument("--strict", action="store_true", help="stop if a line is invalid or an entry does not balance")
     close.add_argument("--keep-legs", action="store_true", help="drop only true repeats, not rows that share a number")
     close.add_argument("--natural-signs", action="store_true", help="total income and debt as positive figures")
@@ -76,10 +76,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _close(arguments: argparse.Namespace) -> None:
     spark = build_session()
-    journal_files = read_uploads(spark, arguments.journal, "csv_text")
-    chart_files = read_uploads(spark, arguments.chart, "json_text")
+    inputs = Inputs(
+        read_uploads(spark, arguments.journal, "csv_text"),
+        read_uploads(spark, arguments.chart, "json_text"),
+        read_large_journal(spark, arguments.journal) if arguments.large else None,
+    )
     if arguments.strict:
-        require_sound(text_records(journal_files), pad_dates=arguments.keep_legs)
+        require_sound(inputs.journal_records(), pad_dates=arguments.keep_legs)
     rules = Rules(
         layout=Layout.SIGN_FIRST if arguments.sign_first else Layout.SIGN_LAST,
         prefixes=NARROW if arguments.narrow else BROAD,
@@ -90,7 +93,7 @@ def _close(arguments: argparse.Namespace) -> None:
     elsewhere = {name: Folder(spark, path) for name in Outputs._fields if (path := getattr(arguments, name))}
     outputs = Outputs.under(Folder(spark, arguments.out))._replace(**elsewhere)
     progress = Folder(spark, arguments.progress) if arguments.progress else None
-    cycle = ClosingCycle(journal_files, chart_files, outputs, rules, progress)
+    cycle = ClosingCycle(inputs, outputs, rules, progress)
     cycle.run()
     cycle.summary().orderBy("ledger_id", "year_month").show()
     for report in (outputs.reports / name for name in REPORTS):

@@ -34,6 +34,22 @@ class Rules:
     carry_balances: bool = False  # carry running balances over, not the month's movements
 
 
+class Inputs(NamedTuple):
+    """The uploaded journals and charts. ``records`` replaces the journals' text where they are read another way."""
+
+    journal_files: DataFrame
+    chart_files: DataFrame
+    records: DataFrame | None = None
+
+    def journal_records(self) -> DataFrame:
+        return text_records(self.journal_files) if self.records is None else self.records
+
+    def fingerprint(self) -> int | None:
+        """A hash of which files there are and when they were uploaded. It reads none of their text."""
+        files = stack(self.journal_files.withColumn("is_journal", F.lit(True)), self.chart_files)
+        return files.agg(F.bit_xor(F.xxhash64("is_journal", "file_id", "ledger_id", "uploaded_at"))).first()[0]
+
+
 class Outputs(NamedTuple):
     """Where the three CSV exports go, and the folder for the quarantine and the chart reports."""
 
@@ -59,17 +75,9 @@ class ClosingCycle:
     Without one, every run starts afresh and replaces the outputs.
     """
 
-    def __init__(
-        self,
-        journal_files: DataFrame,
-        chart_files: DataFrame,
-        outputs: Outputs,
-        rules: Rules = Rules(),
-        progress: Folder | None = None,
-    ):
-        self.spark = journal_files.sparkSession
-        self.journal_files = journal_files
-        self.chart_files = chart_files
+    def __init__(self, inputs: Inputs, outputs: Outputs, rules: Rules = Rules(), progress: Folder | None = None):
+        self.spark = inputs.journal_files.sparkSession
+        self.inputs = inputs
         self.outputs = outputs
         self.rules = rules
         self.progress = progress or shared_folder(self.spark).new_scratch()
@@ -126,8 +134,8 @@ class ClosingCycle:
     def _store_processed(self, folder: Folder) -> None:
         records, newest = run_together(
             self.spark,
-            lambda: materialize(text_records(self.journal_files)),
-            lambda: materialize(charts.newest_charts(self.chart_files)),
+            lambda: materialize(self.inputs.journal_records()),
+            lambda: materialize(charts.newest_charts(self.inputs.chart_files)),
         )
         rows = processed_journal(records, newest, UPLOAD_ORDER, self.rules.layout, self.rules.keep_legs)
         journal, _ = run_together(
@@ -161,9 +169,7 @@ class ClosingCycle:
 
     def _claim_progress(self) -> None:
         """Tie the progress folder to these uploads and rules, so that no run is finished with another's stages."""
-        uploads = stack(self.journal_files.withColumn("is_journal", F.lit(True)), self.chart_files)
-        listing = uploads.agg(F.bit_xor(F.xxhash64("is_journal", "file_id", "ledger_id", "uploaded_at"))).first()[0]
-        name = hashlib.sha256(f"{listing} {self.rules}".encode()).hexdigest()
+        name = hashlib.sha256(f"{self.inputs.fingerprint()} {self.rules}".encode()).hexdigest()
         claims = self.progress / "inputs"
         if not claims.done_names():
             (claims / name).mark_done()

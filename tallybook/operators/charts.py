@@ -29,10 +29,12 @@ def newest_charts(chart_files: DataFrame) -> DataFrame:
 
 
 def account_names(charts: DataFrame) -> DataFrame:
+    """One row per chart and code, with its name."""
     return charts.where("subject_code IS NOT NULL").select(*ACCOUNT_KEY, "subject", "name_count", "file_id")
 
 
 def unreadable_charts(charts: DataFrame) -> DataFrame:
+    """The files that are null or not exactly one JSON object."""
     return charts.where("NOT is_readable").select("file_id", "ledger_id")
 
 

@@ -53,13 +53,12 @@ def match_repayments(postings: DataFrame) -> DataFrame:
     One row per repayment and charge, with the amount ``applied``. Each ``method`` works on what the
     ones before it left, so a slip in one month does not shift the matches of all later months:
 
-    - 'same_amount': it equals an unpaid charge, as a refund or a one-off repayment does;
     - 'statement': it equals all the charges of one calendar month;
+    - 'same_amount': it equals one unpaid charge, as a refund or a one-off repayment does;
     - 'oldest_first': it pays the oldest open charges, the last perhaps in part;
     - 'unapplied': what is left when no charge is open; there is no charge on such a row.
 
-    Statements are tried first, because a bill includes charges that are refunded later. A
-    repayment's rows add up to its amount, and no charge is paid more than in full.
+    A repayment's rows add up to its amount, and no charge is paid more than in full.
     """
     events = postings.where(in_class(LIABILITY) & (F.col("amount") != 0)).selectExpr(
         *ACCOUNT_KEY, "posting_no", "posting_date", "amount > 0 AS is_repayment", "abs(amount) AS size"

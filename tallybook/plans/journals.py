@@ -98,7 +98,7 @@ def assign_ids_sign_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_existing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of every valid uploaded record: its own, or a generated one if the field or column is absent."""
-    numbered = journal.numbered_lines(text_records(JOURNAL_FILES.read(spark, data_dir)))
+    numbered = journal.numbered_lines(text_records(JOURNAL_FILES.read_spread(spark, data_dir)))
     return numbered.select(*journal.UPLOAD_ORDER, "ledger_id", "given_no", "posting_no")
 
 
@@ -139,7 +139,7 @@ def append_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     journals = {
         "booked": POSTINGS.read(spark, data_dir),
         "typed": valid_lines(JOURNAL_LINES.read(spark, data_dir)),
-        "uploaded": typed_records(JOURNAL_FILES.read(spark, data_dir)),
+        "uploaded": typed_records(JOURNAL_FILES.read_spread(spark, data_dir)),
     }
     labelled = (
         rows.withColumnRenamed("given_no", "posting_no").withColumn("origin", F.lit(origin))
@@ -155,7 +155,7 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw text, typed or uploaded, as one journal with its duplicates."""
-    raw = JOURNAL_LINES.read(spark, data_dir), text_records(JOURNAL_FILES.read(spark, data_dir))
+    raw = JOURNAL_LINES.read(spark, data_dir), text_records(JOURNAL_FILES.read_spread(spark, data_dir))
     return stack(*(rows.select("ledger_id", *RAW_FIELDS) for rows in raw))
 
 

@@ -19,18 +19,18 @@ from tallybook.workspace import job_folder, materialize
 
 def journal_scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the uploaded journal files, with all fields as text."""
-    return text_records(JOURNAL_FILES.read(spark, data_dir))
+    return text_records(JOURNAL_FILES.read_spread(spark, data_dir))
 
 
 def journal_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the uploaded journal files in typed columns, counting the fields that do not fit."""
-    return typed_records(JOURNAL_FILES.read(spark, data_dir))
+    return typed_records(JOURNAL_FILES.read_spread(spark, data_dir))
 
 
 def journal_scan_projected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded file's totals per month and code, from its date, code and amount columns alone."""
     return (
-        text_records(JOURNAL_FILES.read(spark, data_dir), ["entry_date", "subject_code", "amount"])
+        text_records(JOURNAL_FILES.read_spread(spark, data_dir), ["entry_date", "subject_code", "amount"])
         .withColumn("month", month_of(parse_date(F.col("entry_date"))))
         .where("month IS NOT NULL AND subject_code != ''")
         .groupBy("file_id", "month", "subject_code", "ledger_id")
@@ -41,12 +41,12 @@ def journal_scan_projected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells of the saved balance sheets in one long table."""
-    return summary_cells(SHEET_FILES.read(spark, data_dir))
+    return summary_cells(SHEET_FILES.read_spread(spark, data_dir))
 
 
 def chart_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The accounts of every chart file in file order. Unreadable files are listed in a report."""
-    members = materialize(chart_members(CHART_FILES.read(spark, data_dir).drop("uploaded_at")))
+    members = materialize(chart_members(CHART_FILES.read_spread(spark, data_dir).drop("uploaded_at")))
     write_table(unreadable_charts(members), job_folder(spark, "chart_scan", out_dir) / "unreadable_charts")
     return chart_accounts(members)
 

@@ -85,15 +85,15 @@ def consolidated_balance_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_from_saved_pivot(spark: SparkSession, data_dir: str, prefixes: ClassPrefixes = NARROW) -> DataFrame:
     """The six running totals for every row of the saved pivots."""
-    cells = summary_cells(PIVOT_FILES.read(spark, data_dir), keep_bare_rows=True)
+    cells = summary_cells(PIVOT_FILES.read_spread(spark, data_dir), keep_bare_rows=True)
     return saved_sheets.running_totals(cells, prefixes)
 
 
 def unpivot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account columns of the saved sheets turned back into one row per month and code."""
-    return saved_sheets.account_cells(summary_cells(SHEET_FILES.read(spark, data_dir)))
+    return saved_sheets.account_cells(summary_cells(SHEET_FILES.read_spread(spark, data_dir)))
 
 
 def saved_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which prefix rule, if any, explains the totals of each saved sheet."""
-    return saved_sheets.audit_totals(summary_cells(SHEET_FILES.read(spark, data_dir)))
+    return saved_sheets.audit_totals(summary_cells(SHEET_FILES.read_spread(spark, data_dir)))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -53,6 +55,17 @@ class Folder:
         files.deleteOnExit(path)
         return scratch
 
+    @contextmanager
+    def brief_scratch(self) -> Iterator[Folder]:
+        """A ``new_scratch`` that is removed as soon as the block ends."""
+        scratch = self.new_scratch()
+        try:
+            yield scratch
+        finally:
+            files, path = scratch._resolve()
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
     def move_to(self, target: Folder) -> None:
         files, path = self._resolve()
         if not files.rename(path, target._resolve()[1]):

@@ -12,6 +12,15 @@ class Table(NamedTuple):
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
+    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Read a table of uploads so that every core gets files to parse.
+
+        Such tables compress so well that one split can hold minutes of work. A table that has
+        enough splits is left as it is.
+        """
+        files, cores = self.read(spark, data_dir), spark.sparkContext.defaultParallelism
+        return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_id")
+
 
 _UPLOAD = "file_id bigint, ledger_id bigint, uploaded_at timestamp"
 

@@ -3,6 +3,7 @@
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,10 @@ from pyspark.sql.types import StructType
 
 from tallybook.sources.folders import Folder
 from tallybook.sources.stored import StoredTable
+from tallybook.workspace import discarding_scratch
 
-Flow = tuple[DataFrame, Callable[[DataFrame, int], None]]
+StoreBatch = Callable[[DataFrame, int], None]
+Flow = tuple[DataFrame, StoreBatch]
 
 
 class StreamJob(ABC):
@@ -39,7 +42,7 @@ class StreamJob(ABC):
         """Start or resume the job with the given trigger, such as ``processingTime="1 minute"``."""
         return [
             stream.writeStream.outputMode("update")
-            .foreachBatch(store)
+            .foreachBatch(partial(self._store_batch, store))
             .option("checkpointLocation", (self.folder / "checkpoints" / name).path)
             .trigger(**trigger)
             .start()
@@ -56,8 +59,12 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def _store_batch(self, store: StoreBatch, batch: DataFrame, batch_no: int) -> None:
+        with discarding_scratch(self.folder.spark):
+            store(batch, batch_no)
 
-def upsert_into(table: StoredTable) -> Callable[[DataFrame, int], None]:
+
+def upsert_into(table: StoredTable) -> StoreBatch:
     """A function that stores the changed rows of a streaming aggregation."""
 
     def store(changed: DataFrame, batch_no: int) -> None:

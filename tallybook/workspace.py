@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,8 @@ from tallybook.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_brief_scratch: ContextVar[Folder | None] = ContextVar("brief_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every machine can reach. Only a local session may fall back on a temporary one."""
@@ -35,10 +39,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once into a scratch table and return that table, as read by ``spark``.
 
     This cuts the lineage, survives the loss of any executor, lets later steps read single columns
-    and gives the optimizer the true size.
+    and gives the optimizer the true size. The table lasts until the application ends.
     """
     spark = spark or rows.sparkSession
-    table = shared_folder(spark).new_scratch() / "rows"
+    table = (_brief_scratch.get() or shared_folder(spark).new_scratch()) / uuid.uuid4().hex
     rows.write.parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
 
@@ -50,8 +54,19 @@ def materialize_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
+@contextmanager
+def discarding_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized within the block at its end. For applications that run on and on."""
+    with shared_folder(spark).brief_scratch() as scratch:
+        token = _brief_scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _brief_scratch.reset(token)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -1,7 +1,8 @@
 import pytest
 
 from tallybook import cli
-from tallybook.cycle import ClosingCycle, DifferentRunError, Outputs, Rules
+from tallybook.cycle import ClosingCycle, DifferentRunError, Inputs, Outputs, Rules
+from tallybook.sources.files import read_large_journal
 from tallybook.sources.folders import Folder
 from tallybook.sources.tables import JOURNAL_FILES
 from tests.builders import SAMPLE_CHART, SAMPLE_JOURNAL, exported_text, file_times, sample_chart, uploads
@@ -25,8 +26,8 @@ def write_file(path, text):
 
 def run_cycle(spark, path, copies=2, rules=Rules()):
     out = Folder(spark, str(path))
-    journal_files = uploads(spark, JOURNAL_FILES, *[SAMPLE_JOURNAL] * copies)
-    ClosingCycle(journal_files, sample_chart(spark), Outputs.under(out), rules, out / "progress").run()
+    inputs = Inputs(uploads(spark, JOURNAL_FILES, *[SAMPLE_JOURNAL] * copies), sample_chart(spark))
+    ClosingCycle(inputs, Outputs.under(out), rules, out / "progress").run()
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +93,7 @@ def close_command(tmp_path, *options):
 
 
 def test_closing_plain_files_with_the_sound_rules(spark, tmp_path):
-    write_file(tmp_path / "journals" / "all.csv", "﻿" + SAMPLE_JOURNAL)
+    write_file(tmp_path / "journals" / "all.csv", "\ufeff" + SAMPLE_JOURNAL)
     write_file(tmp_path / "charts" / "chart.json", SAMPLE_CHART)
     assert close_command(tmp_path, "--keep-legs", "--natural-signs", "--carry-balances") == 0
     assert exported_text(tmp_path / "out" / "sheet")[-1].endswith(",2960,460,3005,500,2505,2500")
@@ -101,18 +102,29 @@ def test_closing_plain_files_with_the_sound_rules(spark, tmp_path):
     assert "0,20310301991,2031-03-01,101,2300,Carryover 99,,,,,true" in closed
 
 
-def test_folders_name_the_ledger_and_file_names_the_order(spark, tmp_path):
+@pytest.mark.parametrize("options", [[], ["--large"]])
+def test_folders_name_the_ledger_and_file_names_the_order(spark, tmp_path, options):
     for ledger, name, amount in [(7, "b.csv", 2), (7, "a.csv", 1), (8, "a.csv", 3)]:
         text = f"Date,SubjectCode,Amount,Remarks\n2030-01-05,500,{amount},Tea 01\n"
         write_file(tmp_path / "journals" / f"ledger_id={ledger}" / name, text)
     write_file(tmp_path / "charts" / "ledger_id=7" / "chart.json", SAMPLE_CHART)
-    assert close_command(tmp_path) == 0
+    assert close_command(tmp_path, *options) == 0
     assert exported_text(tmp_path / "out" / "processed")[1:] == [
         "7,20300105011,2030-01-05,500,1,Tea 01,Food,2030,1,2030-01",
         "8,20300105011,2030-01-05,500,3,Tea 01,,2030,1,2030-01",
     ]
 
 
+def test_a_large_journal_is_read_in_many_splits_that_keep_its_order(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    text = "\ufeffAmount,Remarks,Other\n" + "".join(f'{at},"a ""b"", c",x\r\n' for at in range(2000))
+    write_file(tmp_path / "all.csv", text)
+    records = read_large_journal(spark, str(tmp_path))
+    assert records.rdd.getNumPartitions() > 5
+    in_order = records.orderBy("file_id", "record_no").select("entry_date", "amount", "remarks").collect()
+    assert in_order == [("", str(at), 'a "b", c') for at in range(2000)]
+
+
 def test_a_strict_close_writes_nothing_for_unbalanced_books(spark, tmp_path, capsys):
     write_file(tmp_path / "journals" / "all.csv", SAMPLE_JOURNAL)
     write_file(tmp_path / "charts" / "chart.json", SAMPLE_CHART)

@@ -17,7 +17,7 @@ from tests.comparing import assert_same_rows
 def odd_postings() -> list[tuple]:
     # Made-up texts with everything that CSV dialects disagree on.
     chance = random.Random(5)
-    pieces = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "null", "é", "🎈", "﻿", "\x00"]
+    pieces = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "null", "é", "🎈", "\ufeff", "\x00"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 4))) for _ in range(3000)] + [None, "long " * 50_000]
     return [
         (1, 730_000_000_000_000_000 + at, date(2030, 1, 2), "100", -(10**12), text, chance.choice(texts[:-1]))

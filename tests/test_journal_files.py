@@ -28,7 +28,7 @@ def random_file(chance: random.Random) -> str:
     quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     writer = csv.writer(text, quoting=quoting, lineterminator=chance.choice(["\n", "\r\n"]))
     writer.writerow(chance.choices([*HEADERS, "date", " ID", "a,b"], k=chance.randint(1, 8)))
-    pieces = [",", '"', '""', "\n", "\r\n", "\\", " ", "\t", "a", "7", "é", "🎈", " ", "#"]
+    pieces = [",", '"', '""', "\n", "\r\n", "\\", " ", "\t", "a", "7", "é", "🎈", "\u2028", "#"]
     for _ in range(chance.randrange(8)):
         writer.writerow("".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(chance.randrange(9)))
     return text.getvalue()

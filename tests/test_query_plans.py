@@ -9,7 +9,8 @@ from tallybook.plans import accounts, checks, closes, insights, journals, report
 
 @pytest.fixture
 def plan_of(spark, small_dir, configure, capsys):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    # Plan as for large tables: many splits, and nothing small enough to broadcast.
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.files.maxPartitionBytes": "1k"})
 
     def explain(job) -> str:
         job(spark, small_dir).explain("formatted")
@@ -62,5 +63,9 @@ def test_joins_are_by_key_without_forced_broadcasts_or_python(plan_of, job):
     assert not re.search("Broadcast|Cartesian|NestedLoop|Python", plan_of(job))
 
 
+def test_a_small_table_of_uploads_is_parsed_on_all_cores(spark, small_dir):
+    assert scans.journal_scan(spark, small_dir).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_a_chart_is_parsed_once(plan_of):
     assert plan_of(accounts.account_lookup).count("regexp_replace(") == 1

@@ -12,6 +12,7 @@ from tallybook.streaming.intake import FileIngestion, JournalProcessing
 from tallybook.streaming.job import backfill, read_feed
 from tallybook.streaming.monitors import IntakeQuality, OverdraftAlerts, TypingSessions
 from tallybook.streaming.totals import LiveBalanceSheet, MonthlyTotals
+from tallybook.workspace import shared_folder
 from tests.builders import books, line, lines
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -83,6 +84,20 @@ def test_a_stop_between_a_batchs_two_tables_loses_no_alert(spark, folder, monkey
     assert_same_rows(alerts.select("line_id", "balance_after", "alert_no"), [(1, -5, 1), (3, -1, 2)])
 
 
+def test_a_running_job_takes_files_as_they_land_and_leaves_no_scratch(spark, folder):
+    job, landing = TypingSessions(folder), folder / "landing"
+    scratch_before = shared_folder(spark).names()
+    (query,) = job.start(read_feed(landing, JOURNAL_LINES.schema, files_per_batch=1), processingTime="0 seconds")
+    try:
+        for line_id in (1, 2):
+            lines(spark, line(line_id, "100", 5)).write.parquet(landing.path, mode="append")
+            query.processAllAvailable()
+            assert job.result().first().line_count == line_id
+    finally:
+        query.stop()
+    assert shared_folder(spark).names() == scratch_before
+
+
 def test_an_entry_is_cleared_and_reopened(folder):
     job = OpenEntries(folder)
     columns = ["imbalance", "line_count", "opened_line_id"]
