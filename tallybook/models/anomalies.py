@@ -55,18 +55,15 @@ def rank_entries(postings: DataFrame) -> DataFrame:
 
 
 def _describe_entries(postings: DataFrame) -> DataFrame:
-    """One row per entry. ``accounts`` reads like '200>500,503': credited codes, then debited ones."""
-
-    def codes(side: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_set(F.when(F.expr(side), F.col("subject_code")))), ",")
-
+    """One row per entry. ``accounts`` reads like '+500 +503 -200': debited codes, then credited ones."""
+    signed_code = F.expr("concat(if(amount < 0, '-', '+'), subject_code)")
     return (
         postings.withColumns({"entry_no": entry_no(), "payee": payee()})
         .repartition("ledger_id", "entry_no")
         .groupBy("ledger_id", "entry_no")
         .agg(
             F.min("posting_date").alias("posting_date"),
-            F.concat_ws(">", codes("amount < 0"), codes("amount >= 0")).alias("accounts"),
+            F.array_join(F.sort_array(F.collect_set(signed_code)), " ").alias("accounts"),
             F.min("payee").alias("payee"),
             F.greatest(sum_debits(), sum_credits()).alias("amount"),
         )
@@ -96,7 +93,7 @@ def _learn_habits(entries: DataFrame) -> DataFrame:
     )
     combinations = join_lookup(combinations, commonest.join(weekdays, "ledger_id"), ["ledger_id"], "inner")
 
-    debited = F.substring_index("accounts", ">", -1)
+    debited = F.substring_index("accounts", "-", 1)
     return (
         payees.drop("log_sum", "log_squares")
         .repartition("ledger_id", "payee")

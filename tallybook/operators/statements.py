@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallybook.functions.accounts import (
     BROAD,
@@ -138,20 +139,31 @@ def account_grid(pivot: DataFrame) -> DataFrame:
     return cells.select(*MONTH_KEY, "subject_code", movement, *_figures(pivot))
 
 
+def pivot_codes(pivot: DataFrame) -> list[str]:
+    """The codes that any ledger uses in pivot or sheet rows, ascending."""
+    return distinct_codes(_ledger_codes(pivot))
+
+
 def wide_sheet(pivot: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
     """Pivot or sheet rows with one column per code; by default all codes in use, ascending."""
-    codes = distinct_codes(_ledger_codes(pivot)) if codes is None else codes
-    # One lookup per column would generate more code than the JVM compiles, so the row is built as an array.
-    dense = pivot.withColumn("cells", _cells(F.lit(list(codes)).cast("array<string>")))
-    cells = (f"cells[{at}] AS `{code.replace('`', '``')}`" for at, code in enumerate(codes))
-    return spell_months(dense).selectExpr("ledger_id", "year_month", *cells, *_figures(pivot))
+    codes = pivot_codes(pivot) if codes is None else codes
+    # Spark searches a map key by key, so a lookup per column is quadratic. Going through JSON is linear.
+    by_code = F.from_json(F.to_json("movements"), StructType([StructField(code, LongType()) for code in codes]))
+    by_place = by_code.cast(StructType([StructField(f"c{at}", LongType()) for at in range(len(codes))]))
+    cells = (f"coalesce(cells.c{at}, 0)" for at in range(len(codes)))
+    return (
+        spell_months(pivot)
+        .withColumn("cells", by_place)
+        .selectExpr("ledger_id", "year_month", *cells, *_figures(pivot))
+        .toDF("ledger_id", "year_month", *codes, *_figures(pivot))
+    )
 
 
 def pivot_lines(pivot: DataFrame) -> DataFrame:
     """Each ledger's own pivot as numbered CSV lines. Line 0 is the header, naming only its own codes."""
     by_month = Window.partitionBy("ledger_id").orderBy("month")
     codes = _ledger_codes(pivot).groupBy("ledger_id").agg(F.sort_array(F.collect_set("subject_code")).alias("codes"))
-    cells = _cells(F.col("codes")).cast("array<string>")
+    cells = F.transform("codes", lambda code: or_zero(F.col("movements")[code]).cast("string"))
     headers = codes.select(
         "ledger_id", F.lit(0).alias("line_no"), F.concat_ws(",", F.lit("YearMonth"), "codes").alias("csv_line")
     )
@@ -202,10 +214,6 @@ def classified_accounts(postings: DataFrame) -> DataFrame:
     )
 
 
-def _cells(codes: Column) -> Column:
-    return F.transform(codes, lambda code: or_zero(F.col("movements")[code]))
-
-
 def _ledger_codes(pivot: DataFrame) -> DataFrame:
     return pivot.select("ledger_id", F.explode(F.map_keys("movements")).alias("subject_code"))
 

@@ -7,7 +7,7 @@ from tallybook.operators import saved_sheets, statements
 from tallybook.operators.consolidation import consolidate
 from tallybook.operators.statements import MONTH_KEY, SHEET_TOTALS, spell_months
 from tallybook.outputs import export_sheet
-from tallybook.sources.exports import write_table
+from tallybook.sources.exports import read_csv, write_table
 from tallybook.sources.summaries import summary_cells
 from tallybook.sources.tables import LEDGERS, PIVOT_FILES, POSTINGS, SHEET_FILES
 from tallybook.workspace import job_folder, materialize
@@ -32,8 +32,9 @@ def monthly_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def summary_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the balance sheet with natural signs as CSV, and return its totals as read from the files."""
     sheet = materialize(statements.sheet_rows(POSTINGS.read(spark, data_dir), natural_signs=True))
-    saved = export_sheet(sheet, job_folder(spark, "summary_sink", out_dir) / "sheet")
-    return saved.select("ledger_id", "year_month", *SHEET_TOTALS)
+    folder = job_folder(spark, "summary_sink", out_dir) / "sheet"
+    schema = export_sheet(sheet, folder)
+    return read_csv(folder, schema).select("ledger_id", "year_month", *SHEET_TOTALS)
 
 
 def project_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from tallybook.functions.accounts import NARROW
 from tallybook.functions.numbering import Layout
 from tallybook.operators import closing, journal, statements
 from tallybook.operators.statements import SHEET_TOTALS
+from tallybook.outputs import export_sheet
 from tallybook.workspace import materialize
-from tests.builders import books, entry, sample_lines
+from tests.builders import books, entry, exported_text, sample_lines
 from tests.comparing import assert_same_rows
 
 
@@ -44,6 +45,15 @@ def test_a_pivot_can_be_given_its_columns(processed):
     assert_same_rows(wide, [(1, "2030-11", 300, 0), (1, "2030-12", 0, 0), (1, "2031-02", 0, 0)])
 
 
+def test_any_code_can_head_a_column_of_an_ordered_export(spark, folder, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    legs = [("1A", 1), ("1a", 2), ("2`b.c", 3)]
+    postings = books(spark, *(entry(1, "2030-01-01", *legs, ledger=ledger) for ledger in reversed(range(20))))
+    export_sheet(statements.pivot_rows(postings), folder)
+    rows = [f"{ledger},2030-01,1,2,3" for ledger in range(20)]
+    assert exported_text(tmp_path) == ["LedgerId,YearMonth,1A,1a,2`b.c", *rows]
+
+
 def test_a_sheet_with_too_many_columns_is_refused(processed, configure):
     configure({"spark.sql.pivotMaxValues": 7})
     with pytest.raises(ValueError, match="more than 7 account codes"):
