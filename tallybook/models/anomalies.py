@@ -18,7 +18,7 @@ from tallybook.workspace import materialize
 
 ASPECTS = ["accounts", "payee", "coding", "amount", "weekday"]
 
-# A spread of log amounts is estimated as if this many further entries with this variance were known.
+# What is assumed beforehand weighs as much as this many entries. The variance is that of log amounts.
 PRIOR_ENTRIES = 2
 PRIOR_VARIANCE = 0.5
 
@@ -35,7 +35,7 @@ def rank_entries(postings: DataFrame) -> DataFrame:
     surprises = {
         "accounts": F.expr("ln(commonest_accounts / accounts_count)"),
         "payee": F.expr("ln(commonest_payee / payee_count)"),
-        "coding": F.expr("if(payee IS NULL, 0D, ln(commonest_coding / coding_count))"),
+        "coding": F.expr("if(payee IS NULL OR debited = '', 0D, ln(best_evidence / evidence))"),
         "amount": _amount_surprise(),
         "weekday": F.expr("ln(array_max(weekday_counts) / weekday_counts[weekday(posting_date)])"),
     }
@@ -92,14 +92,30 @@ def _learn_habits(entries: DataFrame) -> DataFrame:
         F.array(*(F.expr(f"count_if(weekday(posting_date) = {day})") for day in range(7))).alias("weekday_counts")
     )
     combinations = join_lookup(combinations, commonest.join(weekdays, "ledger_id"), ["ledger_id"], "inner")
-
-    debited = F.substring_index("accounts", "-", 1)
+    return join_lookup(_with_codings(payees.drop("log_sum", "log_squares")), combinations, _HABIT_KEY, "inner")
+
+
+def _with_codings(payees: DataFrame) -> DataFrame:
+    """Add the evidence for the account debited for a payee, and that for the likeliest choice.
+
+    Evidence is the ledger's other entries, plus what all ledgers do, which decides for a new payee.
+    ``debited`` is empty for split purchases, whose rarity counts under their accounts already.
+    """
+    coding = ["payee", "debited"]
+    payees = payees.withColumn("debited", F.regexp_extract("accounts", r"\A\+([^+-]*)(-|\z)", 1))
+    everywhere, in_ledger = Window.partitionBy("payee"), Window.partitionBy("ledger_id", "payee")
+    pooled = (
+        payees.groupBy(*coding)
+        .agg(F.sum("payee_count").alias("share"))
+        .withColumn("share", F.col("share") / F.sum("share").over(everywhere))
+        .withColumn("top_share", F.max("share").over(everywhere))
+    )
+    other_entries = F.sum("payee_count").over(Window.partitionBy("ledger_id", *coding)) - 1
     return (
-        payees.drop("log_sum", "log_squares")
+        join_lookup(payees, pooled, coding, "inner")
         .repartition("ledger_id", "payee")
-        .withColumn("coding_count", F.sum("payee_count").over(Window.partitionBy("ledger_id", "payee", debited)))
-        .withColumn("commonest_coding", F.max("coding_count").over(Window.partitionBy("ledger_id", "payee")))
-        .transform(join_lookup, combinations, _HABIT_KEY, "inner")
+        .withColumn("evidence", other_entries + PRIOR_ENTRIES * F.col("share"))
+        .withColumn("best_evidence", F.greatest(F.max("evidence").over(in_ledger), PRIOR_ENTRIES * F.col("top_share")))
     )
 
 

@@ -19,6 +19,7 @@ from tallybook.functions.money import or_zero
 
 SLICE_ROWS_SETTING = "spark.tallybook.sliceRows"
 MIN_SLICE_ROWS = 10_000
+HOT_FACTOR = 1.5
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 16
 
@@ -121,12 +122,12 @@ def _windowed(step: Mapping[str, Measure], keys: Sequence[str], order: Sequence[
 
 
 def _slice_sizes(spark: SparkSession, row_count: int) -> tuple[int, int]:
-    """The size above which a group is hot, by default one task's fair share, and the size of its slices."""
+    """The size above which a group is hot and the size of its slices, both from a task's fair share."""
     fixed = spark.conf.get(SLICE_ROWS_SETTING, None)
     if fixed:
         return int(fixed), int(fixed)
     fair_share = row_count // int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(fair_share, MIN_SLICE_ROWS), max(fair_share // SLICES_PER_TASK, MIN_SLICE_ROWS)
+    return max(int(HOT_FACTOR * fair_share), MIN_SLICE_ROWS), max(fair_share // SLICES_PER_TASK, MIN_SLICE_ROWS)
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:

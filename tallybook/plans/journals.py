@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.numbering import Layout, entry_no
 from tallybook.operators import charts, journal
 from tallybook.operators.journal import CALENDAR_COLUMNS, POSTING_COLUMNS, POSTING_KEY, PROCESSED_COLUMNS
-from tallybook.operators.journal_checks import ledger_faults, unbalanced_entries
+from tallybook.operators.journal_checks import faulty_ledgers, journal_faults
 from tallybook.operators.rows import join_lookup, stack
 from tallybook.operators.validation import rejected_lines, valid_lines
 from tallybook.outputs import export_journal, report_chart_gaps
@@ -37,23 +37,19 @@ def require_balanced(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Check every ledger first, then process only those without invalid lines or unbalanced entries."""
     out = job_folder(spark, "require_balanced", out_dir)
     lines = JOURNAL_LINES.read(spark, data_dir)
-    faults, _ = run_together(
-        spark,
-        lambda: materialize(ledger_faults(lines)),
-        lambda: write_table(unbalanced_entries(lines), out / "unbalanced_entries"),
-    )
-    sound = faults.where("is_sound").select("ledger_id")
-    sound_lines = join_lookup(lines, sound, ["ledger_id"], "left_semi")
-    sound_charts = join_lookup(CHART_FILES.read(spark, data_dir), sound, ["ledger_id"], "left_semi")
+    faults = materialize(journal_faults(lines))
+    write_table(faults.where("entry_no IS NOT NULL"), out / "unbalanced_entries")
+    stopped = faulty_ledgers(faults)
+
+    sound_lines = join_lookup(lines, stopped, ["ledger_id"], "left_anti")
+    sound_charts = join_lookup(CHART_FILES.read(spark, data_dir), stopped, ["ledger_id"], "left_anti")
     processed = journal.processed_journal(sound_lines, charts.newest_charts(sound_charts))
     processed = materialize(processed.select(*PROCESSED_COLUMNS))
     export_journal(processed, out / "processed")
-    written = processed.groupBy("ledger_id").count()
-    return faults.join(written, "ledger_id", "left").selectExpr(
-        "* EXCEPT (is_sound, count)",
-        "if(is_sound, 'processed', 'stopped') AS status",
-        "coalesce(count, 0) AS written_rows",
-    )
+
+    written = processed.groupBy("ledger_id").agg(F.lit("processed").alias("status"), F.count("*").alias("written_rows"))
+    verdicts = stack(stopped.withColumn("status", F.lit("stopped")), written)
+    return verdicts.fillna(0, ["invalid_lines", "unbalanced_entries", "written_rows"])
 
 
 def validate_journal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

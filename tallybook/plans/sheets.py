@@ -24,7 +24,7 @@ def balance_sheet(
 
 def monthly_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each ledger's own month-by-account table as numbered CSV lines."""
-    lines = statements.pivot_lines(statements.pivot_rows(POSTINGS.read(spark, data_dir)))
+    lines = statements.pivot_lines(materialize(statements.pivot_rows(POSTINGS.read(spark, data_dir))))
     in_order = lines.repartition("ledger_id").sortWithinPartitions("ledger_id", "line_no")
     return write_table(in_order, job_folder(spark, "monthly_pivot", out_dir) / "pivots")
 

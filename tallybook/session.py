@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # With thousands of partitions Spark would otherwise average block sizes, which hides the hot ones.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Journals compress to a few bytes per row, so even small files and shuffles are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # No month is ever closed to late lines, so streaming state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

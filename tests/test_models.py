@@ -172,3 +172,20 @@ def test_planted_oddities_rank_first_and_for_the_right_reason(spark, tiny_slices
     assert sorted(row.place for row in ranked if row.ledger_id == 1) == list(range(1, 306))
     assert all(0 <= row.score < 2 for row in ranked if row.ledger_id != 1)
     assert len(ranked) == 356
+
+
+def test_slips_planted_in_real_books_rise_to_the_top_tenth(spark, medium_dir):
+    postings = POSTINGS.read(spark, medium_dir).selectExpr(
+        "*", "posting_no div 10 AS entry_no", "pmod(xxhash64(ledger_id, entry_no), 200) AS slip"
+    )
+    is_expense = F.col("subject_code").startswith("5")
+    spoiled = postings.withColumns(
+        {
+            "amount": F.expr("if(slip = 0, amount * 100, amount)"),
+            "subject_code": F.when(is_expense & (F.col("slip") == 1), "508").otherwise(F.col("subject_code")),
+        }
+    )
+    planted = postings.where(is_expense).where("slip < 2 AND subject_code != '508'")
+    ranked = anomalies.rank_entries(spoiled).selectExpr("*", "place / count(*) OVER (PARTITION BY ledger_id) AS depth")
+    found = ranked.join(planted, ["ledger_id", "entry_no"]).groupBy("slip").agg(F.expr("avg(int(depth <= 0.1))"))
+    assert [share > 0.6 for _, share in found.collect()] == [True, True]

@@ -28,8 +28,8 @@ def test_lookup_matches_null_keys_and_narrower_types(spark):
     assert_same_rows(join_lookup(rows, lookup, ["id"]), [(1, "one"), (None, "none"), (3, None)])
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
-def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configure, how):
+@pytest.mark.parametrize("how, kept", [("left", 10_000), ("inner", 9000), ("left_semi", 9000), ("left_anti", 1000)])
+def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configure, how, kept):
     configure(
         {
             "spark.sql.shuffle.partitions": 8,
@@ -40,7 +40,7 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configu
         }
     )
     rows = spark.range(0, 100_000, 1, 8).selectExpr("greatest(id, 90000) AS grp", "xxhash64(id) AS payload")
-    lookup = rows.groupBy("grp").agg(F.min("payload").alias("lowest"))
+    lookup = rows.where("grp < 99000").groupBy("grp").agg(F.min("payload").alias("lowest"))
     joined = join_lookup(rows, lookup, ["grp"], how).groupBy("grp").agg(F.max(F.hash("*")))
-    assert len(joined.collect()) == 10_000
+    assert len(joined.collect()) == kept
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

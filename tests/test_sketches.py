@@ -7,7 +7,7 @@ import pytest
 from tallybook.operators import sketches
 from tallybook.plans import insights
 from tallybook.plans.sql import sql_text
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import run_sql
 
 EXPENSES = f"(SELECT * FROM ({sql_text('described_postings')}) WHERE digit = '5') expenses"
 
@@ -30,14 +30,14 @@ def test_distinct_counts(spark, data_dir, tmp_path):
             WHERE payee IS NOT NULL GROUP BY ALL""",
         data_dir,
     )
-    estimates = insights.approx_distinct_payees(spark, data_dir, str(tmp_path)).collect()
-    assert sorted(row[:2] for row in estimates) == sorted(truth)
-    for row in estimates:
-        postings, payees, ledgers = truth[row[:2]]
-        assert row.posting_count == postings
-        assert (row.payee_count, row.ledger_count) == pytest.approx((payees, ledgers), rel=0.05, abs=2)
+    returned = insights.approx_distinct_payees(spark, data_dir, str(tmp_path))
     from_storage = sketches.distinct_payees(spark.read.parquet(str(tmp_path / "sketches")))
-    assert_same_rows(from_storage, estimates)
+    for estimates in (returned.collect(), from_storage.collect()):
+        assert sorted(row[:2] for row in estimates) == sorted(truth)
+        for row in estimates:
+            postings, payees, ledgers = truth[row[:2]]
+            assert row.posting_count == postings
+            assert (row.payee_count, row.ledger_count) == pytest.approx((payees, ledgers), rel=0.05, abs=2)
 
 
 def test_quantiles(spark, data_dir):

@@ -91,6 +91,8 @@ def test_a_running_job_takes_files_as_they_land_and_leaves_no_scratch(spark, fol
     try:
         for line_id in (1, 2):
             lines(spark, line(line_id, "100", 5)).write.parquet(landing.path, mode="append")
+            # The first wait can end on a trigger that listed the folder before the file landed.
+            query.processAllAvailable()
             query.processAllAvailable()
             assert job.result().first().line_count == line_id
     finally:
