@@ -31,6 +31,7 @@ class StoredBooks:
         self.table.append(opening_postings.selectExpr("*", "bigint(NULL) AS line_id"), version=0)
 
     def read(self) -> DataFrame:
+        """The books as they stand."""
         return self.table.read()
 
     def merge(self, lines: DataFrame) -> None:
@@ -68,6 +69,7 @@ class StoredSheet:
         self.months.append(accumulate(monthly_changes(postings), CLASS_TOTALS), version=0)
 
     def read(self) -> DataFrame:
+        """The six running totals per ledger and month."""
         return with_results(self.months.read().drop("posting_count"))
 
     def refresh(self, lines: DataFrame) -> DataFrame:

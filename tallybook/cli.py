@@ -24,6 +24,7 @@ REPORTS = ("quarantine", "unknown_codes", "unreadable_charts")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command and return its exit status."""
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)

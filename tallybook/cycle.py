@@ -60,6 +60,7 @@ class Outputs(NamedTuple):
 
     @classmethod
     def under(cls, folder: Folder) -> "Outputs":
+        """All outputs as subfolders of one folder."""
         return cls(*(folder / name for name in cls._fields))
 
 
@@ -86,13 +87,11 @@ class ClosingCycle:
 
     def process(self) -> None:
         """Run the first stage only: store and export the processed journal."""
-        journal = self.processed
-        self._once("processed_export", lambda _: export_journal(journal, self.outputs.processed))
+        self._export("processed", export_journal, self.processed)
 
     def run(self) -> None:
         """Run all stages. Each export is written while the next stage is being computed."""
-        self._once("processed", self._store_processed)
-        run_together(self.spark, self.process, self._balance_and_close)
+        run_together(self.spark, partial(self._export, "processed", export_journal, self.processed), self._balance)
 
     @cached_property
     def processed(self) -> DataFrame:
@@ -112,9 +111,14 @@ class ClosingCycle:
         added = closing.unbooked_carryover(rows, self.processed, self.rules.keep_legs)
         return self._table("carried", partial(write_table, added))
 
+    @property
+    def closed(self) -> DataFrame:
+        """The closed journal."""
+        return closing.closed_journal(self.processed, self.carried)
+
     def read_closed(self) -> DataFrame:
         """The closed journal as ``run`` exported it."""
-        return read_csv(self.outputs.closed, closing.closed_journal(self.processed, self.carried).schema)
+        return read_csv(self.outputs.closed, self.closed.schema)
 
     def summary(self) -> DataFrame:
         """Per ledger and month: the rows processed, the running totals and what was carried over."""
@@ -145,17 +149,14 @@ class ClosingCycle:
         )
         report_chart_gaps(journal, newest, self.outputs.reports)
 
-    def _balance_and_close(self) -> None:
-        sheet = self.sheet
+    def _balance(self) -> None:
+        run_together(self.spark, partial(self._export, "sheet", export_sheet, self.sheet), self._close)
 
-        def export_closed(_: Folder) -> None:
-            export_journal(closing.closed_journal(self.processed, self.carried), self.outputs.closed)
+    def _close(self) -> None:
+        self._export("closed", export_journal, self.closed)
 
-        run_together(
-            self.spark,
-            lambda: self._once("sheet_export", lambda _: export_sheet(sheet, self.outputs.sheet)),
-            lambda: self._once("closed_export", export_closed),
-        )
+    def _export(self, output: str, write: Callable[[DataFrame, Folder], object], rows: DataFrame) -> None:
+        self._once(f"{output}_export", lambda _: write(rows, getattr(self.outputs, output)))
 
     def _once(self, step: str, action: Callable[[Folder], object]) -> Folder:
         folder = self.progress / step

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _TAG = "s"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+# The closing quote is optional, so a file that is cut off inside a string is still scanned only once.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

@@ -21,6 +21,7 @@ def year_month(date: Column | str) -> Column:
 
 
 def month_from_text(text: Column) -> Column:
+    """The month that YYYY-MM text names."""
     return F.concat(text, F.lit("-01")).try_cast("date")
 
 

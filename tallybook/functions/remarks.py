@@ -10,6 +10,7 @@ def day_number_text() -> Column:
 
 
 def has_day_number() -> Column:
+    """Whether the remarks end in digits that a posting number can be made from."""
     return day_number_text().rlike(r"\A[0-9]+\z")
 
 
@@ -19,6 +20,7 @@ def is_blank() -> Column:
 
 
 def has_payee() -> Column:
+    """Whether the remarks hold anything but digits and spaces."""
     return F.col("remarks").rlike("[^0-9 ]")
 
 

@@ -15,6 +15,8 @@ from tallybook.workspace import materialize, run_together
 
 
 class Segments(NamedTuple):
+    """Which ledger is in which segment, and what is typical of each segment."""
+
     members: DataFrame  # ledger_id, spent, segment, distance
     mean_profiles: DataFrame  # segment, ledger_count, subject_code, share
 

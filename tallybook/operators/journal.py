@@ -54,6 +54,7 @@ def without_repeats(numbered: DataFrame, order: Sequence[str] = TYPED_ORDER) ->
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add the year, the month and YYYY-MM text from ``posting_date``."""
     return rows.withColumns(
         {
             "posting_year": F.year("posting_date"),

@@ -47,6 +47,7 @@ def total(value: Column | str) -> Measure:
 
 
 def row_number() -> Measure:
+    """The row's place in its group, from 1, as a bigint."""
     return total(F.lit(1))
 
 

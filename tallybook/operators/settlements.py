@@ -60,8 +60,10 @@ def match_repayments(postings: DataFrame) -> DataFrame:
 
     A repayment's rows add up to its amount, and no charge is paid more than in full.
     """
-    events = postings.where(in_class(LIABILITY) & (F.col("amount") != 0)).selectExpr(
-        *ACCOUNT_KEY, "posting_no", "posting_date", "amount > 0 AS is_repayment", "abs(amount) AS size"
+    events = materialize(
+        postings.where(in_class(LIABILITY) & (F.col("amount") != 0)).selectExpr(
+            *ACCOUNT_KEY, "posting_no", "posting_date", "amount > 0 AS is_repayment", "abs(amount) AS size"
+        )
     )
     statements = materialize(_match_statements(events))
     events = materialize(_unmatched(events, statements))

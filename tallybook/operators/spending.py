@@ -1,6 +1,6 @@
 """Where the money goes: payees, trends, subscriptions, double payments and refunds."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.accounts import EXPENSE, in_class
@@ -22,6 +22,7 @@ def payee_expenses(postings: DataFrame) -> DataFrame:
 
 
 def purchases(postings: DataFrame) -> DataFrame:
+    """The ``payee_expenses`` with a positive amount."""
     return payee_expenses(postings.where("amount > 0"))
 
 
@@ -138,12 +139,7 @@ def match_refunds(postings: DataFrame, within_days: int = 60) -> DataFrame:
         .groupBy(*PAYEE_KEY, F.unix_date("posting_date").alias("day"), F.col("amount").alias("size"))
         .agg(F.max("posting_no").alias("purchase_no"))
     )
-    days = offers.groupBy(*day_key).agg(F.max("size").alias("largest"))
-    questions = (
-        requests.withColumn("day", F.explode(F.sequence(F.col("refund_day") - within_days, "refund_day")))
-        .transform(join_lookup, days, day_key, "inner", F.expr("largest >= size"))
-        .drop("largest")
-    )
+    questions = _days_in_reach(requests, offers, within_days)
 
     sweep = materialize(
         stack(offers, questions).selectExpr("*", "-size AS largest_first", "purchase_no IS NULL AS is_question")
@@ -164,3 +160,19 @@ def match_refunds(postings: DataFrame, within_days: int = 60) -> DataFrame:
         "best.purchase.size AS purchase_amount",
         "refund_day - best.day AS days_later",
     )
+
+
+def _days_in_reach(requests: DataFrame, offers: DataFrame, within_days: int) -> DataFrame:
+    """Each request with every recent ``day`` that has a large enough offer. Its reach spans two blocks of days."""
+
+    def block_of(day: Column) -> Column:
+        return F.floor(day / (within_days + 1))
+
+    days = offers.groupBy(*PAYEE_KEY, "day").agg(F.max("size").alias("largest"), block_of(F.col("day")).alias("block"))
+    first_day, last_day = F.col("refund_day") - within_days, F.col("refund_day")
+    is_candidate = F.col("day").between(first_day, last_day) & (F.col("largest") >= F.col("size"))
+    return (
+        requests.withColumn("block", F.explode(F.sequence(block_of(first_day), block_of(last_day))))
+        .transform(join_lookup, days, [*PAYEE_KEY, "block"], "inner", is_candidate)
+        .drop("block", "largest")
+    )

@@ -29,6 +29,7 @@ SHEET_TOTALS = [*CLASS_TOTALS, "net_income", "total_equity"]
 
 
 def with_month(postings: DataFrame) -> DataFrame:
+    """Add ``month``, the first day of each posting's month."""
     return postings.withColumn("month", month_of("posting_date"))
 
 

@@ -114,7 +114,7 @@ def sort_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def journal_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the books in the processed journal's layout, and return per-ledger control totals of the files."""
+    """Export the books in the processed journal's layout, and return monthly control totals of the files."""
     folder = job_folder(spark, "journal_sink", out_dir) / "journal"
     books = journal.with_calendar(POSTINGS.read(spark, data_dir))
     export_journal(books, folder)

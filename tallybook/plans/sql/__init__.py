@@ -8,6 +8,7 @@ from string import Template
 
 
 def sql_names() -> list[str]:
+    """The names of all statements, including those that only serve as parts of others."""
     files = resources.files(__name__).iterdir()
     return sorted(file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql"))
 

@@ -37,6 +37,7 @@ class StoredTable:
         self.upserts_per_snapshot = upserts_per_snapshot
 
     def next_version(self) -> int:
+        """The number after the latest finished version; 0 for a new table."""
         return max((part.version + 1 for part in self._parts()), default=0)
 
     def append(self, rows: DataFrame, version: int) -> None:

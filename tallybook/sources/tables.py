@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Table(NamedTuple):
+    """An input table. It is always read with its declared schema, never an inferred one."""
+
     name: str
     schema: str
 

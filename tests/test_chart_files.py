@@ -49,6 +49,13 @@ def test_corrupted_charts(spark):
     assert_same_rows(charts.unreadable_charts(members), [(at, 1) for at, chart in enumerate(parsed) if chart is None])
 
 
+def test_a_very_long_description_is_read_whole_and_refused_when_cut_off(spark):
+    note = 'a "quoted" word ' * 100_000
+    text = json.dumps({"Bank": {"id": "101", "description": note}})
+    members = chart_members(uploads(spark, CHART_FILES, text, text[:-10]))
+    assert members.orderBy("file_id").select("is_readable", "description").collect() == [(True, note), (False, None)]
+
+
 def test_lookup_takes_the_first_name_in_the_newest_chart(spark):
     names = charts.account_names(charts.newest_charts(uploads(spark, CHART_FILES, '{"Gone": {"id": "1"}}', CHART)))
     assert_same_rows(names, [(1, "103", "Bank", 1, 1), (1, "500", "Café", 2, 1), (1, "", "", 1, 1)])
