@@ -14,6 +14,8 @@ from tallybook.operators.statements import monthly_totals
 from tallybook.workspace import materialize
 
 PAYEE_KEY = ["ledger_id", "payee", "subject_code"]
+_DAY_KEY = [*PAYEE_KEY, "day"]
+_REQUEST_KEY = [*PAYEE_KEY, "refund_day", "size"]
 
 
 def payee_expenses(postings: DataFrame) -> DataFrame:
@@ -123,56 +125,59 @@ def match_refunds(postings: DataFrame, within_days: int = 60) -> DataFrame:
     """Each refund with the recent purchase from the same payee that it most likely undoes.
 
     A purchase of the same amount is preferred to a larger one, then the latest. Refunds are never
-    paired with single purchases: each asks the days in reach that hold a large enough purchase,
-    and one sweep over a day's amounts, largest first, answers all who ask.
+    paired with single purchases: each first finds the best day, and then one sweep over that day's
+    amounts, largest first, serves all the refunds that chose it.
     """
-    day_key, request_key = [*PAYEE_KEY, "day"], [*PAYEE_KEY, "refund_day", "size"]
     expenses = postings.where(in_class(EXPENSE)).withColumn("payee", payee())
     refunds = materialize(
         expenses.where("amount < 0").selectExpr(
             *PAYEE_KEY, "posting_no", "unix_date(posting_date) AS refund_day", "-amount AS size"
         )
     )
-    requests = refunds.where("payee IS NOT NULL").select(*request_key).distinct()
+    requests = refunds.where("payee IS NOT NULL").select(*_REQUEST_KEY).distinct()
     offers = materialize(
         join_lookup(expenses.where("amount > 0"), requests.select(*PAYEE_KEY).distinct(), PAYEE_KEY, "inner")
         .groupBy(*PAYEE_KEY, F.unix_date("posting_date").alias("day"), F.col("amount").alias("size"))
         .agg(F.max("posting_no").alias("purchase_no"))
     )
-    questions = _days_in_reach(requests, offers, within_days)
-
-    sweep = materialize(
-        stack(offers, questions).selectExpr("*", "-size AS largest_first", "purchase_no IS NULL AS is_question")
+    sweep = materialize(stack(offers, _best_days(requests, offers, within_days))).selectExpr(
+        "*", "-size AS largest_first", "purchase_no IS NULL AS is_request"
     )
-    offer = F.when(~F.col("is_question"), F.struct("purchase_no", "size"))
-    answers = {"closest": previous(offer), "latest": highest(offer)}
-    choice = F.expr("struct(closest.size = size, day, if(closest.size = size, closest, latest) AS purchase)")
+    offer = F.when(~F.col("is_request"), F.struct("purchase_no", "size"))
+    so_far = {"closest": previous(offer), "latest": highest(offer)}
     matches = (
-        with_running(sweep, day_key, ["largest_first", "is_question", "refund_day"], answers)
-        .where("is_question")
-        .groupBy(*request_key)
-        .agg(F.max(choice).alias("best"))
+        with_running(sweep, _DAY_KEY, ["largest_first", "is_request", "refund_day"], so_far)
+        .where("is_request")
+        .selectExpr(*_REQUEST_KEY, "day", "if(closest.size = size, closest, latest) AS purchase")
     )
-    return join_lookup(refunds, matches, request_key).selectExpr(
+    return join_lookup(refunds, matches, _REQUEST_KEY).selectExpr(
         *POSTING_KEY,
         "size AS refund",
-        "best.purchase.purchase_no AS purchase_no",
-        "best.purchase.size AS purchase_amount",
-        "refund_day - best.day AS days_later",
+        "purchase.purchase_no",
+        "purchase.size AS purchase_amount",
+        "refund_day - day AS days_later",
     )
 
 
-def _days_in_reach(requests: DataFrame, offers: DataFrame, within_days: int) -> DataFrame:
-    """Each request with every recent ``day`` that has a large enough offer. Its reach spans two blocks of days."""
+def _best_days(requests: DataFrame, offers: DataFrame, within_days: int) -> DataFrame:
+    """Per request, the latest ``day`` in reach with an equal offer, or failing that with a larger one.
+
+    Days are joined in blocks as long as the reach, of which a request touches two at most.
+    """
+    first_day, last_day = F.col("refund_day") - within_days, F.col("refund_day")
 
     def block_of(day: Column) -> Column:
         return F.floor(day / (within_days + 1))
 
-    days = offers.groupBy(*PAYEE_KEY, "day").agg(F.max("size").alias("largest"), block_of(F.col("day")).alias("block"))
-    first_day, last_day = F.col("refund_day") - within_days, F.col("refund_day")
-    is_candidate = F.col("day").between(first_day, last_day) & (F.col("largest") >= F.col("size"))
+    def in_reach(days: DataFrame, keys: list[str]) -> DataFrame:
+        asking = requests.withColumn("block", F.explode(F.sequence(block_of(first_day), block_of(last_day))))
+        days = days.withColumn("block", block_of(F.col("day")))
+        return join_lookup(asking, days, [*keys, "block"], "inner", F.col("day").between(first_day, last_day))
+
+    equal = in_reach(offers.select(*_DAY_KEY, "size"), [*PAYEE_KEY, "size"])
+    larger = in_reach(offers.groupBy(*_DAY_KEY).agg(F.max("size").alias("largest")), PAYEE_KEY).where("largest > size")
     return (
-        requests.withColumn("block", F.explode(F.sequence(block_of(first_day), block_of(last_day))))
-        .transform(join_lookup, days, [*PAYEE_KEY, "block"], "inner", is_candidate)
-        .drop("block", "largest")
+        stack(equal.withColumnRenamed("day", "equal_day"), larger)
+        .groupBy(*_REQUEST_KEY)
+        .agg(F.coalesce(F.max("equal_day"), F.max("day")).alias("day"))
     )
