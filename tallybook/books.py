@@ -80,6 +80,7 @@ class StoredSheet:
 
     def fold(self, lines: DataFrame, version: int) -> None:
         """Count each unbooked number's earliest line, withdrawing a later one that arrived before it."""
+        # The lines may be a micro-batch, so they are read back in the session of the tables they meet.
         earliest = materialize(first_per_number(numbered_lines(lines)).drop("remarks"), self.lines.folder.spark)
         counted = self.lines.read(before=version, matching=earliest.select(*POSTING_KEY))
         winners = (

@@ -109,5 +109,5 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in sorted(available_jobs().items()):
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    jobs = sorted(available_jobs().items())
+    sys.stdout.write("".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs))
