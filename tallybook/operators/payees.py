@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.operators.graphs import connected_components
 from tallybook.operators.rows import join_lookup, stack
 from tallybook.operators.spending import payee_expenses
-from tallybook.workspace import materialize, materialize_observing
+from tallybook.workspace import materialize
 
 
 def payee_clusters(postings: DataFrame, min_length: int = 8, max_length: int = 60) -> DataFrame:
@@ -45,35 +46,3 @@ def single_edit_links(names: DataFrame) -> DataFrame:
     replaced = join_lookup(cuts, shared_cuts, cut, "inner")
     inserted = join_lookup(cuts, names.selectExpr("payee AS shortened", "payee AS other"), ["shortened"], "inner")
     return stack(replaced.select("payee", "other"), inserted.select("payee", "other"))
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """For a two-column table of links, every linked ``node`` but the lowest of its component, with that ``root``.
-
-    It alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which never add links and flatten long chains in few passes.
-    """
-    edges = materialize(
-        links.toDF("one", "other")
-        .where("one != other")
-        .selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
-        .distinct()
-    )
-    while True:
-        raised = join_lookup(edges, _lowest_neighbours(edges, "root"), ["root"]).selectExpr(
-            "node", "coalesce(lowest, root) AS root", "lowest IS NOT NULL AS has_moved"
-        )
-        flattened = (
-            join_lookup(raised, _lowest_neighbours(raised, "node"), ["node"])
-            .selectExpr("if(root = lowest, node, root) AS node", "lowest", "has_moved OR root != lowest AS has_moved")
-            .groupBy("node", F.col("lowest").alias("root"))
-            .agg(F.bool_or("has_moved").alias("has_moved"))
-        )
-        edges, progress = materialize_observing(flattened, moved=F.count_if("has_moved"))
-        edges = edges.drop("has_moved")
-        if not progress["moved"]:
-            return edges
-
-
-def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root")).toDF(key, "lowest")

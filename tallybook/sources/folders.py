@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -31,8 +31,7 @@ class Folder:
 
     def mark_done(self) -> None:
         """Record durably that everything meant for this folder has been written."""
-        files, marker = (self / DONE_MARKER)._resolve()
-        files.create(marker).close()
+        self.write_file(DONE_MARKER, b"")
 
     def is_done(self) -> bool:
         files, marker = (self / DONE_MARKER)._resolve()
@@ -47,6 +46,13 @@ class Folder:
         files, path = self._resolve()
         files.mkdirs(path)
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Store a small file in the folder and return its path."""
+        files, path = (self / name)._resolve()
+        with closing(files.create(path)) as stream:
+            stream.write(content)
+        return (self / name).path
+
     def new_scratch(self) -> Folder:
         """Create a uniquely named subfolder that is removed when the application ends."""
         scratch = self / f"scratch-{uuid.uuid4().hex}"

@@ -9,6 +9,7 @@ import pytest
 
 from tallybook.operators import flows, payees
 from tallybook.operators.consolidation import consolidate
+from tallybook.operators.graphs import connected_components
 from tallybook.plans.insights import expense_funding_sources
 from tallybook.plans.sql import sql_text
 from tallybook.sources.tables import LEDGERS
@@ -45,7 +46,7 @@ def test_deep_chains_and_long_rings_with_trees_on_them(spark):
 def test_a_long_shuffled_chain_is_one_component(spark):
     chain = random.Random(4).sample(range(300), 300)
     links = frame(spark, "one int, other int", [*zip(chain, chain[1:]), (501, 500), (600, 600)])
-    assert_same_rows(payees.connected_components(links), [*((node, 0) for node in range(1, 300)), (501, 500)])
+    assert_same_rows(connected_components(links), [*((node, 0) for node in range(1, 300)), (501, 500)])
 
 
 def one_edit_apart(one: str, other: str) -> bool:
