@@ -16,6 +16,8 @@ SETTINGS = {
     # Journals compress to a few bytes per row, so even small files and shuffles are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Checkpoints are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No month is ever closed to late lines, so streaming state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,14 +1,21 @@
 """Working storage that outlives executors, kept in the folder named by ``spark.checkpoint.dir``."""
 
+import io
+import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
+from pathlib import Path
+from threading import Lock
 from typing import Any
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallybook.sources.folders import Folder
@@ -16,6 +23,8 @@ from tallybook.sources.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _brief_scratch: ContextVar[Folder | None] = ContextVar("brief_scratch", default=None)
+_shipping = Lock()
+_log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -23,16 +32,21 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallybook-"))
         path = context.getCheckpointDir()
+        _log.warning("%s is not set, so this local session's checkpoint folder is now %s", SHARED_FOLDER_SETTING, path)
     return Folder(spark, path) / "tallybook"
 
 
 def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> Folder:
     """Where a job keeps its outputs: ``out_dir`` if given, else a new folder on the shared storage."""
-    return Folder(spark, out_dir) if out_dir else shared_folder(spark) / f"{job}-{uuid.uuid4().hex}"
+    if out_dir:
+        return Folder(spark, out_dir)
+    folder = shared_folder(spark) / f"{job}-{uuid.uuid4().hex}"
+    _log.warning("%s was given no out_dir and writes to %s", job, folder.path)
+    return folder
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -54,6 +68,15 @@ def materialize_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
+def materialize_in_order(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a checkpoint, which unlike a table keeps their partitions and their order."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder.path)
+    return rows.checkpoint()
+
+
 @contextmanager
 def discarding_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that are materialized within the block at its end. For applications that run on and on."""
@@ -70,3 +93,22 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def ship_package() -> None:
+    """Make the library importable on executors that do not have it installed. It is sent once per application."""
+    with _shipping:
+        _ship_to(SparkSession.active().sparkContext)
+
+
+@cache
+def _ship_to(context: SparkContext) -> None:
+    package = Path(__file__).parent
+    if not package.is_dir():
+        return  # It was imported from an archive that came with the application.
+    content = io.BytesIO()
+    with ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    scratch = shared_folder(SparkSession.active()).new_scratch()
+    context.addPyFile(scratch.write_file(f"tallybook-{uuid.uuid4().hex}.zip", content.getvalue()))
