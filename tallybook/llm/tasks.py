@@ -1,46 +1,18 @@
 """Running Python inside Spark tasks, on a bounded amount of text at a time."""
 
-import io
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from pathlib import Path
-from threading import Lock
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-import tallybook
-from tallybook.workspace import shared_folder
+from tallybook.workspace import ship_package
 
 CHUNK_BYTES = 2 << 20
 
-_shipping = Lock()
-
-
-def ship_package() -> None:
-    """Make the library importable on executors that do not have it installed. It is sent once per application."""
-    with _shipping:
-        _ship_to(SparkSession.active().sparkContext)
-
-
-@cache
-def _ship_to(context: SparkContext) -> None:
-    package = Path(tallybook.__file__).parent
-    if not package.is_dir():
-        return  # It was imported from an archive that came with the application.
-    content = io.BytesIO()
-    with ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    scratch = shared_folder(SparkSession.active()).new_scratch()
-    context.addPyFile(scratch.write_file("tallybook-tasks.zip", content.getvalue()))
-
 
 def readable(text: Column | str) -> Column:
     """The text as all operators see it: null is empty, and bytes that are not UTF-8 become U+FFFD."""

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.llm.tasks import ship_package
-from tallybook.workspace import materialize_observing
+from tallybook.workspace import materialize_observing, ship_package
 
 BLOCK_VECTORS = 16
 SHARD_VALUES = 1 << 21

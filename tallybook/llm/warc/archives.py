@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.llm.lookups import stored_lookup
-from tallybook.llm.tasks import readable, ship_package
+from tallybook.llm.tasks import readable
 from tallybook.llm.warc.source import WarcDataSource
 from tallybook.operators.rows import join_lookup, stack
-from tallybook.workspace import materialize
+from tallybook.workspace import materialize, ship_package
 
 MIN_REVISIT_BYTES = 100
 PAGE_ID_HEADER = "Page-ID"
@@ -29,10 +29,17 @@ def register_warc(spark: SparkSession) -> None:
         spark.conf.set(_REGISTERED_SETTING, "true")
 
 
-def read_warc(spark: SparkSession, path: str, headers: Sequence[str] = (), **options) -> DataFrame:
-    """One row per record. The module ``source`` lists the columns and options. No files give no rows."""
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", headers: Sequence[str] = (), **options
+) -> DataFrame:
+    """One row per record that meets ``where``, whose predicates on headers are pushed down. No files give no rows.
+
+    The module ``source`` lists the columns and options. The result is safe to filter further in several ways.
+    """
     register_warc(spark)
-    return spark.read.format("warc").options(headers=",".join(headers), **options).load(path)
+    records = spark.read.format("warc").options(headers=",".join(headers), **options).load(path).where(where)
+    # Later filters cannot pass this one, so all scans of this load are planned with the same predicates.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def archive_pages(
@@ -89,7 +96,7 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def records(record_type: str, **options) -> DataFrame:
-        read = read_warc(spark, path, [PAGE_ID_HEADER], **options).where(F.col("record_type") == record_type)
+        read = read_warc(spark, path, F.col("record_type") == record_type, [PAGE_ID_HEADER], **options)
         return read.withColumns({"page_id": F.col("page_id").cast("bigint"), "url": F.col("target_uri")})
 
     measures = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}

@@ -9,6 +9,9 @@ Reading takes these options:
 
 Predicates on any header column are pushed down. They are tested when a record's headers have been parsed, and
 the block of a record that fails is never decoded. A damaged file raises an error that names it.
+
+Spark 4.1 keeps one reader for each ``load()`` of a Python source, with whichever predicates were pushed last.
+So use each ``load()`` in one scan only, or call ``read_warc``, which guards against this.
 """
 
 import io
