@@ -133,11 +133,12 @@ class _Encoder:
 
         def alternatives(first: int, stop: int, score: float) -> list[dict]:
             closest = (first + _lowest(margins[first:stop], self._n_best - 1)).tolist()
-            spans = [id_offsets[stretch : stretch + 2].tolist() for stretch in closest]
+            own_ids = ids[id_offsets[first] :]
+            spans = [(id_offsets[stretch : stretch + 2] - id_offsets[first]).tolist() for stretch in closest]
             found = []
             for loss, paths in lattice.search(kinds[closest], self._n_best) if closest else ():
                 edits = [(*span, self._ids_of(path, fallbacks)) for span, path in zip(spans, paths)]
-                if edits := [(start, end, new) for start, end, new in edits if new != ids[start:end].tolist()]:
+                if edits := [(start, end, new) for start, end, new in edits if new != own_ids[start:end].tolist()]:
                     found.append({"score": score - loss, "edits": edits})
             return found[: self._n_best - 1]
 
