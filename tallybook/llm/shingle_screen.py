@@ -76,7 +76,7 @@ def _owners_of_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         values, kinds, counts = np.unique(np.append(shingles, repeated), return_inverse=True, return_counts=True)
         is_shared = (counts > 1)[kinds[: len(shingles)]]
         yield pa.record_batch({"doc_id": owners[is_shared]})
-        shingles, owners, repeated = shingles[~is_shared], owners[~is_shared], values[counts > 1]
+        shingles, owners, repeated = shingles[~is_shared], owners[~is_shared], np.union1d(repeated, values[counts > 1])
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
