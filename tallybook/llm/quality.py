@@ -23,6 +23,8 @@ from tallybook.llm.training import Calibration, labelled_sample
 from tallybook.workspace import materialize
 
 DICTIONARY_BYTES = 110 << 10
+# A compressor soon learns more from the text itself than from any dictionary, so it starts afresh this often.
+SEGMENT_BYTES = 4 << 10
 LEVEL = 3
 FOLDS = 4
 # Added to a text's length, so that a few bytes cannot swing the verdict on a short one.
@@ -48,9 +50,13 @@ class Dictionaries:
         return cls(*(_dictionary(samples, size) for samples in classes))
 
     def measures(self, texts: list[bytes] | np.ndarray) -> np.ndarray:
-        """Per text: what the good dictionary saves over the bad one per byte, its plain ratio and its log length."""
-        good, bad, plain = (_compressed_sizes(texts, dictionary) for dictionary in (self.good, self.bad, b""))
-        lengths = np.array([len(text) for text in texts])
+        """Per text: what the good dictionary saves over the bad one per byte, its plain ratio and its log length.
+
+        A long text is cut into equal segments, and all sizes are the means over them.
+        """
+        segmented = [_segments(text) for text in texts]
+        good, bad, plain = (_compressed_sizes(segmented, dictionary) for dictionary in (self.good, self.bad, b""))
+        lengths = np.array([len(text) / len(segments) for text, segments in zip(texts, segmented)])
         framed = lengths + _FRAME_BYTES
         return np.column_stack([(bad - good) / (lengths + _SMOOTHING_BYTES), plain / framed, np.log(framed)])
 
@@ -130,8 +136,13 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[:size]
 
 
-def _compressed_sizes(texts: list[bytes] | np.ndarray, dictionary: bytes) -> np.ndarray:
+def _segments(text: bytes) -> list[bytes]:
+    count = len(text) // SEGMENT_BYTES + 1
+    return [text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count)]
+
+
+def _compressed_sizes(segmented: list[list[bytes]], dictionary: bytes) -> np.ndarray:
     compressor = zstandard.ZstdCompressor(
         level=LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
     )
-    return np.array([len(compressor.compress(text)) for text in texts])
+    return np.array([sum(map(len, map(compressor.compress, segments))) / len(segments) for segments in segmented])
