@@ -65,6 +65,7 @@ _JOINERS = "-'’"
 # Stands for the spaces in a run of single characters, which is decoded as one token.
 _GLUE = "\N{WORD JOINER}"
 _SPACED_OUT = re.compile(r" [\"'(\[]?\S(?: \S){2,}(?!\w)")
+_SPACED_TRIPLE = re.compile(rf"(.)(?:{_GLUE}\1){{2,}}")
 _REPEAT = re.compile(r"(.)\1")
 _LATIN_LETTER = re.compile("[a-z]")
 _REMEMBERED_TOKENS = 1 << 19
@@ -134,6 +135,7 @@ class Restorer:
 
 def lattice(token: str) -> Iterator[tuple[tuple[str, tuple[int, ...], float], ...]]:
     """For each run of equal characters and then for the token's end, every reading with its symbols and its cost."""
+    token = _SPACED_TRIPLE.sub(r"\1\1\1", token) if _GLUE in token else token
     runs = [(character, len(list(run))) for character, run in groupby(token)]
     in_word = [False, *(character.isalnum() for character, _ in runs), False]
     for place, (character, length) in enumerate(runs):
