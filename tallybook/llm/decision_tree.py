@@ -31,6 +31,16 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf
     return low if low == high else Split(feature, threshold, low, high)
 
 
+def grow_by_kind(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
+    """A tree that first tells apart the few values of feature 0, so that what it learns of one stays with that one."""
+    kinds = np.unique(features[:, 0])
+    if len(kinds) <= 1:
+        return grow_tree(features, labels, max_depth, min_leaf)
+    is_first = features[:, 0] == kinds[0]
+    branches = (grow_by_kind(features[side], labels[side], max_depth, min_leaf) for side in (is_first, ~is_first))
+    return Split(0, float(kinds[:2].mean()), *branches)
+
+
 def decide(tree: Tree, features: Sequence[Column]) -> Column:
     if isinstance(tree, bool):
         return F.lit(tree)

@@ -5,6 +5,7 @@ from collections import Counter
 from enum import IntEnum
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 
@@ -22,9 +23,10 @@ class Block(NamedTuple):
     text: str
     words: int
     link_density: float
-    is_heading: bool
+    heading_level: int
     region: int
     # The unlinked words in the block's container, as a share of those in the page's fullest container.
+    # A block between fuller containers, such as a table within the article, counts like the lesser of them.
     container_share: float
 
 
@@ -80,7 +82,7 @@ class _BlockReader(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._containers = 0
         self._pieces: list[tuple[str, _Element]] = []
-        self._found: list[tuple[str, int, int, bool, _Element]] = []
+        self._found: list[tuple[str, int, int, int, _Element]] = []
         self._after_line_break = False
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -123,16 +125,18 @@ class _BlockReader(HTMLParser):
         fullest = max([1, *by_container.values()])
         # Markup names the article only if a fair part of the page's text is inside it.
         named = max((region for region, words in by_region.items() if 5 * words >= by_region.total() > 0), default=0)
+        sizes = [by_container[element.container] for *_, element in self._found]
+        surrounding = map(min, accumulate(sizes, max), reversed(list(accumulate(reversed(sizes), max))))
         return [
             Block(
                 text,
                 words,
                 linked / words,
-                is_heading,
+                heading_level,
                 Region.BESIDE_ARTICLE if Region.FURNITURE < element.region < named else element.region,
-                by_container[element.container] / fullest,
+                size / fullest,
             )
-            for text, words, linked, is_heading, element in self._found
+            for (text, words, linked, heading_level, element), size in zip(self._found, surrounding)
         ]
 
     def _element(self, tag: str, attributes: dict[str, str], is_block: bool) -> _Element:
@@ -167,8 +171,8 @@ class _BlockReader(HTMLParser):
     def _end_block(self) -> None:
         if words := "".join([text for text, _ in self._pieces]).split():
             linked = sum(len(text.split()) for text, element in self._pieces if element.is_link)
-            is_heading = any(self._open_tags[tag] for tag in _HEADINGS)
-            self._found.append((" ".join(words), len(words), min(linked, len(words)), is_heading, self._pieces[0][1]))
+            level = min((int(tag[1]) for tag in _HEADINGS if self._open_tags[tag]), default=0)
+            self._found.append((" ".join(words), len(words), min(linked, len(words)), level, self._pieces[0][1]))
         self._pieces.clear()
 
 

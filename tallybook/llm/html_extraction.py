@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.decision_tree import Tree, decide, grow_tree
+from tallybook.llm.decision_tree import Tree, decide, grow_by_kind
 from tallybook.llm.html_blocks import text_blocks
 from tallybook.llm.tasks import apply_to_texts
 
@@ -23,8 +23,10 @@ FEATURES = (
     ("words", -1),
     ("link_density", 1),
     ("words", 1),
+    ("region", -1),
+    ("region", 1),
     ("container_share", 0),
-    ("is_heading", 0),
+    ("heading_level", 0),
 )
 
 _BLOCK = pa.struct(
@@ -32,14 +34,14 @@ _BLOCK = pa.struct(
         "text": pa.string(),
         "words": pa.int32(),
         "link_density": pa.float64(),
-        "is_heading": pa.bool_(),
+        "heading_level": pa.int32(),
         "region": pa.int32(),
         "container_share": pa.float64(),
     }
 )
 
 
-def fit_block_tree(labelled: DataFrame, max_blocks: int = 50_000, max_depth: int = 7, min_leaf: int = 5) -> Tree:
+def fit_block_tree(labelled: DataFrame, max_blocks: int = 50_000, max_depth: int = 7, min_leaf: int = 10) -> Tree:
     """Learn from pages with their ``html`` and their main ``text``, one block to a line.
 
     The tree sees at most ``max_blocks`` blocks. Pages whose text is null are unlabelled and ignored.
@@ -60,7 +62,7 @@ def fit_block_tree(labelled: DataFrame, max_blocks: int = 50_000, max_depth: int
         .limit(max_blocks)
     )
     table = np.array([row.numbers for row in examples.collect()]).reshape(-1, len(FEATURES) + 1)
-    return grow_tree(table[:, 1:], table[:, 0] > 0, max_depth, min_leaf)
+    return grow_by_kind(table[:, 1:], table[:, 0] > 0, max_depth, min_leaf)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:

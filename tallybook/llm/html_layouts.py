@@ -24,7 +24,7 @@ _BEFORE = [
     f"<div class=breadcrumbs>{_LINK_ROW}</div>",
     "<div class=ad>{3-20}</div>",
 ]
-_PARAGRAPHS = ["<p>[15-120]</p>", "<p>[8-40] <a href=/>[1-4]</a> [5-40]</p>"]
+_PARAGRAPHS = ["<p>[15-120]</p>", "<p>[1-30]</p>", "<p>[8-40] <a href=/>[1-4]</a> [5-40]</p>"]
 _BETWEEN_PARAGRAPHS = [
     "<p>[1-14]</p>",
     "<p>[1-4]</p><p>[1-10]</p><p>[1-4]</p>",
@@ -35,19 +35,24 @@ _BETWEEN_PARAGRAPHS = [
     "<p>[0-3] <a href=/>[2-8]</a></p>",
     "<div class=ad>{3-25}</div>",
     "<aside><p>{10-50}</p></aside>",
+    "<p class=notice>{2-60}</p>",
+    "<section><h2>[1-7]</h2><p>[15-80]</p></section>",
+    "<div>[15-80]</div>",
 ]
+_TITLES = ["<h1>[1-14]</h1>", "<h1>[1-14]</h1>", "<header><h1>[2-14]</h1><p>{2-10}</p></header>", ""]
 _ENDINGS = [
     "",
     "<p>[1-10]</p>",
     "<p>[1-6]</p><p>[1-2]</p>",
     f"<div class=share>{_LINK_ROW}</div>",
     f"<div>{_HEADLINES}</div>",
+    _HEADLINES,
 ]
 _WRAPPERS = ["<article>%s</article>", "<main><article>%s</article><div>{4-20}</div></main>", "<main>%s</main>"]
 _AFTER = [
     "<section class=comments><h3>{1-3}</h3>" + _COMMENT * 3 + "</section>",
     f"<aside><h3>{{1-3}}</h3>{_HEADLINES}</aside>",
-    "<aside><h3>{1-3}</h3><p>{10-45}</p></aside>",
+    "<aside><h2>{1-12}</h2><p>{10-45}</p></aside>",
     "<form><p>{4-18}</p><input></form>",
     "<div class=ad><a href=/>{3-12}</a></div>",
     f"<footer><p>{_LINK_ROW}</p></footer>",
@@ -59,24 +64,30 @@ _ARTICLE_TAG = re.compile(r"(?<=[</])(article|main)\b")
 _FURNITURE_TAG = re.compile(r"(?<=[</])(header|nav|aside|footer|section|div)\b[^>]*")
 
 
-def labelled_layouts(spark: SparkSession, pages: int = 300, seed: int = 0) -> DataFrame:
-    """Rows of ``html`` and its main ``text``. A third of them do not mark the article, and a third mark nothing."""
+def labelled_layouts(spark: SparkSession, pages: int = 600, seed: int = 0) -> DataFrame:
+    """Rows of ``html`` and its main ``text``.
+
+    A third of the pages do not mark the article and a third mark nothing. Half of those have no containers either.
+    """
     draws = random.Random(seed)
     rows = []
     for number in range(pages):
         layout = _layout(draws)
         for telling_tag in (_ARTICLE_TAG, _FURNITURE_TAG)[: number % 3]:
             layout = telling_tag.sub("div", layout)
+        if number % 6 == 5:
+            layout = layout.replace("div>", "p>")
         rows.append(_filled(layout, draws))
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def _layout(draws: random.Random) -> str:
-    body = ["<h1>[2-14]</h1>", draws.choice(_PARAGRAPHS)]
+    body = [draws.choice(_TITLES), draws.choice(_PARAGRAPHS)]
     for _ in range(draws.randint(0, 5)):
         body += [*draws.sample(_BETWEEN_PARAGRAPHS, draws.randint(0, 1)), draws.choice(_PARAGRAPHS)]
     article = draws.choice(_WRAPPERS) % "".join([*body, draws.choice(_ENDINGS)])
-    before, after = ("".join(part for part in parts if draws.random() < 0.5) for parts in (_BEFORE, _AFTER))
+    clutter = draws.choice([0, 0.3, 0.5, 0.7])
+    before, after = ("".join(part for part in parts if draws.random() < clutter) for parts in (_BEFORE, _AFTER))
     return f"<html><body>{before}{article}{after}</body></html>"
 
 
