@@ -1,13 +1,14 @@
 """Each ledger's nearest peers by the cosine similarity of their spending profiles.
 
-Comparing all ledgers with each other is quadratic. Instead a random few serve as landmarks and
-every ledger is filed in the cell of its nearest one; when there are many landmarks, they are filed
-under landmarks of their own. A search walks down these levels, following only the most promising
-cells. How many it must follow is measured on a sample whose true peers are computed exactly.
+The search is exact without comparing all ledgers with each other. About the square root of their number serve
+as landmarks, and every ledger is filed in the cell of its nearest one. A seeker first takes peers from the cells
+nearest to it. Of the other cells it then visits only those that could hold someone nearer than the worst of
+these peers, judged by the cell's angular radius and by its border with the seeker's own cell.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +16,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.models.profiles import spending_profiles
-from tallybook.operators.rows import join_lookup, stack
-from tallybook.workspace import materialize
+from tallybook.operators.rows import TILE, stack, tiled
+from tallybook.workspace import materialize, materialize_observing, ship_package
 
-TUNING_SAMPLE = 400
-FILING_BREADTH = 4
+# Every task holds all landmarks, so beyond this many the cells grow instead.
+MAX_CELLS = 1 << 15
 BLOCK_ROWS = 2048
+_COSINES_AT_ONCE = 1 << 21
+# Angles near zero are only this precise.
+_ROUNDING = 1e-7
+
 _PROFILE = ["ledger_id", "codes", "weights"]
+_VISIT_SCHEMA = "ledger_id bigint, codes array<bigint>, weights array<double>, cell bigint, angle double"
+
+
+def similar_ledgers(postings: DataFrame, count: int = 5) -> DataFrame:
+    """The ``count`` most similar other ledgers of each ledger that spends anything, or all if there are fewer."""
+    profiles, counted = materialize_observing(_unit_profiles(postings), ledgers=F.count("*"))
+    # Ledgers with one profile are equally good peers, so a few of them stand for all.
+    twin_no = F.row_number().over(Window.partitionBy("codes", "weights").orderBy("ledger_id"))
+    candidates = materialize(profiles.withColumn("twin_no", twin_no).where(F.col("twin_no") <= count + 1))
+    cells = _Cells(candidates.where("twin_no = 1"), min(math.isqrt(counted["ledgers"]) + 1, MAX_CELLS))
+    members = cells.file(candidates.select(*_PROFILE))
+
+    first_peers = materialize(_best(_search_cells(cells.first_visits(profiles, count), members, count), count))
+    bars = first_peers.groupBy("ledger_id").agg(F.acos(F.least(F.min("similarity"), F.lit(1.0))).alias("bar"))
+    further_peers = _search_cells(cells.further_visits(profiles.join(bars, "ledger_id"), count), members, count)
+    return _best(stack(first_peers, further_peers), count).select("ledger_id", "place", "peer_id", "similarity")
 
 
-def similar_ledgers(postings: DataFrame, count: int = 5, recall: float = 0.96, max_cell_size: int = 1024) -> DataFrame:
-    """``count`` peers per ledger, of which about the share ``recall`` are among its truly nearest."""
+def _unit_profiles(postings: DataFrame) -> DataFrame:
     length = F.expr("sqrt(aggregate(amounts, 0D, (total, amount) -> total + pow(amount, 2)))")
-    profiles = materialize(
+    return (
         spending_profiles(postings)
         .select("*", F.explode(F.array(length)).alias("length"))
         .selectExpr(
@@ -36,120 +56,112 @@ def similar_ledgers(postings: DataFrame, count: int = 5, recall: float = 0.96, m
             "transform(amounts, amount -> amount / length) AS weights",
         )
     )
-    # Ledgers with one profile are equally good peers, so a few of them stand for all.
-    twin_no = F.row_number().over(Window.partitionBy("codes", "weights").orderBy("ledger_id"))
-    candidates = materialize(profiles.withColumn("twin_no", twin_no).where(F.col("twin_no") <= count + 1))
-    levels = _file_in_cells(candidates.select(*_PROFILE), max_cell_size)
-    breadth = _tune_breadth(profiles, levels, count, recall) if len(levels) > 1 else 1
-    return _peers(profiles, levels, count, breadth).select("ledger_id", "place", "peer_id", "similarity")
 
 
-def _file_in_cells(candidates: DataFrame, max_cell_size: int) -> list[DataFrame]:
-    """Ever larger samples of the candidates, ending with all, each row with its ``cell`` in the level above."""
-    size = max(candidates.count(), 2)
-    depth = math.ceil(math.log(size, max_cell_size))
-    draw = F.xxhash64("ledger_id") / 2.0**64 + 0.5
-    shares = [size ** ((level + 1) / depth - 1) for level in range(depth)]
-    levels = [_in_one_cell(candidates.where(draw <= shares[0]))]
-    for share_above, share in zip(shares, shares[1:]):
-        landmarks = levels[-1].withColumn("cell", F.col("ledger_id"))
-        others = candidates.where((draw > share_above) & (draw <= share))
-        filed = _with_cells(others, _descend(others, levels, 1, FILING_BREADTH))
-        levels.append(materialize(stack(landmarks, filed)))
-    return levels
+class _Cells:
+    """At most ``cell_count`` landmarks drawn from distinct profiles, with the size and radius of each one's cell."""
+
+    def __init__(self, profiles: DataFrame, cell_count: int):
+        draw = F.xxhash64("ledger_id")
+        landmarks = (
+            profiles.groupBy(F.pmod(draw, cell_count).alias("lot"))
+            .agg(F.min_by(F.struct("codes", "weights"), draw).alias("drawn"))
+            .select("lot", "drawn.*")
+            .toArrow()
+            .sort_by("lot")
+        )
+        self._codes = np.unique(landmarks["codes"].combine_chunks().flatten())
+        self._landmarks = _vectors(landmarks, self._codes)
+        self._sizes, self._radii = np.zeros((2, len(landmarks)))
+
+    def file(self, profiles: DataFrame) -> DataFrame:
+        """Put each profile in the cell of its nearest landmark, and measure the cells."""
+        members = materialize(self._visits(profiles, _nearest))
+        for cell, size, radius in members.groupBy("cell").agg(F.count("*"), F.max("angle")).collect():
+            self._sizes[cell], self._radii[cell] = size, radius
+        return members
+
+    def first_visits(self, seekers: DataFrame, count: int) -> DataFrame:
+        """Each seeker's nearest cells, as many as it takes to hold ``count`` other ledgers."""
+        return self._visits(seekers, partial(self._nearest_holding, count))
+
+    def further_visits(self, seekers: DataFrame, count: int) -> DataFrame:
+        """Each seeker's remaining cells that may hold a ledger at a smaller angle than its ``bar``."""
+        return self._visits(seekers, partial(self._within_bar, count))
+
+    def _nearest_holding(self, count: int, cosines: np.ndarray, _: pa.Table) -> np.ndarray:
+        order = np.argsort(-cosines.round(9), axis=1, kind="stable")
+        chosen = np.zeros(cosines.shape, bool)
+        np.put_along_axis(chosen, order, np.cumsum(self._sizes[order], axis=1) - self._sizes[order] <= count, axis=1)
+        return chosen
 
+    def _within_bar(self, count: int, cosines: np.ndarray, seekers: pa.Table) -> np.ndarray:
+        to_ball = _angles(cosines) - self._radii
+        chords = np.sqrt(np.maximum(2 - 2 * self._landmarks[cosines.argmax(axis=1)] @ self._landmarks.T, 0))
+        to_border = np.arcsin(np.minimum((cosines.max(axis=1, keepdims=True) - cosines) / (chords + _ROUNDING), 1))
+        is_near = np.maximum(to_ball, to_border) < seekers["bar"].to_numpy()[:, None] + _ROUNDING
+        return is_near & ~self._nearest_holding(count, cosines, seekers)
 
-def _tune_breadth(profiles: DataFrame, levels: Sequence[DataFrame], count: int, recall: float) -> int:
-    """The number of cells to search so that a sample finds enough of its true peers."""
-    sample = materialize(profiles.orderBy(F.hash("ledger_id")).limit(TUNING_SAMPLE))
-    true_peers = _peers(sample, [_in_one_cell(levels[-1])], count, 1)
-    bars = materialize(true_peers.groupBy("ledger_id").agg((F.min("similarity") - 1e-9).alias("bar")))
-    breadth = 2 * (count + 1)
-    while True:
-        found = _peers(sample, levels, count, breadth).join(bars, "ledger_id")
-        if found.agg(F.expr("avg(int(similarity >= bar))")).first()[0] >= recall:
-            return breadth
-        breadth *= 2
+    def _visits(self, seekers: DataFrame, choose: Callable[[np.ndarray, pa.Table], np.ndarray]) -> DataFrame:
+        """A row for each seeker and each cell that ``choose`` marks, given the seekers' cosines with the landmarks."""
 
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in map(pa.table, pa.table(batch).to_batches(_COSINES_AT_ONCE // len(self._landmarks))):
+                    cosines = _vectors(part, self._codes) @ self._landmarks.T
+                    rows, cells = np.nonzero(choose(cosines, part))
+                    visits = part.select(_PROFILE).take(rows).append_column("cell", [cells])
+                    yield from visits.append_column("angle", [_angles(cosines[rows, cells])]).to_batches()
 
-def _peers(seekers: DataFrame, levels: Sequence[DataFrame], count: int, breadth: int) -> DataFrame:
-    return _best(_descend(seekers, levels, count + 1, breadth).where("peer_id != ledger_id"), count)
+        ship_package()
+        return seekers.mapInArrow(visit, _VISIT_SCHEMA)
 
 
-def _descend(seekers: DataFrame, levels: Sequence[DataFrame], count: int, breadth: int) -> DataFrame:
-    """Each seeker's ``count`` nearest members of the last level, looking into ``breadth`` of its cells."""
-    *upper, members = levels
-    if upper:
-        visits = _with_cells(seekers, _descend(seekers, upper, breadth, max(breadth // 2, FILING_BREADTH)))
-    else:
-        visits = _in_one_cell(seekers)
-    return _best(_search_cells(visits, members, count), count)
+def _nearest(cosines: np.ndarray, _: pa.Table) -> np.ndarray:
+    return cosines.argmax(axis=1)[:, None] == np.arange(cosines.shape[1])
 
 
-def _in_one_cell(profiles: DataFrame) -> DataFrame:
-    return profiles.withColumn("cell", F.lit(0).cast("bigint"))
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.minimum(cosines, 1))
 
 
-def _with_cells(profiles: DataFrame, nearest: DataFrame) -> DataFrame:
-    return profiles.join(nearest.selectExpr("ledger_id", "peer_id AS cell"), "ledger_id")
+def _vectors(profiles: pa.Table, wanted_codes: np.ndarray) -> np.ndarray:
+    """The profiles as rows of a matrix with one column for each of the sorted codes."""
+    codes, weights = (profiles[name].combine_chunks() for name in ("codes", "weights"))
+    rows = np.repeat(np.arange(len(profiles)), codes.value_lengths())
+    codes, weights = codes.flatten().to_numpy(), weights.flatten().to_numpy()
+    is_wanted = np.isin(codes, wanted_codes)
+    vectors = np.zeros((len(profiles), len(wanted_codes)))
+    vectors[rows[is_wanted], np.searchsorted(wanted_codes, codes[is_wanted])] = weights[is_wanted]
+    return vectors
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
     nearest_first = Window.partitionBy("ledger_id").orderBy(F.desc("similarity"), "peer_id")
-    return matches.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= count)
+    others = matches.where("peer_id != ledger_id")
+    return others.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= count)
 
 
 def _search_cells(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """The ``count`` nearest members for each visit to a cell.
-
-    A crowded cell is tiled into blocks of about ``BLOCK_ROWS`` visitors by as many members, so every
-    task is small and still each visitor meets each member.
-    """
+    """The nearest members for each visit to a cell: ``count``, and one more in case the visitor is among them."""
     rows = stack(visits.withColumn("is_member", F.lit(False)), members.withColumn("is_member", F.lit(True)))
-    rows = materialize(rows)
-    tilings = rows.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(NOT is_member) / {BLOCK_ROWS}) AS visitor_blocks"),
-        F.expr(f"ceil(count_if(is_member) / {BLOCK_ROWS}) AS member_blocks"),
-    )
     return (
-        join_lookup(rows, tilings.where("visitor_blocks > 0 AND member_blocks > 0"), ["cell"], "inner")
-        .selectExpr(
-            "*",
-            "pmod(hash(ledger_id), if(is_member, member_blocks, visitor_blocks)) AS own_block",
-            "explode(sequence(0, if(is_member, visitor_blocks, member_blocks) - 1)) AS other_block",
-        )
-        .selectExpr(
-            *_PROFILE,
-            "is_member",
-            "cell",
-            "if(is_member, other_block, own_block) AS visitor_block",
-            "if(is_member, own_block, other_block) AS member_block",
-        )
-        .groupBy("cell", "visitor_block", "member_block")
-        .applyInArrow(_block_search(count), "ledger_id bigint, peer_id bigint, similarity double")
+        tiled(materialize(rows.drop("angle")), ["cell"], F.col("is_member"), "ledger_id", BLOCK_ROWS)
+        .groupBy("cell", *TILE)
+        .applyInArrow(lambda tile: _search_tile(tile, count + 1), "ledger_id bigint, peer_id bigint, similarity double")
     )
 
 
-def _block_search(count: int):
-    """The search within one block. It is a closure, so executors need not have this package installed."""
-
-    def search(block: pa.Table) -> pa.Table:
-        ids, is_member = block["ledger_id"].to_numpy(), block["is_member"].to_numpy()
-        codes = block["codes"].combine_chunks()
-        used_codes, columns = np.unique(codes.flatten().to_numpy(), return_inverse=True)
-        vectors = np.zeros((len(ids), len(used_codes)))
-        rows = np.repeat(np.arange(len(ids)), codes.value_lengths().to_numpy())
-        vectors[rows, columns] = block["weights"].combine_chunks().flatten().to_numpy()
-
-        similarities = vectors[~is_member] @ vectors[is_member].T
-        kept = min(count, similarities.shape[1])
-        nearest = np.argpartition(-similarities, kept - 1, axis=1)[:, :kept]
-        return pa.table(
-            {
-                "ledger_id": np.repeat(ids[~is_member], kept),
-                "peer_id": ids[is_member][nearest].ravel(),
-                "similarity": np.take_along_axis(similarities, nearest, axis=1).ravel(),
-            }
-        )
-
-    return search
+def _search_tile(tile: pa.Table, count: int) -> pa.Table:
+    ids, is_member = tile["ledger_id"].to_numpy(), tile["is_member"].to_numpy()
+    vectors = _vectors(tile, np.unique(tile["codes"].combine_chunks().flatten()))
+    similarities = vectors[~is_member] @ vectors[is_member].T
+    kept = min(count, similarities.shape[1])
+    nearest = np.argpartition(-similarities, kept - 1, axis=1)[:, :kept]
+    return pa.table(
+        {
+            "ledger_id": np.repeat(ids[~is_member], kept),
+            "peer_id": ids[is_member][nearest].ravel(),
+            "similarity": np.take_along_axis(similarities, nearest, axis=1).ravel(),
+        }
+    )

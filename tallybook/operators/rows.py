@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TILE = ["left_block", "right_block"]
+MAX_PUSHED_VALUES = 1000
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The earliest row for each key, with optional aggregates over all the key's rows.
@@ -55,3 +58,41 @@ def join_lookup(
     same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(as_ours)})"
     same_keys = F.expr(" AND ".join([same_hash, *(f"{a} <=> {b}" for a, b in zip(keys, their_keys))]))
     return rows.join(lookup, same_keys if where is None else same_keys & where, how).drop(*their_keys)
+
+
+def tiled(rows: DataFrame, keys: Sequence[str], is_left: Column, row_id: str, block_rows: int) -> DataFrame:
+    """Deal out two kinds of rows so that each left row meets each right row of its key in exactly one ``TILE``.
+
+    A crowded key is cut into tiles of about ``block_rows`` rows a side. The number of tasks is fixed, because
+    adaptive execution goes by a task's input and cannot see that its work is the product of the two sides.
+    """
+    counts = {"_lefts": F.count_if(is_left), "_rights": F.count_if(~is_left)}
+    crowded = (
+        rows.groupBy(*keys)
+        .agg(*(F.ceil(count / block_rows).alias(name) for name, count in counts.items()))
+        .where("greatest(_lefts, _rights) > 1")
+    )
+
+    def blocks(is_own_side: Column, count: str) -> Column:
+        count = F.greatest(count, F.lit(1))
+        own = F.pmod(F.xxhash64(row_id), count)
+        return F.when(is_own_side, F.array(own)).otherwise(F.sequence(F.lit(0), count - 1))
+
+    return (
+        join_lookup(rows, crowded, keys)
+        .withColumn(TILE[0], F.explode(blocks(is_left, "_lefts")))
+        .withColumn(TILE[1], F.explode(blocks(~is_left, "_rights")))
+        .drop(*counts)
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, *TILE)
+    )
+
+
+def may_be_among(rows: DataFrame, key: str) -> Column:
+    """A filter that Parquet scans can skip by, which passes every value that an integer key has in ``rows``.
+
+    Beyond ``MAX_PUSHED_VALUES`` there would be little left to skip, and it passes everything.
+    """
+    found = rows.select(key).dropna().distinct().take(MAX_PUSHED_VALUES + 1)
+    if not 0 < len(found) <= MAX_PUSHED_VALUES:
+        return F.lit(bool(found))
+    return F.expr(f"{key} IN ({', '.join(f'{value:d}L' for (value,) in found)})")
