@@ -33,10 +33,15 @@ def train(spending: DataFrame, doubt: float = 1.0) -> DataFrame:
 
 def suggest(lines: DataFrame, model: DataFrame) -> DataFrame:
     """A suggestion per ledger and posting number, from the line's ledger, remarks and amount alone."""
+    suggestion = F.struct("confidence", "suggested_code")
+    # All lines have this one clue, so as a join key it would be hot.
+    is_universal = F.expr("kind = 'any' AND scope IS NULL")
+    fallback = model.where(is_universal).agg(F.max(suggestion)).scalar()
     return (
-        join_lookup(_clues(lines.select(*POSTING_KEY, "remarks", "amount")), model, _CLUE_KEY)
+        join_lookup(_clues(lines.select(*POSTING_KEY, "remarks", "amount")).where(~is_universal), model, _CLUE_KEY)
         .groupBy(*POSTING_KEY)
-        .agg(F.max(F.struct("confidence", "suggested_code")).alias("best"))
+        .agg(F.max(suggestion).alias("best"))
+        .withColumn("best", F.greatest("best", fallback))
         .select(*POSTING_KEY, "best.suggested_code", or_zero("best.confidence").alias("confidence"))
     )
 

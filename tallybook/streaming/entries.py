@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.numbering import entry_no
 from tallybook.functions.periods import MICROS_PER_MINUTE, time_slot
 from tallybook.operators.journal import numbered_lines
-from tallybook.operators.rows import stack
+from tallybook.operators.rows import TILE, stack, tiled
 from tallybook.operators.running import total, with_running
 from tallybook.sources.folders import Folder
 from tallybook.sources.stored import StoredTable
@@ -14,6 +14,7 @@ from tallybook.streaming.job import Flow, StreamJob
 from tallybook.workspace import materialize
 
 ENTRY_KEY = ["ledger_id", "entry_no"]
+BLOCK_LEGS = 256
 
 
 class OpenEntries(StreamJob):
@@ -111,7 +112,7 @@ def new_pairs(old: DataFrame, new: DataFrame, reach: int) -> DataFrame:
     """The credit and debit pairs at most ``reach`` microseconds apart that have at least one new leg.
 
     Legs meet only within neighbouring time slots, so the work follows the number of pairs even for
-    an entry number that is reused all year.
+    an entry number that is reused all year. A crowded slot is tiled, so many tasks share its pairs.
     """
     slot = time_slot("entered_at", reach)
     leg = F.struct("line_id", "subject_code", "amount", F.unix_micros("entered_at").alias("typed"))
@@ -125,8 +126,14 @@ def new_pairs(old: DataFrame, new: DataFrame, reach: int) -> DataFrame:
     partners = stack(old, new.where("amount > 0")).select(
         *ENTRY_KEY, slot.alias("slot"), (F.col("amount") < 0).alias("partner_is_credit"), leg.alias("partner")
     )
+    meeting = [*ENTRY_KEY, "slot", "partner_is_credit"]
+    legs = stack(seeking, partners).withColumn("line_id", F.coalesce("leg.line_id", "partner.line_id"))
     return (
-        seeking.join(partners, [*ENTRY_KEY, "slot", "partner_is_credit"])
+        tiled(legs, meeting, F.col("leg").isNotNull(), "line_id", BLOCK_LEGS)
+        .groupBy(*meeting, *TILE)
+        .agg(F.collect_list("leg").alias("legs"), F.collect_list("partner").alias("partners"))
+        .withColumn("partner", F.explode("partners"))
+        .withColumn("leg", F.explode("legs"))
         .where(f"abs(leg.typed - partner.typed) <= {reach}")
         .selectExpr(
             *ENTRY_KEY, "if(partner_is_credit, partner, leg) AS credit", "if(partner_is_credit, leg, partner) AS debit"
