@@ -47,7 +47,7 @@ def rank_entries(postings: DataFrame) -> DataFrame:
         .select(*entries.columns, *(surprises[name].alias(f"{name}_surprise") for name in ASPECTS))
         .withColumn("score", F.expr(" + ".join(f"{name}_surprise" for name in ASPECTS)))
         .withColumn("reason", most_surprising["aspect"])
-        .drop("log_amount")
+        .drop("log_amount", "debited")
     )
     ranked = scored.withColumn("highest_first", -F.col("score"))
     ranked = with_running(ranked, ["ledger_id"], ["highest_first", "entry_no"], {"place": row_number()})
@@ -55,7 +55,11 @@ def rank_entries(postings: DataFrame) -> DataFrame:
 
 
 def _describe_entries(postings: DataFrame) -> DataFrame:
-    """One row per entry. ``accounts`` reads like '+500 +503 -200': debited codes, then credited ones."""
+    """One row per entry. ``accounts`` reads like '+500 +503 -200': debited codes, then credited ones.
+
+    ``debited`` is the one debited code. It is empty for split purchases, whose rarity counts under their accounts.
+    """
+    debited_code = F.when(F.col("amount") >= 0, F.col("subject_code"))
     signed_code = F.expr("concat(if(amount < 0, '-', '+'), subject_code)")
     return (
         postings.withColumns({"entry_no": entry_no(), "payee": payee()})
@@ -64,6 +68,7 @@ def _describe_entries(postings: DataFrame) -> DataFrame:
         .agg(
             F.min("posting_date").alias("posting_date"),
             F.array_join(F.sort_array(F.collect_set(signed_code)), " ").alias("accounts"),
+            F.when(F.min(debited_code) == F.max(debited_code), F.min(debited_code)).otherwise("").alias("debited"),
             F.min("payee").alias("payee"),
             F.greatest(sum_debits(), sum_credits()).alias("amount"),
         )
@@ -75,7 +80,7 @@ def _describe_entries(postings: DataFrame) -> DataFrame:
 def _learn_habits(entries: DataFrame) -> DataFrame:
     """Per ledger, combination of accounts and payee, all that is needed to score an entry."""
     payees = materialize(
-        entries.groupBy(*_HABIT_KEY, "payee").agg(
+        entries.groupBy(*_HABIT_KEY, "debited", "payee").agg(
             F.count("*").alias("payee_count"),
             F.expr("sum(log_amount) AS log_sum"),
             F.expr("sum(log_amount * log_amount) AS log_squares"),
@@ -99,10 +104,8 @@ def _with_codings(payees: DataFrame) -> DataFrame:
     """Add the evidence for the account debited for a payee, and that for the likeliest choice.
 
     Evidence is the ledger's other entries, plus what all ledgers do, which decides for a new payee.
-    ``debited`` is empty for split purchases, whose rarity counts under their accounts already.
     """
     coding = ["payee", "debited"]
-    payees = payees.withColumn("debited", F.regexp_extract("accounts", r"\A\+([^+-]*)(-|\z)", 1))
     everywhere, in_ledger = Window.partitionBy("payee"), Window.partitionBy("ledger_id", "payee")
     pooled = (
         payees.groupBy(*coding)
@@ -116,6 +119,7 @@ def _with_codings(payees: DataFrame) -> DataFrame:
         .repartition("ledger_id", "payee")
         .withColumn("evidence", other_entries + PRIOR_ENTRIES * F.col("share"))
         .withColumn("best_evidence", F.greatest(F.max("evidence").over(in_ledger), PRIOR_ENTRIES * F.col("top_share")))
+        .drop("debited")
     )
 
 

@@ -37,6 +37,7 @@ def average_daily_balances(postings: DataFrame) -> DataFrame:
     """The mean, lowest and highest daily balance of asset and liability accounts over whole months."""
     days_held = F.expr("datediff(least(last_day, last_day(month)), greatest(first_day, month)) + 1")
     month_length = F.dayofmonth(F.last_day("month"))
+    balance_days = F.sum(F.col("balance").cast("decimal(19,0)") * days_held)
     # Days that no span covers precede the account's first posting, when its balance was 0.
     before_opening = F.when(F.sum(days_held) < month_length, 0)
     return (
@@ -45,7 +46,7 @@ def average_daily_balances(postings: DataFrame) -> DataFrame:
         .withColumn("month", each_month("first_day", "last_day"))
         .groupBy(*ACCOUNT_KEY, "month")
         .agg(
-            (F.sum(F.col("balance") * days_held) / month_length).alias("average_balance"),
+            (balance_days.cast("double") / month_length).alias("average_balance"),
             F.least(F.min("balance"), before_opening).alias("lowest_balance"),
             F.greatest(F.max("balance"), before_opening).alias("highest_balance"),
         )

@@ -53,7 +53,7 @@ def match_repayments(postings: DataFrame) -> DataFrame:
     One row per repayment and charge, with the amount ``applied``. Each ``method`` works on what the
     ones before it left, so a slip in one month does not shift the matches of all later months:
 
-    - 'statement': it equals all the charges of one calendar month;
+    - 'statement': it equals all the charges of one calendar month, the oldest if several would do;
     - 'same_amount': it equals one unpaid charge, as a refund or a one-off repayment does;
     - 'oldest_first': it pays the oldest open charges, the last perhaps in part;
     - 'unapplied': what is left when no charge is open; there is no charge on such a row.
@@ -87,12 +87,24 @@ def _with_event(events: DataFrame) -> DataFrame:
 
 
 def _match_equal_sizes(events: DataFrame) -> DataFrame:
-    """Pair each repayment with the event of the same size just before it, if that is a charge."""
-    before = previous(F.struct("is_repayment", "event"))
+    """Pair each repayment with the oldest earlier charge of the same size that is still unpaid.
+
+    Charges of one size queue up. A repayment takes the next turn in the queue, or none if it finds it empty.
+    """
+    queue = [*ACCOUNT_KEY, "size"]
+    counts = {"charged": total(F.expr("int(NOT is_repayment)")), "repaid": total(F.expr("int(is_repayment)"))}
+    turned_away = {"turned_away": highest(F.expr("repaid - charged"), includes_row=False)}
     return (
-        with_running(_with_event(events), [*ACCOUNT_KEY, "size"], _EVENT_ORDER, {"before": before})
-        .where("is_repayment AND NOT before.is_repayment")
-        .selectExpr(*ACCOUNT_KEY, "event AS repayment", "before.event AS charge", "size AS applied")
+        with_running(_with_event(events), queue, _EVENT_ORDER, counts, turned_away)
+        .withColumn("turn", F.expr("if(is_repayment, repaid - greatest(turned_away, 0), charged)"))
+        .where("turn <= charged")
+        .groupBy(*queue, "turn")
+        .agg(
+            F.expr("max(if(is_repayment, event, NULL)) AS repayment"),
+            F.expr("max(if(is_repayment, NULL, event)) AS charge"),
+        )
+        .where("repayment IS NOT NULL")
+        .selectExpr(*ACCOUNT_KEY, "repayment", "charge", "size AS applied")
     )
 
 

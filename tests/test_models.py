@@ -38,11 +38,24 @@ def share_of_true_peers(found, postings) -> float:
     return hits / len(found)
 
 
-@pytest.mark.parametrize("max_cell_size, least_share", [(1024, 1.0), (40, 0.9), (10, 0.9)])
-def test_peers_with_one_two_and_three_levels_of_cells(spark, large_dir, max_cell_size, least_share):
-    postings = POSTINGS.read(spark, large_dir)
-    found = peers.similar_ledgers(postings, max_cell_size=max_cell_size)
-    assert share_of_true_peers(found, postings) >= least_share
+@pytest.mark.parametrize("tables", ["medium_dir", "large_dir"])
+def test_the_peers_in_real_books_are_the_true_ones(spark, request, tables):
+    postings = POSTINGS.read(spark, request.getfixturevalue(tables))
+    assert share_of_true_peers(peers.similar_ledgers(postings), postings) == 1
+
+
+def test_thousands_of_ledgers_find_their_true_peers_in_few_of_the_cells(spark, monkeypatch):
+    chance = np.random.default_rng(4)
+    habits = chance.dirichlet(np.full(12, 0.4), 30)[chance.integers(30, size=3000)]
+    amounts = (1000 * habits * chance.lognormal(0, 0.3, habits.shape)).astype(int).tolist()
+    codes = [str(500 + at) for at in range(12)]
+    postings = books(spark, *(entry(1, "2030-01-01", *zip(codes, own), ledger=at) for at, own in enumerate(amounts)))
+    search, visits = peers._search_cells, []
+    monkeypatch.setattr(peers, "_search_cells", lambda rows, *others: search(visits.append(rows) or rows, *others))
+
+    assert share_of_true_peers(peers.similar_ledgers(postings), postings) == 1
+    cell_count = visits[0].select("cell").distinct().count()
+    assert cell_count > 50 and sum(rows.count() for rows in visits) < len(amounts) * cell_count / 5
 
 
 def test_peers_among_many_twins_in_tiled_cells(spark, monkeypatch):
@@ -174,6 +187,13 @@ def test_planted_oddities_rank_first_and_for_the_right_reason(spark, tiny_slices
     assert len(ranked) == 356
 
 
+def test_a_lone_leg_on_the_payees_usual_account_is_no_surprise_in_coding(spark):
+    usual = (entry(at, "2030-01-07", ("100", -90), ("500", 90), remarks="Grocer 01") for at in range(50))
+    lone = entry(99, "2030-01-07", ("500", 90), remarks="Grocer 01")
+    found = anomalies.rank_entries(books(spark, *usual, lone)).where("entry_no = 99").first()
+    assert (found.coding_surprise, found.reason, found.place) == (0, "accounts", 1)
+
+
 def test_slips_planted_in_real_books_rise_to_the_top_tenth(spark, medium_dir):
     postings = POSTINGS.read(spark, medium_dir).selectExpr(
         "*", "posting_no div 10 AS entry_no", "pmod(xxhash64(ledger_id, entry_no), 200) AS slip"

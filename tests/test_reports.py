@@ -22,6 +22,11 @@ def test_cash_flow_follows_the_other_legs(spark):
     )
 
 
+def test_the_mean_of_a_huge_balance_does_not_overflow(spark):
+    postings = books(spark, entry(1, "2030-01-01", ("100", 4 * 10**17)))
+    assert_same_rows(balances.average_daily_balances(postings).select("average_balance"), [(4e17,)])
+
+
 def test_daily_balances_count_the_days_before_an_account_opens(spark):
     postings = books(spark, entry(1, "2030-04-21", ("100", 90)), entry(2, "2030-05-02", ("500", 1)))
     assert_same_rows(
