@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.journal import POSTING_KEY, first_per_number, numbered_lines
+from tallybook.operators.rows import may_be_among
 from tallybook.operators.statements import CLASS_TOTALS, MONTH_KEY, accumulate, with_results
 from tallybook.operators.updates import (
     latest_corrections,
@@ -84,7 +85,7 @@ class StoredSheet:
         earliest = materialize(first_per_number(numbered_lines(lines)).drop("remarks"), self.lines.folder.spark)
         counted = self.lines.read(before=version, matching=earliest.select(*POSTING_KEY))
         winners = (
-            unbooked(earliest, self.postings)
+            unbooked(earliest, self.postings.where(may_be_among(earliest, "ledger_id")))
             .join(counted.selectExpr(*POSTING_KEY, "line_id AS counted_line_id"), POSTING_KEY, "left")
             .where("counted_line_id IS NULL OR line_id < counted_line_id")
         )

@@ -29,6 +29,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in files.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files in and under the folder."""
+        files, path = self._resolve()
+        return files.getContentSummary(path).getLength()
+
     def mark_done(self) -> None:
         """Record durably that everything meant for this folder has been written."""
         self.write_file(DONE_MARKER, b"")

@@ -9,16 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybook.operators.rows import keep_last
+from tallybook.operators.rows import keep_last, may_be_among
 from tallybook.sources.folders import Folder
 
 _APPEND, _UPSERT, _SNAPSHOT = "append", "upsert", "snapshot"
 
+# A scan can skip a Parquet page at a time.
+PAGE_ROWS = 2000
+
 
 class _Part(NamedTuple):
+    """What one version changed or, as a snapshot, what all the versions from ``since`` up to it changed."""
+
     version: int
     kind: str
-    path: str
+    since: int
+    folder: Folder
 
 
 class StoredTable:
@@ -27,6 +33,8 @@ class StoredTable:
     A version counts once it is marked done, so a job that stops midway leaves the table as it was.
     Writing a version that is already done has no effect, which makes a repeated micro-batch
     harmless. Nothing is overwritten or deleted, and a table has one writer at a time.
+
+    Rows are stored in the order of their keys, so a read for a few ledgers skips most of every file.
     """
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str] = (), upserts_per_snapshot: int = 20):
@@ -50,50 +58,73 @@ class StoredTable:
         if version >= self.next_version():
             self._write(rows, version, _UPSERT, remove_if)
             if sum(part.kind == _UPSERT for part in self._live_parts()) >= self.upserts_per_snapshot:
-                self._write(self.read(), version, _SNAPSHOT)
+                self._sum_up(version)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, now or as they were before a version.
 
-        ``matching`` holds values of some key columns and narrows the read to them before the
-        versions are merged, so a small update never shuffles the whole table.
+        ``matching`` holds values of the first key columns. The scan skips by the first of them and is narrowed
+        to all before the versions are merged, so a small update neither reads nor shuffles the whole table.
         """
-        parts = self._live_parts(before)
-        settled = parts[:1] + list(takewhile(lambda part: part.kind == _APPEND, parts[1:]))
-        rows = self._scan(settled, matching)
-        if len(settled) < len(parts):
-            changes = keep_last(self._scan(parts[len(settled) :], matching), self.keys, ["_version"])
-            rows = rows.join(changes, self.keys, "left_anti").unionByName(changes)
-        return rows.where("NOT _removed").select(*self.columns)
+        return self._merged(self._live_parts(before), matching).where("NOT _removed").select(*self.columns)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version inserted or replaced."""
         parts = [part for part in self._parts() if part.version == version and part.kind != _SNAPSHOT]
         return self._scan(parts).where("NOT _removed").select(*self.columns)
 
-    def _write(self, rows: DataFrame, version: int, kind: str, remove_if: Column | None = None) -> None:
+    def _merged(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
+        settled = parts[:1] + list(takewhile(lambda part: part.kind == _APPEND, parts[1:]))
+        rows, changes = self._scan(settled), self._scan(parts[len(settled) :])
+        if parts and matching is not None:
+            is_wanted = may_be_among(matching, self.keys[0])
+            wanted = matching.distinct()
+            rows, changes = (scan.where(is_wanted).join(wanted, wanted.columns, "semi") for scan in (rows, changes))
+        if len(settled) == len(parts):
+            return rows
+        changes = keep_last(changes, self.keys, ["_version"])
+        return rows.join(changes, self.keys, "left_anti").unionByName(changes)
+
+    def _sum_up(self, version: int) -> None:
+        """Replace the newest parts by one. An older part joins in only once those after it are half its size."""
+        parts = self._live_parts()
+        sizes = [part.folder.size() for part in parts]
+        first = next((at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :])), len(parts) - 1)
+        if first:
+            rows = keep_last(self._scan(parts[first:]), self.keys, ["_version"])
+        else:
+            rows = self._merged(parts).where("NOT _removed")
+        self._write(rows, version, _SNAPSHOT, F.col("_removed"), parts[first].since)
+
+    def _write(self, rows: DataFrame, version: int, kind: str, remove_if: Column | None = None, since: int = 0) -> None:
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
         bookkeeping = F.lit(version).cast("bigint").alias("_version"), removed.alias("_removed")
-        target = self.folder / f"{version:08d}-{kind}-{uuid.uuid4().hex}"
-        rows.select(*self.columns, *bookkeeping).write.parquet(target.path)
+        rows = rows.select(*self.columns, *bookkeeping)
+        suffix = f"-{since}" if since else ""
+        target = self.folder / f"{version:08d}-{kind}-{uuid.uuid4().hex}{suffix}"
+        in_order = rows.sortWithinPartitions(*self.keys) if self.keys else rows
+        in_order.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(target.path)
         target.mark_done()
 
     def _parts(self) -> list[_Part]:
         """The finished parts in order. A snapshot follows the version that it sums up."""
         parts = []
         for name in self.folder.done_names():
-            version, kind, _ = name.split("-")
-            parts.append(_Part(int(version), kind, (self.folder / name).path))
+            version, kind, _, *suffix = name.split("-")
+            since = next(iter(suffix), 0) if kind == _SNAPSHOT else version
+            parts.append(_Part(int(version), kind, int(since), self.folder / name))
         return sorted(parts, key=lambda part: (part.version, part.kind == _SNAPSHOT))
 
     def _live_parts(self, before: int | None = None) -> list[_Part]:
-        """The latest snapshot and the parts after it."""
-        parts = [part for part in self._parts() if before is None or part.version < before]
-        return parts[max((at for at, part in enumerate(parts) if part.kind == _SNAPSHOT), default=0) :]
-
-    def _scan(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
+        """The parts that no snapshot sums up."""
+        live: list[_Part] = []
+        for part in takewhile(lambda part: before is None or part.version < before, self._parts()):
+            while live and live[-1].version >= part.since:
+                live.pop()
+            live.append(part)
+        return live
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{self.schema}, _version bigint, _removed boolean")
-        rows = reader.parquet(*(part.path for part in parts))
-        if not parts:
-            return rows.limit(0)
-        return rows if matching is None else rows.join(matching.distinct(), matching.columns, "left_semi")
+        rows = reader.parquet(*(part.folder.path for part in parts))
+        return rows if parts else rows.limit(0)

@@ -26,6 +26,18 @@ def test_every_version_of_a_table_stays_readable(spark, folder, upserts_per_snap
     assert_same_rows(table.written_in(3), [(3, "d")])
 
 
+def test_small_changes_are_summed_up_without_rewriting_a_large_table(spark, folder):
+    table = StoredTable(folder, SCHEMA, ["id"], upserts_per_snapshot=2)
+    table.append(spark.range(20_000).withColumn("note", F.lit("old")), 0)
+    opening_size = folder.size()
+    for version, row in enumerate([(1, "drop"), (2, "new"), (3, "drop"), (2, "newer"), (3, "back")], 1):
+        table.upsert(frame(spark, SCHEMA, [row]), version, remove_if=F.col("note") == "drop")
+    assert_same_rows(table.read().where("id < 4"), [(0, "old"), (2, "newer"), (3, "back")])
+    assert_same_rows(table.read(before=5).where("id < 4"), [(0, "old"), (2, "newer")])
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
+    assert folder.size() < 1.5 * opening_size
+
+
 def test_a_finished_version_is_not_written_again(spark, folder):
     table = StoredTable(folder, SCHEMA)
     for note in ("first", "again"):
@@ -51,8 +63,9 @@ def test_working_data_goes_to_the_configured_shared_folder(spark):
     assert job_folder(spark, "job") != job_folder(spark, "job")
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
