@@ -19,6 +19,10 @@ StoreBatch = Callable[[DataFrame, int], None]
 Flow = tuple[DataFrame, StoreBatch]
 
 
+class ChangedTableError(ValueError):
+    """Rows that a job has already taken in have since been changed, removed or joined by earlier ones."""
+
+
 class StreamJob(ABC):
     """A streaming job whose tables and checkpoints all live in one folder.
 
@@ -90,26 +94,41 @@ def backfill(job: StreamJob, table: DataFrame, order: str, batches: int = 3) ->
     """Feed a stored table to a job in ascending ranges of ``order`` and return the job's result.
 
     The job stops after each batch and resumes from its checkpoint. An interrupted backfill goes on
-    where it stopped, and a finished one does nothing.
+    where it stopped, and a later one feeds the rows that the table has gained at its end. Any other
+    change to the table raises ``ChangedTableError``.
     """
-    landing = job.folder / "landing"
+    landing, waiting = job.folder / "landing", job.folder / "waiting"
     feed = read_feed(landing, table.schema)
+
+    def deliver_waiting() -> None:
+        for split in waiting.done_names():
+            for name in (waiting / split).names():
+                if name.startswith("delivery="):
+                    (waiting / split / name).move_to(landing / name.replace("delivery=", f"{split}-"))
+                    job.catch_up(feed)
+
     if landing.names():
         job.catch_up(feed)
-    waiting = _split_once(table, order, batches, job.folder / "waiting")
-    for name in waiting.names():
-        if name.startswith("delivery="):
-            (waiting / name).move_to(landing / name.replace("=", "-"))
-            job.catch_up(feed)
+    deliver_waiting()
+    _split(_not_landed(table, order, landing), order, batches, waiting / uuid.uuid4().hex)
+    deliver_waiting()
     return job.result()
 
 
-def _split_once(table: DataFrame, order: str, count: int, attempts: Folder) -> Folder:
-    """A folder with the table in subfolders of similar size, whose names sort in the order of their rows."""
-    if not attempts.done_names():
-        bounds = table.approxQuantile(order, [number / count for number in range(1, count)], 0.01)
-        number = sum(((F.col(order) > int(bound)).cast("int") for bound in bounds), F.lit(0))
-        target = attempts / uuid.uuid4().hex
-        table.withColumn("delivery", F.format_string("%06d", number)).write.parquet(target.path, partitionBy="delivery")
-        target.mark_done()
-    return attempts / attempts.done_names()[0]
+def _not_landed(table: DataFrame, order: str, landing: Folder) -> DataFrame:
+    if not landing.names():
+        return table
+    landed = landing.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(landing.path)
+    fingerprint = F.sum(F.xxhash64(*table.columns).cast("decimal(19,0)"))
+    last, as_landed = landed.agg(F.max(order), fingerprint).first()
+    if table.where(F.col(order) <= last).agg(fingerprint).first()[0] != as_landed:
+        raise ChangedTableError(f"the rows up to {order} {last} differ from those in {landing.path}; start afresh")
+    return table.where(F.col(order) > last)
+
+
+def _split(rows: DataFrame, order: str, count: int, target: Folder) -> None:
+    """Store the rows in subfolders of similar size, whose names sort in the order of their rows."""
+    bounds = rows.approxQuantile(order, [number / count for number in range(count)], 0.01)[1:]
+    number = sum(((F.col(order) > int(bound)).cast("int") for bound in bounds), F.lit(0))
+    rows.withColumn("delivery", F.format_string("%06d", number)).write.parquet(target.path, partitionBy="delivery")
+    target.mark_done()

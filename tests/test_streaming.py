@@ -5,15 +5,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallybook.operators.charts import newest_charts
+from tallybook.operators.journal import numbered_lines
 from tallybook.sources.folders import Folder
 from tallybook.sources.tables import CHART_FILES, JOURNAL_FILES, JOURNAL_LINES, POSTINGS
-from tallybook.streaming.entries import LegPairs, OpenEntries
+from tallybook.streaming.entries import LegPairs, OpenEntries, new_pairs
 from tallybook.streaming.intake import FileIngestion, JournalProcessing
-from tallybook.streaming.job import backfill, read_feed
+from tallybook.streaming.job import ChangedTableError, backfill, read_feed
 from tallybook.streaming.monitors import IntakeQuality, OverdraftAlerts, TypingSessions
 from tallybook.streaming.totals import LiveBalanceSheet, MonthlyTotals
-from tallybook.workspace import shared_folder
-from tests.builders import books, line, lines
+from tallybook.workspace import materialize, shared_folder
+from tests.builders import books, line, lines, rows_scanned
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 # By the name of its SQL statement: how to make each job, and whether its feed may come in any order.
@@ -100,6 +101,42 @@ def test_a_running_job_takes_files_as_they_land_and_leaves_no_scratch(spark, fol
     assert shared_folder(spark).names() == scratch_before
 
 
+def test_a_later_backfill_takes_up_added_rows_and_refuses_changed_ones(spark, folder):
+    def counted(*rows):
+        return backfill(MonthlyTotals(folder), lines(spark, *rows), "line_id", batches=1).first().line_count
+
+    rows = [line(at, "100", 1) for at in range(6)]
+    assert [counted(*rows[:3]), counted(*rows), counted(*rows)] == [3, 6, 6]
+    for changed in ([*rows[:5], line(5, "100", 2)], rows[1:], [line(-1, "100", 1), *rows]):
+        with pytest.raises(ChangedTableError):
+            counted(*changed)
+
+
+def test_many_tasks_share_the_pairs_of_one_crowded_entry(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 16})
+    legs = lines(spark, *(line(at, "100", 1 if at % 2 else -1) for at in range(6000)))
+    legs = legs.withColumns({"entry_no": F.lit(7), "amount": F.col("amount").cast("bigint")})
+    pairs = new_pairs(legs.limit(0), legs, 10**6)
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(credit_line_id * debit_line_id)"))
+    _, counts, sums = zip(*tasks.collect())
+    assert (sum(counts), sum(sums)) == (9_000_000, sum(range(0, 6000, 2)) * sum(range(1, 6000, 2)))
+    assert max(counts) < sum(counts) / 5
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_balance_sheet", "stream_open_entries", "stream_typing_sessions", "stream_overdraft_alerts"]
+)
+def test_a_batch_for_one_ledger_reads_little_of_what_is_stored(spark, folder, name):
+    ledger_count = 200_000
+    first = lines(spark, line(0, "100", 5)).drop("line_id", "ledger_id").first()
+    history = spark.range(ledger_count).withColumns({field: F.lit(value) for field, value in first.asDict().items()})
+    history = history.selectExpr("id AS line_id", "id AS ledger_id", "*").to(lines(spark).schema)
+    postings = numbered_lines(history).withColumn("posting_no", F.col("posting_no") + 10)
+    job = JOBS[name][0](folder, lambda _: materialize(postings))
+    backfill(job, history, "line_id", batches=1)
+    assert rows_scanned(spark, lambda: deliver(job, line(ledger_count, "100", -20, ledger=77))) < ledger_count / 4
+
+
 def test_an_entry_is_cleared_and_reopened(folder):
     job = OpenEntries(folder)
     columns = ["imbalance", "line_count", "opened_line_id"]
