@@ -22,6 +22,9 @@ from tallybook.sources.folders import Folder
 from tallybook.sources.journals import text_records
 from tallybook.workspace import materialize, run_together, shared_folder
 
+# What the sheet's pass over the processed journal also counts, for the summary.
+_ROW_COUNTS = {"processed_rows": "true", "unnamed_rows": "subject IS NULL"}
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -65,7 +68,7 @@ class Outputs(NamedTuple):
 
 
 class DifferentRunError(ValueError):
-    """A progress folder belongs to a run on other files or under other rules."""
+    """A progress folder belongs to a run with other files, rules or outputs."""
 
 
 class ClosingCycle:
@@ -101,7 +104,12 @@ class ClosingCycle:
     @cached_property
     def sheet(self) -> DataFrame:
         """The balance sheet, one row per ledger and month."""
-        rows = statements.sheet_rows(self.processed, self.rules.prefixes, self.rules.natural_signs)
+        return self._counted_sheet.drop(*_ROW_COUNTS)
+
+    @cached_property
+    def _counted_sheet(self) -> DataFrame:
+        counts = {name: F.expr(condition) for name, condition in _ROW_COUNTS.items()}
+        rows = statements.sheet_rows(self.processed, self.rules.prefixes, self.rules.natural_signs, **counts)
         return self._table("sheet", partial(write_table, rows))
 
     @cached_property
@@ -126,10 +134,7 @@ class ClosingCycle:
             F.count("*").alias("carried_rows"), F.sum("amount").alias("carried_amount")
         )
         return (
-            statements.with_month(self.processed)
-            .groupBy(*MONTH_KEY)
-            .agg(F.count("*").alias("processed_rows"), F.count_if(F.isnull("subject")).alias("unnamed_rows"))
-            .join(self.sheet.select(*MONTH_KEY, *SHEET_TOTALS), MONTH_KEY)
+            self._counted_sheet.select(*MONTH_KEY, *_ROW_COUNTS, *SHEET_TOTALS)
             .join(carried, MONTH_KEY, "left")
             .fillna(0, ["carried_rows", "carried_amount"])
             .transform(statements.spell_months)
@@ -169,10 +174,11 @@ class ClosingCycle:
         return self.spark.read.parquet(self._once(step, store).path)
 
     def _claim_progress(self) -> None:
-        """Tie the progress folder to these uploads and rules, so that no run is finished with another's stages."""
-        name = hashlib.sha256(f"{self.inputs.fingerprint()} {self.rules}".encode()).hexdigest()
+        """Tie the progress folder to these uploads, rules and outputs, so that no run counts on another's stages."""
+        locations = [folder.path.rstrip("/") for folder in self.outputs]
+        name = hashlib.sha256(f"{self.inputs.fingerprint()} {self.rules} {locations}".encode()).hexdigest()
         claims = self.progress / "inputs"
         if not claims.done_names():
             (claims / name).mark_done()
         if claims.done_names() != [name]:
-            raise DifferentRunError(f"{self.progress.path} holds a run on other files or under other rules")
+            raise DifferentRunError(f"{self.progress.path} holds a run with other files, rules or outputs")

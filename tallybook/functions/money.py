@@ -8,6 +8,14 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def with_idle_codes(codes: Column, amounts: Column, all_codes: Column) -> Column:
+    """Entries of ``subject_code`` and ``amount``: the given ones, then a null amount for each other of ``all_codes``.
+
+    Spark searches a map key by key, so looking up every code in one would be quadratic. This is linear.
+    """
+    return F.arrays_zip(F.array_union(codes, all_codes).alias("subject_code"), amounts.alias("amount"))
+
+
 def sum_where(condition: Column, amount: str = "amount") -> Column:
     """The sum of the amounts that meet a condition, 0 if there are none."""
     return or_zero(F.sum(F.when(condition, F.col(amount))))

@@ -20,7 +20,7 @@ from tallybook.functions.accounts import (
     is_carried,
     totalled_class,
 )
-from tallybook.functions.money import or_zero, sum_where
+from tallybook.functions.money import or_zero, sum_where, with_idle_codes
 from tallybook.functions.periods import each_month, month_of, year_month
 
 MONTH_KEY = ["ledger_id", "month"]
@@ -43,9 +43,10 @@ def latest_month(postings: DataFrame) -> Column:
     return F.lit(postings.agg(month_of(F.max("posting_date"))).first()[0]).cast("date")
 
 
-def monthly_totals(postings: DataFrame) -> DataFrame:
-    """The sum of ``amount`` per ledger, month and code."""
-    return with_month(postings).groupBy(*MONTH_KEY, "subject_code").agg(F.sum("amount").alias("amount"))
+def monthly_totals(postings: DataFrame, **counts: Column) -> DataFrame:
+    """The sum of ``amount`` per ledger, month and code, and how many postings meet each condition in ``counts``."""
+    counted = (F.count_if(condition).alias(name) for name, condition in counts.items())
+    return with_month(postings).groupBy(*MONTH_KEY, "subject_code").agg(F.sum("amount").alias("amount"), *counted)
 
 
 def class_sums(prefixes: ClassPrefixes = BROAD, code: str = "subject_code", tag: str = "") -> list[Column]:
@@ -112,32 +113,34 @@ def net_worth(postings: DataFrame) -> DataFrame:
     )
 
 
-def pivot_rows(postings: DataFrame, *totals: Column) -> DataFrame:
+def pivot_rows(postings: DataFrame, *totals: Column, **counts: Column) -> DataFrame:
     """One row per ledger and month, whose ``movements`` maps each code used that month to its sum.
 
     This is the pivot in sparse form: ledgers with different accounts share one schema. Postings
-    with a null code make their month appear but get no cell.
+    with a null code make their month appear but get no cell. ``counts`` are as in ``monthly_totals``.
     """
     cell = F.when(F.col("subject_code").isNotNull(), F.struct("subject_code", "amount"))
+    counted = (F.sum(name).alias(name) for name in counts)
     return (
-        monthly_totals(postings)
+        monthly_totals(postings, **counts)
         .repartition("ledger_id")
         .groupBy(*MONTH_KEY)
-        .agg(F.map_from_entries(F.collect_list(cell)).alias("movements"), *totals)
+        .agg(F.map_from_entries(F.collect_list(cell)).alias("movements"), *totals, *counted)
     )
 
 
-def sheet_rows(postings: DataFrame, prefixes: ClassPrefixes = BROAD, natural_signs: bool = False) -> DataFrame:
+def sheet_rows(
+    postings: DataFrame, prefixes: ClassPrefixes = BROAD, natural_signs: bool = False, **counts: Column
+) -> DataFrame:
     """The balance sheet: ``pivot_rows`` with the six running totals. The movements stay monthly."""
-    monthly = pivot_rows(postings, *class_sums(prefixes))
+    monthly = pivot_rows(postings, *class_sums(prefixes), **counts)
     return with_results(accumulate(monthly, CLASS_TOTALS), natural_signs)
 
 
 def account_grid(pivot: DataFrame) -> DataFrame:
     """Pivot or sheet rows in long form: every month of a ledger with every code that it ever uses."""
-    movement = or_zero(F.col("movements")[F.col("subject_code")]).alias("movement")
-    cells = pivot.join(_ledger_codes(pivot).distinct(), "ledger_id")
-    return cells.select(*MONTH_KEY, "subject_code", movement, *_figures(pivot))
+    cells = pivot.join(_code_lists(pivot), "ledger_id").select("*", F.inline(_all_cells()))
+    return cells.select(*MONTH_KEY, "subject_code", or_zero("amount").alias("movement"), *_figures(pivot))
 
 
 def pivot_codes(pivot: DataFrame) -> list[str]:
@@ -163,8 +166,8 @@ def wide_sheet(pivot: DataFrame, codes: Sequence[str] | None = None) -> DataFram
 def pivot_lines(pivot: DataFrame) -> DataFrame:
     """Each ledger's own pivot as numbered CSV lines. Line 0 is the header, naming only its own codes."""
     by_month = Window.partitionBy("ledger_id").orderBy("month")
-    codes = _ledger_codes(pivot).groupBy("ledger_id").agg(F.sort_array(F.collect_set("subject_code")).alias("codes"))
-    cells = F.transform("codes", lambda code: or_zero(F.col("movements")[code]).cast("string"))
+    codes = _code_lists(pivot)
+    cells = F.transform(F.sort_array(_all_cells()), lambda cell: or_zero(cell["amount"]).cast("string"))
     headers = codes.select(
         "ledger_id", F.lit(0).alias("line_no"), F.concat_ws(",", F.lit("YearMonth"), "codes").alias("csv_line")
     )
@@ -215,6 +218,14 @@ def classified_accounts(postings: DataFrame) -> DataFrame:
     )
 
 
+def _all_cells() -> Column:
+    return with_idle_codes(F.map_keys("movements"), F.map_values("movements"), F.col("codes"))
+
+
+def _code_lists(pivot: DataFrame) -> DataFrame:
+    return _ledger_codes(pivot).groupBy("ledger_id").agg(F.sort_array(F.collect_set("subject_code")).alias("codes"))
+
+
 def _ledger_codes(pivot: DataFrame) -> DataFrame:
     return pivot.select("ledger_id", F.explode(F.map_keys("movements")).alias("subject_code"))
 
