@@ -9,9 +9,10 @@ from tallybook.functions.numbering import Layout, generated_number, padded_date_
 from tallybook.functions.periods import year_month
 from tallybook.functions.remarks import is_blank
 from tallybook.operators.charts import attach_subjects
-from tallybook.operators.rows import keep_first
+from tallybook.operators.rows import join_lookup, keep_first
 from tallybook.operators.running import previous, row_number, with_running
 from tallybook.operators.validation import valid_lines
+from tallybook.workspace import materialize
 
 POSTING_KEY = ["ledger_id", "posting_no"]
 POSTING_COLUMNS = [*POSTING_KEY, "posting_date", "subject_code", "amount", "remarks"]
@@ -85,9 +86,9 @@ def processed_journal(
     )
 
 
-def with_row_numbers(journal: DataFrame, ties_by: Sequence[str] = ()) -> DataFrame:
-    """Add ``row_no``, a row's place in its ledger by posting number."""
-    return with_running(journal, ["ledger_id"], ["posting_no", *ties_by], {"row_no": row_number()})
+def with_row_numbers(journal: DataFrame, ties_by: Sequence[str] = (), in_order: bool = False) -> DataFrame:
+    """Add ``row_no``, a row's place in its ledger by posting number. ``in_order`` also sorts by the two."""
+    return with_running(journal, ["ledger_id"], ["posting_no", *ties_by], {"row_no": row_number()}, in_order=in_order)
 
 
 def filled_remarks(lines: DataFrame) -> DataFrame:
@@ -95,8 +96,11 @@ def filled_remarks(lines: DataFrame) -> DataFrame:
     needs_remarks = is_blank() & F.expr("given_no IS NULL OR given_no = ''")
     can_give = ~is_blank() & (F.col("entry_date") != "")
     donor = previous(F.when(can_give, F.struct("line_id", "remarks")))
+    day = ["ledger_id", "entry_date"]
+    days_in_need = materialize(lines.where(needs_remarks).select(*day).distinct())
+    on_those_days = join_lookup(lines, days_in_need, day, "semi")
     return (
-        with_running(lines, ["ledger_id", "entry_date"], ["line_id"], {"donor": donor})
+        with_running(on_those_days, day, ["line_id"], {"donor": donor}, sample_from=lines)
         .where(needs_remarks)
         .selectExpr("line_id", "ledger_id", "donor.remarks AS filled_remarks", "donor.line_id AS donor_line_id")
     )

@@ -73,6 +73,7 @@ def with_running(
     order: Sequence[str],
     *steps: Mapping[str, Measure],
     sample_from: DataFrame | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
     """Add measures that run along each group of ``keys`` in ascending ``order``.
 
@@ -80,23 +81,26 @@ def with_running(
     must have no ties within a group. Without keys, all rows form one group.
 
     ``rows`` is read more than once, so it must be deterministic. If it is costly to compute, pass a
-    cheaper frame with much the same keys and order as ``sample_from``.
+    cheaper frame with much the same keys and order as ``sample_from``. With ``in_order``, the
+    shuffle that the measures need anyway also leaves the result sorted by keys and order.
     """
     cuts = _find_cuts(rows if sample_from is None else sample_from, keys, order)
     if not cuts:
+        rows = rows.repartitionByRange(*keys) if in_order and keys else rows
         for step in steps:
             rows = rows.withColumns(_windowed(step, keys, order))
         return rows
 
     rows = _with_slices(rows, keys, order, cuts)
-    for step in steps:
+    for number, step in enumerate(steps):
         # One row per slice of a hot group: the number of cuts bounds it, not the number of rows.
         handed_on = F.broadcast(_earlier_slices(rows, keys, order, step))
         continued = {
             name: measure.continue_from(F.col(f"_earlier_{name}"), F.col(name)) for name, measure in step.items()
         }
+        dealt = rows.repartitionByRange(*keys, "_slice") if in_order and not number else rows
         rows = (
-            rows.withColumns(_windowed(step, [*keys, "_slice"], order))
+            dealt.withColumns(_windowed(step, [*keys, "_slice"], order))
             .join(handed_on, F.struct(*keys, "_slice") == F.col("_earlier_slice_id"), "left")
             .withColumns(continued)
             .drop(*handed_on.columns)
@@ -134,20 +138,28 @@ def _slice_sizes(spark: SparkSession, row_count: int) -> tuple[int, int]:
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
     """The positions, as JSON, at which to cut the hot groups.
 
-    The sample and the cuts grow with the number of shuffle partitions, not with the data.
+    One pass draws a sample that is dense enough for the smallest slices. Its size tells how large the slices
+    should be, and it is thinned to match, so the cuts grow with the number of shuffle partitions and not with the data.
     """
-    row_count = rows.count()
-    hot_rows, slice_rows = _slice_sizes(rows.sparkSession, row_count)
-    if row_count <= hot_rows:
-        return []
-    spacing = min(SAMPLES_PER_SLICE, slice_rows)
-    fraction = spacing / slice_rows
+    _, smallest_slice = _slice_sizes(rows.sparkSession, 0)
+    spacing = min(SAMPLES_PER_SLICE, smallest_slice)
+    sample = rows.select(*keys, *order).sample(spacing / smallest_slice, seed=0).persist()
+    try:
+        row_count = sample.count() * smallest_slice // spacing
+        hot_rows, slice_rows = _slice_sizes(rows.sparkSession, row_count)
+        if row_count <= hot_rows:
+            return []
+        thinned = sample.sample(smallest_slice / slice_rows, seed=1)
+        return _spaced_positions(thinned, keys, spacing, hot_rows * spacing / slice_rows)
+    finally:
+        sample.unpersist()
+
+
+def _spaced_positions(sample: DataFrame, keys: Sequence[str], spacing: int, hot_samples: float) -> list[Row]:
     return (
-        rows.select(*keys, *order)
-        .sample(fraction, seed=0)
-        .groupBy(_group_hash(keys).alias("group_hash"))
-        .agg(F.sort_array(F.collect_list(F.struct(*keys, *order))).alias("sampled"))
-        .where(F.array_size("sampled") > hot_rows * fraction)
+        sample.groupBy(_group_hash(keys).alias("group_hash"))
+        .agg(F.sort_array(F.collect_list(F.struct(*sample.columns))).alias("sampled"))
+        .where(F.array_size("sampled") > hot_samples)
         .select("group_hash", F.posexplode("sampled").alias("place", "position"))
         .where((F.col("place") + 1) % spacing == 0)
         .select("group_hash", F.to_json("position").alias("position"))

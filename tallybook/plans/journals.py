@@ -1,5 +1,7 @@
 """Jobs that validate, number, name and deduplicate raw journal lines."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tallybook.operators.journal import CALENDAR_COLUMNS, POSTING_COLUMNS, POSTI
 from tallybook.operators.journal_checks import faulty_ledgers, journal_faults
 from tallybook.operators.rows import join_lookup, stack
 from tallybook.operators.validation import rejected_lines, valid_lines
-from tallybook.outputs import export_journal, report_chart_gaps
+from tallybook.outputs import export_journal, export_numbered_journal, report_chart_gaps
 from tallybook.sources.exports import read_csv, write_csv, write_table
 from tallybook.sources.folders import Folder
 from tallybook.sources.journals import RAW_FIELDS, text_records, typed_records
@@ -23,14 +25,18 @@ def process_journal(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Invalid lines, unknown codes and unreadable charts are written to reports beside it.
     """
     out = job_folder(spark, "process_journal", out_dir)
-    processed = _process_and_export(spark, data_dir, out, PROCESSED_COLUMNS, keep_legs=False)
-    return journal.with_row_numbers(processed)
+    processed, report_gaps = _process(spark, data_dir, out, PROCESSED_COLUMNS, keep_legs=False)
+    numbered, _ = run_together(spark, lambda: export_numbered_journal(processed, out / "processed"), report_gaps)
+    return numbered
 
 
 def process_journal_keep_legs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Process raw lines without losing money: only true repeats are dropped, never a split entry's legs."""
     out = job_folder(spark, "process_journal_keep_legs", out_dir)
-    return _process_and_export(spark, data_dir, out, ["line_id", *POSTING_COLUMNS, "subject", "copies"], keep_legs=True)
+    columns = ["line_id", *POSTING_COLUMNS, "subject", "copies"]
+    processed, report_gaps = _process(spark, data_dir, out, columns, keep_legs=True)
+    run_together(spark, lambda: export_journal(processed, out / "processed"), report_gaps)
+    return processed
 
 
 def require_balanced(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,9 +72,8 @@ def validate_journal(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def categorize_journal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add category and account name to every raw line, valid or not, and export the result as CSV."""
-    categorized = charts.attach_categories(
-        JOURNAL_LINES.read(spark, data_dir), LEDGERS.read(spark, data_dir), CATEGORY_FILES.read(spark, data_dir)
-    )
+    tables = (table.read(spark, data_dir) for table in (JOURNAL_LINES, LEDGERS, CATEGORY_FILES))
+    categorized = materialize(charts.attach_categories(*tables))
     write_csv(categorized, job_folder(spark, "categorize_journal", out_dir) / "categorized")
     return categorized.select("line_id", "ledger_id", "subject_code", "category", "subject")
 
@@ -159,9 +164,10 @@ def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:
     return journal.numbered_lines(JOURNAL_LINES.read(spark, data_dir))
 
 
-def _process_and_export(
+def _process(
     spark: SparkSession, data_dir: str, out: Folder, columns: list[str], keep_legs: bool
-) -> DataFrame:
+) -> tuple[DataFrame, Callable[[], None]]:
+    """Quarantine invalid lines. Return the processed journal, and the action that writes the chart reports."""
     lines = JOURNAL_LINES.read(spark, data_dir)
     newest, _ = run_together(
         spark,
@@ -170,9 +176,4 @@ def _process_and_export(
     )
     processed = journal.processed_journal(lines, newest, keep_legs=keep_legs)
     processed = materialize(processed.select(*columns))
-    run_together(
-        spark,
-        lambda: export_journal(processed, out / "processed"),
-        lambda: report_chart_gaps(processed, newest, out),
-    )
-    return processed
+    return processed, lambda: report_chart_gaps(processed, newest, out)

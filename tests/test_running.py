@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybook.operators.running import SLICE_ROWS_SETTING, highest, previous, row_number, total, with_running
+from tallybook.workspace import materialize_in_order
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 
@@ -58,5 +59,15 @@ def test_a_group_with_most_rows_is_spread_over_the_tasks(spark, configure):
     assert max(task[2] for task in tasks) == 900_001
 
 
+@pytest.mark.parametrize("slice_rows", [20, 10_000])
+def test_the_same_shuffle_can_leave_the_rows_sorted(spark, configure, slice_rows):
+    configure({SLICE_ROWS_SETTING: slice_rows, "spark.sql.shuffle.partitions": 7})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(600).selectExpr("id * 7 % 600 AS place", "greatest(place div 10, 40) AS grp")
+    numbered = with_running(rows, ["grp"], ["place"], {"row_no": row_number()}, in_order=True)
+    expected = [(place, max(place // 10, 40), place + 1 if place < 410 else place % 10 + 1) for place in range(600)]
+    assert materialize_in_order(numbered).collect() == expected
+
+
 def test_no_rows(spark, tiny_slices):
     assert with_running(frame(spark, SCHEMA, []), ["grp"], ["minor"], {"row_no": row_number()}).isEmpty()
