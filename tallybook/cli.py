@@ -1,10 +1,10 @@
-"""The command line: close the books from plain files, or run any job on a folder of tables."""
+"""The command line: close the books from plain files, at once or by stages, or run any job on stored tables."""
 
 import argparse
 import inspect
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from importlib import import_module
 
 from pyspark.errors import AnalysisException
@@ -14,21 +14,37 @@ from tallybook import plans
 from tallybook.cycle import ClosingCycle, DifferentRunError, Inputs, Outputs, Rules
 from tallybook.functions.accounts import BROAD, NARROW
 from tallybook.functions.numbering import Layout
+from tallybook.operators import charts, closing, saved_sheets, statements
+from tallybook.operators.journal import UPLOAD_ORDER, with_calendar
 from tallybook.operators.journal_checks import FaultyJournalError, require_sound
+from tallybook.outputs import export_journal, export_sheet
 from tallybook.session import build_session
-from tallybook.sources.exports import write_table
-from tallybook.sources.files import read_large_journal, read_uploads
+from tallybook.sources import files
+from tallybook.sources.exports import write_csv, write_table
 from tallybook.sources.folders import Folder
+from tallybook.sources.summaries import summary_cells
+from tallybook.streaming.job import ChangedTableError
+from tallybook.workspace import job_folder, materialize
 
 REPORTS = ("quarantine", "unknown_codes", "unreadable_charts")
 
+_RULE_SWITCHES = {
+    "keep-legs": "drop only true repeats, not rows that share a number",
+    "natural-signs": "total income and debt as positive figures",
+    "carry-balances": "carry running balances, not monthly movements",
+    "narrow": "total only the accounts 100, 200, 400 and 500",
+    "sign-first": "number a day's credits before its debits",
+}
+_JOURNAL_HELP = "a journal CSV file, or a folder of them"
+_PROCESSED_HELP = "a processed journal in CSV, such as OUT/processed"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (AnalysisException, DifferentRunError, FaultyJournalError, FileExistsError) as error:
+    except (AnalysisException, ChangedTableError, DifferentRunError, FaultyJournalError, FileExistsError) as error:
         print(f"tallybook: {error}", file=sys.stderr)
         return 1
     return 0
@@ -49,58 +65,121 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallybook", description="Double-entry bookkeeping on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    close = commands.add_parser("close", help="process journal files, build the balance sheet and close the months")
-    close.set_defaults(command=_close)
-    close.add_argument("--journal", required=True, help="a journal CSV file, or a folder of them")
-    close.add_argument("--chart", required=True, help="a chart of accounts in JSON, or a folder of them")
-    close.add_argument("--out", required=True, help="the folder for processed/, sheet/, closed/ and reports/")
+    def add_command(name: str, action: Callable, rules: Iterable[str] = (), **inputs: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=inspect.getdoc(action))
+        command.set_defaults(command=action, **{switch.replace("-", "_"): False for switch in _RULE_SWITCHES})
+        for option, meaning in {**inputs, "out": "the folder to write to"}.items():
+            command.add_argument(f"--{option}", required=True, help=meaning)
+        for switch in rules:
+            command.add_argument(f"--{switch}", action="store_true", help=_RULE_SWITCHES[switch])
+        return command
+
+    close = add_command("close", _close, _RULE_SWITCHES, journal=_JOURNAL_HELP, chart="a chart in JSON, or a folder")
     for output in Outputs._fields:
         close.add_argument(f"--{output}", help=f"another folder to use instead of OUT/{output}")
     close.add_argument("--progress", help="a folder that records finished stages; give it again to resume")
-    close.add_argument("--large", action="store_true", help="split big journals: one header, no breaks in fields")
+    close.add_argument("--large", action="store_true", help="split big journals, which must share one header")
     close.add_argument("--strict", action="store_true", help="stop if a line is invalid or an entry does not balance")
-    close.add_argument("--keep-legs", action="store_true", help="drop only true repeats, not rows that share a number")
-    close.add_argument("--natural-signs", action="store_true", help="total income and debt as positive figures")
-    close.add_argument("--carry-balances", action="store_true", help="carry running balances, not monthly movements")
-    close.add_argument("--narrow", action="store_true", help="total only the accounts 100, 200, 400 and 500")
-    close.add_argument("--sign-first", action="store_true", help="number a day's credits before its debits")
+    close.add_argument("--faults", help="the folder in which --strict lists every fault")
 
-    run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
+    add_command("sheet", _sheet, ["natural-signs", "narrow"], processed=_PROCESSED_HELP)
+    add_command("close-months", _close_months, ["keep-legs", "carry-balances", "sign-first"], processed=_PROCESSED_HELP)
+    add_command("total-pivot", _total_pivot, ["narrow"], pivot="a month-by-account table in CSV, or a folder of them")
+    add_command("carry-sheet", _carry_sheet, sheet="a balance sheet in CSV, or a folder such as OUT/sheet")
+    add_command("categorize", _categorize, journal=_JOURNAL_HELP, chart="a nested chart in JSON")
+
+    run = commands.add_parser("run", help="Run one job on a folder of Parquet tables.")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=available_jobs(), metavar="job", help="a name that 'tallybook jobs' lists")
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--out", required=True, help="the folder for result/ and whatever else the job stores")
 
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    commands.add_parser("jobs", help="List the jobs.").set_defaults(command=_list_jobs)
     return parser
 
 
-def _close(arguments: argparse.Namespace) -> None:
-    spark = build_session()
-    inputs = Inputs(
-        read_uploads(spark, arguments.journal, "csv_text"),
-        read_uploads(spark, arguments.chart, "json_text"),
-        read_large_journal(spark, arguments.journal) if arguments.large else None,
-    )
-    if arguments.strict:
-        require_sound(inputs.journal_records(), pad_dates=arguments.keep_legs)
-    rules = Rules(
+def _rules(arguments: argparse.Namespace) -> Rules:
+    return Rules(
         layout=Layout.SIGN_FIRST if arguments.sign_first else Layout.SIGN_LAST,
         prefixes=NARROW if arguments.narrow else BROAD,
         keep_legs=arguments.keep_legs,
         natural_signs=arguments.natural_signs,
         carry_balances=arguments.carry_balances,
     )
+
+
+def _close(arguments: argparse.Namespace) -> None:
+    """Process journal files, build the balance sheet and close the months."""
+    spark = build_session()
+    inputs = Inputs(
+        files.read_uploads(spark, arguments.journal, "csv_text"),
+        files.read_uploads(spark, arguments.chart, "json_text"),
+        (files.read_large_journal if arguments.large else files.read_journal)(spark, arguments.journal),
+    )
+    if arguments.strict:
+        _stop_on_faults(inputs.journal_records(), arguments)
     elsewhere = {name: Folder(spark, path) for name in Outputs._fields if (path := getattr(arguments, name))}
     outputs = Outputs.under(Folder(spark, arguments.out))._replace(**elsewhere)
     progress = Folder(spark, arguments.progress) if arguments.progress else None
-    cycle = ClosingCycle(inputs, outputs, rules, progress)
+    cycle = ClosingCycle(inputs, outputs, _rules(arguments), progress)
     cycle.run()
     cycle.summary().orderBy("ledger_id", "year_month").show()
     for report in (outputs.reports / name for name in REPORTS):
         print(f"{spark.read.parquet(report.path).count()} rows in {report.path}")
 
 
+def _stop_on_faults(records: DataFrame, arguments: argparse.Namespace) -> None:
+    try:
+        require_sound(records, pad_dates=arguments.keep_legs)
+    except FaultyJournalError as error:
+        folder = job_folder(records.sparkSession, "faults", arguments.faults)
+        write_csv(error.faults, folder, ["ledger_id", "entry_no"])
+        raise FaultyJournalError(f"{error}\nall are listed in {folder.path}", error.faults) from None
+
+
+def _sheet(arguments: argparse.Namespace) -> None:
+    """Build the balance sheet of a processed journal."""
+    spark, rules = build_session(), _rules(arguments)
+    postings = files.read_processed_journal(spark, arguments.processed)
+    sheet = materialize(statements.sheet_rows(postings, rules.prefixes, rules.natural_signs))
+    export_sheet(sheet, Folder(spark, arguments.out))
+
+
+def _close_months(arguments: argparse.Namespace) -> None:
+    """Add the carryover rows to a processed journal."""
+    spark, rules = build_session(), _rules(arguments)
+    journal = materialize(with_calendar(files.read_processed_journal(spark, arguments.processed)))
+    closed = closing.close_months(journal, rules.carry_balances, rules.keep_legs, rules.layout)
+    export_journal(closed, Folder(spark, arguments.out))
+
+
+def _total_pivot(arguments: argparse.Namespace) -> None:
+    """Work out the six running totals of a saved month-by-account table."""
+    cells = summary_cells(files.read_summaries(build_session(), arguments.pivot), keep_bare_rows=True)
+    totals = saved_sheets.running_totals(cells, _rules(arguments).prefixes)
+    _export_in_file_order(totals, ["file_id", "row_no"], arguments.out)
+
+
+def _carry_sheet(arguments: argparse.Namespace) -> None:
+    """Make carryover rows from a saved balance sheet."""
+    rows = saved_sheets.carryover_rows(summary_cells(files.read_summaries(build_session(), arguments.sheet)))
+    _export_in_file_order(rows, ["file_id", "row_no", "column_no"], arguments.out)
+
+
+def _categorize(arguments: argparse.Namespace) -> None:
+    """Add the category and account name from a nested chart to every journal line."""
+    spark = build_session()
+    records = materialize(files.read_journal(spark, arguments.journal))
+    nested_charts = files.read_uploads(spark, arguments.chart, "json_text")
+    scheme = nested_charts.selectExpr("0L AS scheme_id", "max_by(json_text, file_id) AS json_text")
+    ledgers = records.selectExpr("ledger_id", "0L AS scheme_id").distinct()
+    _export_in_file_order(charts.attach_categories(records, ledgers, scheme), UPLOAD_ORDER, arguments.out)
+
+
+def _export_in_file_order(rows: DataFrame, order: Sequence[str], out: str) -> None:
+    write_csv(materialize(rows).orderBy("ledger_id", *order).drop(*order), Folder(rows.sparkSession, out))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     spark = build_session()
     job = available_jobs()[arguments.job]

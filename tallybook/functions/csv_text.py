@@ -23,6 +23,11 @@ def split_records(text: Column | str) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
 
 
+def ends_within_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open, so that the record goes on in the next."""
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z')
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record, still in their quotes."""
     around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))

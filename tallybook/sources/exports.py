@@ -15,6 +15,7 @@ from tallybook.sources.folders import DONE_MARKER, Folder
 # The header that each column has in journal and sheet files.
 HEADERS = {
     "ledger_id": "LedgerId",
+    "stated_ledger": "LedgerId",
     "line_id": "LineId",
     "entered_at": "EnteredAt",
     "entry_date": "Date",

@@ -1,8 +1,9 @@
 import pytest
+from pyspark.errors import PySparkException
 
 from tallybook import cli
 from tallybook.cycle import ClosingCycle, DifferentRunError, Inputs, Outputs, Rules
-from tallybook.sources.files import read_large_journal
+from tallybook.sources.files import read_large_journal, read_processed_journal
 from tallybook.sources.folders import Folder
 from tallybook.sources.tables import JOURNAL_FILES
 from tests.builders import SAMPLE_CHART, SAMPLE_JOURNAL, exported_text, file_times, sample_chart, uploads
@@ -24,10 +25,10 @@ def write_file(path, text):
     path.write_text(text, encoding="utf-8")
 
 
-def run_cycle(spark, path, copies=2, rules=Rules()):
+def run_cycle(spark, path, copies=2, rules=Rules(), sheet="sheet"):
     out = Folder(spark, str(path))
     inputs = Inputs(uploads(spark, JOURNAL_FILES, *[SAMPLE_JOURNAL] * copies), sample_chart(spark))
-    ClosingCycle(inputs, Outputs.under(out), rules, out / "progress").run()
+    ClosingCycle(inputs, Outputs.under(out)._replace(sheet=out / sheet), rules, out / "progress").run()
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +56,8 @@ def test_starting_a_finished_run_changes_nothing(spark, unbroken):
     assert file_times(unbroken) == before
 
 
-@pytest.mark.parametrize("other", [{"copies": 3}, {"rules": Rules(keep_legs=True)}])
-def test_a_run_cannot_be_resumed_with_other_files_or_rules(spark, unbroken, other):
+@pytest.mark.parametrize("other", [{"copies": 3}, {"rules": Rules(keep_legs=True)}, {"sheet": "elsewhere"}])
+def test_a_run_cannot_be_resumed_with_other_files_rules_or_outputs(spark, unbroken, other):
     with pytest.raises(DifferentRunError):
         run_cycle(spark, unbroken, **other)
 
@@ -87,9 +88,12 @@ def test_a_stopped_run_redoes_only_what_it_had_not_finished(spark, unbroken, tmp
         assert exported_text(tmp_path / name) == exported_text(unbroken / name)
 
 
+def command(tmp_path, *words, **locations):
+    return cli.main([*words, *(f"--{option}={tmp_path / name}" for option, name in locations.items())])
+
+
 def close_command(tmp_path, *options):
-    locations = {"--journal": "journals", "--chart": "charts", "--out": "out"}
-    return cli.main(["close", *options, *(f"{option}={tmp_path / name}" for option, name in locations.items())])
+    return command(tmp_path, "close", *options, journal="journals", chart="charts", out="out")
 
 
 def test_closing_plain_files_with_the_sound_rules(spark, tmp_path):
@@ -125,6 +129,61 @@ def test_a_large_journal_is_read_in_many_splits_that_keep_its_order(spark, tmp_p
     assert in_order == [("", str(at), 'a "b", c') for at in range(2000)]
 
 
+def test_a_large_journal_keeps_line_breaks_inside_quotes(spark, tmp_path):
+    write_file(tmp_path / "all.csv", 'Amount,Remarks\r\n-5,"two\nlines, ""one"" leg 01"\r\n5,a 3" nail 01\r\n')
+    records = read_large_journal(spark, str(tmp_path)).orderBy("record_no").select("amount", "remarks")
+    assert records.collect() == [("-5", 'two\nlines, "one" leg 01'), ("5", 'a 3" nail 01')]
+
+
+def test_each_stage_can_start_from_the_export_of_the_one_before(spark, tmp_path):
+    for ledger in (1, 2):
+        journal = SAMPLE_JOURNAL.replace("3000", f"{ledger}000").replace("Fee 01", '"Fee,\nlate 01"')
+        write_file(tmp_path / "journals" / f"ledger_id={ledger}" / "all.csv", journal)
+        write_file(tmp_path / "charts" / f"ledger_id={ledger}" / "chart.json", SAMPLE_CHART)
+    assert close_command(tmp_path) == 0
+    assert command(tmp_path, "sheet", processed="out/processed", out="staged/sheet") == 0
+    assert command(tmp_path, "close-months", processed="out/processed", out="staged/closed") == 0
+    assert command(tmp_path, "close", journal="out/processed", chart="charts", out="again") == 0
+    for redone in ("staged/sheet", "staged/closed", *(f"again/{name}" for name in EXPORTS)):
+        assert exported_text(tmp_path / redone) == exported_text(tmp_path / "out" / redone.partition("/")[2])
+
+    assert command(tmp_path, "carry-sheet", sheet="out/sheet", out="carried") == 0
+    carried = exported_text(tmp_path / "carried")
+    assert len(carried) == 1 + 2 * 3 * 5
+    assert {"1,2030-12-01,101,1000,Carryover 99", "2,2030-12-01,101,2000,Carryover 99"} < set(carried)
+
+
+def test_an_unreadable_processed_journal_is_refused(spark, tmp_path):
+    write_file(tmp_path / "edited.csv", "Date,ID,SubjectCode,Amount\n2030-01-05,20300105011.0,500,12d\n")
+    with pytest.raises(PySparkException, match="edited.csv has an unreadable Amount: '12d'"):
+        read_processed_journal(spark, str(tmp_path)).collect()
+
+
+def test_totalling_a_saved_pivot_and_categorizing_a_journal(spark, tmp_path):
+    write_file(tmp_path / "pivot.csv", "YearMonth,100,101,500\n2030-01,-5,-1,6\n2030-02,-2,,2\n")
+    assert command(tmp_path, "total-pivot", "--narrow", pivot="pivot.csv", out="totals") == 0
+    assert exported_text(tmp_path / "totals")[1:] == ["0,2030-01,-5,0,0,6,-6,-5", "0,2030-02,-7,0,0,8,-8,-7"]
+
+    write_file(tmp_path / "journal.csv", "SubjectCode,Amount\n500,x\n100,1\n")
+    write_file(tmp_path / "nested.json", '{"Living": {"500": {"name": "Food"}}}')
+    assert command(tmp_path, "categorize", journal="journal.csv", chart="nested.json", out="named") == 0
+    assert exported_text(tmp_path / "named") == [
+        "LedgerId,Date,ID,SubjectCode,Amount,Remarks,Category,Subject",
+        "0,,,500,x,,Living,Food",
+        "0,,,100,1,,,",
+    ]
+
+
+def test_a_strict_close_lists_every_unbalanced_entry(spark, tmp_path, capsys):
+    lone_legs = "".join(f"{ledger},2030-01-05,500,1,Tea {at:02d}\n" for ledger in (1, 2) for at in range(15))
+    write_file(tmp_path / "journals" / "all.csv", "LedgerId,Date,SubjectCode,Amount,Remarks\n" + lone_legs)
+    write_file(tmp_path / "charts" / "chart.json", SAMPLE_CHART)
+    assert close_command(tmp_path, "--strict", f"--faults={tmp_path / 'faults'}") == 1
+    assert "30 faults" in capsys.readouterr().err
+    listed = [text.split(",")[:2] for text in exported_text(tmp_path / "faults")[1:]]
+    assert listed == [[str(ledger), f"20300105{at:02d}"] for ledger in (1, 2) for at in range(15)]
+
+
 def test_a_strict_close_writes_nothing_for_unbalanced_books(spark, tmp_path, capsys):
     write_file(tmp_path / "journals" / "all.csv", SAMPLE_JOURNAL)
     write_file(tmp_path / "charts" / "chart.json", SAMPLE_CHART)
