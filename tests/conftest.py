@@ -46,18 +46,25 @@ def folder(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def tables_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(tables_root):
+    return os.path.join(tables_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def medium_dir(tables_root):
+    return os.path.join(tables_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(tables_root):
+    return os.path.join(tables_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")
