@@ -9,6 +9,7 @@ and no rows in give no rows out.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.llm.cli import main
 from tallybook.llm.decontamination import drop_contaminated
 from tallybook.llm.jaccard_join import drop_near_duplicates
 from tallybook.llm.jobs import PIECE_MODEL
@@ -69,3 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main({"run": run})

@@ -5,7 +5,7 @@ from tallybook.sources.tables import Table
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 
 # Judgements of some documents, each 0 or 1.
-LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
+LABELS = Table("labels", "doc_id bigint, quality bigint, toxic bigint")
 
 # Evaluation items that must stay out of the training data.
 BENCHMARK = Table("benchmark", "item_id bigint, text string")

@@ -102,7 +102,7 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
     measures = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}
     own = ["page_id", "record_type", "url"]
     responses = materialize(records("response").withColumns(measures).select(*own, "record_id", *measures))
-    revisits = records("revisit", payload=False).select(*own, F.col("refers_to").alias("record_id"))
+    revisits = materialize(records("revisit", payload=False).select(*own, F.col("refers_to").alias("record_id")))
     originals = responses.select("record_id", F.col("page_id").alias("refers_to"), *measures).distinct()
     return stack(responses, join_lookup(revisits, originals, ["record_id"])).select(
         "page_id", *measures, "record_type", "refers_to", "url"

@@ -4,7 +4,7 @@ import pytest
 import sentencepiece
 
 import corpus_pipeline
-from tallybook.llm import jobs, lookups
+from tallybook.llm import cli, jobs, lookups
 from tallybook.llm.tables import DOCUMENTS
 from tallybook.llm.vocabularies import vocabulary_path
 from tallybook.workspace import materialize
@@ -64,21 +64,11 @@ def test_each_stage_on_odd_rows_with_clashing_columns(spark, data_dir, name, sta
         assert_same_rows(result, {"quality_classifier": rows[3:], "jaccard_join": rows[:4]}.get(name, rows))
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.piece_encodings,
-        jobs.benchmark_contamination,
-        jobs.warc_round_trip,
-        jobs.nearest_vectors,
-        jobs.toxicity_scores,
-        jobs.secret_findings,
-        jobs.main_texts,
-        jobs.near_duplicate_components,
-        jobs.quality_scores,
-        jobs.token_length_histogram,
-        corpus_pipeline.run,
-    ],
-)
+def test_the_command_line_stores_a_jobs_result(spark, data_dir, tmp_path):
+    cli.main(argv=["secret_findings", "--data", data_dir, "--out", str(tmp_path)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")).where("n_assign > 0").select("doc_id"), [(204,)])
+
+
+@pytest.mark.parametrize("job", [*jobs.ALL_JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
