@@ -38,8 +38,9 @@ class TokenGroupIndex:
             return F.struct(member["set_id"].alias("other_id"), member["size"].alias("other_size"), overlap.alias("n"))
 
         later = F.filter("members", lambda member: member["set_id"] > F.col("set_id"))
+        prefixes = self._prefixes(self._sets, rank="set_id")
         return (
-            self._qualifying_groups("set_id")
+            self._qualifying(_meetings(prefixes, prefixes, ["token"], "group_id"), self._groups, "group_id")
             .select("set_id", "size", F.inline(F.transform(later, measured)))
             .where(self._is_enough(F.col("n"), F.col("size"), F.col("other_size")))
             .selectExpr("set_id", "other_id", "n / (size + other_size - n) AS similarity")
@@ -49,7 +50,8 @@ class TokenGroupIndex:
         """Few pairs (set_id, other_id) that connect exactly the sets that ``pairs`` connects.
 
         A clan is connected through its pivot, so its sets are not compared with each other, and one link into
-        it is enough. The work on a crowd of near copies then grows with their number and not with its square.
+        it is enough: its other groups are tried only if the pivot's own has none. The work on a crowd of near copies
+        then grows with their number and not with its square.
         """
 
         def add_clan(clans: Column, member: Column) -> Column:
@@ -58,9 +60,21 @@ class TokenGroupIndex:
             is_linked = self._is_enough(_overlap(F.col("tokens"), member["tokens"]), F.col("size"), member["size"])
             return F.when(is_open & is_linked, F.array_append(clans, clan["id"])).otherwise(clans)
 
-        reached = F.aggregate("members", F.array().cast("array<bigint>"), add_clan)
-        across = self._qualifying_groups("clan").select("set_id", F.explode(reached).alias("other_id"))
-        return stack(self._sets.select("set_id", F.col("clan.id").alias("other_id")), across)
+        def links(opened: DataFrame) -> DataFrame:
+            reached = F.aggregate("members", F.array().cast("array<bigint>"), add_clan)
+            return opened.select("set_id", "family_id", F.explode(reached).alias("other_id"))
+
+        prefixes = self._prefixes(self._sets, rank="clan")
+        families = materialize(_meetings(prefixes, prefixes, ["token"], "family_id"))
+        first = materialize(links(self._qualifying(families, self._groups.where("has_pivot"), "family_id")))
+
+        others = self._groups.where("NOT has_pivot")
+        unsettled = materialize(_of_families(families.join(first, families.columns, "anti"), others))
+        asking = self._prefixes(self._sets.drop("family_id").join(unsettled, "set_id"), rank="clan")
+        asked = self._prefixes(_of_families(self._sets, unsettled), rank="clan")
+        groups = _meetings(asking, asked, ["token", "family_id"], "group_id")
+        further = links(self._qualifying(groups, others, "group_id"))
+        return stack(self._sets.selectExpr("set_id", "clan.id AS other_id"), first, further).drop("family_id")
 
     def _is_enough(self, overlap: Column, size: Column, other_size: Column) -> Column:
         return 100 * overlap >= self._percent * (size + other_size - overlap)
@@ -94,10 +108,11 @@ class TokenGroupIndex:
         )
 
     def _partition(self, sets: DataFrame) -> DataFrame:
-        """Give each set a ``group_id`` and a ``clan`` (weight, id).
+        """Give each set a ``clan`` (weight, id), a ``group_id`` and a ``family_id``.
 
         The most typical set of each anchor is its pivot. The sets that link to the pivot form one clan and every
         other set is a clan of its own. An anchor with many sets is salted into groups of bounded size.
+        The groups of one clan are a family, and any other group is a family by itself.
         """
         pivots = sets.groupBy("anchor").agg(
             F.max_by(F.struct("set_id", "size", "tokens"), F.struct("typicality", "set_id")).alias("pivot"),
@@ -114,47 +129,58 @@ class TokenGroupIndex:
                 "tokens",
                 "struct(if(follows, crowd, 0) AS weight, if(follows, pivot.set_id, set_id) AS id) AS clan",
                 "xxhash64(anchor, follows, pmod(xxhash64(set_id), group_count)) AS group_id",
+                "if(follows, anchor, group_id) AS family_id",
             )
         )
 
-    def _qualifying_groups(self, rank: str) -> DataFrame:
-        """Each set beside the ``members`` of every group in which it may link to a set of higher ``rank``."""
-        # If a token is the first in common, the tokens from it on bound the overlap and so the partner's size.
+    def _prefixes(self, sets: DataFrame, rank: str) -> DataFrame:
+        """A row for each token of each set's prefix.
+
+        If a token is the first in common with another set, the tokens from it on bound their overlap. ``reach`` is
+        the greatest size that the other set can then have.
+        """
         reach = (100 + self._percent) * (F.col("n_shared") - F.col("place")) / self._percent - F.col("size")
-        prefixes = self._sets.select(
+        return sets.select(
             "set_id",
             "size",
             "group_id",
+            "family_id",
             F.col(rank).alias("rank"),
             F.size("tokens").cast("bigint").alias("n_shared"),
             F.posexplode(F.slice("tokens", 1, self._prefix_length("tokens"))).alias("place", "token"),
         ).withColumn("reach", F.floor(reach))
-        matrix = materialize(
-            prefixes.groupBy("token", "group_id").agg(
-                F.max("rank").alias("top_rank"), F.min("size").alias("least_size"), F.max("reach").alias("top_reach")
-            )
-        )
-        highest = matrix.groupBy("token").agg(F.max("top_rank").alias("highest"))
-        probes = join_lookup(prefixes, highest, ["token"], "semi", F.expr("rank < highest")).drop("group_id")
-        may_link = F.expr("rank < top_rank AND least_size <= reach AND size <= top_reach")
-        met = join_lookup(probes, matrix, ["token"], "inner", may_link).select("set_id", "group_id").distinct()
 
-        queries = join_lookup(met, self._sets.drop("group_id"), ["set_id"], "inner")
+    def _qualifying(self, meetings: DataFrame, groups: DataFrame, unit: str) -> DataFrame:
+        """Each query set beside the ``members`` of every group that it meets and whose union it overlaps enough."""
+        queries = join_lookup(meetings, self._sets.drop("group_id", "family_id"), ["set_id"], "inner")
         bound = _overlap(F.col("token_union"), F.col("tokens"))
-        qualifies = self._is_enough(bound, F.col("size"), F.col("least_size"))
-        return join_lookup(queries, self._groups, ["group_id"], "inner", qualifies)
+        return join_lookup(queries, groups, [unit], "inner", self._is_enough(bound, F.col("size"), F.col("least_size")))
 
 
 def _gather_groups(sets: DataFrame) -> DataFrame:
     return (
-        sets.groupBy("group_id")
+        sets.groupBy("family_id", "group_id")
         .agg(
             F.collect_list(F.struct("set_id", "size", "tokens", "clan")).alias("members"),
             F.min("size").alias("least_size"),
+            F.expr("bool_or(set_id = clan.id) AS has_pivot"),
         )
         .withColumn("token_union", F.array_distinct(F.flatten("members.tokens")))
     )
 
 
+def _meetings(asking: DataFrame, asked: DataFrame, keys: list[str], unit: str) -> DataFrame:
+    """Each asking set with every group or family in which, by the matrix, it may link to a set of higher rank."""
+    matrix = asked.groupBy(*keys, unit).agg(
+        F.max("rank").alias("top_rank"), F.min("size").alias("least_size"), F.max("reach").alias("top_reach")
+    )
+    may_link = F.expr("rank < top_rank AND least_size <= reach AND size <= top_reach")
+    return join_lookup(asking.drop(unit), matrix, keys, "inner", may_link).select("set_id", unit).distinct()
+
+
+def _of_families(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return join_lookup(rows, others.select("family_id").distinct(), ["family_id"], "semi")
+
+
 def _overlap(tokens: Column, others: Column) -> Column:
     return F.size(F.array_intersect(tokens, others)).cast("bigint")

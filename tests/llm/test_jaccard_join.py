@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallybook.llm import jobs, shingle_screen, sql
+from tallybook.llm import jobs, shingle_screen, sql, token_groups
 from tallybook.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tallybook.llm.words import shingle_sets
 from tests.builders import frame
@@ -54,8 +54,9 @@ def test_the_stored_documents_match_sql(spark, medium_dir):
     assert_matches_sql(jobs.near_duplicate_components(spark, medium_dir), sql.NEAR_DUPLICATE_COMPONENTS, medium_dir)
 
 
-@pytest.mark.parametrize(("width", "percent"), [(5, 75), (2, 40)])
-def test_links_and_components_around_the_threshold(spark, width, percent):
+@pytest.mark.parametrize(("width", "percent", "group_sets"), [(5, 75, 32), (5, 75, 1), (2, 40, 3)])
+def test_links_and_components_around_the_threshold(spark, monkeypatch, width, percent, group_sets):
+    monkeypatch.setattr(token_groups, "GROUP_SETS", group_sets)
     draws, passage = random.Random(width), prose(0, 40)
     texts = [prose(seed, draws.randint(6, 90)) for seed in range(1, 16)]
     texts += [f"{passage} {prose(seed, draws.randint(1, 25))}" for seed in range(20, 70)]
