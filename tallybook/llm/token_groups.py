@@ -9,14 +9,22 @@ share one of their first few. A query therefore meets only the groups that hold
 passage that a third of the corpus repeats brings no documents together.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallybook.operators.rows import join_lookup, stack
-from tallybook.workspace import materialize
+from tallybook.operators.rows import TILE, join_lookup, stack, tiled
+from tallybook.workspace import materialize, ship_package
 
 GROUP_SETS = 32
 GROUP_TOKENS = 1 << 16
+QUERIES_AT_ONCE = 64
+
+_LINK = pa.schema({"set_id": pa.int64(), "family_id": pa.int64(), "other_id": pa.int64(), "similarity": pa.float64()})
 
 
 class TokenGroupIndex:
@@ -32,19 +40,9 @@ class TokenGroupIndex:
 
     def pairs(self) -> DataFrame:
         """Every link once: ``set_id``, a greater ``other_id`` and their ``similarity``."""
-
-        def measured(member: Column) -> Column:
-            overlap = _overlap(F.col("tokens"), member["tokens"])
-            return F.struct(member["set_id"].alias("other_id"), member["size"].alias("other_size"), overlap.alias("n"))
-
-        later = F.filter("members", lambda member: member["set_id"] > F.col("set_id"))
         prefixes = self._prefixes(self._sets, rank="set_id")
-        return (
-            self._qualifying(_meetings(prefixes, prefixes, ["token"], "group_id"), self._groups, "group_id")
-            .select("set_id", "size", F.inline(F.transform(later, measured)))
-            .where(self._is_enough(F.col("n"), F.col("size"), F.col("other_size")))
-            .selectExpr("set_id", "other_id", "n / (size + other_size - n) AS similarity")
-        )
+        found = self._search(_meetings(prefixes, prefixes, ["token"], "group_id"), self._groups, by_clan=False)
+        return found.where("set_id < other_id").drop("family_id")
 
     def spanning_links(self) -> DataFrame:
         """Few pairs (set_id, other_id) that connect exactly the sets that ``pairs`` connects.
@@ -53,31 +51,17 @@ class TokenGroupIndex:
         it is enough: its other groups are tried only if the pivot's own has none. The work on a crowd of near copies
         then grows with their number and not with its square.
         """
-
-        def add_clan(clans: Column, member: Column) -> Column:
-            clan = member["clan"]
-            is_open = (clan > F.col("clan")) & ~F.array_contains(clans, clan["id"])
-            is_linked = self._is_enough(_overlap(F.col("tokens"), member["tokens"]), F.col("size"), member["size"])
-            return F.when(is_open & is_linked, F.array_append(clans, clan["id"])).otherwise(clans)
-
-        def links(opened: DataFrame) -> DataFrame:
-            reached = F.aggregate("members", F.array().cast("array<bigint>"), add_clan)
-            return opened.select("set_id", "family_id", F.explode(reached).alias("other_id"))
-
         prefixes = self._prefixes(self._sets, rank="clan")
-        families = materialize(_meetings(prefixes, prefixes, ["token"], "family_id"))
-        first = materialize(links(self._qualifying(families, self._groups.where("has_pivot"), "family_id")))
+        families = _meetings(prefixes, prefixes, ["token"], "family_id")
+        first = materialize(self._search(families, self._groups.where("has_pivot"), by_clan=True))
 
         others = self._groups.where("NOT has_pivot")
-        unsettled = materialize(_of_families(families.join(first, families.columns, "anti"), others))
+        unsettled = materialize(_matching(families.join(first, families.columns, "anti"), others, "family_id"))
         asking = self._prefixes(self._sets.drop("family_id").join(unsettled, "set_id"), rank="clan")
-        asked = self._prefixes(_of_families(self._sets, unsettled), rank="clan")
-        groups = _meetings(asking, asked, ["token", "family_id"], "group_id")
-        further = links(self._qualifying(groups, others, "group_id"))
-        return stack(self._sets.selectExpr("set_id", "clan.id AS other_id"), first, further).drop("family_id")
-
-    def _is_enough(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return 100 * overlap >= self._percent * (size + other_size - overlap)
+        asked = self._prefixes(_matching(self._sets, unsettled, "family_id"), rank="clan")
+        further = self._search(_meetings(asking, asked, ["token", "family_id"], "group_id"), self._groups, by_clan=True)
+        within = self._sets.selectExpr("set_id", "clan.id AS other_id")
+        return stack(within, first, further).select("set_id", "other_id")
 
     def _prefix_length(self, shared: Column | str) -> Column:
         """How many of a set's shared tokens can be its first in common with a linked set."""
@@ -119,10 +103,11 @@ class TokenGroupIndex:
             F.count("*").alias("crowd"),
             F.ceil(F.greatest(F.count("*") / GROUP_SETS, F.sum("size") / GROUP_TOKENS)).alias("group_count"),
         )
-        follows = self._is_enough(_overlap(F.col("tokens"), F.col("pivot.tokens")), F.col("size"), F.col("pivot.size"))
+        overlap = F.size(F.array_intersect("tokens", "pivot.tokens")).cast("bigint")
+        follows = _is_enough(overlap, F.col("size") + F.col("pivot.size"), self._percent)
         return (
             join_lookup(sets, pivots, ["anchor"])
-            .withColumn("follows", follows)
+            .withColumn("follows", F.expr("set_id = pivot.set_id") | follows)
             .selectExpr(
                 "set_id",
                 "size",
@@ -150,22 +135,32 @@ class TokenGroupIndex:
             F.posexplode(F.slice("tokens", 1, self._prefix_length("tokens"))).alias("place", "token"),
         ).withColumn("reach", F.floor(reach))
 
-    def _qualifying(self, meetings: DataFrame, groups: DataFrame, unit: str) -> DataFrame:
-        """Each query set beside the ``members`` of every group that it meets and whose union it overlaps enough."""
-        queries = join_lookup(meetings, self._sets.drop("group_id", "family_id"), ["set_id"], "inner")
-        bound = _overlap(F.col("token_union"), F.col("tokens"))
-        return join_lookup(queries, groups, [unit], "inner", self._is_enough(bound, F.col("size"), F.col("least_size")))
+    def _search(self, meetings: DataFrame, groups: DataFrame, by_clan: bool) -> DataFrame:
+        """The members, or their clans, that each set links to in the groups it meets. Busy groups are copied."""
+        _, unit = meetings.columns
+        queries = join_lookup(meetings, self._sets.select("set_id", "size", "tokens"), ["set_id"])
+        rows = stack(queries, _matching(groups, meetings, unit))
+        search = partial(_search_group, min_percent=self._percent, by_clan=by_clan)
+        ship_package()
+        return (
+            tiled(rows, [unit], F.col("set_id").isNull(), "set_id", QUERIES_AT_ONCE)
+            .groupBy(unit, *TILE)
+            .applyInArrow(lambda tile: search(tile), from_arrow_schema(_LINK))
+        )
+
+
+def _is_enough(overlap: Column | np.ndarray, both_sizes: Column | np.ndarray, min_percent: int) -> Column | np.ndarray:
+    return 100 * overlap >= min_percent * (both_sizes - overlap)
 
 
 def _gather_groups(sets: DataFrame) -> DataFrame:
     return (
         sets.groupBy("family_id", "group_id")
         .agg(
-            F.collect_list(F.struct("set_id", "size", "tokens", "clan")).alias("members"),
-            F.min("size").alias("least_size"),
+            F.expr("collect_list(struct(set_id, clan.id AS clan_id, size, tokens)) AS members"),
             F.expr("bool_or(set_id = clan.id) AS has_pivot"),
         )
-        .withColumn("token_union", F.array_distinct(F.flatten("members.tokens")))
+        .withColumn("token_union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
     )
 
 
@@ -175,12 +170,31 @@ def _meetings(asking: DataFrame, asked: DataFrame, keys: list[str], unit: str) -
         F.max("rank").alias("top_rank"), F.min("size").alias("least_size"), F.max("reach").alias("top_reach")
     )
     may_link = F.expr("rank < top_rank AND least_size <= reach AND size <= top_reach")
-    return join_lookup(asking.drop(unit), matrix, keys, "inner", may_link).select("set_id", unit).distinct()
-
-
-def _of_families(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return join_lookup(rows, others.select("family_id").distinct(), ["family_id"], "semi")
-
-
-def _overlap(tokens: Column, others: Column) -> Column:
-    return F.size(F.array_intersect(tokens, others)).cast("bigint")
+    met = join_lookup(asking.drop(unit), matrix, keys, "inner", may_link)
+    return materialize(met.select("set_id", unit).distinct())
+
+
+def _matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    return join_lookup(rows, others.select(key).distinct(), [key], "semi")
+
+
+def _search_group(tile: pa.Table, min_percent: int, by_clan: bool) -> pa.Table:
+    """Bound each query of the tile by the union of its one group, and count overlaps only for those that qualify."""
+    (group,) = tile.filter(tile["set_id"].is_null()).to_struct_array()
+    union = group["token_union"].values.to_numpy()
+    ids, clan_ids, sizes, tokens = group["members"].values.flatten()
+    labels, sizes = (clan_ids if by_clan else ids).to_numpy(), sizes.to_numpy()
+    is_held = np.zeros((len(union), len(ids)), bool)
+    is_held[union.searchsorted(tokens.flatten()), tokens.value_parent_indices()] = True
+
+    links = []
+    for query in tile.select(["set_id", "size", "tokens"]).drop_null().to_struct_array():
+        own, both_sizes = query["tokens"].values.to_numpy(), sizes + query["size"].as_py()
+        places = union.searchsorted(own)
+        places = places[union.take(places, mode="clip") == own]
+        if _is_enough(len(places), both_sizes.min(), min_percent):
+            overlaps = is_held[places].sum(axis=0)
+            linked = _is_enough(overlaps, both_sizes, min_percent)
+            found = dict(zip(labels[linked].tolist(), (overlaps / (both_sizes - overlaps))[linked].tolist()))
+            links += [(query["set_id"].as_py(), group["family_id"].as_py(), *link) for link in found.items()]
+    return pa.Table.from_struct_array(pa.array(links, pa.struct(_LINK)))
