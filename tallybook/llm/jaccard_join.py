@@ -22,7 +22,7 @@ from tallybook.llm.token_groups import TokenGroupIndex
 from tallybook.llm.words import shingle_sets
 from tallybook.operators.graphs import connected_components
 from tallybook.operators.rows import join_lookup
-from tallybook.workspace import materialize, materialize_observing
+from tallybook.workspace import discarding_shuffles, materialize, materialize_observing
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -57,6 +57,13 @@ def jaccard_join(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int =
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("width must be positive and min_percent between 1 and 100")
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
+    with discarding_shuffles(docs.sparkSession):
+        membership, sets = _linkable_sets(docs, width, min_percent)
+        return JaccardJoin(membership, TokenGroupIndex(sets, min_percent))
+
+
+def _linkable_sets(docs: DataFrame, width: int, min_percent: int) -> tuple[DataFrame, DataFrame]:
+    """The membership, and the tokens of the distinct sets that pass the screen. No other tokens are ever stored."""
 
     def described(texts: list[str], with_tokens: bool = False) -> list[tuple]:
         sets = shingle_sets(texts, width)
@@ -80,14 +87,13 @@ def jaccard_join(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int =
         .join(shared, "doc_id")
         .where(100 * F.col("n_shared") >= needed_percent(min_percent) * F.col("n_shingles"))
     )
-    sets = (
-        join_lookup(docs, stored_lookup(linkable.select("doc_id", "digest")), ["doc_id"], "inner")
+    sets = materialize(
+        join_lookup(docs, stored_lookup(linkable.select("doc_id", "digest", "n_rows")), ["doc_id"], "inner")
         .withColumn("found", apply_to_texts("text", lambda texts: described(texts, with_tokens=True), _SET))
         .where("found.digest = digest")
-        .select(F.col("doc_id").alias("set_id"), "found.tokens")
-        .distinct()
+        .select(F.col("doc_id").alias("set_id"), "found.tokens", "n_rows")
     )
-    return JaccardJoin(membership.drop("digest"), TokenGroupIndex(materialize(sets), min_percent))
+    return membership.drop("digest"), sets.where("n_rows = 1").union(sets.where("n_rows > 1").distinct())
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -98,5 +104,5 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, min_percen
     )
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     single = join_lookup(rows, marked, ["doc_id"], "anti")
-    repeated = join_lookup(rows, marked.where("stays"), ["doc_id"], "semi").groupBy("doc_id").agg(F.first("row"))
-    return single.union(repeated).select("row.*")
+    repeated = join_lookup(rows, marked.where("stays"), ["doc_id"], "semi")
+    return single.union(repeated.groupBy("doc_id").agg(F.max_by("row", F.xxhash64("row.text")))).select("row.*")
