@@ -8,6 +8,8 @@ or endpoint, and one of those for a secret. Blank lines and ``[section]`` headin
 Everything here is Spark SQL. Only the candidates' positions are shuffled, never the texts.
 """
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,12 +26,14 @@ class Kind(NamedTuple):
     """A kind of candidate. Its span is what ``value`` matches after ``lead``; neither may hold a capturing group.
 
     Matches are taken leftmost and without overlap. Those whose span is too short are dropped afterwards.
+    Every match holds one of the plain strings in ``needs_one_of``, which are far quicker to look for.
     """
 
     name: str
     role: str
     lead: str
     value: str
+    needs_one_of: tuple[str, ...] = ("",)
     min_length: int = 1
 
 
@@ -43,21 +47,22 @@ _HOST_NAME = r"(?i:host(?:name)?|server|endpoint)" + _ASSIGNED
 _FORTY_IN_BASE64 = r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=]))"
 _MIXED_CASE = r"(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])"
 _PORT = r"(?::[0-9]{1,5})?"
+_SIGNS = (":", "=")
 
 STRONG_KINDS = (
-    Kind("assign", "secret", _SECRET_NAME, _SECRET_VALUE, min_length=12),
-    Kind("access", "identifier", "", r"AKIA[A-Z0-9]{14,}"),
+    Kind("assign", "secret", _SECRET_NAME, _SECRET_VALUE, _SIGNS, min_length=12),
+    Kind("access", "identifier", "", r"AKIA[A-Z0-9]{14,}", ("AKIA",)),
     Kind("hex", "secret", "", r"[0-9a-f]{16,}"),
 )
 WEAK_KINDS = (
-    Kind("short_secret", "secret", _SECRET_NAME + r"(?![A-Za-z0-9+/_.=-]{12})", _ANY_PASSWORD),
-    Kind("passphrase", "secret", _PASSPHRASE_NAME, _ANY_PASSWORD),
+    Kind("short_secret", "secret", _SECRET_NAME + r"(?![A-Za-z0-9+/_.=-]{12})", _ANY_PASSWORD, _SIGNS),
+    Kind("passphrase", "secret", _PASSPHRASE_NAME, _ANY_PASSWORD, _SIGNS),
     Kind("bare_key", "secret", _FORTY_IN_BASE64 + _MIXED_CASE, r"[A-Za-z0-9+/]+"),
-    Kind("url_password", "secret", r"://[^\s:/@]{1,128}:", r"[^\s/@]{1,256}(?=@)"),
-    Kind("user", "identifier", _USER_NAME, r"[A-Za-z0-9@_.+-]{2,}"),
-    Kind("session_key", "identifier", "", r"ASIA[A-Z0-9]{16}(?![A-Z0-9])"),
-    Kind("url", "endpoint", r"://(?:[^\s/@]{1,400}@)?", r"[A-Za-z0-9.-]*[A-Za-z0-9]" + _PORT),
-    Kind("host", "endpoint", _HOST_NAME, r"[A-Za-z0-9.-]++(?!://)" + _PORT),
+    Kind("url_password", "secret", r"://[^\s:/@]{1,128}:", r"[^\s/@]{1,256}(?=@)", ("://",)),
+    Kind("user", "identifier", _USER_NAME, r"[A-Za-z0-9@_.+-]{2,}", _SIGNS),
+    Kind("session_key", "identifier", "", r"ASIA[A-Z0-9]{16}(?![A-Z0-9])", ("ASIA",)),
+    Kind("url", "endpoint", r"://(?:[^\s/@]{1,400}@)?", r"[A-Za-z0-9.-]*[A-Za-z0-9]" + _PORT, ("://",)),
+    Kind("host", "endpoint", _HOST_NAME, r"[A-Za-z0-9.-]++(?!://)" + _PORT, _SIGNS),
 )
 _SCOPE_BREAK = Kind("break", "break", "", r"\n[\t\r\x20]*+(?=\n|\[[^\]\n]{1,80}\])")
 _KINDS = (*STRONG_KINDS, *WEAK_KINDS, _SCOPE_BREAK)
@@ -160,7 +165,8 @@ def _matches(kind: Kind) -> Column:
             F.length(piece["value"]).alias("length"),
         ),
     )
-    return F.when(F.col("text").rlike(pattern), measured).otherwise(F.array())
+    may_match = reduce(or_, map(F.col("text").contains, kind.needs_one_of))
+    return F.when(may_match & F.col("text").rlike(pattern), measured).otherwise(F.array())
 
 
 def _with_partners(parts: DataFrame, reach: int) -> DataFrame:
