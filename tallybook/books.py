@@ -7,6 +7,7 @@ from tallybook.operators.journal import POSTING_KEY, first_per_number, numbered_
 from tallybook.operators.rows import may_be_among
 from tallybook.operators.statements import CLASS_TOTALS, MONTH_KEY, accumulate, with_results
 from tallybook.operators.updates import (
+    earlier_than,
     latest_corrections,
     monthly_changes,
     restated_months,
@@ -84,12 +85,8 @@ class StoredSheet:
         # The lines may be a micro-batch, so they are read back in the session of the tables they meet.
         earliest = materialize(first_per_number(numbered_lines(lines)).drop("remarks"), self.lines.folder.spark)
         counted = self.lines.read(before=version, matching=earliest.select(*POSTING_KEY))
-        winners = (
-            unbooked(earliest, self.postings.where(may_be_among(earliest, "ledger_id")))
-            .join(counted.selectExpr(*POSTING_KEY, "line_id AS counted_line_id"), POSTING_KEY, "left")
-            .where("counted_line_id IS NULL OR line_id < counted_line_id")
-        )
-        self.lines.upsert(winners, version)
+        books = self.postings.where(may_be_among(earliest, "ledger_id"))
+        self.lines.upsert(earlier_than(unbooked(earliest, books), counted), version)
         for pending in range(self.months.next_version(), version + 1):
             self._restate(pending)
 

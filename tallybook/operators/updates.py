@@ -24,6 +24,13 @@ def unbooked(numbered: DataFrame, books: DataFrame) -> DataFrame:
     return numbered.join(booked_under(numbered, books), POSTING_KEY, "left_anti")
 
 
+def earlier_than(lines: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The lines whose number is not recorded yet, or only from a later line."""
+    rivals = recorded.selectExpr(*POSTING_KEY, "line_id AS rival_line_id")
+    winners = lines.join(rivals, POSTING_KEY, "left").where("rival_line_id IS NULL OR line_id < rival_line_id")
+    return winners.drop("rival_line_id")
+
+
 def latest_corrections(lines: DataFrame) -> DataFrame:
     """The latest valid line for each number that lines bring along themselves."""
     supplied = numbered_lines(lines.where("given_no != ''")).select(*POSTING_COLUMNS, "line_id")

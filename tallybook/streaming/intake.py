@@ -7,6 +7,7 @@ from tallybook.functions.money import or_zero
 from tallybook.operators.charts import attach_subjects
 from tallybook.operators.journal import POSTING_KEY, first_per_number, numbered_lines
 from tallybook.operators.rows import stack
+from tallybook.operators.updates import earlier_than
 from tallybook.operators.validation import judged_lines, rejected_lines, valid_lines
 from tallybook.sources.folders import Folder
 from tallybook.sources.journals import RAW_FIELDS, text_records
@@ -19,7 +20,7 @@ from tallybook.workspace import materialize, run_together
 class JournalProcessing(StreamJob):
     """Keeps the processed journal: the earliest line of each number, even if it is the last to arrive.
 
-    The state store remembers each number's earliest line, so a batch never reads the journal.
+    The journal is its own memory: a batch reads the rows of its ledgers, and no other state is kept.
     """
 
     def __init__(self, folder: Folder, charts: DataFrame):
@@ -30,17 +31,17 @@ class JournalProcessing(StreamJob):
 
     def flows(self, feed: DataFrame) -> dict[str, Flow]:
         return {
-            "journal": (first_per_number(numbered_lines(feed)), self._store),
+            "journal": (numbered_lines(feed), self._store),
             "quarantine": (rejected_lines(feed), self.quarantine.append),
         }
 
     def result(self) -> DataFrame:
         return self.journal.read()
 
-    def _store(self, earliest: DataFrame, batch_no: int) -> None:
-        # A stateful stream's own session has no adaptive execution, which the join needs for hot accounts.
-        earliest = materialize(earliest, self.folder.spark)
-        self.journal.upsert(attach_subjects(earliest, self.charts), batch_no)
+    def _store(self, numbered: DataFrame, batch_no: int) -> None:
+        earliest = materialize(first_per_number(numbered), self.folder.spark)
+        recorded = self.journal.read(before=batch_no, matching=earliest.select(*POSTING_KEY))
+        self.journal.upsert(attach_subjects(earlier_than(earliest, recorded), self.charts), batch_no)
 
 
 class FileIngestion(StreamJob):

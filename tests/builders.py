@@ -127,15 +127,24 @@ def exported_text(folder: Path) -> list[str]:
     return parts[0][:1] + [text for part in parts for text in part[1:]]
 
 
-def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the tasks of an action read from files."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    first_job = context.dagScheduler().numTotalJobs()
-    action()
+def task_metrics(spark: SparkSession, log_folder: Path, action: Callable[[], object]) -> list[dict]:
+    """The metrics of the tasks that an action runs, from an event log that is kept only meanwhile."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", context.applicationAttemptId(), jvm.java.net.URI(log_folder.as_uri()), plain
+    )
+    log.start()
     context.listenerBus().waitUntilEmpty()
-    jobs = range(first_job, context.dagScheduler().numTotalJobs())
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (log_folder / "events").read_text(encoding="utf-8").splitlines())
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def file_times(folder: Path) -> dict[Path, int]:

@@ -14,7 +14,7 @@ from tallybook.streaming.job import ChangedTableError, backfill, read_feed
 from tallybook.streaming.monitors import IntakeQuality, OverdraftAlerts, TypingSessions
 from tallybook.streaming.totals import LiveBalanceSheet, MonthlyTotals
 from tallybook.workspace import materialize, shared_folder
-from tests.builders import books, line, lines, rows_scanned
+from tests.builders import books, line, lines, task_metrics
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 # By the name of its SQL statement: how to make each job, and whether its feed may come in any order.
@@ -126,7 +126,7 @@ def test_many_tasks_share_the_pairs_of_one_crowded_entry(spark, configure):
 @pytest.mark.parametrize(
     "name", ["stream_balance_sheet", "stream_open_entries", "stream_typing_sessions", "stream_overdraft_alerts"]
 )
-def test_a_batch_for_one_ledger_reads_little_of_what_is_stored(spark, folder, name):
+def test_a_batch_for_one_ledger_reads_little_of_what_is_stored(spark, folder, tmp_path, name):
     ledger_count = 200_000
     first = lines(spark, line(0, "100", 5)).drop("line_id", "ledger_id").first()
     history = spark.range(ledger_count).withColumns({field: F.lit(value) for field, value in first.asDict().items()})
@@ -134,7 +134,8 @@ def test_a_batch_for_one_ledger_reads_little_of_what_is_stored(spark, folder, na
     postings = numbered_lines(history).withColumn("posting_no", F.col("posting_no") + 10)
     job = JOBS[name][0](folder, lambda _: materialize(postings))
     backfill(job, history, "line_id", batches=1)
-    assert rows_scanned(spark, lambda: deliver(job, line(ledger_count, "100", -20, ledger=77))) < ledger_count / 4
+    tasks = task_metrics(spark, tmp_path, lambda: deliver(job, line(ledger_count, "100", -20, ledger=77)))
+    assert 0 < sum(task["Input Metrics"]["Records Read"] for task in tasks) < ledger_count / 4
 
 
 def test_an_entry_is_cleared_and_reopened(folder):
