@@ -9,8 +9,6 @@ share one of their first few. A query therefore meets only the groups that hold
 passage that a third of the corpus repeats brings no documents together.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -140,12 +138,12 @@ class TokenGroupIndex:
         _, unit = meetings.columns
         queries = join_lookup(meetings, self._sets.select("set_id", "size", "tokens"), ["set_id"])
         rows = stack(queries, _matching(groups, meetings, unit))
-        search = partial(_search_group, min_percent=self._percent, by_clan=by_clan)
+        min_percent = self._percent
         ship_package()
         return (
             tiled(rows, [unit], F.col("set_id").isNull(), "set_id", QUERIES_AT_ONCE)
             .groupBy(unit, *TILE)
-            .applyInArrow(lambda tile: search(tile), from_arrow_schema(_LINK))
+            .applyInArrow(lambda tile: _search_group(tile, min_percent, by_clan), from_arrow_schema(_LINK))
         )
 
 
