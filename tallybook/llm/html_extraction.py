@@ -26,6 +26,8 @@ FEATURES = (
     ("region", -1),
     ("region", 1),
     ("container_share", 0),
+    ("container_share", -1),
+    ("container_share", 1),
     ("heading_level", 0),
 )
 
@@ -41,7 +43,7 @@ _BLOCK = pa.struct(
 )
 
 
-def fit_block_tree(labelled: DataFrame, max_blocks: int = 50_000, max_depth: int = 7, min_leaf: int = 10) -> Tree:
+def fit_block_tree(labelled: DataFrame, max_blocks: int = 50_000, max_depth: int = 8, min_leaf: int = 8) -> Tree:
     """Learn from pages with their ``html`` and their main ``text``, one block to a line.
 
     The tree sees at most ``max_blocks`` blocks. Pages whose text is null are unlabelled and ignored.

@@ -39,7 +39,7 @@ _BETWEEN_PARAGRAPHS = [
     "<section><h2>[1-7]</h2><p>[15-80]</p></section>",
     "<div>[15-80]</div>",
 ]
-_TITLES = ["<h1>[1-14]</h1>", "<h1>[1-14]</h1>", "<header><h1>[2-14]</h1><p>{2-10}</p></header>", ""]
+_TITLES = ["<h1>[1-14]</h1>", "<h1>[1-14]</h1>", "<header><h1>[2-14]</h1><p>{2-10}</p></header>", "", ""]
 _ENDINGS = [
     "",
     "<p>[1-10]</p>",
@@ -64,7 +64,7 @@ _ARTICLE_TAG = re.compile(r"(?<=[</])(article|main)\b")
 _FURNITURE_TAG = re.compile(r"(?<=[</])(header|nav|aside|footer|section|div)\b[^>]*")
 
 
-def labelled_layouts(spark: SparkSession, pages: int = 600, seed: int = 0) -> DataFrame:
+def labelled_layouts(spark: SparkSession, pages: int = 1200, seed: int = 0) -> DataFrame:
     """Rows of ``html`` and its main ``text``.
 
     A third of the pages do not mark the article and a third mark nothing. Half of those have no containers either.
