@@ -20,6 +20,8 @@ from tallybook.llm.tasks import apply_to_texts
 from tallybook.llm.words import code_points, offsets_of
 
 SPACE_MARK = "▁"
+# A lattice takes over a hundred times the room of its text.
+CHUNK_BYTES = 256 << 10
 
 _IDS = pa.list_(pa.int32())
 _EDIT = pa.struct({"start": pa.int32(), "stop": pa.int32(), "ids": _IDS})
@@ -67,7 +69,7 @@ class PieceModel:
         if n_best < 1:
             raise ValueError("n_best must be at least 1")
         encoder = _Encoder(self._processor, PieceTrie(self.piece_ids, self.scores), n_best)
-        return apply_to_texts(text, encoder.encode, _ENCODING)
+        return apply_to_texts(text, encoder.encode, _ENCODING, CHUNK_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text that the ids spell, or null for null. Control, null and out-of-range ids spell nothing.

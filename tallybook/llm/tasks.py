@@ -5,13 +5,15 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallybook.workspace import ship_package
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def readable(text: Column | str) -> Column:
@@ -19,16 +21,18 @@ def readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def apply_to_texts(text: Column | str, function: Callable[[list[str]], Iterable], returns: pa.DataType) -> Column:
+def apply_to_texts(
+    text: Column | str, function: Callable[[list[str]], Iterable], returns: pa.DataType, chunk_bytes: int = CHUNK_BYTES
+) -> Column:
     """A column that ``function`` computes from chunks of texts, one value per text.
 
     Each task has its own copy of ``function``, which may therefore keep state from chunk to chunk.
     """
-    ship_package()
+    _prepare_session()
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in _chunk_rows(texts):
+            for rows in _chunk_rows(texts, chunk_bytes):
                 yield pa.array(function(texts[rows].to_pylist()), returns)
 
     # The mark stops the optimizer from repeating the call in every filter on its result.
@@ -39,7 +43,7 @@ def map_chunks(
     docs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` over rows with a ``text``, in chunks of bounded size."""
-    ship_package()
+    _prepare_session()
     return docs.withColumn("text", readable("text")).mapInArrow(
         lambda batches: function(batch[rows] for batch in batches for rows in _chunk_rows(batch["text"])), schema
     )
@@ -61,12 +65,24 @@ def count_codes(docs: DataFrame, codes_of: Callable[[list[str]], np.ndarray], si
     return table
 
 
-def _chunk_rows(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows with at most ``CHUNK_BYTES`` of text. A longer text is a run of its own."""
+def _prepare_session() -> None:
+    """Ship the package and, unless the session has chosen a size, make Arrow batches small.
+
+    A batch is held several times over outside the heap, where an executor has little room.
+    """
+    ship_package()
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _chunk_rows(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Runs of rows with at most ``chunk_bytes`` of text. A longer text is a run of its own."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     first = 0
     while first < len(texts):
         before = ends[first - 1] if first else 0
-        stop = max(first + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, side="right")))
+        stop = max(first + 1, int(np.searchsorted(ends, before + chunk_bytes, side="right")))
         yield slice(first, stop)
         first = stop
+    pa.default_memory_pool().release_unused()
