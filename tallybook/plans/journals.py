@@ -16,7 +16,7 @@ from tallybook.sources.exports import read_csv, write_csv, write_table
 from tallybook.sources.folders import Folder
 from tallybook.sources.journals import RAW_FIELDS, text_records, typed_records
 from tallybook.sources.tables import CATEGORY_FILES, CHART_FILES, JOURNAL_FILES, JOURNAL_LINES, LEDGERS, POSTINGS
-from tallybook.workspace import job_folder, materialize, run_together
+from tallybook.workspace import job_folder, materialize, materialize_in_order, run_together
 
 
 def process_journal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def validate_journal(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def categorize_journal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add category and account name to every raw line, valid or not, and export the result as CSV."""
     tables = (table.read(spark, data_dir) for table in (JOURNAL_LINES, LEDGERS, CATEGORY_FILES))
-    categorized = materialize(charts.attach_categories(*tables))
+    categorized = materialize_in_order(charts.attach_categories(*tables))
     write_csv(categorized, job_folder(spark, "categorize_journal", out_dir) / "categorized")
     return categorized.select("line_id", "ledger_id", "subject_code", "category", "subject")
 
