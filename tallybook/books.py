@@ -1,10 +1,13 @@
 """Books and balance sheets that are kept in storage and brought up to date with new lines."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.operators.charts import ACCOUNT_KEY
 from tallybook.operators.journal import POSTING_KEY, first_per_number, numbered_lines
-from tallybook.operators.rows import may_be_among
+from tallybook.operators.rows import may_be_among, stack
 from tallybook.operators.statements import CLASS_TOTALS, MONTH_KEY, accumulate, with_results
 from tallybook.operators.updates import (
     earlier_than,
@@ -96,3 +99,27 @@ class StoredSheet:
         touched = self.months.read(before=version, matching=added.select("ledger_id"))
         restated = restated_months(touched, monthly_changes(added, withdrawn))
         self.months.upsert(restated, version, remove_if=F.col("posting_count") == 0)
+
+
+class CondensedBooks:
+    """Books whose old postings move to an archive. An opening row stands for the ``replaced`` ones of its account."""
+
+    def __init__(self, folder: Folder, opening_postings: DataFrame):
+        self.books = StoredTable(folder / "books", f"{POSTINGS.schema}, replaced bigint")
+        self.archive = StoredTable(folder / "archive", POSTINGS.schema)
+        self.books.append(opening_postings.selectExpr("*", "bigint(NULL) AS replaced"), version=0)
+
+    def condense(self, cut_off: date) -> None:
+        """Archive the postings before the cut-off. The books change, in one step, only once the archive is proven."""
+        rows, is_old = self.books.read(), F.col("posting_date") < cut_off
+        moved = rows.where(is_old & F.isnull("replaced")).join(self.archive.read(), POSTING_KEY, "anti")
+        self.archive.append(moved, self.archive.next_version())
+
+        totals = F.sum("amount").alias("amount"), F.sum(F.coalesce("replaced", F.lit(1))).alias("replaced")
+        opening = rows.where(is_old).groupBy(*ACCOUNT_KEY).agg(*totals)
+        condensed = stack(rows.where(~is_old), opening.withColumn("posting_date", F.lit(cut_off - timedelta(1))))
+        stated = condensed.where("replaced > 0").selectExpr(*ACCOUNT_KEY, "-amount amount", "-replaced replaced")
+        differences = stack(self.archive.read(), stated).groupBy(*ACCOUNT_KEY).agg(*totals)
+        if not differences.where("amount != 0 OR replaced != 0").isEmpty():
+            raise ValueError(f"{self.archive.folder.path} does not match the opening rows for {cut_off}")
+        self.books.replace(condensed)

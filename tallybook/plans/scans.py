@@ -8,6 +8,7 @@ from tallybook.functions.money import or_zero
 from tallybook.functions.periods import month_of
 from tallybook.operators.charts import unreadable_charts
 from tallybook.operators.statements import spell_months
+from tallybook.operators.uploads import compare_with_earlier
 from tallybook.outputs import export_journal
 from tallybook.sources.charts import category_accounts, chart_accounts, chart_members
 from tallybook.sources.exports import read_csv, write_table
@@ -62,3 +63,8 @@ def journal_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | No
     postings = POSTINGS.read(spark, data_dir)
     export_journal(postings, folder)
     return read_csv(folder, postings.schema)
+
+
+def compare_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which journal files were sent before, whole or in part, and what each adds and drops."""
+    return compare_with_earlier(JOURNAL_FILES.read_spread(spark, data_dir))

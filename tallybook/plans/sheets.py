@@ -5,11 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.functions.accounts import BROAD, NARROW, ClassPrefixes
 from tallybook.operators import saved_sheets, statements
 from tallybook.operators.consolidation import consolidate
+from tallybook.operators.history import spliced_history
+from tallybook.operators.rows import stack
 from tallybook.operators.statements import MONTH_KEY, SHEET_TOTALS, spell_months
+from tallybook.operators.validation import rejected_lines
 from tallybook.outputs import export_sheet
 from tallybook.sources.exports import read_csv, write_table
+from tallybook.sources.journals import text_records
 from tallybook.sources.summaries import summary_cells
-from tallybook.sources.tables import LEDGERS, PIVOT_FILES, POSTINGS, SHEET_FILES
+from tallybook.sources.tables import JOURNAL_FILES, JOURNAL_LINES, LEDGERS, PIVOT_FILES, POSTINGS, SHEET_FILES
 from tallybook.workspace import job_folder, materialize
 
 
@@ -98,3 +102,14 @@ def unpivot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which prefix rule, if any, explains the totals of each saved sheet."""
     return saved_sheets.audit_totals(summary_cells(SHEET_FILES.read_spread(spark, data_dir)))
+
+
+def splice_ledger_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a monthly history per ledger from saved pivots, books, typed lines and uploads, counting nothing twice."""
+    out = job_folder(spark, "splice_ledger_history", out_dir)
+    lines = JOURNAL_LINES.read(spark, data_dir).selectExpr("*", "'typed' AS source")
+    records = text_records(JOURNAL_FILES.read_spread(spark, data_dir))
+    records = materialize(records.selectExpr("*", "'uploaded' AS source"))
+    write_table(rejected_lines(stack(lines, records)), out / "quarantine")
+    cells = materialize(summary_cells(PIVOT_FILES.read_spread(spark, data_dir)))
+    return write_table(spliced_history(POSTINGS.read(spark, data_dir), lines, records, cells), out / "history")

@@ -1,9 +1,11 @@
 """Jobs that keep stored books, sheets and archives up to date."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.books import StoredBooks, StoredSheet
+from tallybook.books import CondensedBooks, StoredBooks, StoredSheet
 from tallybook.functions.money import or_zero, sum_credits, sum_debits
 from tallybook.operators.statements import latest_month, spell_months
 from tallybook.operators.validation import rejected_lines
@@ -55,3 +57,12 @@ def archive_books_by_month(spark: SparkSession, data_dir: str, out_dir: str | No
             or_zero(F.sum(F.length("remarks"))).alias("remark_chars"),
         )
     )
+
+
+def condense_books(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Move the postings before a cut-off to an archive, leave opening balances instead, and return the books."""
+    stored = CondensedBooks(job_folder(spark, "condense_books", out_dir), POSTINGS.read(spark, data_dir))
+    stored.condense(cut_off)
+    return stored.books.read()

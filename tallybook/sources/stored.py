@@ -60,6 +60,10 @@ class StoredTable:
             if sum(part.kind == _UPSERT for part in self._live_parts()) >= self.upserts_per_snapshot:
                 self._sum_up(version)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the table's whole content, as a new version."""
+        self._write(rows, self.next_version(), _SNAPSHOT)
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, now or as they were before a version.
 

@@ -380,3 +380,41 @@ def test_stacked_journals_keep_repeats_and_number_nothing(run):
     typed = [("typed", 70, 1, None, 1, None), ("typed", None, 1, None, 2, None)]
     uploaded = ("uploaded", None, None, None, None, 0)
     assert_same_rows(found, [("booked", 70, 1, "Food", None, None), *typed, uploaded, uploaded])
+
+
+def test_an_upload_is_compared_with_the_latest_file_that_shares_most(run):
+    texts = ["Amount\n1\n1", "Amount\n1\n2\n1", "X,Amount\nx,1\ny,1", "Amount\n1\n1", "Amount\n9", None]
+    found = run("compare_uploads", journal_files=files(*texts) + files(texts[0], ledger=2, first_id=6))
+    assert_same_rows(
+        found,
+        [
+            (0, 1, 2, None, 2, 0, "new"),
+            (1, 1, 3, 0, 1, 0, "extended"),
+            (2, 1, 2, 1, 0, 1, "revised"),
+            (3, 1, 2, 2, 0, 0, "resent"),
+            (4, 1, 1, None, 1, 0, "new"),
+            (5, 1, 0, None, 0, 0, "empty"),
+            (6, 2, 2, None, 2, 0, "new"),
+        ],
+    )
+
+
+def test_a_history_counts_each_number_once_and_fills_other_months_from_the_newest_pivot(run):
+    found = run(
+        "splice_ledger_history",
+        postings=[(1, 70, date(2030, 1, 5), "500", 1)],
+        journal_lines=[line(1, "500", 99, number="70"), line(2, "500", 2), line(3, "500", "bad")],
+        journal_files=files("Date,SubjectCode,Amount,Remarks\n2030-01-05,500,99,A 01\n2030-02-01,500,4,A 01"),
+        pivot_files=files("YearMonth,500\n2029-12,99", "YearMonth,500,5a,100\n2029-12,10,9,0\n2029-12,99\n2030-01,99"),
+    )
+    months = [("2029-12", 10, 10, "saved"), ("2030-01", 3, 13, "booked,typed"), ("2030-02", 4, 17, "uploaded")]
+    assert_same_rows(found, [(1, month, "500", *figures) for month, *figures in months])
+
+
+def test_condensing_in_steps_or_again_gives_the_same_books_and_archive(spark, tmp_path):
+    postings = booked(("2022-05-01", "100", 5), ("2023-12-31", "100", -5), ("2024-01-01", "100", 7))
+    data_dir = write_tables(tmp_path / "tables", postings=postings)
+    for year in (2023, 2024, 2024):
+        found = JOBS["condense_books"](spark, data_dir, str(tmp_path), date(year, 1, 1))
+    assert_same_rows(found, [(1, None, date(2023, 12, 31), "100", 0, None, None, 2), (*postings[2], None, None, None)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/archive/*").select("posting_no"), [(0,), (10,)])
