@@ -418,3 +418,14 @@ def test_condensing_in_steps_or_again_gives_the_same_books_and_archive(spark, tm
         found = JOBS["condense_books"](spark, data_dir, str(tmp_path), date(year, 1, 1))
     assert_same_rows(found, [(1, None, date(2023, 12, 31), "100", 0, None, None, 2), (*postings[2], None, None, None)])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/archive/*").select("posting_no"), [(0,), (10,)])
+
+
+def test_every_plain_file_is_logged_and_the_unread_ones_are_reported(spark, run, tmp_path):
+    saved = files("YearMonth,100,200,500\n2030-01,5,x,2", None)
+    raw = [line(1, "500", 1), line(2, "100", 1), line(3, "500", 1, ledger=2)]
+    found = run("process_saved_files", out=tmp_path, pivot_files=saved, sheet_files=saved, journal_lines=raw, **SCHEMES)
+    unread = [("pivot", 1, "empty"), ("sheet", 1, "empty"), ("chart", 8, "unreadable")]
+    read = [("pivot", 0, 1, 3), ("sheet", 0, 2, 5), ("chart", 7, 1, 10)]
+    assert_same_rows(found, [*read, *((kind, source_id, 0, 0) for kind, source_id, _ in unread)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "unread_files")), unread)
+    assert [len(exported_text(tmp_path / name)) for name in ("sheets", "carryover", "categorized")] == [2, 3, 4]
