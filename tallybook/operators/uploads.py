@@ -1,56 +1,129 @@
-"""Recognizing journal files that were sent before, whole or in part."""
+"""Recognizing journal files that were sent before, whole or in part.
 
-from pyspark.sql import DataFrame
+Comparing all files that share a record would be quadratic in a ledger whose files all hold the same standing
+entry. So each file first measures a likely source, its favourite. Another file can beat the favourite only by
+holding one of the file's rarest records, and only those files are measured too. The result is exact.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.operators.rows import join_lookup, keep_last, stack
-from tallybook.operators.running import previous, with_running
+from tallybook.operators.running import previous, row_number, with_running
 from tallybook.sources.journals import RAW_FIELDS, text_records
 from tallybook.workspace import materialize
 
+_STATUS = """
+    CASE WHEN record_count = 0 THEN 'empty'
+         WHEN earlier_file_id IS NULL THEN 'new'
+         WHEN dropped > 0 THEN 'revised'
+         WHEN added > 0 THEN 'extended'
+         ELSE 'resent' END"""
+
 
 def compare_with_earlier(journal_files: DataFrame) -> DataFrame:
     """Each file with its ledger's earlier file that shares most of its records, the latest of equals, and the changes.
 
-    Files with the same records are one version, so sending a file again and again adds no comparisons.
+    Records are equal if their five fields are. Two files share one as often as both hold it.
     """
-    digest = F.sha2(F.to_json(F.array(*RAW_FIELDS)), 256).alias("digest")
-    held = materialize(text_records(journal_files).groupBy("ledger_id", "file_id", digest).count())
-    content = ["ledger_id", "record_count", "checksum"]
-    files = held.groupBy("ledger_id", "file_id").agg(
-        F.sum("count").alias("record_count"),
-        F.sum(F.xxhash64("digest", "count").cast("decimal(19,0)")).alias("checksum"),
-    )
-    versions = files.groupBy(*content).agg(F.min("file_id").alias("version"))
-    files = materialize(join_lookup(files, versions, content).select("file_id", "version", "record_count"))
-
-    records = held.join(files.where("file_id = version"), "file_id")
-    others = records.selectExpr("ledger_id", "digest", "version AS other", "count AS other_count")
-    overlaps = (
-        join_lookup(records, others, ["ledger_id", "digest"], "inner")
-        .groupBy("version", "other")
-        .agg(F.sum(F.least("count", "other_count")).alias("shared"))
-    )
-    asking = materialize(join_lookup(files, overlaps, ["version"], "inner").where("other < file_id"))
-    offered = files.selectExpr("version AS other", "file_id", "struct(file_id, record_count) AS offer")
-    rows = stack(asking.select("other", "file_id", "shared"), offered).withColumn("is_offer", F.isnotnull("offer"))
-    matched = with_running(rows, ["other"], ["file_id", "is_offer"], {"earlier": previous("offer")})
+    held = materialize(_held_records(journal_files))
+    files = materialize(_versions(held))
+    history = {"holders": row_number(), "last_holder": previous("file_id")}
+    seen = materialize(with_running(held, ["record"], ["file_id"], history).where("last_holder IS NOT NULL"))
+
+    favourites = materialize(_closest(_with_shared(_likely_sources(seen), seen, held)))
+    rivals = materialize(_with_shared(_rival_versions(seen, favourites, held, files), seen, held))
+    closest = _closest(stack(favourites, _latest_copies(rivals, files)))
+    sizes = files.selectExpr("file_id AS other_id", "record_count AS other_count")
     return (
         journal_files.select("file_id", "ledger_id")
         .join(files, "file_id", "left")
-        .join(keep_last(matched.where("NOT is_offer"), ["file_id"], ["shared", "earlier"]), "file_id", "left")
-        .fillna(0, ["record_count", "shared"])
+        .join(join_lookup(closest, sizes, ["other_id"]), "file_id", "left")
+        .fillna(0, ["record_count", "other_count", "shared"])
         .selectExpr(
             "file_id",
             "ledger_id",
             "record_count",
-            "earlier.file_id AS earlier_file_id",
+            "other_id AS earlier_file_id",
             "record_count - shared AS added",
-            "coalesce(earlier.record_count - shared, 0) AS dropped",
-            """CASE WHEN record_count = 0 THEN 'empty'
-                    WHEN earlier_file_id IS NULL THEN 'new'
-                    WHEN dropped > 0 THEN 'revised'
-                    WHEN added > 0 THEN 'extended'
-                    ELSE 'resent' END AS status""",
+            "other_count - shared AS dropped",
         )
+        .withColumn("status", F.expr(_STATUS))
+    )
+
+
+def _held_records(journal_files: DataFrame) -> DataFrame:
+    """Each file as a set of digests. A digest covers the ledger and counts copies, so a second copy is a new record."""
+    fields = ["ledger_id", *RAW_FIELDS]
+    return (
+        text_records(journal_files)
+        .groupBy("file_id", *fields)
+        .count()
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "count")))
+        .select("ledger_id", "file_id", F.sha2(F.to_json(F.struct(*fields, "copy_no")), 256).alias("record"))
+    )
+
+
+def _versions(held: DataFrame) -> DataFrame:
+    """Files with the same records are copies of one ``version``, which is named after the first of them."""
+    content = ["ledger_id", "record_count", "checksum"]
+    checksum = F.bit_xor(F.xxhash64("record")).alias("checksum")
+    files = held.groupBy("ledger_id", "file_id").agg(F.count("*").alias("record_count"), checksum)
+    versions = files.groupBy(*content).agg(F.min("file_id").alias("version"), F.max("file_id").alias("last_copy"))
+    return join_lookup(files, versions, content).drop("ledger_id", "checksum")
+
+
+def _likely_sources(seen: DataFrame) -> DataFrame:
+    """For each file, the one that last held the most of its records and the one that last held its rarest."""
+    by_votes = F.max_by("last_holder", F.struct("votes", "last_holder"))
+    by_rarity = F.max_by("last_holder", F.struct("rarity", "last_holder"))
+    return (
+        seen.groupBy("file_id", "last_holder")
+        .agg(F.count("*").alias("votes"), (-F.min("holders")).alias("rarity"))
+        .groupBy("file_id")
+        .agg(F.array_distinct(F.array(by_votes, by_rarity)).alias("sources"))
+        .select("file_id", F.explode("sources").alias("other_id"))
+    )
+
+
+def _rival_versions(seen: DataFrame, favourites: DataFrame, held: DataFrame, files: DataFrame) -> DataFrame:
+    """The versions that could beat each file's favourite.
+
+    A rival from before the favourite needs one shared record more. One from after it needs only as many, but can
+    draw only on records that were held since. Whoever holds ``needed`` records holds one beyond the commonest
+    ``needed - 1``, so those are never looked up.
+    """
+    commonest_first = Window.partitionBy("file_id", "is_after").orderBy(F.desc("holders"), "record")
+    telling = (
+        seen.join(favourites.withColumnRenamed("other_id", "favourite"), "file_id")
+        .withColumn("is_after", F.explode(F.lit([False, True])))
+        .where("NOT is_after OR last_holder > favourite")
+        .withColumns({"place": F.row_number().over(commonest_first), "needed": F.expr("shared + if(is_after, 0, 1)")})
+        .where("place >= needed")
     )
+    holders = held.join(files.where("file_id = version"), "file_id").select("record", "version", "last_copy")
+    in_time = F.expr("if(is_after, version < file_id AND last_copy > favourite, version < favourite)")
+    met = join_lookup(telling, holders, ["record"], "inner", in_time)
+    return met.selectExpr("file_id", "version AS other_id").distinct()
+
+
+def _with_shared(pairs: DataFrame, seen: DataFrame, held: DataFrame) -> DataFrame:
+    return (
+        pairs.join(seen, "file_id")
+        .join(held.withColumnRenamed("file_id", "other_id"), ["other_id", "record"], "semi")
+        .groupBy("file_id", "other_id")
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def _latest_copies(rivals: DataFrame, files: DataFrame) -> DataFrame:
+    """Put in place of each rival version its last copy before the file."""
+    asking = rivals.withColumnRenamed("other_id", "version")
+    rows = stack(asking, files.selectExpr("version", "file_id", "file_id AS copy_id"))
+    rows = rows.withColumn("is_copy", F.isnotnull("copy_id"))
+    latest = with_running(rows, ["version"], ["file_id", "is_copy"], {"other_id": previous("copy_id")})
+    return latest.where("NOT is_copy").select(rivals.columns)
+
+
+def _closest(measured: DataFrame) -> DataFrame:
+    return keep_last(measured, ["file_id"], ["shared", "other_id"])

@@ -1,11 +1,18 @@
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
+from tallybook.operators.uploads import compare_with_earlier
 from tallybook.plans.scans import compare_uploads, journal_scan_text
 from tallybook.sources.journals import RAW_FIELDS
 from tallybook.sources.tables import JOURNAL_FILES
-from tests.comparing import assert_same_rows
+from tests.builders import START, task_metrics, uploads, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows
+
+
+def journal_text(amounts):
+    return "\n".join(["Amount", *map(str, amounts)])
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -23,3 +30,22 @@ def test_uploads_match_as_when_all_files_are_compared(spark, request, tables):
         expected.append((file, earlier, held[file].total() - shared, held[earlier].total() - shared))
     found = compare_uploads(spark, data_dir)
     assert_same_rows(found.select("file_id", "earlier_file_id", "added", "dropped"), expected)
+
+
+def test_files_that_overlap_in_every_way_find_the_closest(spark, tmp_path, tiny_slices):
+    draws = random.Random(5)
+    files = [
+        (file_id, ledger, START, journal_text(draws.choices(range(3 * ledger), k=draws.randrange(9))))
+        for file_id, ledger in enumerate(draws.choices([1, 2, 5, 20], k=600))
+    ]
+    data_dir = write_tables(tmp_path, journal_files=files)
+    assert_matches_sql(compare_uploads(spark, data_dir), "compare_uploads", data_dir)
+
+
+def test_a_record_in_every_file_does_not_pair_all_files(spark, tmp_path):
+    count = 5000
+    files = uploads(spark, JOURNAL_FILES, *(journal_text(["standing", at, at + 2]) for at in range(count)))
+    found = []
+    tasks = task_metrics(spark, tmp_path, lambda: found.extend(compare_with_earlier(files).collect()))
+    assert [row.earlier_file_id for row in sorted(found)] == [None, 0, *range(count - 2)]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 100 * count
