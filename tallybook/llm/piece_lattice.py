@@ -18,10 +18,13 @@ _PAIR_BITS = 20
 
 
 class PieceTrie:
-    """The pieces of a vocabulary, arranged to be matched at many places at once."""
+    """The pieces of a vocabulary, arranged to be matched at many places at once.
 
-    def __init__(self, ids: dict[str, int], scores: np.ndarray):
-        self.scores = scores
+    Of equally good paths, the one with the longer last piece wins, or with ``leans_left`` the one with the shorter.
+    """
+
+    def __init__(self, ids: dict[str, int], scores: np.ndarray, leans_left: bool = False):
+        self.scores, self.leans_left = scores, leans_left
         self.unknown_score = scores[list(ids.values())].min() - UNKNOWN_PENALTY
         steps: dict[int, int] = {}
         finals = []
@@ -75,7 +78,7 @@ class Lattice:
         gaps = np.flatnonzero(is_unknown)
         self.unknown, kinds = np.unique(points[gaps], return_inverse=True)
         found.append((gaps, gaps + 1, len(trie.scores) + kinds))
-        starts, ends, pieces = map(np.concatenate, zip(*found))
+        starts, ends, pieces = map(np.concatenate, zip(*(reversed(found) if trie.leans_left else found)))
 
         by_end = np.argsort(ends, kind="stable")
         self._starts, self._ends, self._pieces = starts[by_end], ends[by_end], pieces[by_end]

@@ -15,6 +15,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.llm.merge_scores import merge_scores
 from tallybook.llm.piece_lattice import Lattice, PieceTrie
 from tallybook.llm.tasks import apply_to_texts
 from tallybook.llm.words import code_points, offsets_of
@@ -30,11 +31,11 @@ _ENCODING = pa.struct({"ids": _IDS, "score": pa.float64(), "alternatives": _ALTE
 
 
 class PieceModel:
-    """A SentencePiece ``.model`` file. A segmentation's score is the sum of its pieces' log probabilities.
+    """A SentencePiece ``.model`` file. A segmentation's score is the sum of its pieces' scores.
 
-    A unigram model stores those. A BPE model stores only the order of its merges, so its pieces get
-    probabilities from that order by Zipf's law. Its best segmentation is then the likeliest spelling in its
-    vocabulary, which is not always the one that applying the merges gives.
+    A unigram model stores those, as log probabilities. A BPE model stores only the order of its merges, from which
+    ``merge_scores`` derives them. Its best segmentation is then the one that applying the merges gives, but
+    for a few words in a thousand.
     """
 
     def __init__(self, path: Path | str):
@@ -49,14 +50,11 @@ class PieceModel:
 
     @cached_property
     def scores(self) -> np.ndarray:
-        """The log probability of each id."""
-        stored = np.array([self._processor.get_score(n) for n in range(len(self._processor))])
-        if (stored % 1).any():
-            return stored
-        ids = list(self.piece_ids.values())
-        weights = 1 / np.arange(1, len(ids) + 1)
-        stored[ids] = np.log(weights / weights.sum())
-        return stored
+        """The score of each id."""
+        scores, ids = self._stored_scores(), list(self.piece_ids.values())
+        if self._is_bpe:
+            scores[ids] = merge_scores(dict(zip(self.piece_ids, scores[ids].tolist())))
+        return scores
 
     def encode(self, text: Column | str, n_best: int = 4) -> Column:
         """A struct of the best segmentation's ``ids`` and ``score``, and up to ``n_best - 1`` ``alternatives``.
@@ -68,7 +66,8 @@ class PieceModel:
         """
         if n_best < 1:
             raise ValueError("n_best must be at least 1")
-        encoder = _Encoder(self._processor, PieceTrie(self.piece_ids, self.scores), n_best)
+        trie = PieceTrie(self.piece_ids, self.scores, leans_left=self._is_bpe)
+        encoder = _Encoder(self._processor, trie, n_best)
         return apply_to_texts(text, encoder.encode, _ENCODING, CHUNK_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
@@ -82,6 +81,14 @@ class PieceModel:
             spelt = F.transform(F.array(spelt), _without_first_space)[0]
         return F.make_valid_utf8(spelt.cast("string"))
 
+    @cached_property
+    def _is_bpe(self) -> bool:
+        """Merge ranks are whole numbers, and log probabilities are not."""
+        return not (self._stored_scores() % 1).any()
+
+    def _stored_scores(self) -> np.ndarray:
+        return np.array([self._processor.get_score(n) for n in range(len(self._processor))])
+
     def _spelling(self, piece_id: int) -> bytes:
         piece = self._processor.id_to_piece(piece_id)
         if self._processor.is_byte(piece_id):

@@ -7,11 +7,12 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from tallybook.llm import jobs
+from tallybook.llm.merge_scores import merge_scores
 from tallybook.llm.piece_lattice import UNKNOWN_PENALTY
 from tallybook.llm.sentence_pieces import PieceModel, alternative_ids, encode_documents
 from tallybook.llm.vocabularies import vocabulary_path
 from tests.builders import frame
-from tests.llm.corpus import ODD_TEXTS, VERY_LONG, column, documents, with_clashes
+from tests.llm.corpus import ODD_TEXTS, VERY_LONG, column, documents, stored, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -62,8 +63,8 @@ def test_the_n_best_are_the_best_of_all_segmentations(spark, model, library, wan
     texts = ["unhappiness", "to be, or not", "a b a b a", "aaaaaaaa", "x\n\ty𝄞z", "7", "in   out"]
     for text, found in zip(texts, n_best(spark, model, texts, wanted)):
         scores = {tuple(ids): score for score, ids in all_segmentations(model, library, library.normalize(text))}
-        assert [score for score, _ in found] == pytest.approx(sorted(scores.values(), reverse=True)[:wanted])
-        assert [score for score, _ in found] == pytest.approx([scores[tuple(ids)] for _, ids in found])
+        assert [score for score, _ in found] == sorted(scores.values(), reverse=True)[:wanted]
+        assert [score for score, _ in found] == [scores[tuple(ids)] for _, ids in found]
         assert len({tuple(ids) for _, ids in found}) == len(found)
 
 
@@ -78,6 +79,20 @@ def test_a_unigram_model_gives_what_the_sentencepiece_library_gives(spark, tmp_p
     assert [[ids for _, ids in best] for best in found] == [library.nbest_encode(text, nbest_size=6) for text in texts]
 
 
+def test_a_bpe_model_spells_nearly_every_word_as_its_merges_do(spark, model, library, small_dir):
+    words = [word for row in stored(small_dir, "documents") for word in row["text"].split()]
+    runs = ["$$$", "#####", "a     b", "the tokenization of ordinary English"]
+    found = column(encode_documents(documents(spark, runs + words), model, n_best=1), "ids")
+    agreed = [ours == theirs for ours, theirs in zip(found, library.encode(runs + words))]
+    assert all(agreed[: len(runs)])
+    assert sum(agreed) / len(agreed) > 0.995
+
+
+def test_a_piece_scores_the_merges_that_build_it():
+    scores = merge_scores({"a": -9, "b": -9, "bb": -2, "ab": -1, "abb": -3, "<mask>": 0})
+    assert scores == pytest.approx([0, 0, 2**-2.5, 1, 1 + 3**-2.5, 6])
+
+
 def test_odd_long_and_repeated_texts_come_back_exactly(spark, model, library):
     texts = [*ODD_TEXTS, VERY_LONG, "ab" * 20_000, "x"]
     encoded = encode_documents(with_clashes(documents(spark, texts), "ids", "score", "note"), model)
