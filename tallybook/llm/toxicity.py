@@ -125,7 +125,10 @@ def _spaced_words(text: str) -> str:
 
 
 def _candidate_terms(sample: DataFrame, odds: float, max_terms: int) -> list[str]:
-    """The terms that lean most to toxic texts. Near copies, known by their min-hash, share one vote."""
+    """The terms that lean most to toxic texts. Near copies, known by their min-hash, share one vote.
+
+    A stem must be in more toxic texts than any term that continues it. Otherwise "pathetic" would taint "path".
+    """
 
     def word_and_stems(word: Column) -> Column:
         whole = F.concat(word, F.lit(" "))
@@ -139,10 +142,13 @@ def _candidate_terms(sample: DataFrame, odds: float, max_terms: int) -> list[str
         .groupBy("term")
         .agg(F.expr("sum(if(label, vote, 0)) AS toxic"), F.expr("sum(if(label, 0, vote)) AS clean"))
         .where(F.col("toxic") > MIN_LIFT * odds * F.col("clean"))
-        .orderBy(F.expr("toxic * toxic / (toxic + clean)").desc(), "term")
+        .orderBy(F.expr("toxic * toxic / (toxic + clean)").desc(), F.desc("term"))
         .limit(max_terms)
     )
-    return [" " + row.term for row in ranked.collect()]
+    support = {row.term: row.toxic for row in ranked.collect()}
+    stems = ((term[:letters], term) for term in support for letters in STEM_LETTERS if letters < len(term))
+    idle = {stem for stem, term in stems if support.get(stem) == support[term]}
+    return [" " + term for term in support if term not in idle]
 
 
 @dataclass(frozen=True)

@@ -71,6 +71,11 @@ def test_disguised_insults_and_one_at_the_very_end_are_caught(spark, model):
     assert column(classify_toxicity(docs, model), "predicted") == [1] * len(toxic) + [0] * len(clean)
 
 
+def test_harmless_words_that_start_like_an_insult_are_left_alone(spark, model):
+    docs = documents(spark, [f"{prose(700)} {word} {prose(701)}" for word in ("idiom", "worth", "stupendous", "lose")])
+    assert column(classify_toxicity(docs, model), "predicted") == [0, 0, 0, 0]
+
+
 def test_held_out_accuracy_on_the_stored_documents(spark, large_dir):
     scored = {row.doc_id: row for row in jobs.toxicity_scores(spark, large_dir).collect()}
     labels = [row for row in stored(large_dir, "labels") if scored[row["doc_id"]].held_out]
