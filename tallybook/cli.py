@@ -4,25 +4,22 @@ import argparse
 import inspect
 import pkgutil
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from importlib import import_module
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from tallybook import plans
+from tallybook import plans, stages
 from tallybook.cycle import ClosingCycle, DifferentRunError, Inputs, Outputs, Rules
 from tallybook.functions.accounts import BROAD, NARROW
 from tallybook.functions.numbering import Layout
-from tallybook.operators import charts, closing, saved_sheets, statements
-from tallybook.operators.journal import UPLOAD_ORDER, with_calendar
 from tallybook.operators.journal_checks import FaultyJournalError, require_sound
-from tallybook.outputs import export_journal, export_sheet
 from tallybook.session import build_session
 from tallybook.sources import files
 from tallybook.sources.exports import write_csv, write_table
 from tallybook.sources.folders import Folder
-from tallybook.sources.summaries import summary_cells
 from tallybook.streaming.job import ChangedTableError
 from tallybook.workspace import job_folder, materialize
 
@@ -79,13 +76,22 @@ def _parser() -> argparse.ArgumentParser:
         close.add_argument(f"--{output}", help=f"another folder to use instead of OUT/{output}")
     close.add_argument("--progress", help="a folder that records finished stages; give it again to resume")
     close.add_argument("--large", action="store_true", help="split big journals, which must share one header")
-    close.add_argument("--strict", action="store_true", help="stop if a line is invalid or an entry does not balance")
-    close.add_argument("--faults", help="the folder in which --strict lists every fault")
 
-    add_command("sheet", _sheet, ["natural-signs", "narrow"], processed=_PROCESSED_HELP)
-    add_command("close-months", _close_months, ["keep-legs", "carry-balances", "sign-first"], processed=_PROCESSED_HELP)
-    add_command("total-pivot", _total_pivot, ["narrow"], pivot="a month-by-account table in CSV, or a folder of them")
-    add_command("carry-sheet", _carry_sheet, sheet="a balance sheet in CSV, or a folder such as OUT/sheet")
+    sheet_rules = ["natural-signs", "narrow", "carry-balances", "sign-first"]
+    sheet = add_command("sheet", _sheet, sheet_rules, processed=_PROCESSED_HELP)
+    sheet.add_argument("--carryover", help="a folder to write the carryover rows to")
+    closing_rules = ["keep-legs", "carry-balances", "sign-first"]
+    close_months = add_command("close-months", _close_months, closing_rules, processed=_PROCESSED_HELP)
+    close_months.add_argument("--carryover", help="saved carryover rows to use instead of the journal's own")
+    for command in (close, sheet, close_months):
+        command.add_argument("--strict", action="store_true", help="stop on invalid lines or unbalanced entries")
+        command.add_argument("--faults", help="the folder in which --strict lists every fault")
+
+    for command in (
+        add_command("total-pivot", _total_pivot, ["narrow"], pivot="a month-by-account table in CSV, or a folder"),
+        add_command("carry-sheet", _carry_sheet, sheet="a balance sheet in CSV, or a folder such as OUT/sheet"),
+    ):
+        command.add_argument("--places", action="store_true", help="say which file and row each result comes from")
     add_command("categorize", _categorize, journal=_JOURNAL_HELP, chart="a nested chart in JSON")
 
     run = commands.add_parser("run", help="Run one job on a folder of Parquet tables.")
@@ -117,7 +123,8 @@ def _close(arguments: argparse.Namespace) -> None:
         (files.read_large_journal if arguments.large else files.read_journal)(spark, arguments.journal),
     )
     if arguments.strict:
-        _stop_on_faults(inputs.journal_records(), arguments)
+        with _listing_faults(arguments):
+            require_sound(inputs.journal_records(), pad_dates=arguments.keep_legs)
     elsewhere = {name: Folder(spark, path) for name in Outputs._fields if (path := getattr(arguments, name))}
     outputs = Outputs.under(Folder(spark, arguments.out))._replace(**elsewhere)
     progress = Folder(spark, arguments.progress) if arguments.progress else None
@@ -128,56 +135,49 @@ def _close(arguments: argparse.Namespace) -> None:
         print(f"{spark.read.parquet(report.path).count()} rows in {report.path}")
 
 
-def _stop_on_faults(records: DataFrame, arguments: argparse.Namespace) -> None:
+@contextmanager
+def _listing_faults(arguments: argparse.Namespace) -> Iterator[None]:
     try:
-        require_sound(records, pad_dates=arguments.keep_legs)
+        yield
     except FaultyJournalError as error:
-        folder = job_folder(records.sparkSession, "faults", arguments.faults)
+        folder = job_folder(error.faults.sparkSession, "faults", arguments.faults)
         write_csv(error.faults, folder, ["ledger_id", "entry_no"])
         raise FaultyJournalError(f"{error}\nall are listed in {folder.path}", error.faults) from None
 
 
 def _sheet(arguments: argparse.Namespace) -> None:
     """Build the balance sheet of a processed journal."""
-    spark, rules = build_session(), _rules(arguments)
-    postings = files.read_processed_journal(spark, arguments.processed)
-    sheet = materialize(statements.sheet_rows(postings, rules.prefixes, rules.natural_signs))
-    export_sheet(sheet, Folder(spark, arguments.out))
+    folders = _folders(arguments.processed, arguments.out, arguments.carryover)
+    with _listing_faults(arguments):
+        stages.sheet_stage(*folders, _rules(arguments), arguments.strict)
 
 
 def _close_months(arguments: argparse.Namespace) -> None:
     """Add the carryover rows to a processed journal."""
-    spark, rules = build_session(), _rules(arguments)
-    journal = materialize(with_calendar(files.read_processed_journal(spark, arguments.processed)))
-    closed = closing.close_months(journal, rules.carry_balances, rules.keep_legs, rules.layout)
-    export_journal(closed, Folder(spark, arguments.out))
+    folders = _folders(arguments.processed, arguments.out, arguments.carryover)
+    with _listing_faults(arguments):
+        stages.closing_stage(*folders, _rules(arguments), arguments.strict)
 
 
 def _total_pivot(arguments: argparse.Namespace) -> None:
     """Work out the six running totals of a saved month-by-account table."""
-    cells = summary_cells(files.read_summaries(build_session(), arguments.pivot), keep_bare_rows=True)
-    totals = saved_sheets.running_totals(cells, _rules(arguments).prefixes)
-    _export_in_file_order(totals, ["file_id", "row_no"], arguments.out)
+    stages.pivot_stage(*_folders(arguments.pivot, arguments.out), _rules(arguments).prefixes, arguments.places)
 
 
 def _carry_sheet(arguments: argparse.Namespace) -> None:
     """Make carryover rows from a saved balance sheet."""
-    rows = saved_sheets.carryover_rows(summary_cells(files.read_summaries(build_session(), arguments.sheet)))
-    _export_in_file_order(rows, ["file_id", "row_no", "column_no"], arguments.out)
+    stages.carryover_stage(*_folders(arguments.sheet, arguments.out), arguments.places)
 
 
 def _categorize(arguments: argparse.Namespace) -> None:
     """Add the category and account name from a nested chart to every journal line."""
-    spark = build_session()
-    records = materialize(files.read_journal(spark, arguments.journal))
-    nested_charts = files.read_uploads(spark, arguments.chart, "json_text")
-    scheme = nested_charts.selectExpr("0L AS scheme_id", "max_by(json_text, file_id) AS json_text")
-    ledgers = records.selectExpr("ledger_id", "0L AS scheme_id").distinct()
-    _export_in_file_order(charts.attach_categories(records, ledgers, scheme), UPLOAD_ORDER, arguments.out)
+    records = materialize(files.read_journal(build_session(), arguments.journal))
+    stages.category_stage(*_folders(arguments.chart, arguments.out), records)
 
 
-def _export_in_file_order(rows: DataFrame, order: Sequence[str], out: str) -> None:
-    write_csv(materialize(rows).orderBy("ledger_id", *order).drop(*order), Folder(rows.sparkSession, out))
+def _folders(*paths: str | None) -> list[Folder | None]:
+    spark = build_session()
+    return [Folder(spark, path) if path else None for path in paths]
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -4,16 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.accounts import NARROW
-from tallybook.functions.money import or_zero
-from tallybook.operators import charts, saved_sheets
 from tallybook.operators.rows import join_lookup, stack
-from tallybook.sources.charts import category_accounts
-from tallybook.sources.exports import write_csv, write_table
-from tallybook.sources.files import read_uploads, write_plain_files
-from tallybook.sources.folders import Folder
-from tallybook.sources.summaries import summary_cells
+from tallybook.sources.exports import write_table
+from tallybook.sources.files import file_number, write_plain_files
 from tallybook.sources.tables import CATEGORY_FILES, JOURNAL_LINES, LEDGERS, PIVOT_FILES, SHEET_FILES
-from tallybook.workspace import job_folder, materialize, shared_folder
+from tallybook.stages import carryover_stage, category_stage, pivot_stage
+from tallybook.workspace import job_folder, run_together, shared_folder
 
 _FILE = ["kind", "source_id"]
 
@@ -21,31 +17,31 @@ _FILE = ["kind", "source_id"]
 def process_saved_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save each pivot, sheet and nested chart as a plain file, export what the files lead to, and log every one."""
     out, saved = job_folder(spark, "process_saved_files", out_dir), shared_folder(spark).new_scratch()
+    for kind in ("pivot", "sheet", "chart"):
+        (saved / kind).create()
     files = _plain_files(spark, data_dir)
     write_plain_files(files, saved)
-    pivot_cells = summary_cells(_read(saved / "pivot", "csv_text"), keep_bare_rows=True)
-    sheet_cells = summary_cells(_read(saved / "sheet", "csv_text"))
-    schemes = _read(saved / "chart", "json_text").selectExpr("file_id AS scheme_id", "json_text")
-    lines, ledgers = JOURNAL_LINES.read(spark, data_dir), LEDGERS.read(spark, data_dir)
 
-    totals = materialize(saved_sheets.running_totals(pivot_cells, NARROW))
-    carried = materialize(saved_sheets.carryover_rows(sheet_cells))
-    write_csv(totals, out / "sheets", ["file_id", "row_no"])
-    write_csv(carried, out / "carryover", ["file_id", "row_no", "column_no"])
-    write_csv(charts.attach_categories(lines, ledgers, schemes), out / "categorized")
+    lines, ledgers = JOURNAL_LINES.read(spark, data_dir), LEDGERS.read(spark, data_dir)
+    pivots, sheets, charts = run_together(
+        spark,
+        lambda: pivot_stage(saved / "pivot", out / "sheets", NARROW, with_places=True),
+        lambda: carryover_stage(saved / "sheet", out / "carryover", with_places=True),
+        lambda: category_stage(saved / "chart", out / "categorized", lines, ledgers),
+    )
+    readable = stack(_by_file(pivots.read, "pivot"), _by_file(sheets.read, "sheet"), _by_file(charts.read, "chart"))
+    unread = files.join(readable.distinct(), _FILE, "anti")
+    write_table(unread.selectExpr(*_FILE, "if(text != '', 'unreadable', 'empty') AS reason"), out / "unread_files")
 
-    accounts = category_accounts(schemes).where("is_first")
-    listed = join_lookup(join_lookup(lines, ledgers, ["ledger_id"]), accounts, ["scheme_id", "subject_code"], "inner")
-    readable = stack(_made(totals, "pivot"), _made(sheet_cells, "sheet"), _made(accounts, "chart")).distinct()
-    unread = files.join(readable, _FILE, "anti").selectExpr(*_FILE, "if(text != '', 'unreadable', 'empty') AS reason")
-    write_table(unread, out / "unread_files")
+    with_schemes = join_lookup(lines, ledgers, ["ledger_id"])
+    listed = join_lookup(with_schemes, charts.read, ["scheme_id", "subject_code"], "inner")
     made = stack(
-        files.select(*_FILE),
-        _made(totals, "pivot", "net_income + total_equity"),
-        _made(carried, "sheet", "amount"),
-        _made(listed, "chart", "length(category) + length(subject)"),
+        _by_file(pivots.made, "pivot", "net_income + total_equity"),
+        _by_file(sheets.made, "sheet", "amount"),
+        _by_file(listed, "chart", "length(category) + length(subject)"),
     )
-    return made.groupBy(*_FILE).agg(F.count("value").alias("row_count"), or_zero(F.sum("value")).alias("control_total"))
+    totals = made.groupBy(*_FILE).agg(F.count("*").alias("row_count"), F.sum("value").alias("control_total"))
+    return files.select(*_FILE).join(totals, _FILE, "left").fillna(0)
 
 
 def _plain_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +54,6 @@ def _plain_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(*texts, nested).selectExpr(*_FILE, "text", path)
 
 
-def _read(folder: Folder, text_column: str) -> DataFrame:
-    folder.create()
-    number = F.regexp_extract("file_id", r"/(-?[0-9]+)\.\w+\z", 1).cast("bigint")
-    return materialize(read_uploads(folder.spark, folder.path, text_column).withColumn("file_id", number))
-
-
-def _made(rows: DataFrame, kind: str, value: str = "0") -> DataFrame:
-    source_id = "scheme_id" if kind == "chart" else "file_id"
-    return rows.selectExpr(f"'{kind}' AS kind", f"{source_id} AS source_id", f"bigint(coalesce({value}, 0)) AS value")
+def _by_file(rows: DataFrame, kind: str, value: str = "0") -> DataFrame:
+    rows = rows.withColumn("source_id", F.col("scheme_id") if kind == "chart" else file_number())
+    return rows.selectExpr(f"'{kind}' AS kind", "source_id", f"bigint({value}) AS value")

@@ -29,6 +29,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in files.listStatus(path))
 
+    def holds(self, other: Folder) -> bool:
+        """Whether the other location is this one or lies under it, however the two are spelt."""
+        own, others = (files.makeQualified(path).toString() for files, path in (self._resolve(), other._resolve()))
+        return f"{others}/".startswith(f"{own.rstrip('/')}/")
+
     def size(self) -> int:
         """The bytes of all files in and under the folder."""
         files, path = self._resolve()

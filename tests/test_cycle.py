@@ -143,8 +143,10 @@ def test_each_stage_can_start_from_the_export_of_the_one_before(spark, tmp_path)
     assert close_command(tmp_path) == 0
     assert command(tmp_path, "sheet", processed="out/processed", out="staged/sheet") == 0
     assert command(tmp_path, "close-months", processed="out/processed", out="staged/closed") == 0
+    assert command(tmp_path, "sheet", processed="out/processed", out="saved/sheet", carryover="saved/carried") == 0
+    assert command(tmp_path, "close-months", processed="out/processed", carryover="saved/carried", out="to/closed") == 0
     assert command(tmp_path, "close", journal="out/processed", chart="charts", out="again") == 0
-    for redone in ("staged/sheet", "staged/closed", *(f"again/{name}" for name in EXPORTS)):
+    for redone in ("staged/sheet", "staged/closed", "to/closed", *(f"again/{name}" for name in EXPORTS)):
         assert exported_text(tmp_path / redone) == exported_text(tmp_path / "out" / redone.partition("/")[2])
 
     assert command(tmp_path, "carry-sheet", sheet="out/sheet", out="carried") == 0
@@ -153,6 +155,31 @@ def test_each_stage_can_start_from_the_export_of_the_one_before(spark, tmp_path)
     assert {"1,2030-12-01,101,1000,Carryover 99", "2,2030-12-01,101,2000,Carryover 99"} < set(carried)
 
 
+@pytest.mark.parametrize("stage", ["sheet", "close-months"])
+def test_a_strict_stage_lists_every_unbalanced_entry_and_writes_nothing(spark, tmp_path, stage):
+    legs = "1,2030-01-05,70,100,-4\n1,2030-01-05,71,500,5\n2,2030-01-05,71,500,-1\n3,2030-01-05,71,500,0\n"
+    write_file(tmp_path / "books.csv", "LedgerId,Date,ID,SubjectCode,Amount\n" + legs)
+    assert command(tmp_path, stage, "--strict", processed="books.csv", out="out", faults="faults") == 1
+    assert exported_text(tmp_path / "faults")[1:] == ["1,7,1", "2,7,-1"]
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize(("source", "out"), [("in", "other/../in"), ("in/part-00000.csv", "in"), ("in", "in/closed")])
+def test_a_stage_refuses_to_write_over_its_input(spark, tmp_path, capsys, source, out):
+    journal = ["Date,ID,SubjectCode,Amount", "2030-01-05,70,100,-4"]
+    write_file(tmp_path / "in" / "part-00000.csv", "\n".join(journal))
+    assert command(tmp_path, "close-months", processed=source, out=out) == 1
+    assert "overlaps" in capsys.readouterr().err
+    assert exported_text(tmp_path / "in") == journal
+
+
+def test_an_unreadable_saved_sheet_does_not_stop_the_others(spark, tmp_path):
+    write_file(tmp_path / "in" / "good.csv", "YearMonth,500,100\n2030-01,5,-5\n")
+    write_file(tmp_path / "in" / "edited.csv", "LedgerId,YearMonth,100\nSum,,3\n")
+    assert command(tmp_path, "carry-sheet", "--places", sheet="in", out="out") == 0
+    assert exported_text(tmp_path / "out")[1:] == ["good.csv,1,2,0,2030-02-01,100,-5,Carryover 99"]
+
+
 def test_an_unreadable_processed_journal_is_refused(spark, tmp_path):
     write_file(tmp_path / "edited.csv", "Date,ID,SubjectCode,Amount\n2030-01-05,20300105011.0,500,12d\n")
     with pytest.raises(PySparkException, match="edited.csv has an unreadable Amount: '12d'"):
