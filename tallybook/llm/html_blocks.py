@@ -4,10 +4,11 @@ import re
 from collections import Counter
 from enum import IntEnum
 from functools import lru_cache
-from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
 
+from tallybook.llm.html_tokens import EndTag, StartTag, tokens
+
 
 class Region(IntEnum):
     """What the markup around a block says about it."""
@@ -56,8 +57,14 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with character references decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    for token in tokens(html):
+        match token:
+            case str():
+                reader.add_text(token)
+            case StartTag():
+                reader.start(*token)
+            case EndTag():
+                reader.end(token.name)
     return reader.blocks()
 
 
@@ -73,11 +80,10 @@ class _Element(NamedTuple):
     is_link: bool = False
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """Tolerates unclosed and stray tags, and takes constant time per tag at any depth."""
 
     def __init__(self):
-        super().__init__()
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._containers = 0
@@ -85,7 +91,7 @@ class _BlockReader(HTMLParser):
         self._found: list[tuple[str, int, int, int, _Element]] = []
         self._after_line_break = False
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         is_block = tag in _PROSE or tag in _CONTAINERS
         if is_block or tag == "br" and self._after_line_break:
             self._end_block()
@@ -94,27 +100,23 @@ class _BlockReader(HTMLParser):
         if tag in _CLOSED_BY_SIBLING and self._open[-1].tag == tag:
             self._close(tag)
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
             self._after_line_break = True
         elif tag not in _VOID:
-            self._open.append(self._element(tag, {name: value or "" for name, value in attributes}, is_block))
+            self._open.append(self._element(tag, attributes, is_block))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in _PROSE or tag in _CONTAINERS:
             self._end_block()
         self._close(tag)
 
-    def handle_data(self, text: str) -> None:
+    def add_text(self, text: str) -> None:
         is_blank = text.isspace()
         if self._open[-1].is_shown and (self._pieces or not is_blank):
             self._pieces.append((text, self._open[-1]))
             self._after_line_break &= is_blank
 
-    def parse_marked_section(self, start: int, report: bool = True) -> int:
-        """Browsers read ``<![`` as a comment, where some versions of the base class raise."""
-        return self.parse_bogus_comment(start, report)
-
     def blocks(self) -> list[Block]:
         self._end_block()
         by_container, by_region = Counter(), Counter()

@@ -70,8 +70,9 @@ def fit_block_tree(labelled: DataFrame, max_blocks: int = 50_000, max_depth: int
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     """Every row, repeated or not, with ``text``: the kept blocks of its whole ``html`` in page order, one to a line.
 
-    A null or empty page, and one without main text, gives an empty text. Broken markup is read leniently. A single
-    ``<br>`` is a space and two end a block. A column named ``text`` is replaced and all others are kept.
+    A null or empty page, and one without main text, gives an empty text. Broken markup is read leniently, and a
+    tag or comment that never ends hides what follows it. A single ``<br>`` is a space and two end a block. A column
+    named ``text`` is replaced and all others are kept.
     """
     blocks = F.col("text")
     kept = F.filter(blocks, lambda _, place: decide(tree, _features(blocks, place)))

@@ -9,6 +9,7 @@ from tallybook.llm.decision_tree import Split, grow_tree
 from tallybook.llm.html_blocks import text_blocks
 from tallybook.llm.html_extraction import FEATURES, extract_main_text, fit_block_tree
 from tallybook.llm.html_layouts import labelled_layouts
+from tallybook.llm.html_tokens import EndTag, StartTag, tokens
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import VERY_LONG, column, prose, stored, with_clashes
@@ -81,6 +82,27 @@ def test_odd_broken_and_very_long_pages(spark, tree):
     assert extracted(spark, tree, [page for page, _ in cases * 2]) == [text for _, text in cases * 2]
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "</", "<?", "<![", "<a b='", "<script>"])
+def test_markup_that_never_ends_hides_the_rest_without_stalling(opening):
+    assert [block.text for block in text_blocks("<p>kept " + opening * 300_000)] == ["kept"]
+
+
+def test_character_references_of_any_length():
+    assert list(tokens(f"&#{'0' * 5000}65;&#{'9' * 5000};&#x{'f' * 5000};")) == ["A��"]
+
+
+def test_tags_end_where_a_browser_ends_them():
+    page = """<A Title="1 > 0" id = 'x' id=y href=/>a<!-->b<svg a="/"/><TITLE><p></title ><script>"</p>"</SCRIPT>"""
+    assert list(tokens(page)) == [
+        StartTag("a", {"title": "1 > 0", "id": "x", "href": "/"}),
+        "a",
+        "b",
+        *(StartTag("svg", {"a": "/"}), EndTag("svg")),
+        *(StartTag("title", {}), EndTag("title")),
+        *(StartTag("script", {}), EndTag("script")),
+    ]
+
+
 def test_word_counts_and_link_density():
     blocks = text_blocks("<h2>One two</h2><p>three <a href=/>four five</a> <a name=x>six</a>")
     assert [block[:4] for block in blocks] == [("One two", 2, 0, 2), ("three four five six", 4, 0.5, 0)]
