@@ -8,6 +8,7 @@ or endpoint, and one of those for a secret. Blank lines and ``[section]`` headin
 Everything here is Spark SQL. Only the candidates' positions are shuffled, never the texts.
 """
 
+from codecs import BOM_UTF32_BE
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -68,6 +69,7 @@ _SCOPE_BREAK = Kind("break", "break", "", r"\n[\t\r\x20]*+(?=\n|\[[^\]\n]{1,80}\
 _KINDS = (*STRONG_KINDS, *WEAK_KINDS, _SCOPE_BREAK)
 
 _KEYS = ["doc_id", "text_hash"]
+_WIDE_CHARSET, _WIDE_BYTES = "UTF-32", 4
 
 
 def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
@@ -97,18 +99,18 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
     """The same rows and columns, with the placeholder in ``text`` for each run of touching or overlapping spans.
 
-    Texts without findings, null ones included, stay as they are.
+    Texts without findings, null ones included, stay as they are. In the others, invalid bytes become U+FFFD.
     """
     scanned = find_secrets(docs.select("doc_id", "text", F.struct("*").alias("original")), reach)
+    valid = F.make_valid_utf8("text")
     # Where the n-th start comes after the end before it, both in ascending order, no span is open.
-    ends, starts = F.array_prepend(F.sort_array("spans.end"), 0), F.array_append("spans.start", F.length("text"))
+    ends, starts = F.array_prepend(F.sort_array("spans.end"), 0), F.array_append("spans.start", F.length(valid))
     last = F.size("spans")
     gaps = F.filter(
         F.arrays_zip(ends.alias("first"), starts.alias("stop")),
         lambda gap, place: (gap["first"] < gap["stop"]) | (place == 0) | (place == last),
     )
-    kept = F.transform(gaps, lambda gap: F.substr("text", gap["first"] + 1, gap["stop"] - gap["first"]))
-    text = F.when(last > 0, F.array_join(kept, placeholder)).otherwise(F.col("text"))
+    text = F.when(last > 0, F.array_join(_excerpts(valid, gaps), placeholder)).otherwise(F.col("text"))
     return scanned.select(F.col("original").withField("text", text).alias("row")).select("row.*")
 
 
@@ -118,6 +120,22 @@ def describe_spans(spans: Column) -> Column:
     return F.array_join(described, ",")
 
 
+def _excerpts(text: Column, ranges: Column) -> Column:
+    """The text from each range's ``first`` code point up to its ``stop``.
+
+    A substring of UTF-8 is found by counting from the start, which is quadratic over many ranges. So the text is
+    cut in an encoding of fixed width.
+    """
+
+    def excerpt(wide: Column, place: Column) -> Column:
+        cut = F.substr(wide, _WIDE_BYTES * place["first"] + 1, _WIDE_BYTES * (place["stop"] - place["first"]))
+        # Without a byte order mark of its own, an excerpt would lose a U+FEFF at its start.
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), cut), _WIDE_CHARSET)
+
+    encoded_once = F.array(F.encode(text, _WIDE_CHARSET))
+    return F.transform(encoded_once, lambda wide: F.transform(ranges, lambda place: excerpt(wide, place)))[0]
+
+
 def _parts(docs: DataFrame) -> DataFrame:
     """Every candidate's kind, span and scope.
 
