@@ -7,8 +7,11 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 
 _BASE = 0x9E3779B97F4A7C15
+# Regular patterns of some hundred characters cancel out in a 64-bit polynomial, so long words get a sturdier hash.
+_LONG_WORD = 128
 
 
 class Words(NamedTuple):
@@ -57,6 +60,10 @@ def hash_words(texts: list[str], alphabet: np.ndarray) -> Words:
     powers = np.cumprod(np.full(len(symbols), _BASE, np.uint64))
     shifts = powers[len(symbols) - 1 - starts] * np.uint64(pow(_BASE, -len(symbols), 1 << 64))
     hashes = scramble(np.add.reduceat(symbols * powers, starts) * shifts)
+    for place in np.flatnonzero(np.diff(starts, append=len(symbols)) > _LONG_WORD).tolist():
+        stretch = symbols[starts[place] : starts[place + 1] if place + 1 < len(starts) else None]
+        if (length := np.count_nonzero(stretch)) > _LONG_WORD:
+            hashes[place] = xxhash.xxh3_64_intdigest(stretch[:length])
     return Words(hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts])))
 
 

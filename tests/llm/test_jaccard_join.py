@@ -103,3 +103,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(7, text, "a"), (7, text, "a"), (9, f"{text} more", "b"), (None, text, "c"), (3, None, None), (4, "", "d")]
     kept = drop_near_duplicates(frame(spark, "doc_id bigint, text string, row string", rows))
     assert_same_rows(kept, [(7, text, "a"), (3, None, None), (4, "", "d")])
+
+
+def test_very_long_words_link_only_if_they_are_equal(spark):
+    word, mirrored = ("".join(letters[place.bit_count() % 2] for place in range(2048)) for letters in ("ab", "ba"))
+    texts = [word, mirrored, "short" + " " * 500, "short", word.upper() + "\n\n", mirrored]
+    assert column(jaccard_join(documents(spark, texts)).components(), "component_id") == [0, 1, 2, 2, 0, 1]
