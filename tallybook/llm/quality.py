@@ -84,6 +84,7 @@ def fit_quality_model(
     ignored and repeated texts count once. Without labels, every text that is not blank scores one half.
     """
     texts, is_good = _collect(labelled_sample(docs, labels, "quality", max_rows), max_bytes)
+    pa.default_memory_pool().release_unused()
     folds = np.where(is_good, np.cumsum(is_good), np.cumsum(~is_good)) % FOLDS
     measures = np.zeros((len(texts), 3))
     for fold in range(FOLDS):
@@ -117,8 +118,8 @@ def _collect(sample: DataFrame, max_bytes: int) -> tuple[np.ndarray, np.ndarray]
 
 def _without_boilerplate(texts: np.ndarray) -> np.ndarray:
     """Leave out the sentences that several texts have, since each would favour the dictionary that picked it up."""
-    sentences = [_SENTENCE.findall(text) for text in texts]
-    holders = Counter(sentence for own in sentences for sentence in set(own))
+    holders = Counter(sentence for text in texts for sentence in set(_SENTENCE.findall(text)))
+    sentences = map(_SENTENCE.findall, texts)
     return np.array([b"".join(sentence for sentence in own if holders[sentence] == 1) for own in sentences], object)
 
 
