@@ -1,4 +1,4 @@
-"""What three of the corpus jobs compute, stated independently in DuckDB SQL over views named like the tables."""
+"""What some of the corpus jobs compute, stated independently in DuckDB SQL over views named like the tables."""
 
 WARC_ROUND_TRIP = """
 WITH payloads AS (
@@ -59,3 +59,28 @@ WITH RECURSIVE split AS (
 )
 SELECT doc_id, n_shingles, min(other_id) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+INFILLING_DIGESTS = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+           len(units) AS n,
+           [('0x' || substr(sha256(concat('1:', doc_id)), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT *, concat(array_to_string(units[:low], '')) AS head, concat(array_to_string(units[high + 1:], '')) AS tail,
+           concat(array_to_string(units[low + 1:high], '')) AS middle
+    FROM cut
+)
+SELECT doc_id, n, form, if(form != 'plain', length(head), NULL) AS prefix_chars,
+       if(form != 'plain', length(middle), NULL) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+                        WHEN 'spm' THEN concat('<S>', tail, '<P>', head, '<M>', middle)
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts
+"""

@@ -39,6 +39,19 @@ def apply_to_texts(
     return F.arrow_udf(apply, from_arrow_type(returns)).asNondeterministic()(readable(text))
 
 
+def apply_to_rows(function: Callable[[pa.RecordBatch], pa.Array], returns: pa.DataType, **others: Column) -> Column:
+    """``apply_to_texts`` for a function that takes its chunks as Arrow rows of ``text`` and the other columns."""
+    _prepare_session()
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in map(pa.RecordBatch.from_struct_array, batches):
+            for rows in _chunk_rows(batch["text"]):
+                yield function(batch[rows])
+
+    row = F.struct(readable("text").alias("text"), *(value.alias(name) for name, value in others.items()))
+    return F.arrow_udf(apply, from_arrow_type(returns)).asNondeterministic()(row)
+
+
 def map_chunks(
     docs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
