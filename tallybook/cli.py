@@ -75,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     for output in Outputs._fields:
         close.add_argument(f"--{output}", help=f"another folder to use instead of OUT/{output}")
     close.add_argument("--progress", help="a folder that records finished stages; give it again to resume")
-    close.add_argument("--large", action="store_true", help="split big journals, which must share one header")
+    close.add_argument("--split-bytes", type=int, help="how much of a large journal file one task reads")
 
     sheet_rules = ["natural-signs", "narrow", "carry-balances", "sign-first"]
     sheet = add_command("sheet", _sheet, sheet_rules, processed=_PROCESSED_HELP)
@@ -120,7 +120,7 @@ def _close(arguments: argparse.Namespace) -> None:
     inputs = Inputs(
         files.read_uploads(spark, arguments.journal, "csv_text"),
         files.read_uploads(spark, arguments.chart, "json_text"),
-        (files.read_large_journal if arguments.large else files.read_journal)(spark, arguments.journal),
+        files.read_journal(spark, arguments.journal, split_bytes=arguments.split_bytes),
     )
     if arguments.strict:
         with _listing_faults(arguments):

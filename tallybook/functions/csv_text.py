@@ -28,6 +28,11 @@ def ends_within_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z')
 
 
+def could_close_quotes(line: Column) -> Column:
+    """Whether a line has a quote that is not one of a doubled pair."""
+    return line.contains('"') & F.replace(line, F.lit('""')).contains('"')
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record, still in their quotes."""
     around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))

@@ -1,18 +1,13 @@
 """Jobs that read uploaded files, or prove that an export reads back unchanged."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallybook.functions.fields import parse_amount, parse_date
-from tallybook.functions.money import or_zero
-from tallybook.functions.periods import month_of
 from tallybook.operators.charts import unreadable_charts
-from tallybook.operators.statements import spell_months
 from tallybook.operators.uploads import compare_with_earlier
 from tallybook.outputs import export_journal
 from tallybook.sources.charts import category_accounts, chart_accounts, chart_members
 from tallybook.sources.exports import read_csv, write_table
-from tallybook.sources.journals import text_records, typed_records
+from tallybook.sources.journals import TOTALLED_FIELDS, file_totals, text_records, typed_records
 from tallybook.sources.summaries import summary_cells
 from tallybook.sources.tables import CATEGORY_FILES, CHART_FILES, JOURNAL_FILES, POSTINGS, SHEET_FILES
 from tallybook.workspace import job_folder, materialize
@@ -30,14 +25,7 @@ def journal_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journal_scan_projected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded file's totals per month and code, from its date, code and amount columns alone."""
-    return (
-        text_records(JOURNAL_FILES.read_spread(spark, data_dir), ["entry_date", "subject_code", "amount"])
-        .withColumn("month", month_of(parse_date(F.col("entry_date"))))
-        .where("month IS NOT NULL AND subject_code != ''")
-        .groupBy("file_id", "month", "subject_code", "ledger_id")
-        .agg(F.count("*").alias("record_count"), or_zero(F.sum(parse_amount(F.col("amount")))).alias("amount"))
-        .transform(spell_months)
-    )
+    return file_totals(text_records(JOURNAL_FILES.read_spread(spark, data_dir), TOTALLED_FIELDS))
 
 
 def summary_scan(spark: SparkSession, data_dir: str) -> DataFrame:

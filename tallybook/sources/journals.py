@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.csv_text import split_fields, split_records, unquote
 from tallybook.functions.fields import empty_to_null, parse_amount, parse_date, parse_number
+from tallybook.functions.money import or_zero
+from tallybook.functions.periods import month_of, year_month
 from tallybook.sources.exports import HEADERS
 
 RAW_FIELDS = ("entry_date", "given_no", "subject_code", "amount", "remarks")
+TOTALLED_FIELDS = ("entry_date", "subject_code", "amount")
 
 
 def text_records(journal_files: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
@@ -18,17 +21,23 @@ def text_records(journal_files: DataFrame, fields: Sequence[str] = RAW_FIELDS) -
     Columns may stand in any order. An absent column, a short record and an empty field all give
     the empty string; other columns are ignored.
     """
-    header = F.transform(split_fields(F.get("records", 0)), unquote)
-    files = (
-        journal_files.select("file_id", "ledger_id", split_records("csv_text").alias("records"))
-        .withColumn("header", header)
-        .withColumn("places", F.array(*(F.array_position("header", HEADERS[name]) for name in fields)))
-    )
     records = (
-        files.select("file_id", "ledger_id", "places", F.posexplode_outer("records").alias("record_no", "text"))
-        .where("record_no > 0")
-        .withColumn("fields", split_fields(F.col("text")))
+        journal_files.select("file_id", "ledger_id", split_records("csv_text").alias("records"))
+        .withColumn("places", field_places(F.get("records", 0), fields))
+        .select("file_id", "ledger_id", "places", F.posexplode_outer("records").alias("record_no", "text"))
     )
+    return named_fields(records.where("record_no > 0"), fields)
+
+
+def field_places(header: Column, fields: Sequence[str]) -> Column:
+    """Where each field first stands in a header record, counted from 1, or 0 if it is absent."""
+    split_once = F.array(F.transform(split_fields(header), unquote))
+    return F.transform(split_once, lambda titles: F.array(*(F.array_position(titles, HEADERS[n]) for n in fields)))[0]
+
+
+def named_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Cut each record's ``text`` into the fields at its file's ``places``."""
+    records = records.withColumn("fields", split_fields(F.col("text")))
     values = (
         F.coalesce(unquote(F.expr(f"get(fields, int(places[{index}]) - 1)")), F.lit("")).alias(name)
         for index, name in enumerate(fields)
@@ -38,8 +47,13 @@ def text_records(journal_files: DataFrame, fields: Sequence[str] = RAW_FIELDS) -
 
 
 def typed_records(journal_files: DataFrame) -> DataFrame:
-    """``text_records`` in declared types. ``bad_fields`` counts the filled fields that did not fit."""
-    records = text_records(journal_files).withColumns(
+    """``text_records`` in declared types."""
+    return with_types(text_records(journal_files))
+
+
+def with_types(records: DataFrame) -> DataFrame:
+    """Text records in declared types. ``bad_fields`` counts the filled fields that did not fit."""
+    records = records.withColumns(
         {
             "parsed_date": parse_date(F.col("entry_date")),
             "parsed_no": parse_number(F.col("given_no")),
@@ -62,3 +76,14 @@ def typed_records(journal_files: DataFrame) -> DataFrame:
         empty_to_null(F.col("remarks")).alias("remarks"),
         bad_fields.alias("bad_fields"),
     )
+
+
+def file_totals(records: DataFrame) -> DataFrame:
+    """Each file's count and sum per month and code, from the ``TOTALLED_FIELDS`` of its text records."""
+    return (
+        records.withColumn("year_month", month_of(parse_date(F.col("entry_date"))))
+        .where("year_month IS NOT NULL AND subject_code != ''")
+        .groupBy("file_id", "year_month", "subject_code", "ledger_id")
+        .agg(F.count("*").alias("record_count"), or_zero(F.sum(parse_amount(F.col("amount")))).alias("amount"))
+        .withColumn("year_month", year_month("year_month"))
+    )

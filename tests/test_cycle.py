@@ -3,7 +3,7 @@ from pyspark.errors import PySparkException
 
 from tallybook import cli
 from tallybook.cycle import ClosingCycle, DifferentRunError, Inputs, Outputs, Rules
-from tallybook.sources.files import read_large_journal, read_processed_journal
+from tallybook.sources.files import read_journal, read_processed_journal
 from tallybook.sources.folders import Folder
 from tallybook.sources.tables import JOURNAL_FILES
 from tests.builders import SAMPLE_CHART, SAMPLE_JOURNAL, exported_text, file_times, sample_chart, uploads
@@ -106,7 +106,7 @@ def test_closing_plain_files_with_the_sound_rules(spark, tmp_path):
     assert "0,20310301991,2031-03-01,101,2300,Carryover 99,,,,,true" in closed
 
 
-@pytest.mark.parametrize("options", [[], ["--large"]])
+@pytest.mark.parametrize("options", [[], ["--split-bytes=16"]])
 def test_folders_name_the_ledger_and_file_names_the_order(spark, tmp_path, options):
     for ledger, name, amount in [(7, "b.csv", 2), (7, "a.csv", 1), (8, "a.csv", 3)]:
         text = f"Date,SubjectCode,Amount,Remarks\n2030-01-05,500,{amount},Tea 01\n"
@@ -119,11 +119,10 @@ def test_folders_name_the_ledger_and_file_names_the_order(spark, tmp_path, optio
     ]
 
 
-def test_a_large_journal_is_read_in_many_splits_that_keep_its_order(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+def test_a_large_journal_is_read_in_many_splits_that_keep_its_order(spark, tmp_path):
     text = "\ufeffAmount,Remarks,Other\n" + "".join(f'{at},"a ""b"", c",x\r\n' for at in range(2000))
     write_file(tmp_path / "all.csv", text)
-    records = read_large_journal(spark, str(tmp_path))
+    records = read_journal(spark, str(tmp_path), split_bytes=4096)
     assert records.rdd.getNumPartitions() > 5
     in_order = records.orderBy("file_id", "record_no").select("entry_date", "amount", "remarks").collect()
     assert in_order == [("", str(at), 'a "b", c') for at in range(2000)]
@@ -131,7 +130,7 @@ def test_a_large_journal_is_read_in_many_splits_that_keep_its_order(spark, tmp_p
 
 def test_a_large_journal_keeps_line_breaks_inside_quotes(spark, tmp_path):
     write_file(tmp_path / "all.csv", 'Amount,Remarks\r\n-5,"two\nlines, ""one"" leg 01"\r\n5,a 3" nail 01\r\n')
-    records = read_large_journal(spark, str(tmp_path)).orderBy("record_no").select("amount", "remarks")
+    records = read_journal(spark, str(tmp_path), split_bytes=8).orderBy("record_no").select("amount", "remarks")
     assert records.collect() == [("-5", 'two\nlines, "one" leg 01'), ("5", 'a 3" nail 01')]
 
 
