@@ -1,16 +1,16 @@
 """Writing results as CSV or Parquet, and reading CSV exports back without loss.
 
 An export is a folder of part files, written in parallel. When it is ordered, the parts follow one
-another in the order of their names.
+another in the order of their names. It replaces an earlier export only once it is complete.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from tallybook.sources.folders import DONE_MARKER, Folder
+from tallybook.sources.folders import Folder
+from tallybook.sources.staging import latest_complete, staged
 
 # The header that each column has in journal and sheet files.
 HEADERS = {
@@ -53,16 +53,13 @@ _DIALECT = {
 # Left unset, the character that escapes an escape is NUL, which the reader then drops from quoted text.
 _EXACT_READ = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
-# What a finished or half-written export consists of, with the checksum files of a local disk.
-_EXPORT_ENTRY = re.compile(rf"\.?(part-[0-9]{{5,}}.*|_SUCCESS|_temporary|{DONE_MARKER})(\.crc)?")
-
 
 def write_csv(rows: DataFrame, folder: Folder, order_by: Sequence[str] = ()) -> None:
-    """Write UTF-8 CSV with a header in every part, replacing an earlier export."""
-    _require_replaceable(folder)
+    """Write UTF-8 CSV with a header in every part."""
     ordered = rows.orderBy(*order_by) if order_by else rows
     titled = ordered.toDF(*(HEADERS.get(name, name) for name in rows.columns))
-    titled.write.options(**_DIALECT, emptyValue="").csv(folder.path, mode="overwrite")
+    with staged(folder) as [draft]:
+        titled.write.options(**_DIALECT, emptyValue="").csv(draft.path)
 
 
 def read_csv(folder: Folder, schema: StructType) -> DataFrame:
@@ -71,18 +68,12 @@ def read_csv(folder: Folder, schema: StructType) -> DataFrame:
     Every part's header must name the schema's columns and every value must fit, or the read fails.
     """
     titled = StructType([StructField(HEADERS.get(field.name, field.name), field.dataType) for field in schema])
-    return folder.spark.read.options(**_DIALECT, **_EXACT_READ).schema(titled).csv(folder.path).toDF(*schema.names)
+    reader = folder.spark.read.options(**_DIALECT, **_EXACT_READ).schema(titled)
+    return reader.csv(latest_complete(folder).path).toDF(*schema.names)
 
 
 def write_table(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Write a Parquet table, replacing an earlier export, and return it as stored."""
-    _require_replaceable(folder)
-    rows.write.parquet(folder.path, mode="overwrite")
+    """Write a Parquet table and return it as stored."""
+    with staged(folder) as [draft]:
+        rows.write.parquet(draft.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
-
-
-def _require_replaceable(folder: Folder) -> None:
-    """Refuse a location that holds anything but an earlier export, so a wrong path destroys nothing."""
-    foreign = [name for name in folder.names() if not _EXPORT_ENTRY.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{folder.path} is not an earlier export: it holds {foreign[0]}")

@@ -6,11 +6,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 DONE_MARKER = "_DONE"
 
+# Hadoop's schemes that PyArrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -22,6 +28,22 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def qualified(self) -> str:
+        """The path in full, on the file system where Spark looks for it."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toString()
+
+    def arrow_uri(self) -> str:
+        """The location for ``open_store``. PyArrow would take a path without a scheme for each machine's own disk."""
+        files, path = self._resolve()
+        uri = files.makeQualified(path).toUri()
+        scheme = _ARROW_SCHEMES.get(uri.getScheme(), uri.getScheme())
+        return f"{scheme}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
+
+    def exists(self) -> bool:
+        files, path = self._resolve()
+        return files.exists(path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is absent."""
         files, path = self._resolve()
@@ -31,8 +53,7 @@ class Folder:
 
     def holds(self, other: Folder) -> bool:
         """Whether the other location is this one or lies under it, however the two are spelt."""
-        own, others = (files.makeQualified(path).toString() for files, path in (self._resolve(), other._resolve()))
-        return f"{others}/".startswith(f"{own.rstrip('/')}/")
+        return f"{other.qualified()}/".startswith(f"{self.qualified().rstrip('/')}/")
 
     def size(self) -> int:
         """The bytes of all files in and under the folder."""
@@ -44,8 +65,7 @@ class Folder:
         self.write_file(DONE_MARKER, b"")
 
     def is_done(self) -> bool:
-        files, marker = (self / DONE_MARKER)._resolve()
-        return files.exists(marker)
+        return (self / DONE_MARKER).exists()
 
     def done_names(self) -> list[str]:
         """The sorted names of the subfolders that are marked done."""
@@ -90,3 +110,9 @@ class Folder:
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+@lru_cache(maxsize=16)
+def open_store(arrow_uri: str) -> tuple[FileSystem, str]:
+    """A folder's file system and its path there, for tasks, which have no session to reach it through."""
+    return FileSystem.from_uri(arrow_uri)
