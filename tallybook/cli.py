@@ -12,10 +12,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tallybook import plans, stages
-from tallybook.cycle import ClosingCycle, DifferentRunError, Inputs, Outputs, Rules
+from tallybook.cycle import ClosingCycle, DifferentRunError, Inputs, Outputs
 from tallybook.functions.accounts import BROAD, NARROW
+from tallybook.functions.fields import MAX_DECIMALS, Notation
 from tallybook.functions.numbering import Layout
+from tallybook.ledger_files import publish_books
 from tallybook.operators.journal_checks import FaultyJournalError, require_sound
+from tallybook.rules import Rules
 from tallybook.session import build_session
 from tallybook.sources import files
 from tallybook.sources.exports import write_csv, write_table
@@ -31,6 +34,8 @@ _RULE_SWITCHES = {
     "carry-balances": "carry running balances, not monthly movements",
     "narrow": "total only the accounts 100, 200, 400 and 500",
     "sign-first": "number a day's credits before its debits",
+    "keep-fractions": "keep decimals in the sheet and the carryover rows too",
+    "any-codes": "accept account codes of any length, and order them as numbers",
 }
 _JOURNAL_HELP = "a journal CSV file, or a folder of them"
 _PROCESSED_HELP = "a processed journal in CSV, such as OUT/processed"
@@ -76,22 +81,26 @@ def _parser() -> argparse.ArgumentParser:
         close.add_argument(f"--{output}", help=f"another folder to use instead of OUT/{output}")
     close.add_argument("--progress", help="a folder that records finished stages; give it again to resume")
     close.add_argument("--split-bytes", type=int, help="how much of a large journal file one task reads")
+    close.add_argument("--ledger-files", help="a folder in which to give every ledger its own three files as well")
 
-    sheet_rules = ["natural-signs", "narrow", "carry-balances", "sign-first"]
-    sheet = add_command("sheet", _sheet, sheet_rules, processed=_PROCESSED_HELP)
+    carrying = ["carry-balances", "sign-first", "keep-fractions", "any-codes"]
+    sheet = add_command("sheet", _sheet, ["natural-signs", "narrow", *carrying], processed=_PROCESSED_HELP)
     sheet.add_argument("--carryover", help="a folder to write the carryover rows to")
-    closing_rules = ["keep-legs", "carry-balances", "sign-first"]
-    close_months = add_command("close-months", _close_months, closing_rules, processed=_PROCESSED_HELP)
+    close_months = add_command("close-months", _close_months, ["keep-legs", *carrying], processed=_PROCESSED_HELP)
     close_months.add_argument("--carryover", help="saved carryover rows to use instead of the journal's own")
-    for command in (close, sheet, close_months):
+    publish = add_command("publish", _publish, _RULE_SWITCHES, processed=_PROCESSED_HELP)
+    for command in (close, sheet, close_months, publish):
         command.add_argument("--strict", action="store_true", help="stop on invalid lines or unbalanced entries")
         command.add_argument("--faults", help="the folder in which --strict lists every fault")
 
-    for command in (
-        add_command("total-pivot", _total_pivot, ["narrow"], pivot="a month-by-account table in CSV, or a folder"),
-        add_command("carry-sheet", _carry_sheet, sheet="a balance sheet in CSV, or a folder such as OUT/sheet"),
-    ):
+    total = add_command("total-pivot", _total_pivot, ["narrow"], pivot="a month-by-account table in CSV, or a folder")
+    carry = add_command("carry-sheet", _carry_sheet, sheet="a balance sheet in CSV, or a folder such as OUT/sheet")
+    for command in (total, carry):
         command.add_argument("--places", action="store_true", help="say which file and row each result comes from")
+    for command in (close, sheet, close_months, publish, total, carry):
+        command.add_argument(
+            "--decimals", type=int, default=0, choices=range(MAX_DECIMALS + 1), help="the places that amounts may have"
+        )
     add_command("categorize", _categorize, journal=_JOURNAL_HELP, chart="a nested chart in JSON")
 
     run = commands.add_parser("run", help="Run one job on a folder of Parquet tables.")
@@ -111,12 +120,14 @@ def _rules(arguments: argparse.Namespace) -> Rules:
         keep_legs=arguments.keep_legs,
         natural_signs=arguments.natural_signs,
         carry_balances=arguments.carry_balances,
+        keep_fractions=arguments.keep_fractions,
+        notation=Notation(arguments.decimals, arguments.any_codes),
     )
 
 
 def _close(arguments: argparse.Namespace) -> None:
     """Process journal files, build the balance sheet and close the months."""
-    spark = build_session()
+    spark, rules = build_session(), _rules(arguments)
     inputs = Inputs(
         files.read_uploads(spark, arguments.journal, "csv_text"),
         files.read_uploads(spark, arguments.chart, "json_text"),
@@ -124,12 +135,14 @@ def _close(arguments: argparse.Namespace) -> None:
     )
     if arguments.strict:
         with _listing_faults(arguments):
-            require_sound(inputs.journal_records(), pad_dates=arguments.keep_legs)
+            require_sound(inputs.journal_records(), rules.keep_legs, rules.notation)
     elsewhere = {name: Folder(spark, path) for name in Outputs._fields if (path := getattr(arguments, name))}
     outputs = Outputs.under(Folder(spark, arguments.out))._replace(**elsewhere)
     progress = Folder(spark, arguments.progress) if arguments.progress else None
-    cycle = ClosingCycle(inputs, outputs, _rules(arguments), progress)
+    cycle = ClosingCycle(inputs, outputs, rules, progress)
     cycle.run()
+    if arguments.ledger_files:
+        publish_books(cycle.processed, Folder(spark, arguments.ledger_files), rules)
     cycle.summary().orderBy("ledger_id", "year_month").show()
     for report in (outputs.reports / name for name in REPORTS):
         print(f"{spark.read.parquet(report.path).count()} rows in {report.path}")
@@ -159,14 +172,22 @@ def _close_months(arguments: argparse.Namespace) -> None:
         stages.closing_stage(*folders, _rules(arguments), arguments.strict)
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    """Give every ledger of a processed journal its own journal.csv, sheet.csv and closed.csv."""
+    folders = _folders(arguments.processed, arguments.out)
+    with _listing_faults(arguments):
+        stages.publishing_stage(*folders, _rules(arguments), arguments.strict).orderBy("ledger_id", "file_name").show()
+
+
 def _total_pivot(arguments: argparse.Namespace) -> None:
     """Work out the six running totals of a saved month-by-account table."""
-    stages.pivot_stage(*_folders(arguments.pivot, arguments.out), _rules(arguments).prefixes, arguments.places)
+    rules = _rules(arguments)
+    stages.pivot_stage(*_folders(arguments.pivot, arguments.out), rules.prefixes, arguments.places, rules.notation)
 
 
 def _carry_sheet(arguments: argparse.Namespace) -> None:
     """Make carryover rows from a saved balance sheet."""
-    stages.carryover_stage(*_folders(arguments.sheet, arguments.out), arguments.places)
+    stages.carryover_stage(*_folders(arguments.sheet, arguments.out), arguments.places, _rules(arguments).notation)
 
 
 def _categorize(arguments: argparse.Namespace) -> None:

@@ -2,41 +2,29 @@
 
 import hashlib
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.accounts import BROAD, ClassPrefixes
-from tallybook.functions.numbering import Layout
 from tallybook.operators import charts, closing, statements
-from tallybook.operators.journal import PROCESSED_COLUMNS, UPLOAD_ORDER, processed_journal
+from tallybook.operators.journal import PROCESSED_COLUMNS
 from tallybook.operators.rows import stack
 from tallybook.operators.statements import MONTH_KEY, SHEET_TOTALS
 from tallybook.operators.validation import rejected_lines
 from tallybook.outputs import export_journal, export_sheet, report_chart_gaps
+from tallybook.rules import Rules
 from tallybook.sources.exports import read_csv, write_table
 from tallybook.sources.folders import Folder
 from tallybook.sources.journals import text_records
+from tallybook.sources.staging import staged
 from tallybook.workspace import materialize, run_together, shared_folder
 
 # What the sheet's pass over the processed journal also counts, for the summary.
 _ROW_COUNTS = {"processed_rows": "true", "unnamed_rows": "subject IS NULL"}
 
 
-@dataclass(frozen=True)
-class Rules:
-    """How the books are kept. The three switches each replace a plain rule by a sounder one."""
-
-    layout: Layout = Layout.SIGN_LAST
-    prefixes: ClassPrefixes = BROAD
-    keep_legs: bool = False  # drop only true repeats, not all rows that share a posting number
-    natural_signs: bool = False  # total income and debt as positive figures
-    carry_balances: bool = False  # carry running balances over, not the month's movements
-
-
 class Inputs(NamedTuple):
     """The uploaded journals and charts. ``records`` replaces the journals' text where they are read another way."""
 
@@ -44,6 +32,11 @@ class Inputs(NamedTuple):
     chart_files: DataFrame
     records: DataFrame | None = None
 
+    @classmethod
+    def typed(cls, lines: DataFrame, chart_files: DataFrame) -> "Inputs":
+        """Raw lines from a table instead of files. Each counts as an upload of its own."""
+        return cls(lines.selectExpr("line_id AS file_id", "ledger_id", "entered_at AS uploaded_at"), chart_files, lines)
+
     def journal_records(self) -> DataFrame:
         return text_records(self.journal_files) if self.records is None else self.records
 
@@ -76,7 +69,7 @@ class ClosingCycle:
 
     Each stage keeps its table as Parquet in the ``progress`` folder, and each table and export is
     marked done there once it is complete. Giving the same folder again resumes a stopped run.
-    Without one, every run starts afresh and replaces the outputs.
+    Without one, every run starts afresh, and replaces the three exports together once all are complete.
     """
 
     def __init__(self, inputs: Inputs, outputs: Outputs, rules: Rules = Rules(), progress: Folder | None = None):
@@ -85,16 +78,21 @@ class ClosingCycle:
         self.outputs = outputs
         self.rules = rules
         self.progress = progress or shared_folder(self.spark).new_scratch()
+        self._is_resumable = progress is not None
         if progress:
             self._claim_progress()
 
     def process(self) -> None:
         """Run the first stage only: store and export the processed journal."""
-        self._export("processed", export_journal, self.processed)
+        self._export("processed", export_journal, self.processed, self.outputs)
 
     def run(self) -> None:
         """Run all stages. Each export is written while the next stage is being computed."""
-        run_together(self.spark, partial(self._export, "processed", export_journal, self.processed), self._balance)
+        if self._is_resumable:
+            self._run_into(self.outputs)
+        else:
+            with staged(self.outputs.processed, self.outputs.sheet, self.outputs.closed) as drafts:
+                self._run_into(Outputs(*drafts, self.outputs.reports))
 
     @cached_property
     def processed(self) -> DataFrame:
@@ -109,14 +107,12 @@ class ClosingCycle:
     @cached_property
     def _counted_sheet(self) -> DataFrame:
         counts = {name: F.expr(condition) for name, condition in _ROW_COUNTS.items()}
-        rows = statements.sheet_rows(self.processed, self.rules.prefixes, self.rules.natural_signs, **counts)
-        return self._table("sheet", partial(write_table, rows))
+        return self._table("sheet", partial(write_table, self.rules.sheet(self.processed, **counts)))
 
     @cached_property
     def carried(self) -> DataFrame:
         """The carryover rows that the closed journal has beyond the processed one."""
-        rows = closing.carryover_rows(self.sheet, self.rules.carry_balances, self.rules.layout)
-        added = closing.unbooked_carryover(rows, self.processed, self.rules.keep_legs)
+        added = self.rules.unbooked(self.rules.carryover(self.sheet), self.processed)
         return self._table("carried", partial(write_table, added))
 
     @property
@@ -128,6 +124,15 @@ class ClosingCycle:
         """The closed journal as ``run`` exported it."""
         return read_csv(self.outputs.closed, self.closed.schema)
 
+    def read_sheet(self) -> DataFrame:
+        """The balance sheet as ``run`` exported it, with one column per code."""
+        codes = statements.pivot_codes(self.sheet, self.rules.notation)
+        return read_csv(self.outputs.sheet, statements.wide_sheet(self.sheet, codes).schema)
+
+    def reconciliation(self) -> DataFrame:
+        """The exported sheet's cells beside the exported journal's exact sums, to show what truncation left out."""
+        return closing.reconciled_cells(self.read_sheet(), self.read_closed())
+
     def summary(self) -> DataFrame:
         """Per ledger and month: the rows processed, the running totals and what was carried over."""
         carried = self.carried.groupBy("ledger_id", F.add_months("posting_date", -1).alias("month")).agg(
@@ -146,22 +151,25 @@ class ClosingCycle:
             lambda: materialize(self.inputs.journal_records()),
             lambda: materialize(charts.newest_charts(self.inputs.chart_files)),
         )
-        rows = processed_journal(records, newest, UPLOAD_ORDER, self.rules.layout, self.rules.keep_legs)
+        rows = self.rules.processed(records, newest)
         journal, _ = run_together(
             self.spark,
             lambda: write_table(rows.select(*PROCESSED_COLUMNS), folder),
-            lambda: write_table(rejected_lines(records), self.outputs.reports / "quarantine"),
+            lambda: write_table(rejected_lines(records, self.rules.notation), self.outputs.reports / "quarantine"),
         )
         report_chart_gaps(journal, newest, self.outputs.reports)
 
-    def _balance(self) -> None:
-        run_together(self.spark, partial(self._export, "sheet", export_sheet, self.sheet), self._close)
+    def _run_into(self, outputs: Outputs) -> None:
+        export = partial(self._export, "processed", export_journal, self.processed, outputs)
+        run_together(self.spark, export, partial(self._balance, outputs))
 
-    def _close(self) -> None:
-        self._export("closed", export_journal, self.closed)
+    def _balance(self, outputs: Outputs) -> None:
+        write = partial(export_sheet, notation=self.rules.notation)
+        export = partial(self._export, "sheet", write, self.sheet, outputs)
+        run_together(self.spark, export, lambda: self._export("closed", export_journal, self.closed, outputs))
 
-    def _export(self, output: str, write: Callable[[DataFrame, Folder], object], rows: DataFrame) -> None:
-        self._once(f"{output}_export", lambda _: write(rows, getattr(self.outputs, output)))
+    def _export(self, name: str, write: Callable[[DataFrame, Folder], object], rows: DataFrame, to: Outputs) -> None:
+        self._once(f"{name}_export", lambda _: write(rows, getattr(to, name)))
 
     def _once(self, step: str, action: Callable[[Folder], object]) -> Folder:
         folder = self.progress / step

@@ -1,4 +1,4 @@
-"""Splitting CSV text that is held in a column.
+"""Splitting and quoting CSV text that is held in a column.
 
 Spark's CSV reader applies one header to all files of a read, whereas every uploaded file has its
 own. The quantifiers below are possessive, so they take linear time and no stack on long texts.
@@ -43,3 +43,10 @@ def unquote(field: Column) -> Column:
     """A field's text without the enclosing quotes and with doubled quotes made single."""
     inner = F.regexp_replace(field, r'\A"|"\z', "")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def csv_field(value: Column) -> Column:
+    """A value as a field: empty for null, and in quotes only if it holds a comma, a quote or a line break."""
+    text = F.coalesce(value.cast("string"), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)

@@ -1,5 +1,7 @@
 """Parsers for hand-typed text fields. Each gives null for text that does not fit."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,8 +10,49 @@ DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 MONTH_PATTERN = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
 NUMBER_PATTERN = r"\A[0-9]{1,18}(\.0)?\z"
 CODE_PATTERN = r"\A[0-9]{3}\z"
-AMOUNT_PATTERN = r"\A-?[0-9]{1,12}(\.0)?\z"
-TOTAL_PATTERN = r"\A-?[0-9]{1,15}(\.0)?\z"
+ANY_CODE_PATTERN = r"\A[0-9]+\z"
+
+# The most digits before the point in one line's amount and in a saved sum.
+AMOUNT_DIGITS = 12
+TOTAL_DIGITS = 15
+# Beyond six places, Spark rounds when it subtracts one large sum from another.
+MAX_DECIMALS = 6
+
+
+@dataclass(frozen=True)
+class Notation:
+    """How books spell money and accounts. By default amounts are whole and codes have three digits."""
+
+    # The most places after the point. With any, money is an exact decimal of that scale.
+    decimals: int = 0
+    # Codes of one or more digits. They still match as text, so 007 and 7 are two accounts.
+    any_codes: bool = False
+
+    def __post_init__(self):
+        if not 0 <= self.decimals <= MAX_DECIMALS:
+            raise ValueError(f"decimals must be from 0 to {MAX_DECIMALS}")
+
+    def is_code(self, text: Column) -> Column:
+        return text.rlike(ANY_CODE_PATTERN if self.any_codes else CODE_PATTERN)
+
+    def code_order(self, code: Column) -> Column:
+        """What puts codes in numeric order, however long they are."""
+        digits = F.ltrim(code, F.lit("0"))
+        return F.struct(F.length(digits), digits, code) if self.any_codes else code
+
+    def is_money(self, text: Column, digits: int = AMOUNT_DIGITS) -> Column:
+        """Whether the text fits without any rounding."""
+        fraction = f"[0-9]{{1,{self.decimals}}}" if self.decimals else "0"
+        return text.rlike(rf"\A-?[0-9]{{1,{digits}}}(\.{fraction})?\z")
+
+    def money(self, text: Column, digits: int = AMOUNT_DIGITS) -> Column:
+        """The exact value of text that ``is_money``."""
+        if self.decimals:
+            return text.try_cast(f"decimal({digits + self.decimals},{self.decimals})")
+        return whole_number(text)
+
+
+PLAIN = Notation()
 
 
 def empty_to_null(text: Column) -> Column:
@@ -31,11 +74,11 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), whole_number(text))
 
 
-def parse_amount(text: Column) -> Column:
+def parse_amount(text: Column, notation: Notation = PLAIN, digits: int = AMOUNT_DIGITS) -> Column:
     """The signed amount of one journal line."""
-    return F.when(text.rlike(AMOUNT_PATTERN), whole_number(text))
+    return F.when(notation.is_money(text, digits), notation.money(text, digits))
 
 
-def parse_total(text: Column) -> Column:
+def parse_total(text: Column, notation: Notation = PLAIN) -> Column:
     """A cell of a saved sheet, which sums many lines and so may be longer than an amount."""
-    return F.when(text.rlike(TOTAL_PATTERN), whole_number(text))
+    return parse_amount(text, notation, TOTAL_DIGITS)

@@ -1,4 +1,4 @@
-"""Aggregates over amounts. Money is in whole units; debits are positive and credits negative."""
+"""Aggregates over amounts. Money is a bigint or an exact decimal; debits are positive and credits negative."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.fields import PLAIN, Notation
 from tallybook.functions.numbering import Layout, generated_number, padded_date_digits, typed_date_digits
 from tallybook.functions.periods import year_month
 from tallybook.functions.remarks import is_blank
@@ -35,9 +36,11 @@ def assign_numbers(lines: DataFrame, layout: Layout = Layout.SIGN_LAST, pad_date
     return lines.withColumn("posting_no", F.coalesce("given_no", generated_number(date_digits, layout)))
 
 
-def numbered_lines(lines: DataFrame, layout: Layout = Layout.SIGN_LAST, pad_dates: bool = False) -> DataFrame:
+def numbered_lines(
+    lines: DataFrame, layout: Layout = Layout.SIGN_LAST, pad_dates: bool = False, notation: Notation = PLAIN
+) -> DataFrame:
     """The valid raw lines, typed and numbered, repeats included."""
-    return assign_numbers(valid_lines(lines), layout, pad_dates)
+    return assign_numbers(valid_lines(lines, notation), layout, pad_dates)
 
 
 def first_per_number(numbered: DataFrame, order: Sequence[str] = TYPED_ORDER) -> DataFrame:
@@ -71,6 +74,7 @@ def processed_journal(
     order: Sequence[str] = TYPED_ORDER,
     layout: Layout = Layout.SIGN_LAST,
     keep_legs: bool = False,
+    notation: Notation = PLAIN,
 ) -> DataFrame:
     """The valid lines, numbered, deduplicated, named from their ledger's chart and given calendar columns.
 
@@ -79,7 +83,7 @@ def processed_journal(
     """
     deduplicate = without_repeats if keep_legs else first_per_number
     return (
-        numbered_lines(lines, layout, pad_dates=keep_legs)
+        numbered_lines(lines, layout, pad_dates=keep_legs, notation=notation)
         .transform(deduplicate, order)
         .transform(attach_subjects, charts)
         .transform(with_calendar)

@@ -10,7 +10,7 @@ TILE = ["left_block", "right_block"]
 MAX_PUSHED_VALUES = 1000
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
     """The earliest row for each key, with optional aggregates over all the key's rows.
 
     This is an aggregation, so copies are merged before the shuffle however many there are.
@@ -18,13 +18,13 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **tot
     return _keep_one(F.min_by, rows, keys, order, totals)
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
     """The latest row for each key; see ``keep_first``."""
     return _keep_one(F.max_by, rows, keys, order, totals)
 
 
 def _keep_one(
-    pick: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, Column]
+    pick: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: dict[str, Column]
 ) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in keys))
     kept = pick(values, order[0] if len(order) == 1 else F.struct(*order)).alias("_kept")

@@ -1,15 +1,15 @@
 """Monthly pivots and balance sheets.
 
 Postings are first summed per ledger, month and code, which Spark does before the shuffle. What is
-left of a ledger is then bounded by the calendar and the three-digit codes, however many postings
+left of a ledger is then bounded by the calendar and its chart of accounts, however many postings
 it has, so the later steps can work ledger by ledger.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallybook.functions.accounts import (
     BROAD,
@@ -20,8 +20,11 @@ from tallybook.functions.accounts import (
     is_carried,
     totalled_class,
 )
+from tallybook.functions.csv_text import csv_field
+from tallybook.functions.fields import PLAIN, Notation
 from tallybook.functions.money import or_zero, sum_where, with_idle_codes
 from tallybook.functions.periods import each_month, month_of, year_month
+from tallybook.sources.exports import HEADERS
 
 MONTH_KEY = ["ledger_id", "month"]
 CLASS_TOTALS = ["total_assets", "total_liabilities", "total_income", "total_expenses"]
@@ -113,16 +116,18 @@ def net_worth(postings: DataFrame) -> DataFrame:
     )
 
 
-def pivot_rows(postings: DataFrame, *totals: Column, **counts: Column) -> DataFrame:
+def pivot_rows(postings: DataFrame, *totals: Column, truncate: bool = False, **counts: Column) -> DataFrame:
     """One row per ledger and month, whose ``movements`` maps each code used that month to its sum.
 
     This is the pivot in sparse form: ledgers with different accounts share one schema. Postings
     with a null code make their month appear but get no cell. ``counts`` are as in ``monthly_totals``.
+    ``truncate`` cuts each exact sum toward zero, to whole units, before anything is made of it.
     """
     cell = F.when(F.col("subject_code").isNotNull(), F.struct("subject_code", "amount"))
     counted = (F.sum(name).alias(name) for name in counts)
     return (
         monthly_totals(postings, **counts)
+        .withColumn("amount", F.col("amount").cast("bigint") if truncate else F.col("amount"))
         .repartition("ledger_id")
         .groupBy(*MONTH_KEY)
         .agg(F.map_from_entries(F.collect_list(cell)).alias("movements"), *totals, *counted)
@@ -130,10 +135,14 @@ def pivot_rows(postings: DataFrame, *totals: Column, **counts: Column) -> DataFr
 
 
 def sheet_rows(
-    postings: DataFrame, prefixes: ClassPrefixes = BROAD, natural_signs: bool = False, **counts: Column
+    postings: DataFrame,
+    prefixes: ClassPrefixes = BROAD,
+    natural_signs: bool = False,
+    truncate: bool = False,
+    **counts: Column,
 ) -> DataFrame:
     """The balance sheet: ``pivot_rows`` with the six running totals. The movements stay monthly."""
-    monthly = pivot_rows(postings, *class_sums(prefixes), **counts)
+    monthly = pivot_rows(postings, *class_sums(prefixes), truncate=truncate, **counts)
     return with_results(accumulate(monthly, CLASS_TOTALS), natural_signs)
 
 
@@ -143,17 +152,18 @@ def account_grid(pivot: DataFrame) -> DataFrame:
     return cells.select(*MONTH_KEY, "subject_code", or_zero("amount").alias("movement"), *_figures(pivot))
 
 
-def pivot_codes(pivot: DataFrame) -> list[str]:
+def pivot_codes(pivot: DataFrame, notation: Notation = PLAIN) -> list[str]:
     """The codes that any ledger uses in pivot or sheet rows, ascending."""
-    return distinct_codes(_ledger_codes(pivot))
+    return distinct_codes(_ledger_codes(pivot), notation)
 
 
 def wide_sheet(pivot: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
     """Pivot or sheet rows with one column per code; by default all codes in use, ascending."""
     codes = pivot_codes(pivot) if codes is None else codes
+    money = pivot.schema["movements"].dataType.valueType
     # Spark searches a map key by key, so a lookup per column is quadratic. Going through JSON is linear.
-    by_code = F.from_json(F.to_json("movements"), StructType([StructField(code, LongType()) for code in codes]))
-    by_place = by_code.cast(StructType([StructField(f"c{at}", LongType()) for at in range(len(codes))]))
+    by_code = F.from_json(F.to_json("movements"), StructType([StructField(code, money) for code in codes]))
+    by_place = by_code.cast(StructType([StructField(f"c{at}", money) for at in range(len(codes))]))
     cells = (f"coalesce(cells.c{at}, 0)" for at in range(len(codes)))
     return (
         spell_months(pivot)
@@ -163,26 +173,31 @@ def wide_sheet(pivot: DataFrame, codes: Sequence[str] | None = None) -> DataFram
     )
 
 
-def pivot_lines(pivot: DataFrame) -> DataFrame:
-    """Each ledger's own pivot as numbered CSV lines. Line 0 is the header, naming only its own codes."""
-    by_month = Window.partitionBy("ledger_id").orderBy("month")
-    codes = _code_lists(pivot)
-    cells = F.transform(F.sort_array(_all_cells()), lambda cell: or_zero(cell["amount"]).cast("string"))
-    headers = codes.select(
-        "ledger_id", F.lit(0).alias("line_no"), F.concat_ws(",", F.lit("YearMonth"), "codes").alias("csv_line")
-    )
-    months = (
-        pivot.withColumn("line_no", F.row_number().over(by_month))
-        .join(codes, "ledger_id")
-        .select("ledger_id", "line_no", F.concat_ws(",", year_month("month"), cells).alias("csv_line"))
+def pivot_lines(pivot: DataFrame, notation: Notation = PLAIN, quoted: bool = False) -> DataFrame:
+    """Each ledger's own pivot or sheet as numbered CSV lines. Line 0 is the header, naming only its own codes."""
+
+    def in_code_order(field: Callable[[Column], Column]) -> Column:
+        def keyed(cell: Column) -> Column:
+            return F.struct(notation.code_order(cell["subject_code"]).alias("order"), field(cell).alias("field"))
+
+        return F.sort_array(F.transform(_all_cells(), keyed))["field"]
+
+    titles = in_code_order(lambda cell: csv_field(cell["subject_code"]) if quoted else cell["subject_code"])
+    cells = in_code_order(lambda cell: or_zero(cell["amount"]).cast("string"))
+    header = F.concat_ws(",", F.lit(HEADERS["year_month"]), titles, *(F.lit(HEADERS[n]) for n in _figures(pivot)))
+    month = F.concat_ws(",", year_month("month"), cells, *(F.col(name).cast("string") for name in _figures(pivot)))
+    return (
+        pivot.withColumn("line_no", F.row_number().over(Window.partitionBy("ledger_id").orderBy("month")))
+        .join(_code_lists(pivot), "ledger_id")
+        .withColumn("line_no", F.explode(F.expr("if(line_no = 1, array(0, 1), array(line_no))")))
+        .select("ledger_id", "line_no", F.when(F.col("line_no") == 0, header).otherwise(month).alias("csv_line"))
     )
-    return headers.unionByName(months)
 
 
-def distinct_codes(rows: DataFrame) -> list[str]:
+def distinct_codes(rows: DataFrame, notation: Notation = PLAIN) -> list[str]:
     """The codes in use, ascending. Like Spark's ``pivot``, it refuses more than a row should hold."""
     limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = rows.select("subject_code").distinct().orderBy("subject_code").take(limit + 1)
+    found = rows.select("subject_code").distinct().orderBy(notation.code_order(F.col("subject_code"))).take(limit + 1)
     if len(found) > limit:
         raise ValueError(f"more than {limit} account codes; raise spark.sql.pivotMaxValues to allow it")
     return [row.subject_code for row in found]

@@ -6,45 +6,38 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.fields import (
-    AMOUNT_PATTERN,
-    CODE_PATTERN,
-    NUMBER_PATTERN,
-    empty_to_null,
-    parse_date,
-    whole_number,
-)
+from tallybook.functions.fields import NUMBER_PATTERN, PLAIN, Notation, empty_to_null, parse_date, whole_number
 from tallybook.functions.remarks import has_day_number
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
+def valid_lines(lines: DataFrame, notation: Notation = PLAIN) -> DataFrame:
     """The lines that pass every test, with ``posting_date`` added and the numbers parsed."""
-    return lines.where(_is_valid(_tests())).withColumns(_typed_fields())
+    return lines.where(_is_valid(_tests(notation))).withColumns(_typed_fields(notation))
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, notation: Notation = PLAIN) -> DataFrame:
     """The other lines, unchanged, with the first failed test as ``reason`` and the number failed."""
-    tests = _tests()
+    tests = _tests(notation)
     reasons = F.array_compact(F.array(*(F.when(~passes, reason) for reason, passes in tests.items())))
     return lines.where(~_is_valid(tests)).withColumns(
         {"reason": F.get(reasons, 0), "failed_tests": F.array_size(reasons)}
     )
 
 
-def judged_lines(lines: DataFrame) -> DataFrame:
+def judged_lines(lines: DataFrame, notation: Notation = PLAIN) -> DataFrame:
     """All lines with ``is_valid``, for counting both kinds in one pass. Invalid lines get no typed values."""
-    typed = {name: F.when(F.col("is_valid"), value) for name, value in _typed_fields().items()}
-    return lines.withColumn("is_valid", _is_valid(_tests())).withColumns(typed)
+    typed = {name: F.when(F.col("is_valid"), value) for name, value in _typed_fields(notation).items()}
+    return lines.withColumn("is_valid", _is_valid(_tests(notation))).withColumns(typed)
 
 
-def _tests() -> dict[str, Column]:
+def _tests(notation: Notation) -> dict[str, Column]:
     """What a line must satisfy, in order, keyed by the reason given when it does not."""
     is_unnumbered = F.expr("given_no IS NULL OR given_no = ''")
     tests = {
         "bad_date": parse_date(F.col("entry_date")).isNotNull(),
         "bad_id": is_unnumbered | F.col("given_no").rlike(NUMBER_PATTERN),
-        "bad_code": F.col("subject_code").rlike(CODE_PATTERN),
-        "bad_amount": F.col("amount").rlike(AMOUNT_PATTERN),
+        "bad_code": notation.is_code(F.col("subject_code")),
+        "bad_amount": notation.is_money(F.col("amount")),
         "bad_remarks": ~is_unnumbered | has_day_number(),
     }
     return {reason: passes.eqNullSafe(True) for reason, passes in tests.items()}
@@ -54,9 +47,9 @@ def _is_valid(tests: dict[str, Column]) -> Column:
     return reduce(operator.and_, tests.values())
 
 
-def _typed_fields() -> dict[str, Column]:
+def _typed_fields(notation: Notation) -> dict[str, Column]:
     return {
         "given_no": whole_number(empty_to_null(F.col("given_no"))),
-        "amount": whole_number(F.col("amount")),
+        "amount": notation.money(F.col("amount")),
         "posting_date": F.col("entry_date").try_cast("date"),
     }

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.csv_text import split_fields, split_records, unquote
-from tallybook.functions.fields import empty_to_null, parse_amount, parse_date, parse_number
+from tallybook.functions.fields import PLAIN, Notation, empty_to_null, parse_amount, parse_date, parse_number
 from tallybook.functions.money import or_zero
 from tallybook.functions.periods import month_of, year_month
 from tallybook.sources.exports import HEADERS
@@ -51,13 +51,13 @@ def typed_records(journal_files: DataFrame) -> DataFrame:
     return with_types(text_records(journal_files))
 
 
-def with_types(records: DataFrame) -> DataFrame:
+def with_types(records: DataFrame, notation: Notation = PLAIN) -> DataFrame:
     """Text records in declared types. ``bad_fields`` counts the filled fields that did not fit."""
     records = records.withColumns(
         {
             "parsed_date": parse_date(F.col("entry_date")),
             "parsed_no": parse_number(F.col("given_no")),
-            "parsed_amount": parse_amount(F.col("amount")),
+            "parsed_amount": parse_amount(F.col("amount"), notation),
         }
     )
     bad_fields = F.expr(
@@ -78,12 +78,13 @@ def with_types(records: DataFrame) -> DataFrame:
     )
 
 
-def file_totals(records: DataFrame) -> DataFrame:
+def file_totals(records: DataFrame, notation: Notation = PLAIN) -> DataFrame:
     """Each file's count and sum per month and code, from the ``TOTALLED_FIELDS`` of its text records."""
+    amount = parse_amount(F.col("amount"), notation)
     return (
         records.withColumn("year_month", month_of(parse_date(F.col("entry_date"))))
         .where("year_month IS NOT NULL AND subject_code != ''")
         .groupBy("file_id", "year_month", "subject_code", "ledger_id")
-        .agg(F.count("*").alias("record_count"), or_zero(F.sum(parse_amount(F.col("amount")))).alias("amount"))
+        .agg(F.count("*").alias("record_count"), or_zero(F.sum(amount)).alias("amount"))
         .withColumn("year_month", year_month("year_month"))
     )

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.csv_text import split_lines
-from tallybook.functions.fields import MONTH_PATTERN, parse_total
+from tallybook.functions.fields import MONTH_PATTERN, PLAIN, Notation, parse_total
 
 
-def summary_cells(summary_files: DataFrame, keep_bare_rows: bool = False) -> DataFrame:
+def summary_cells(summary_files: DataFrame, keep_bare_rows: bool = False, notation: Notation = PLAIN) -> DataFrame:
     """One row per month row and header column after the first, both numbered from 1.
 
     Rows that do not start with a month, such as a closing 'Sum', are skipped but keep their number.
-    ``amount`` is null where a cell is missing or no integer. With ``keep_bare_rows``, a file that
+    ``amount`` is null where a cell is missing or does not fit. With ``keep_bare_rows``, a file that
     has only the month column gives one row per month, with a null ``column_no``.
     """
     header = F.split(F.get("lines", 0), ",")
@@ -30,6 +30,6 @@ def summary_cells(summary_files: DataFrame, keep_bare_rows: bool = False) -> Dat
         "ledger_id",
         "year_month",
         "column_name",
-        parse_total(F.expr("get(fields, place + 1)")).alias("amount"),
+        parse_total(F.expr("get(fields, place + 1)"), notation).alias("amount"),
     )
     return cells if keep_bare_rows else cells.where("column_no IS NOT NULL")

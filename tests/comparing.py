@@ -20,7 +20,11 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL statement with that name."""
-    actual, expected = _in_utc(result.toArrow()), _in_utc(run_sql(sql_text(name), data_dir))
+    assert_matches_query(result, sql_text(name), data_dir)
+
+
+def assert_matches_query(result: DataFrame, query: str, data_dir: str) -> None:
+    actual, expected = _in_utc(result.toArrow()), _in_utc(run_sql(query, data_dir))
     assert list(zip(actual.column_names, actual.schema.types)) == list(
         zip(expected.column_names, expected.schema.types)
     )

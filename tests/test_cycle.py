@@ -2,7 +2,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallybook import cli
-from tallybook.cycle import ClosingCycle, DifferentRunError, Inputs, Outputs, Rules
+from tallybook.cycle import ClosingCycle, DifferentRunError, Inputs, Outputs
+from tallybook.rules import Rules
 from tallybook.sources.files import read_journal, read_processed_journal
 from tallybook.sources.folders import Folder
 from tallybook.sources.tables import JOURNAL_FILES

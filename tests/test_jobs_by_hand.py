@@ -429,3 +429,17 @@ def test_every_plain_file_is_logged_and_the_unread_ones_are_reported(spark, run,
     assert_same_rows(found, [*read, *((kind, source_id, 0, 0) for kind, source_id, _ in unread)])
     assert_same_rows(spark.read.parquet(str(tmp_path / "unread_files")), unread)
     assert [len(exported_text(tmp_path / name)) for name in ("sheets", "carryover", "categorized")] == [2, 3, 4]
+
+
+def test_both_stages_from_a_saved_journal_keep_ledgers_and_text_apart(run):
+    first = booked(("2030-01-10", "400", -100, ' a\r\n"b" '), ("2030-01-10", "100", 100, "🎈"), ("2030-03-01", "200", -7))
+    assert_same_rows(
+        run("close_from_saved_journal", postings=first + booked(("2030-01-31", "500", 3), ledger=2)),
+        [
+            (1, "2030-01", 2, 100, 100, 9, -100, 100),
+            (1, "2030-02", 1, 100, 0, 12, None, None),
+            (1, "2030-03", 1, 0, 7, 0, -100, 107),
+            (1, "2030-04", 2, 0, 7, 24, None, None),
+            (2, "2030-01", 1, 3, 0, 0, -3, 0),
+        ],
+    )
