@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.charts import ACCOUNT_KEY
+from tallybook.operators.closing import carried_pivot, carryover_rows, close_months, closed_journal, unbooked_carryover
 from tallybook.operators.journal import POSTING_KEY, first_per_number, numbered_lines
 from tallybook.operators.rows import may_be_among, stack
 from tallybook.operators.statements import CLASS_TOTALS, MONTH_KEY, accumulate, with_results
 from tallybook.operators.updates import (
+    amendments,
+    closing_differences,
     earlier_than,
     latest_corrections,
     monthly_changes,
@@ -51,6 +54,44 @@ class StoredBooks:
         self.table.upsert(applied.where("action != 'unchanged'"), self.table.next_version())
         return applied.drop("subject")
 
+    def amend(self, lines: DataFrame) -> None:
+        """``correct`` and then ``merge``, in a single step. Lines that change nothing write nothing."""
+        changed = materialize(amendments(lines, self.read()))
+        if not changed.isEmpty():
+            self.table.upsert(changed, self.table.next_version())
+
+
+class ClosedBooks:
+    """Stored books together with their stored closed journal, which follows them version by version.
+
+    Each table changes in one step, the books first. So after a stop the closed journal is at worst that of
+    an earlier version, and the next call brings it up to date. Only the ledgers that changed are closed again.
+    """
+
+    def __init__(self, folder: Folder, opening_postings: DataFrame):
+        self.books = StoredBooks(folder / "books", opening_postings)
+        self.closed = StoredTable(folder / "closed", f"{POSTINGS.schema}, is_carryover boolean", POSTING_KEY)
+        if not self.closed.next_version():
+            self.closed.append(close_months(self.books.table.read(before=1)), version=0)
+
+    def reclose(self, lines: DataFrame) -> DataFrame:
+        """Apply corrections and late lines, and return what was inserted, updated or deleted in the closed journal."""
+        self.books.amend(lines)
+        pending = range(self.closed.next_version(), self.books.table.next_version())
+        changes = materialize(self._changes(self.books.table.written_in(*pending).select(*POSTING_KEY)))
+        if pending:
+            self.closed.upsert(changes, pending[-1], remove_if=F.col("action") == "deleted")
+        return changes.where("action != 'renamed'").drop("subject")
+
+    def _changes(self, amended: DataFrame) -> DataFrame:
+        """Only the amended numbers and their ledgers' carryover rows can differ, so no other row is compared."""
+        ledgers = amended.select("ledger_id")
+        books, closed = self.books.table.read(matching=ledgers), self.closed.read(matching=ledgers)
+        carried = unbooked_carryover(carryover_rows(materialize(carried_pivot(books))), books)
+        new = closed_journal(books.join(amended, POSTING_KEY, "semi"), carried)
+        old = stack(closed.where("NOT is_carryover").join(amended, POSTING_KEY, "semi"), closed.where("is_carryover"))
+        return closing_differences(new, old)
+
 
 class StoredSheet:
     """The running class totals of fixed postings plus all the lines that were folded in since.

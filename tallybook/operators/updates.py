@@ -7,6 +7,7 @@ from tallybook.functions.money import or_zero
 from tallybook.operators.journal import POSTING_COLUMNS, POSTING_KEY, numbered_lines
 from tallybook.operators.rows import keep_last, stack
 from tallybook.operators.statements import CLASS_TOTALS, MONTH_KEY, class_sums, with_month
+from tallybook.workspace import materialize
 
 _VALUES = [name for name in POSTING_COLUMNS if name not in POSTING_KEY]
 
@@ -49,8 +50,7 @@ def with_actions(corrections: DataFrame, books: DataFrame) -> DataFrame:
         corrections.join(booked, POSTING_KEY, "left")
         .withColumn("action", action)
         .selectExpr(
-            *POSTING_COLUMNS,
-            "line_id",
+            *corrections.columns,
             "action",
             "old.amount AS old_amount",
             "old.subject_code AS old_code",
@@ -59,6 +59,42 @@ def with_actions(corrections: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
+def amendments(lines: DataFrame, books: DataFrame) -> DataFrame:
+    """The rows that correcting the books and then merging the lines would replace or insert.
+
+    One pass settles each number: its latest correction if it has any, and else its earliest line.
+    """
+    numbered = numbered_lines(lines).selectExpr(*POSTING_COLUMNS, "line_id", "given_no IS NOT NULL AS is_correction")
+    settled = keep_last(numbered, POSTING_KEY, ["is_correction", F.expr("if(is_correction, line_id, ~line_id)")])
+    applied = with_actions(materialize(settled), books)
+    return applied.where("action = 'inserted' OR action = 'updated' AND is_correction")
+
+
+def closing_differences(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The rows in which two closed journals differ, each with its ``action`` and ``old_amount``.
+
+    A row is 'inserted', 'updated', or 'renamed' if only its account name changed. A 'deleted' one has its old values.
+    """
+    compared = [*_VALUES, "is_carryover"]
+
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*POSTING_KEY, F.struct(*compared).alias(side), F.col("subject").alias(f"{side}_subject"))
+
+    return (
+        packed(new, "new")
+        .join(packed(old, "old"), POSTING_KEY, "full")
+        .where("NOT (new <=> old AND new_subject <=> old_subject)")
+        .selectExpr(
+            *POSTING_KEY,
+            """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'
+                    WHEN new != old THEN 'updated' ELSE 'renamed' END AS action""",
+            *(f"coalesce(new, old).{name} AS {name}" for name in compared),
+            "old.amount AS old_amount",
+            "new_subject AS subject",
+        )
+    )
+
+
 def monthly_changes(added: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
     """By how much some postings change each month's ``posting_count`` and own class totals."""
     columns = ["ledger_id", "posting_date", "subject_code"]

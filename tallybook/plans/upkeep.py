@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.books import CondensedBooks, StoredBooks, StoredSheet
+from tallybook.books import ClosedBooks, CondensedBooks, StoredBooks, StoredSheet
 from tallybook.functions.money import or_zero, sum_credits, sum_debits
 from tallybook.operators.statements import latest_month, spell_months
 from tallybook.operators.validation import rejected_lines
@@ -34,6 +34,18 @@ def upsert_corrections(spark: SparkSession, data_dir: str, out_dir: str | None =
     return books.correct(JOURNAL_LINES.read(spark, data_dir))
 
 
+def reclose_books(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the stored closed journal up to date with corrections and late lines, and list every change."""
+    out = job_folder(spark, "reclose_books", out_dir)
+    lines = JOURNAL_LINES.read(spark, data_dir)
+    stored, _ = run_together(
+        spark,
+        lambda: ClosedBooks(out, POSTINGS.read(spark, data_dir)),
+        lambda: write_table(rejected_lines(lines), out / "quarantine"),
+    )
+    return stored.reclose(lines)
+
+
 def refresh_balance_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold new and back-dated lines into the stored sheet, and list the months that changed."""
     sheet = StoredSheet(job_folder(spark, "refresh_balance_sheet", out_dir) / "sheet", POSTINGS.read(spark, data_dir))

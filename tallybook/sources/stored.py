@@ -72,9 +72,9 @@ class StoredTable:
         """
         return self._merged(self._live_parts(before), matching).where("NOT _removed").select(*self.columns)
 
-    def written_in(self, version: int) -> DataFrame:
-        """The rows that one version inserted or replaced."""
-        parts = [part for part in self._parts() if part.version == version and part.kind != _SNAPSHOT]
+    def written_in(self, *versions: int) -> DataFrame:
+        """The rows that some versions inserted or replaced."""
+        parts = [part for part in self._parts() if part.version in versions and part.kind != _SNAPSHOT]
         return self._scan(parts).where("NOT _removed").select(*self.columns)
 
     def _merged(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
