@@ -41,7 +41,11 @@ class Kind(NamedTuple):
 _ASSIGNED = r"""["']?\x20*+[:=]\x20*+["']?"""
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)" + _ASSIGNED
 _SECRET_VALUE = r"[A-Za-z0-9+/_.=-]+"
-_ANY_PASSWORD = r"""[^\s"',;&]{4,}"""
+# A comma, semicolon or ampersand belongs to a password unless it ends it or another setting follows.
+_PASSWORD_REST = r"""(?:[^\s"',;&]++|[,;&](?=[^\s"'])(?![\w.-]{1,64}+[:=]))++"""
+_ANY_PASSWORD = r"""(?=[^\s"',;&]{4})""" + _PASSWORD_REST
+_LONG_START = r"[A-Za-z0-9+/_.=-]{12,4096}+(?![A-Za-z0-9+/_.=-])"
+_UP_TO_QUOTE = [rf"(?<={quote}){_LONG_START}[^{quote}\r\n]{{1,256}}+(?={quote})" for quote in "\"'"]
 _PASSPHRASE_NAME = r"(?i:pwd|pass(?:phrase)?|(?:secret|access|private)_?key)" + _ASSIGNED
 _USER_NAME = r"(?i:user(?:_?name|_?id)?|login|uid|(?:client|account|key)_?id)" + _ASSIGNED
 _HOST_NAME = r"(?i:host(?:name)?|server|endpoint)" + _ASSIGNED
@@ -50,11 +54,14 @@ _MIXED_CASE = r"(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])"
 _PORT = r"(?::[0-9]{1,5})?"
 _SIGNS = (":", "=")
 
-STRONG_KINDS = (
+BASE_KINDS = (
     Kind("assign", "secret", _SECRET_NAME, _SECRET_VALUE, _SIGNS, min_length=12),
     Kind("access", "identifier", "", r"AKIA[A-Z0-9]{14,}", ("AKIA",)),
     Kind("hex", "secret", "", r"[0-9a-f]{16,}"),
 )
+# An assigned secret may go on beyond the characters that keys are made of, and its end is as secret as its start.
+_WHOLE_VALUE = "|".join([*_UP_TO_QUOTE, _LONG_START + _PASSWORD_REST])
+STRONG_KINDS = (*BASE_KINDS, Kind("whole_value", "secret", _SECRET_NAME, _WHOLE_VALUE, _SIGNS))
 WEAK_KINDS = (
     Kind("short_secret", "secret", _SECRET_NAME + r"(?![A-Za-z0-9+/_.=-]{12})", _ANY_PASSWORD, _SIGNS),
     Kind("passphrase", "secret", _PASSPHRASE_NAME, _ANY_PASSWORD, _SIGNS),
@@ -79,6 +86,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     and ``partner``: the start of the nearest complementary part at most ``reach`` characters away, the earlier
     of two equally near, or null. Texts are scanned whole, and a null one is empty. Rows with null or repeated ids
     each get the spans of their own text. A column named ``spans`` is replaced and all others are kept.
+    An empty table gives no rows.
     """
     parts = materialize(_parts(docs))
     span = F.struct("kind", "start", "end", "role", "is_strong", "partner").alias("span")

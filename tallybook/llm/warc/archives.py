@@ -10,6 +10,7 @@ from tallybook.llm.lookups import stored_lookup
 from tallybook.llm.tasks import readable
 from tallybook.llm.warc.source import WarcDataSource
 from tallybook.operators.rows import join_lookup, stack
+from tallybook.sources.folders import Folder
 from tallybook.workspace import materialize, ship_package
 
 MIN_REVISIT_BYTES = 100
@@ -37,7 +38,8 @@ def read_warc(
     The module ``source`` lists the columns and options. The result is safe to filter further in several ways.
     """
     register_warc(spark)
-    records = spark.read.format("warc").options(headers=",".join(headers), **options).load(path).where(where)
+    reader = spark.read.format("warc").options(headers=",".join(headers), **options)
+    records = reader.load(Folder(spark, path).arrow_uri()).where(where)
     # Later filters cannot pass this one, so all scans of this load are planned with the same predicates.
     return records.where(F.spark_partition_id() >= 0)
 
@@ -85,7 +87,7 @@ def archive_pages(
     join_lookup(records, originals, ["digest"]).select(
         F.map_from_arrays(F.lit(list(headers)), F.array(*headers.values())).alias("headers"),
         F.when(is_revisit, http_head).otherwise(F.concat(http_head, "payload")).alias("block"),
-    ).write.format("warc").options(**options).mode("append").save(path)
+    ).write.format("warc").options(**options).mode("append").save(Folder(pages.sparkSession, path).arrow_uri())
 
 
 def page_inventory(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,5 @@
 """The ``warc`` data source. Files are reached through PyArrow, so paths may be local, HDFS, S3 or GCS.
+Here a path without a scheme is local. ``read_warc`` and ``archive_pages`` resolve one as Spark does.
 
 Reading takes these options:
 
@@ -26,6 +27,7 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import TaskContext
 from pyspark.sql import datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -155,10 +157,10 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         files, root = FileSystem.from_uri(self._location)
         rows = chain.from_iterable(zip(batch["headers"].to_pylist(), batch["block"].to_pylist()) for batch in batches)
         records = (self._pack(record_bytes(headers or [], block or b"")) for headers, block in rows)
-        written = Files([])
+        written, task = Files([]), TaskContext.get().partitionId()
         for run in _runs(records, len, self._file_bytes):
             files.create_dir(root)
-            written.paths.append(f"{root}/_part-{uuid.uuid4().hex}{self._suffix}")
+            written.paths.append(f"{root}/_part-{task:05d}-{uuid.uuid4().hex}{self._suffix}")
             with files.open_output_stream(written.paths[-1], compression=None, buffer_size=1 << 20) as file:
                 file.writelines(run)
         return written
@@ -169,6 +171,13 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         for path in chain.from_iterable(message.paths for message in messages):
             files.move(path, f"{root}/{path.rpartition('/_')[2]}")
 
+    def abort(self, messages: list[Files | None]) -> None:
+        """Remove the hidden files that this job's finished tasks made."""
+        files, _ = FileSystem.from_uri(self._location)
+        for made in files.get_file_info([path for message in messages if message for path in message.paths]):
+            if made.is_file:
+                files.delete_file(made.path)
+
 
 def _header_columns(options: dict[str, str]) -> dict[str, str]:
     """The lower-case header behind each column."""

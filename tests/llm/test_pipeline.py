@@ -19,7 +19,7 @@ PLANTED = {
     200: GOOD[1],
     201: f"{GOOD[2]} and a new end",
     202: f"{prose(202)} {ITEM} {prose(203)}",
-    204: f"{prose(204, 300)} token=Made-Up-Example-Value {prose(205)}",
+    204: f"{prose(204, 300)} token=Made-Up-Example-Value!x9$Qz {prose(205)}",
     206: None,
     207: VERY_LONG,
 }
@@ -46,7 +46,7 @@ def test_every_stage_takes_effect_also_without_broadcasts(spark, data_dir, confi
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     library = sentencepiece.SentencePieceProcessor(model_file=str(vocabulary_path(jobs.PIECE_MODEL)))
     kept = [(row.doc_id, library.decode(row.ids)) for row in corpus_pipeline.run(spark, data_dir).collect()]
-    redacted = PLANTED[204].replace("Made-Up-Example-Value", "[REDACTED]")
+    redacted = PLANTED[204].replace("Made-Up-Example-Value!x9$Qz", "[REDACTED]")
     assert sorted(kept) == [*GOOD.items(), (204, redacted), (207, VERY_LONG)]
 
 

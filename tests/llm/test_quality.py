@@ -1,4 +1,7 @@
+import math
+
 import pytest
+import zstandard
 
 from tallybook.llm import jobs
 from tallybook.llm.quality import classify_quality, fit_quality_model
@@ -28,6 +31,25 @@ def test_held_out_accuracy_on_the_stored_documents(spark, large_dir):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored.values())
 
 
+def test_scores_equal_a_plain_recomputation(spark, model):
+    def score(text):
+        data = text.encode()
+        count = len(data) // 4096 + 1
+        parts = [data[len(data) * n // count : len(data) * (n + 1) // count] for n in range(count)]
+
+        def size(dictionary):
+            options = {"level": 3, "dict_data": zstandard.ZstdCompressionDict(dictionary), "write_dict_id": False}
+            return sum(len(zstandard.ZstdCompressor(**options).compress(part)) for part in parts) / count
+
+        length = len(data) / count
+        saved = (size(model.dictionaries.bad) - size(model.dictionaries.good)) / (length + 256)
+        measures = saved, size(b"") / (length + 32), math.log(length + 32)
+        return 1 / (1 + math.exp(-model.calibration.intercept - model.calibration.weights @ measures))
+
+    texts = [f"{prose(seed, 30 * seed)} é {junk(seed, 200)}" for seed in range(1, 60)]
+    assert column(classify_quality(documents(spark, texts), model), "score") == pytest.approx(list(map(score, texts)))
+
+
 def test_whole_texts_are_judged(spark, model):
     texts = [prose(500), junk(501), VERY_LONG, f"{prose(502, 2000)} {junk(503, 60_000)}"]
     assert column(classify_quality(documents(spark, texts), model), "predicted") == [1, 0, 1, 0]

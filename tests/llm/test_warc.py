@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallybook.llm import jobs, sql
 from tallybook.llm.warc.archives import archive_pages, page_inventory, read_warc
 from tallybook.llm.warc.records import DamagedArchiveError, gzip_member, read_records, record_bytes
-from tallybook.llm.warc.source import WarcDataSource
+from tallybook.llm.warc.source import Files, WarcDataSource, WarcWriter
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, VERY_LONG, assert_matches_sql, stored, with_clashes, write_corpus
@@ -77,6 +77,21 @@ def test_odd_ids_and_urls_in_many_plain_files(spark, tmp_path):
     assert_same_rows(page_inventory(spark, str(tmp_path)), expected + [(5, *payload, "response", None, None)] * 2)
 
 
+def test_a_rerun_into_the_same_folder_lists_no_page_twice(spark, tmp_path):
+    for pages in (3, 2):
+        data_dir = write_corpus(tmp_path / f"tables{pages}", pages=[(page, "u", "html") for page in range(pages)])
+        listed = jobs.warc_round_trip(spark, data_dir, f"{tmp_path}/my archives%20#1")
+        assert sorted(row.page_id for row in listed.collect()) == list(range(pages))
+
+
+def test_a_failed_write_removes_its_own_files_and_no_others(spark, tmp_path):
+    (tmp_path / "earlier.warc").write_bytes(ARCHIVES["plain.warc"])
+    (tmp_path / "_part-00000-own.warc").write_bytes(b"")
+    finished = Files([f"{tmp_path}/_part-00000-own.warc", f"{tmp_path}/_part-00000-renamed.warc"])
+    WarcWriter({"path": str(tmp_path)}).abort([finished, None])
+    assert [path.name for path in tmp_path.iterdir()] == ["earlier.warc"]
+
+
 @pytest.mark.parametrize("name", ARCHIVES)
 @pytest.mark.parametrize("wanted", [(), (0, 2, 4), (1, 3), range(5)])
 def test_any_blocks_can_be_read_or_skipped(name, wanted):
