@@ -5,167 +5,171 @@ index cuts the vectors, in id order, into blocks. Each block keeps its vectors a
 highest and lowest value of every term. From those a query gets a bound on its score in each block. It scores the
 blocks from the highest bound down, and stops at the first whose bound is below its k-th best score.
 
-Blocks are dealt into shards and queries into batches, both of bounded size. A task searches one shard for one
-batch and returns at most k rows per query. The more alike neighbouring vectors are, the more blocks are skipped.
+Runs of blocks form shards, which have such bounds too. A query goes first to its most promising shard, and
+then only to those that can reach the k-th score found there. So the more alike neighbouring vectors are, the less is
+shuffled and scored. A task searches one shard for one batch of queries, both of bounded size.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallybook.workspace import materialize_observing, ship_package
+from tallybook.llm.vector_blocks import HITS, NO_SCORE, TOO_HIGH, TOO_LOW, Bounds, Shard, as_matrix
+from tallybook.llm.words import offsets_of
+from tallybook.operators.rows import join_lookup, keep_last
+from tallybook.workspace import materialize, materialize_observing, ship_package
 
 BLOCK_VECTORS = 16
-SHARD_VALUES = 1 << 21
+SHARD_VALUES = 1 << 20
 BATCH_QUERIES = 4096
+PAGE_SHARDS = 1024
 _QUERIES_AT_ONCE = 256
-_NO_SCORE = np.iinfo(np.int64).min + 1
 
-_INDEX_SCHEMA = "ids array<bigint>, forward array<array<bigint>>, maxima array<bigint>, minima array<bigint>"
+_VECTOR = pa.list_(pa.float64())
+_QUERY = {"vec_id": pa.int64(), "vector": _VECTOR, "floor": pa.int64()}
+_ROUTE = pa.schema(_QUERY | {"shards": pa.list_(pa.int64()), "promise": pa.float64()})
+_EXTREMES = "maxima array<double>, minima array<double>"
 
 
 def quantize(embedding: Column | str, scale: int = 1024) -> Column:
-    """``floor(scale * x)`` of each component.
-
-    It is null for a null vector, for one with a null or non-finite component, and for one so large that its
-    product with itself does not fit 63 bits. The inner products of all others fit a bigint.
-    """
+    """``floor(scale * x)`` of each component, as a double, which holds it exactly however large it is."""
     scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-    return F.when(square < 2.0**63, F.transform(scaled, lambda x: F.floor(x)))
+    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x))
 
 
-def build_block_index(vectors: DataFrame, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
-    """One row per block of neighbouring ids: ``ids``, their vectors as ``forward``, ``maxima`` and ``minima``."""
+def build_block_index(
+    vectors: DataFrame, block_vectors: int = BLOCK_VECTORS, shard_values: int = SHARD_VALUES
+) -> DataFrame:
+    """One row per block of neighbouring ids: ``ids``, their vectors as ``forward``, maxima, minima and ``shard``."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = 0
         for batch in batches:
             offsets = np.append(np.arange(0, len(batch), block_vectors), len(batch))
-            values = _matrix(batch["vector"])
+            values = as_matrix(batch["vector"])
             extremes = (list(extreme.reduceat(values, offsets[:-1])) for extreme in (np.maximum, np.minimum))
+            places = filled + offsets * (values.shape[1] + 1)
+            filled = places[-1]
             yield pa.record_batch(
                 [
                     *(pa.ListArray.from_arrays(offsets, batch[name]) for name in ("vec_id", "vector")),
-                    *(pa.array(rows, pa.list_(pa.int64())) for rows in extremes),
+                    *(pa.array(rows, _VECTOR) for rows in extremes),
+                    places[:-1] // shard_values,
                 ],
-                ["ids", "forward", "maxima", "minima"],
+                ["ids", "forward", "maxima", "minima", "shard"],
             )
 
     ship_package()
-    return _one_per_id(vectors).orderBy("vec_id").mapInArrow(blocks, _INDEX_SCHEMA)
+    schema = f"ids array<bigint>, forward array<array<double>>, {_EXTREMES}, shard bigint"
+    index = _one_per_id(vectors).orderBy("vec_id").mapInArrow(blocks, schema)
+    return index.withColumn("shard", F.expr("shiftleft(bigint(spark_partition_id()), 32) + shard"))
 
 
 def top_k_search(index: DataFrame, queries: DataFrame, k: int = 10, batch_queries: int = BATCH_QUERIES) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if there are fewer: query_id, rank, vec_id and score.
 
-    Both the indexed vectors and the queries are rows of ``vec_id`` and an integer ``vector``; other columns are
-    ignored. Ties go to the smaller id, and a query never finds its own id. Rows with a null id or vector take no
-    part. Rows that repeat an id count once, with their greatest vector. A shorter vector is filled up with
-    zeros. If either side is empty, so is the result.
+    Both the indexed vectors and the queries are rows of ``vec_id`` and a ``vector`` of whole numbers, which are read
+    as doubles; other columns are ignored. Scores are exact at any size, and it is an error only if one of the top
+    k does not fit a bigint. Ties go to the smaller id, and a query never finds its own id. Rows with a null id, a
+    null vector or a null or non-finite component take no part. Rows that repeat an id count once, with their
+    greatest vector. A shorter vector is filled up with zeros. If either side is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    index, indexed = materialize_observing(index, values=F.sum(F.size("ids") * (F.size("maxima") + 1)))
-    queries, asked = materialize_observing(_one_per_id(queries), queries=F.count("*"))
-    cores = index.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, math.ceil((indexed["values"] or 0) / SHARD_VALUES))
-    batches = max(1, math.ceil(asked["queries"] / batch_queries))
-
-    tile = ["shard", "batch"]
-    dealt_blocks = index.withColumn("shard", _one_of(F.col("ids")[0], shards)).withColumn("batch", _each_of(batches))
-    dealt_queries = queries.withColumn("batch", _one_of("vec_id", batches)).withColumn("shard", _each_of(shards))
     ship_package()
+    index = materialize(index)
+    outlines = index.drop("ids", "forward").groupBy("shard").applyInArrow(_outline, f"shard bigint, {_EXTREMES}")
+    outlines, shards = materialize_observing(outlines, n=F.count("*"))
+    queries, asked = materialize_observing(_one_per_id(queries), n=F.count("*"))
+    pages, batches = (max(1, math.ceil(count)) for count in (shards["n"] / PAGE_SHARDS, asked["n"] / batch_queries))
+
+    def route(asking: DataFrame, only_best: bool) -> DataFrame:
+        paged = outlines.withColumn("page", _one_of("shard", pages)).withColumn("batch", _each_of(batches))
+        dealt = asking.withColumn("batch", _one_of("vec_id", batches)).withColumn("page", _each_of(pages))
+        return _in_tiles(paged, dealt, ["page", "batch"], partial(_route_tile, only_best), _ROUTE)
+
+    first = route(queries.withColumn("floor", F.lit(NO_SCORE)), only_best=True)
+    first = materialize(keep_last(first, ["vec_id"], ["promise", "shards"]))
+    found = materialize(_visit(index, first, k, batch_queries))
+    kth = F.when(F.count("*") == k, F.min("score")).alias("kth")
+    raised = first.join(found.groupBy(F.col("query_id").alias("vec_id")).agg(kth), "vec_id", "left")
+    further = route(raised.withColumn("floor", F.coalesce("kth", "floor")), only_best=False)
+
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    overflow = F.raise_error(F.format_string("the score of %d for query %d overflows a bigint", "vec_id", "query_id"))
     return (
-        dealt_blocks.groupBy(*tile)
-        .cogroup(dealt_queries.groupBy(*tile))
-        .applyInArrow(lambda blocks, asking: _search_tile(blocks, asking, k), "query_id long, vec_id long, score long")
+        found.union(_visit(index, materialize(further.where("size(shards) > 0")), k, batch_queries))
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
+        .withColumn("score", F.when(F.col("score").isin(TOO_LOW, TOO_HIGH), overflow).otherwise(F.col("score")))
     )
 
 
-class Shard:
-    """Rows of the index as arrays. ``blocks_scored`` counts the blocks that queries had to open."""
-
-    def __init__(self, blocks: pa.Table):
-        ids, forward, maxima, minima = (
-            blocks[name].combine_chunks() for name in ("ids", "forward", "maxima", "minima")
-        )
-        self._ids = _matrix(ids)
-        self._is_filled = np.arange(self._ids.shape[1]) < ids.value_lengths().to_numpy()[:, None]
-        self._maxima, self._minima = _matrix(maxima).T.astype(float), _matrix(minima).T.astype(float)
-        self.width = len(self._maxima)
-        self._forward = np.zeros((*self._ids.shape, self.width), np.int64)
-        self._forward[self._is_filled] = _matrix(forward.flatten())
-        self.blocks_scored = 0
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
-        """All queries advance together, each through its own order of blocks."""
-        bounds = self._bounds(queries)
-        scores, ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
-        active = np.arange(len(queries))
-        for next_blocks in np.argsort(-bounds, axis=1).T:
-            # An equal bound still has to be opened: it may hold a tie with a smaller id.
-            active = active[bounds[active, next_blocks[active]] >= scores[active, -1]]
-            if not len(active):
-                break
-            blocks = next_blocks[active]
-            self.blocks_scored += len(blocks)
-            found = np.einsum("qvt,qt->qv", self._forward[blocks], queries[active])
-            found[~self._is_filled[blocks] | (self._ids[blocks] == query_ids[active, None])] = _NO_SCORE
-
-            improves = found.max(axis=1) >= scores[active, -1]
-            rows = active[improves]
-            pooled_scores = np.hstack([scores[rows], found[improves]])
-            pooled_ids = np.hstack([ids[rows], self._ids[blocks[improves]]])
-            best = np.lexsort((pooled_ids, -pooled_scores), axis=1)[:, :k]
-            scores[rows], ids[rows] = (np.take_along_axis(pooled, best, 1) for pooled in (pooled_scores, pooled_ids))
-        rows, places = np.nonzero(scores != _NO_SCORE)
-        return pa.table({"query_id": query_ids[rows], "vec_id": ids[rows, places], "score": scores[rows, places]})
-
-    def _bounds(self, queries: np.ndarray) -> np.ndarray:
-        """A negative weight gains most from a term's minimum. The margin covers the rounding of very large sums."""
-        weights = queries.astype(float)
-        largest = np.maximum(self._maxima, -self._minima).max(axis=1)
-        margins = 1e-9 * np.abs(weights) @ largest
-        return np.maximum(weights, 0) @ self._maxima + np.minimum(weights, 0) @ self._minima + margins[:, None]
-
-
-def _search_tile(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    if not len(blocks) or not len(queries):
-        return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.empty(0, np.int64)))
-    shard = Shard(blocks)
-    return pa.concat_tables(
-        shard.search(part["vec_id"].to_numpy(), _matrix(part["vector"], shard.width)[:, : shard.width], k)
-        for part in queries.to_batches(_QUERIES_AT_ONCE)
-    )
+def _visit(index: DataFrame, routes: DataFrame, k: int, batch_queries: int) -> DataFrame:
+    """Send each query to its ``shards``. A shard is sent once per batch of its own visitors, so an idle one stays."""
+    visits = routes.select(*_QUERY, F.explode("shards").alias("shard"))
+    demand = visits.groupBy("shard").agg(F.ceil(F.count("*") / batch_queries).cast("int").alias("batches"))
+    batches = F.col("batches")
+    blocks = join_lookup(index, demand, ["shard"], "inner").withColumn("batch", _each_of(batches))
+    visitors = join_lookup(visits, demand, ["shard"], "inner").withColumn("batch", _one_of("vec_id", batches))
+    return _in_tiles(blocks, visitors, ["shard", "batch"], partial(_search_tile, k), HITS)
+
+
+def _in_tiles(searched: DataFrame, queries: DataFrame, tile: list[str], work: Callable, schema: pa.Schema) -> DataFrame:
+    """The number of tasks is fixed, because adaptive execution cannot see that work is the product of two sides."""
 
+    def apply(one: pa.Table, other: pa.Table) -> pa.Table:
+        return pa.concat_tables(work(one, other)) if len(one) and len(other) else schema.empty_table()
 
-def _matrix(lists: pa.ListArray, min_width: int = 0) -> np.ndarray:
-    """The lists as rows, filled up with zeros."""
-    lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=min_width)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
-    return matrix
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile) for side in (searched, queries))
+    return left.cogroup(right).applyInArrow(apply, from_arrow_schema(schema))
+
+
+def _outline(blocks: pa.Table) -> pa.Table:
+    maxima, minima = (as_matrix(blocks[name].combine_chunks()) for name in ("maxima", "minima"))
+    return pa.table({"shard": blocks["shard"][:1], "maxima": [maxima.max(axis=0)], "minima": [minima.min(axis=0)]})
+
+
+def _route_tile(only_best: bool, outlines: pa.Table, queries: pa.Table) -> Iterator[pa.Table]:
+    """Each query's most promising shard, or else all whose bounds reach its floor and are not its first."""
+    shards, bounds = outlines["shard"].to_numpy(), Bounds(outlines)
+    for part in queries.to_batches(_QUERIES_AT_ONCE):
+        vectors = as_matrix(part["vector"], bounds.width)
+        promise = bounds.midpoints(vectors)
+        if only_best:
+            wanted = shards == shards[promise.argmax(axis=1), None]
+        else:
+            wanted = (bounds(vectors) >= part["floor"].to_numpy()[:, None]) & (shards != as_matrix(part["shards"]))
+        chosen = pa.ListArray.from_arrays(offsets_of(wanted.sum(axis=1)), shards[np.nonzero(wanted)[1]])
+        yield pa.table([*map(part.column, _QUERY), chosen, promise.max(axis=1)], schema=_ROUTE)
+
+
+def _search_tile(k: int, blocks: pa.Table, queries: pa.Table) -> Iterator[pa.Table]:
+    shard = Shard(blocks)
+    for part in queries.to_batches(_QUERIES_AT_ONCE):
+        vectors = as_matrix(part["vector"], shard.width)
+        yield shard.search(part["vec_id"].to_numpy(), vectors, k, part["floor"].to_numpy())
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     return (
-        vectors.where("vec_id IS NOT NULL")
-        .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.max("vector").cast("array<bigint>").alias("vector"))
-        .where("vector IS NOT NULL")
+        vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<double>) AS vector")
+        .where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: F.abs(x) < math.inf))
+        .groupBy("vec_id")
+        .agg(F.max("vector").alias("vector"))
     )
 
 
-def _one_of(key: Column | str, count: int) -> Column:
+def _one_of(key: str, count: Column | int) -> Column:
     return F.pmod(F.xxhash64(key), count).cast("int")
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _each_of(count: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))

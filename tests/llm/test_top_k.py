@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from tallybook.llm import jobs, sql
-from tallybook.llm.top_k import Shard, build_block_index, top_k_search
+from tallybook.llm import jobs, sql, top_k
+from tallybook.llm.top_k import build_block_index, top_k_search
+from tallybook.llm.vector_blocks import Shard
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import assert_matches_sql, with_clashes, write_corpus
@@ -23,11 +25,12 @@ def test_the_stored_vectors_match_sql(spark, large_dir):
 
 
 @pytest.mark.parametrize("reach", [1, 10**9])
-def test_many_ties_and_huge_scores_over_several_batches(spark, reach):
+def test_many_ties_and_huge_scores_over_several_batches(spark, reach, monkeypatch):
+    monkeypatch.setattr(top_k, "PAGE_SHARDS", 8)
     values = np.random.default_rng(1).integers(-reach, reach + 1, (300, 4))
     values[100:200] = values[0]
     vectors = with_clashes(frame(spark, SCHEMA, enumerate(values.tolist())), "score", "rank", "shard", "batch")
-    found = top_k_search(build_block_index(vectors, 3), vectors.where("vec_id % 9 = 0"), 7, batch_queries=10)
+    found = top_k_search(build_block_index(vectors, 3, 40), vectors.where("vec_id % 9 = 0"), 7, batch_queries=10)
     assert_same_rows(found, brute_force(values, range(0, 300, 9), 7))
 
 
@@ -42,6 +45,32 @@ def test_most_blocks_stay_closed_when_neighbours_are_alike(spark):
     assert shard.blocks_scored < len(queries) * len(index) / 10
 
 
+def test_most_queries_and_shards_never_meet_when_neighbours_are_alike(spark, monkeypatch):
+    draws = np.random.default_rng(3)
+    values = np.repeat(draws.integers(-500, 500, (60, 15)), 50, axis=0) + draws.integers(-20, 20, (60 * 50, 15))
+    vectors = frame(spark, SCHEMA, enumerate(values.tolist()))
+    index, visit, visits = build_block_index(vectors, shard_values=32 * 16), top_k._visit, []
+
+    def counting_visit(blocks, routes, *limits):
+        visits.extend(shard for route in routes.collect() for shard in route.shards)
+        return visit(blocks, routes, *limits)
+
+    monkeypatch.setattr(top_k, "_visit", counting_visit)
+    queries = range(0, len(values), 70)
+    assert_same_rows(top_k_search(index, vectors.where("vec_id % 70 = 0")), brute_force(values, queries, 10))
+    assert len(queries) < len(visits) < len(queries) * index.select("shard").distinct().count() / 10
+
+
+def test_vectors_of_any_size_take_part_unless_a_needed_score_overflows(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (1, [4e6, 0.0]), (2, [0.5, 1e300]), (3, [8e12, 0.0]), (100, [0.0, 0.0, 1e30, 1e30, 1.0])]
+    cancelling = (4, [0.0, 0.0, 1e30, -1e30, 0.25])
+    found = jobs.nearest_vectors(spark, write_corpus(tmp_path / "fit", embeddings=[*rows, cancelling]))
+    expected = [(0, 1, 3, 8 * 10**12 << 20), (0, 2, 1, 4 * 10**6 << 20), (0, 3, 2, 1 << 19), (100, 1, 4, 1 << 18)]
+    assert_same_rows(found.where("score != 0"), expected)
+    with pytest.raises(PySparkException, match="the score of 5 for query 0 overflows"):
+        jobs.nearest_vectors(spark, write_corpus(tmp_path / "unfit", embeddings=[*rows, (5, [1e30])])).collect()
+
+
 def test_odd_vectors(spark, tmp_path):
     rows = [
         (0, [1.0, 0.5]),
@@ -54,9 +83,9 @@ def test_odd_vectors(spark, tmp_path):
         (5, [1.0, None]),
         (6, [float("nan"), 1.0]),
         (7, [float("inf"), 1.0]),
-        (8, [1e30, 1.0]),
+        (8, [0.0, 0.0, 1e30]),
         (None, [5.0, 5.0]),
         (100, None),
     ]
     found = jobs.nearest_vectors(spark, write_corpus(tmp_path, embeddings=rows))
-    assert_same_rows(found, [(0, 1, 2, 2048 * 1024), (0, 2, 3, 0), (0, 3, 4, 0), (0, 4, 1, -1024)])
+    assert_same_rows(found, [(0, 1, 2, 2048 * 1024), (0, 2, 3, 0), (0, 3, 4, 0), (0, 4, 8, 0), (0, 5, 1, -1024)])
