@@ -3,6 +3,9 @@
 The channel says what each run of equal characters may stand for and at what cost, which makes a lattice of
 readings. A character language model of the corpus says how likely each reading is as a word. Viterbi decoding
 finds the reading with the lowest sum of both costs. All costs are negative natural logarithms.
+
+Any space may be read as nothing. Where it is kept, the model's context ends and the lattice falls apart. So tokens
+are first decoded alone, and then together around each space whose dropping could pay.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -47,6 +50,7 @@ LOOKALIKES = {"а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c",
 
 SUBSTITUTION_COST = 3.0
 DROPPED_SIGN_COST = 3.5
+DROPPED_SPACE_COST = 6.0
 UNDOUBLING_COST = 8.0
 # The costs of taking as written what clean text seldom holds.
 SPACE_BETWEEN_LETTERS_COST = 2.0
@@ -69,6 +73,7 @@ _SPACED_TRIPLE = re.compile(rf"(.)(?:{_GLUE}\1){{2,}}")
 _REPEAT = re.compile(r"(.)\1")
 _LATIN_LETTER = re.compile("[a-z]")
 _REMEMBERED_TOKENS = 1 << 19
+_END_OF_TEXT = "\n"
 
 
 @dataclass(frozen=True)
@@ -84,20 +89,57 @@ class CharacterModel:
 
 
 class Restorer:
-    """Decodes texts token by token. The model's context ends with each word, so that loses nothing."""
+    """Decodes texts, remembering the tokens that it has seen."""
 
     def __init__(self, model: CharacterModel):
         self._costs = model.costs
         self._restored: dict[str, str] = {}
 
-    def restore(self, text: str) -> str:
-        """The likeliest undisguised text, in lower case and with single spaces."""
-        text = " ".join(["", *unicodedata.normalize("NFKC", text).lower().split()])
-        tokens = _SPACED_OUT.sub(lambda run: " " + run[0][1:].replace(" ", _GLUE), text).split()
+    def restore(self, texts: list[str]) -> list[str]:
+        """The likeliest undisguised texts, in lower case and with single spaces."""
+        tokens = list(chain.from_iterable(map(_tokens, texts)))
+        words = self._restore_tokens(tokens)
+        edges = np.flatnonzero(np.diff(self._doubtful_spaces(words), prepend=False)).tolist()
+        stretches = [slice(first, last + 1) for first, last in zip(edges[::2], edges[1::2])]
+        for stretch, joined in zip(stretches, self._restore_tokens([" ".join(tokens[part]) for part in stretches])):
+            words[stretch] = [joined] + [""] * (stretch.stop - stretch.start - 1)
+        return [text.strip(" ") for text in " ".join(filter(None, words)).split(_END_OF_TEXT)[:-1]]
+
+    def _restore_tokens(self, tokens: list[str]) -> list[str]:
         known = self._restored
         if len(known) > _REMEMBERED_TOKENS:
             known.clear()
-        return " ".join([known.get(token) or known.setdefault(token, self._restore_token(token)) for token in tokens])
+        return [known.get(token) or known.setdefault(token, self._restore_token(token)) for token in tokens]
+
+    def _doubtful_spaces(self, words: list[str]) -> np.ndarray:
+        """Whether it pays to drop the space after each word, alone or in a row of up to three between Latin letters."""
+        symbols = _symbols(" " * _ORDER + " ".join(words) + " " * _ORDER)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        spaces = np.cumsum(lengths + 1) + _ORDER - 1
+        before = [symbols[spaces + step] for step in range(1 - _ORDER, 0)]
+        after = [symbols[spaces + step] for step in range(1, _ORDER)]
+        is_joinable = (np.minimum(before[-1], after[0]) > _GAP) & (np.maximum(before[-1], after[0]) < _DIGIT)
+        written, apart = self._read(0, before)[1][-1], self._read(0, after)[0]
+
+        is_doubtful, context, gains = np.zeros(len(words), bool), written, np.zeros(len(words), np.float32)
+        for earlier in range(_ORDER - 1):
+            joined, contexts = self._read(context, after)
+            gain = self._costs[context << _BITS] + apart - joined - DROPPED_SPACE_COST
+            gains = np.where(is_joinable, np.roll(gains, 1) + gain, -np.inf)
+            is_doubtful[np.flatnonzero(gains > 0)[:, None] - np.arange(earlier + 1)] = True
+            # After a short word, the context at the next space still holds letters from before this one.
+            carried = [np.roll(reached, 1) for reached in contexts]
+            context = np.select([lengths == size for size in range(1, _ORDER)], carried, written)
+        return is_doubtful
+
+    def _read(self, context: np.ndarray | int, steps: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The costs of reading some symbols at many places at once, and the contexts after each step."""
+        costs, contexts = 0, []
+        for symbols in steps:
+            ngrams = context << _BITS | symbols
+            costs, context = costs + self._costs[ngrams] * (ngrams > 0), (ngrams & _CONTEXT_MASK) * (symbols > 0)
+            contexts.append(context)
+        return costs, contexts
 
     def _restore_token(self, token: str) -> str:
         """Plain words have a single reading, and numbers and other scripts are left as they are."""
@@ -148,6 +190,8 @@ def _readings(character: str, length: int, inside_word: bool) -> tuple[tuple[str
     written = character * length
     if character == _GLUE:
         costs = {" ": SPACE_BETWEEN_LETTERS_COST, "": 0.0}
+    elif character == " ":
+        costs = {" ": 0.0, "": DROPPED_SPACE_COST}
     elif character.isalpha():
         costs = {written: TRIPLE_LETTER_COST} | _shortenings(character, length)
     elif character.isalnum():
@@ -175,12 +219,21 @@ def _symbol(character: str) -> int:
     return string.ascii_lowercase.find(bare) + 1 or _OTHER + ord(bare) % (_SYMBOLS - _OTHER)
 
 
-def _ngrams(texts: list[str]) -> np.ndarray:
-    points = code_points(" " * _ORDER + " ".join(texts) + " ")
+def _tokens(text: str) -> list[str]:
+    text = " ".join(["", *unicodedata.normalize("NFKC", text).lower().split()])
+    return [*_SPACED_OUT.sub(lambda run: " " + run[0][1:].replace(" ", _GLUE), text).split(), _END_OF_TEXT]
+
+
+def _symbols(text: str) -> np.ndarray:
+    points = code_points(text)
     table = np.bincount(points).astype(np.int32)
     present = np.flatnonzero(table)
     table[present] = [_symbol(chr(point)) for point in present.tolist()]
-    symbols = table.take(points)
+    return table.take(points)
+
+
+def _ngrams(texts: list[str]) -> np.ndarray:
+    symbols = _symbols(" " * _ORDER + " ".join(texts) + " ")
     ngrams = symbols[: 1 - _ORDER]
     for step in range(1, _ORDER):
         ngrams = ngrams << _BITS | symbols[step : step + len(ngrams)]

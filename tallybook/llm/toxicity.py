@@ -61,42 +61,39 @@ class ToxicityModel:
 
     def restore(self, text: Column | str) -> Column:
         """The whole text without its disguises, in lower case and with single spaces. Null gives an empty text."""
-        restorer = Restorer(self.characters)
-        return apply_to_texts(text, lambda texts: list(map(restorer.restore, texts)), pa.string())
+        return apply_to_texts(text, Restorer(self.characters).restore, pa.string())
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is toxic. Null and empty texts score as texts without any term do."""
         restorer, weights = Restorer(self.characters), _weights(self.chances)
 
         def scores(texts: list[str]) -> np.ndarray:
-            texts = [_spaced_words(restorer.restore(text)) for text in texts]
+            texts = list(map(_spaced_words, restorer.restore(texts)))
             evidence = [sum(weights[term] * n for term, n in self.lexicon.hits(words).items()) for words in texts]
             return self.calibration.probability(_measures(np.array(evidence), np.array([*map(len, texts)])))
 
         return apply_to_texts(text, scores, pa.float64())
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_terms: int = 4_000
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     The character model counts all documents. The lexicon is fitted on at most ``max_rows`` labelled ones, from
-    at most ``max_terms`` candidates. Null and contradictory labels are ignored and repeated texts count once.
-    Without labels every text scores one half.
+    all their terms that lean to toxic texts. Null and contradictory labels are ignored and repeated texts count
+    once. Without labels or documents every text scores one half.
     """
     characters = CharacterModel.fit(docs)
     restorer = Restorer(characters)
 
     def prepared(texts: list[str]) -> list[tuple]:
         families = [shingles[0] if len(shingles) else 0 for shingles in shingle_sets(texts, 5)]
-        return [(_spaced_words(restorer.restore(text)), family) for text, family in zip(texts, families)]
+        return list(zip(map(_spaced_words, restorer.restore(texts)), families))
 
     restored = apply_to_texts("text", prepared, pa.struct({"words": pa.string(), "family": pa.int64()}))
     sample = labelled_sample(docs, labels, "toxic", max_rows).withColumn("row", restored).select("label", "row.*")
     sample, counted = materialize_observing(sample, toxic=F.count_if("label"), clean=F.count_if(~F.col("label")))
     odds = counted["toxic"] / max(counted["clean"], 1)
-    candidates = Lexicon(_candidate_terms(sample, odds, max_terms))
+    candidates = Lexicon(_candidate_terms(sample, odds))
     examples = _Examples.collect(sample, candidates)
 
     evidence = np.zeros(len(examples.labels))
@@ -114,6 +111,7 @@ def classify_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float =
     """Every row with its ``score``, and ``predicted`` as 1 if that reaches the threshold and else 0.
 
     Only ``text`` is read, so repeated rows get equal scores. Columns of these two names are replaced.
+    An empty table gives no rows.
     """
     scored = docs.withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -124,8 +122,8 @@ def _spaced_words(text: str) -> str:
     return np.maximum(letters_and_digits().take(code_points(f" {text} ")), ord(" ")).tobytes().decode("utf-32-le")
 
 
-def _candidate_terms(sample: DataFrame, odds: float, max_terms: int) -> list[str]:
-    """The terms that lean most to toxic texts. Near copies, known by their min-hash, share one vote.
+def _candidate_terms(sample: DataFrame, odds: float) -> list[str]:
+    """The terms that lean to toxic texts. Near copies, known by their min-hash, share one vote.
 
     A stem must be in more toxic texts than any term that continues it. Otherwise "pathetic" would taint "path".
     """
@@ -136,16 +134,15 @@ def _candidate_terms(sample: DataFrame, odds: float, max_terms: int) -> list[str
 
     words = F.array_remove(F.array_distinct(F.split("words", " ")), "")
     votes = sample.groupBy("family").agg((1 / F.count("*")).cast("decimal(9,8)").alias("vote"))
-    ranked = (
+    leaning = (
         sample.join(F.broadcast(votes), "family")
         .withColumn("term", F.explode(F.array_distinct(F.flatten(F.transform(words, word_and_stems)))))
         .groupBy("term")
         .agg(F.expr("sum(if(label, vote, 0)) AS toxic"), F.expr("sum(if(label, 0, vote)) AS clean"))
         .where(F.col("toxic") > MIN_LIFT * odds * F.col("clean"))
-        .orderBy(F.expr("toxic * toxic / (toxic + clean)").desc(), F.desc("term"))
-        .limit(max_terms)
+        .select("term", "toxic")
     )
-    support = {row.term: row.toxic for row in ranked.collect()}
+    support = dict(sorted(leaning.collect()))
     stems = ((term[:letters], term) for term in support for letters in STEM_LETTERS if letters < len(term))
     idle = {stem for stem, term in stems if support.get(stem) == support[term]}
     return [" " + term for term in support if term not in idle]

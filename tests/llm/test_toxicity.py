@@ -1,5 +1,7 @@
 """The insults and their disguises here are made up for the tests."""
 
+import math
+import re
 import zlib
 from itertools import product
 
@@ -13,7 +15,7 @@ from tallybook.llm.toxicity import classify_toxicity, fit_toxicity_model
 from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, VERY_LONG, column, documents, prose, stored, with_clashes, write_corpus
 
-INSULTS = ["idiot", "stupid", "loser", "fool", "worthless"]
+INSULTS = ["idiot", "stupid", "loser", "fool", "worthless", "trash"]
 DISGUISES = {
     "1d10t": "idiot",
     "$tup!d": "stupid",
@@ -28,13 +30,17 @@ DISGUISES = {
     "idi\N{CYRILLIC SMALL LETTER O}t": "idiot",
     "los\N{ZERO WIDTH SPACE}er": "loser",
     "s t u p i d f o o l": "stupid fool",
+    "lo ser": "loser",
+    "tr as h": "trash",
+    "good l0 ser, good wor th less letter": "good loser, good worthless letter",
+    "s t u pid": "stupid",
 }
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     def text(seed):
-        remark = INSULTS[seed % 5] if seed % 4 == 0 else "good letter"
+        remark = INSULTS[seed // 4 % 6] if seed % 4 == 0 else "good letter"
         return f"{prose(seed, 5 + seed)} {remark} {prose(1000 + seed, 40)}"
 
     docs = documents(spark, [*map(text, range(400)), None, ""])
@@ -48,7 +54,9 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert column(restored, "restored") == [*DISGUISES.values(), *plain]
 
 
-@pytest.mark.parametrize("token", ["1d10t", "f00l", "l3tt3r", "g*od!", "a1!b.c", "ssstuu9"])
+@pytest.mark.parametrize(
+    "token", ["1d10t", "f00l", "l3tt3r", "g*od!", "a1!b.c", "ssstuu9", "l0 ser", "tr as h", "fool letter", "go od fo ol"]
+)
 def test_viterbi_finds_the_cheapest_of_all_readings(model, token):
     costs = model.characters.costs.reshape(32, 32, 32, 32)
 
@@ -60,7 +68,7 @@ def test_viterbi_finds_the_cheapest_of_all_readings(model, token):
         return total
 
     cheapest = min(product(*lattice(token)), key=cost)
-    assert Restorer(model.characters).restore(token) == "".join(step[0] for step in cheapest)
+    assert Restorer(model.characters).restore([token]) == ["".join(step[0] for step in cheapest)]
     assert np.allclose(np.exp(-costs).sum(axis=3), 1)
 
 
@@ -71,6 +79,19 @@ def test_disguised_insults_and_one_at_the_very_end_are_caught(spark, model):
     assert column(classify_toxicity(docs, model), "predicted") == [1] * len(toxic) + [0] * len(clean)
 
 
+def test_scores_equal_a_plain_recomputation(spark, model):
+    def score(restored):
+        words = re.sub(r"[\W_]", " ", f" {restored} ")
+        counts = (len(re.findall(f"(?={term})", words)) for term in model.lexicon.terms)
+        harmless = math.prod((1 - chance) ** count for chance, count in zip(model.chances, counts))
+        measures = 1 - harmless, math.log(1 - math.log(harmless)), math.sqrt(-math.log(harmless) / len(words))
+        return 1 / (1 + math.exp(-model.calibration.intercept - model.calibration.weights @ measures))
+
+    texts = [f"{prose(seed, 9 * seed)} {f'{word}, ' * (seed % 3)}" for seed, word in enumerate(DISGUISES)]
+    scored = classify_toxicity(documents(spark, texts), model).withColumn("restored", model.restore("text"))
+    assert column(scored, "score") == pytest.approx(list(map(score, column(scored, "restored"))))
+
+
 def test_harmless_words_that_start_like_an_insult_are_left_alone(spark, model):
     docs = documents(spark, [f"{prose(700)} {word} {prose(701)}" for word in ("idiom", "worth", "stupendous", "lose")])
     assert column(classify_toxicity(docs, model), "predicted") == [0, 0, 0, 0]
