@@ -1,4 +1,4 @@
-"""A small CART classifier that is applied as a CASE expression."""
+"""A small classification tree that is applied as a CASE expression."""
 
 from __future__ import annotations
 
@@ -21,24 +21,37 @@ Tree = Split | bool
 
 
 def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """Split greedily by Gini impurity. A tied or empty leaf says True."""
-    cuts = [(*cut, place) for place, values in enumerate(features.T) if (cut := _best_cut(values, labels, min_leaf))]
-    if not max_depth or not cuts or labels.all() or not labels.any():
-        return bool(2 * labels.sum() >= len(labels))
-    _, threshold, feature = min(cuts, key=lambda cut: cut[0])
-    is_low = features[:, feature] <= threshold
-    low, high = (grow_tree(features[side], labels[side], max_depth - 1, min_leaf) for side in (is_low, ~is_low))
-    return low if low == high else Split(feature, threshold, low, high)
-
-
-def grow_by_kind(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """A tree that first tells apart the few values of feature 0, so that what it learns of one stays with that one."""
-    kinds = np.unique(features[:, 0])
-    if len(kinds) <= 1:
-        return grow_tree(features, labels, max_depth, min_leaf)
-    is_first = features[:, 0] == kinds[0]
-    branches = (grow_by_kind(features[side], labels[side], max_depth, min_leaf) for side in (is_first, ~is_first))
-    return Split(0, float(kinds[:2].mean()), *branches)
+    """Split greedily, and keep a subtree only if it saves ``min_leaf`` errors per added leaf. Ties say True."""
+
+    def grow(rows: np.ndarray, depth: int) -> tuple[Tree, int]:
+        positives = int(labels[rows].sum())
+        leaf, errors = 2 * positives >= len(rows), min(positives, len(rows) - positives)
+        if depth == max_depth or errors < min_leaf or not (cut := best_cut(features[rows], labels[rows], min_leaf)):
+            return leaf, errors
+        is_low = features[rows, cut[0]] <= cut[1]
+        (low, low_cost), (high, high_cost) = grow(rows[is_low], depth + 1), grow(rows[~is_low], depth + 1)
+        cost = low_cost + high_cost + min_leaf
+        return (Split(*cut, low, high), cost) if cost <= errors else (leaf, errors)
+
+    return grow(np.arange(len(labels)), 0)[0]
+
+
+def best_cut(features: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
+    """The feature and threshold with the least impurity, which for each side is the geometric mean of its classes.
+
+    More than Gini's measure, this one favours a cut that settles one side for good, and so keeps the tree small.
+    """
+    cuts = []
+    for feature, values in enumerate(features.T):
+        order = np.argsort(values, kind="stable")
+        values, positives = values[order], np.cumsum(labels[order])
+        sizes = np.flatnonzero(np.diff(values)) + 1
+        if len(sizes := sizes[(sizes >= min_leaf) & (sizes <= len(values) - min_leaf)]):
+            low, high = positives[sizes - 1], positives[-1] - positives[sizes - 1]
+            impurities = np.sqrt(low * (sizes - low)) + np.sqrt(high * (len(values) - sizes - high))
+            size = sizes[impurities.argmin()]
+            cuts.append((impurities.min(), feature, float(values[size - 1] + values[size]) / 2))
+    return min(cuts)[1:] if cuts else None
 
 
 def decide(tree: Tree, features: Sequence[Column]) -> Column:
@@ -46,17 +59,3 @@ def decide(tree: Tree, features: Sequence[Column]) -> Column:
         return F.lit(tree)
     is_low = features[tree.feature] <= tree.threshold
     return F.when(is_low, decide(tree.at_most, features)).otherwise(decide(tree.above, features))
-
-
-def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float] | None:
-    """The lowest impurity that a threshold on the values can reach, and that threshold."""
-    order = np.argsort(values, kind="stable")
-    values, positives = values[order], np.cumsum(labels[order])
-    sizes = np.flatnonzero(np.diff(values)) + 1
-    sizes = sizes[(sizes >= min_leaf) & (sizes <= len(values) - min_leaf)]
-    if not len(sizes):
-        return None
-    low, high = positives[sizes - 1], positives[-1] - positives[sizes - 1]
-    impurities = low * (1 - low / sizes) + high * (1 - high / (len(values) - sizes))
-    size = sizes[impurities.argmin()]
-    return float(impurities.min()), float(values[size - 1] + values[size]) / 2

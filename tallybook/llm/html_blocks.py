@@ -2,56 +2,43 @@
 
 import re
 from collections import Counter
-from enum import IntEnum
-from functools import lru_cache
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
+from tallybook.llm.html_names import FURNITURE_TAGS, Content, Furniture, hints, is_advert
 from tallybook.llm.html_tokens import EndTag, StartTag, tokens
 
 
-class Region(IntEnum):
-    """What the markup around a block says about it."""
-
-    FURNITURE = 0
-    BESIDE_ARTICLE = 1
-    UNMARKED = 2
-    MAIN = 3
-    ARTICLE = 4
-
-
 class Block(NamedTuple):
     text: str
     words: int
     link_density: float
     heading_level: int
-    region: int
     # The unlinked words in the block's container, as a share of those in the page's fullest container.
-    # A block between fuller containers, such as a table within the article, counts like the lesser of them.
+    # Words that are plainly named as furniture count for no container.
     container_share: float
+    # The same, but a block between fuller containers, such as a table within the article, counts like the lesser.
+    enclosed_share: float
+    container_link_density: float
+    # -1 before the page's title, 2 for the title, 1 after it, and 0 if the page has none.
+    side_of_title: int
+    furniture: Furniture
+    content: Content
 
 
 # Elements by their part in a page. Any other element is inline.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_PROSE = _HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption caption address summary hr".split())
-_FURNITURE = set("nav aside header footer dialog menu".split())
-_CONTAINERS = _FURNITURE | set("html body main article section div center form fieldset details table tr td th".split())
+_PROSE = _HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption caption address summary hr header".split())
+_SECTIONS = set("html body main article section div center fieldset details table tr td th".split())
+_CONTAINERS = _SECTIONS | FURNITURE_TAGS - _PROSE
 _UNSHOWN = set("title script style noscript template svg iframe object canvas select textarea button label".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_SIBLING = set("a li dt dd td th tr".split())
 
-# Words in class names, ids and roles that mark page furniture, the article, or the column that holds it.
-_FURNITURE_NAME = re.compile(
-    r"\b(nav\w*|menu\w*|breadcrumbs?|pagination|masthead|header|footer|copyright|contentinfo|side ?bar|complementary"
-    r"|widgets?|related|share|sharing|social|newsletter|subscribe|signup|login|search|cookies?|consent|notice|alert\w*"
-    r"|banner|popup|modal|dialog|ads?|advert\w*|sponsor\w*|promo\w*|comments?|commentlist|repl(y|ies)|disqus)\b"
-)
-_ARTICLE_NAME = re.compile(r"(article|post|entry|story)( (body|content|text))?")
-_MAIN_NAME = re.compile(r"main|(main |page )?content")
-# Class names that describe a state or a topic of the element, not what it is.
-_MODIFIER = re.compile(r"\b(has|with|no|tag|category)\b")
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A name speaks for the article, or a wrapper around it, only if this share of the page's text is inside.
+_FAIR_SHARE = 0.25
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -68,27 +55,50 @@ def text_blocks(html: str) -> list[Block]:
     return reader.blocks()
 
 
+@dataclass
+class _Mark:
+    """An element that is named as furniture, with what it turns out to hold."""
+
+    outer: "_Mark | None"
+    furniture: Furniture
+    # Forms and elements with mixed names often wrap a whole page.
+    may_wrap: bool = False
+    holds_opening: bool = False
+    words: int = 0
+
+
 class _Element(NamedTuple):
     """An open element, with what its content inherits."""
 
-    tag: str = ""
-    region: Region = Region.UNMARKED
-    # The region that the content returns to if this furniture turns out to wrap the article or its title.
-    wrapped_region: Region | None = None
+    tag: str
+    mark: _Mark
+    content: Content = Content.UNMARKED
     container: int = 0
+    blocks_before: int = 0
     is_shown: bool = True
     is_link: bool = False
+    is_inset: bool = False
+
+
+class _Found(NamedTuple):
+    text: str
+    words: int
+    unlinked: int
+    heading_level: int
+    container: int
+    element: _Element
 
 
 class _BlockReader:
     """Tolerates unclosed and stray tags, and takes constant time per tag at any depth."""
 
     def __init__(self):
-        self._open = [_Element()]
+        self._marks = [_Mark(None, Furniture.NO)]
+        self._open = [_Element("", self._marks[0])]
         self._open_tags: Counter[str] = Counter()
         self._containers = 0
         self._pieces: list[tuple[str, _Element]] = []
-        self._found: list[tuple[str, int, int, int, _Element]] = []
+        self._found: list[_Found] = []
         self._after_line_break = False
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
@@ -108,7 +118,9 @@ class _BlockReader:
 
     def end(self, tag: str) -> None:
         if tag in _PROSE or tag in _CONTAINERS:
-            self._end_block()
+            # A container around a single bare text is in effect a paragraph of the next one out.
+            is_bare = self._open[-1].tag == tag and self._open[-1].blocks_before == len(self._found)
+            self._end_block(self._open[-2] if is_bare else None)
         self._close(tag)
 
     def add_text(self, text: str) -> None:
@@ -119,50 +131,82 @@ class _BlockReader:
 
     def blocks(self) -> list[Block]:
         self._end_block()
-        by_container, by_region = Counter(), Counter()
-        for _, words, linked, _, element in self._found:
-            if element.region != Region.FURNITURE:
-                by_container[element.container] += words - linked
-                by_region[element.region] += words - linked
+        title = self._title()
+        self._settle_marks(title)
+        by_container, with_links, by_content = Counter(), Counter(), Counter()
+        for block in self._found:
+            if block.element.mark.furniture < Furniture.WHOLLY:
+                with_links[block.container] += block.words
+                by_container[block.container] += block.unlinked
+                by_content[block.element.content] += block.unlinked
+        named = max((kind for kind, words in by_content.items() if words > _FAIR_SHARE * by_content.total()), default=0)
         fullest = max([1, *by_container.values()])
-        # Markup names the article only if a fair part of the page's text is inside it.
-        named = max((region for region, words in by_region.items() if 5 * words >= by_region.total() > 0), default=0)
-        sizes = [by_container[element.container] for *_, element in self._found]
-        surrounding = map(min, accumulate(sizes, max), reversed(list(accumulate(reversed(sizes), max))))
+        shares = [by_container[block.container] / fullest for block in self._found]
+        enclosed = list(map(min, accumulate(shares, max), reversed(list(accumulate(reversed(shares), max)))))
         return [
             Block(
                 text,
                 words,
-                linked / words,
+                1 - unlinked / words,
                 heading_level,
-                Region.BESIDE_ARTICLE if Region.FURNITURE < element.region < named else element.region,
-                size / fullest,
+                shares[place],
+                enclosed[place],
+                1 - by_container[container] / max(with_links[container], 1),
+                0 if title is None else -1 if place < title else 1 + (place == title),
+                Furniture.NO if place == title else element.mark.furniture,
+                Content.BESIDE if element.content < named else element.content,
             )
-            for (text, words, linked, heading_level, element), size in zip(self._found, surrounding)
+            for place, (text, words, unlinked, heading_level, container, element) in enumerate(self._found)
         ]
 
+    def _title(self) -> int | None:
+        """The place of the likeliest headline of the article. One in the page's own header names the site."""
+        by_container = Counter()
+        for block in self._found:
+            by_container[block.container] += block.unlinked * (not block.element.mark.furniture)
+        fullest = max(by_container, key=by_container.get, default=None)
+        ranks = {
+            place: (element.content, by_container[container])
+            for place, (*_, heading_level, container, element) in enumerate(self._found)
+            if heading_level == 1 and (element.content or container == fullest or not element.mark.furniture)
+        }
+        return max(ranks, key=ranks.get, default=None)
+
+    def _settle_marks(self, title: int | None) -> None:
+        """A wrapper around the article's opening is no furniture, whatever its name. Other marks pass inward."""
+        in_content = (block for block in self._found if block.element.content)
+        opening = next(in_content, None) if title is None else self._found[title]
+        for block in self._found:
+            block.element.mark.words += block.unlinked
+            block.element.mark.holds_opening |= block is opening
+        page, *marks = self._marks
+        for mark in reversed(marks):
+            mark.outer.words += mark.words
+            mark.outer.holds_opening |= mark.holds_opening
+        for mark in marks:
+            signs = mark.may_wrap, mark.words > _FAIR_SHARE * page.words
+            is_wrapper = mark.holds_opening and any(signs) if opening else all(signs)
+            mark.furniture = max(mark.outer.furniture, Furniture.NO if is_wrapper else mark.furniture)
+
     def _element(self, tag: str, attributes: dict[str, str], is_block: bool) -> _Element:
         parent = self._open[-1]
-        region, wrapped = parent.region, parent.wrapped_region
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")) if attributes else ""
-        marked = _marked_region(tag, names) if is_block else Region.UNMARKED
-        if marked == Region.FURNITURE:
-            may_wrap = tag == "form" or region >= Region.MAIN and "header" in f"{tag} {names}".lower()
-            region, wrapped = marked, region if may_wrap else None
-        elif region != Region.FURNITURE or tag == "main":
-            region = max(region, marked)
-        elif wrapped and (tag == "h1" or marked > Region.UNMARKED):
-            region = max(wrapped, marked)
+        is_inset = not is_block and is_advert(names)
+        furniture, content = hints(tag, names) if is_block or is_inset else (Furniture.NO, Content.UNMARKED)
+        if furniture:
+            self._marks.append(_Mark(parent.mark, furniture, may_wrap=tag == "form" or furniture == Furniture.PARTLY))
 
         self._containers += tag in _CONTAINERS
         is_hidden = tag in _UNSHOWN or "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
         return _Element(
             tag,
-            region,
-            wrapped,
+            self._marks[-1] if furniture else parent.mark,
+            max(content, parent.content),
             self._containers if tag in _CONTAINERS else parent.container,
+            len(self._found),
             parent.is_shown and not is_hidden,
             parent.is_link or tag == "a" and "href" in attributes,
+            parent.is_inset or is_inset,
         )
 
     def _close(self, tag: str) -> None:
@@ -170,22 +214,14 @@ class _BlockReader:
         while self._open_tags[tag] > still_open:
             self._open_tags[self._open.pop().tag] -= 1
 
-    def _end_block(self) -> None:
-        if words := "".join([text for text, _ in self._pieces]).split():
-            linked = sum(len(text.split()) for text, element in self._pieces if element.is_link)
-            level = min((int(tag[1]) for tag in _HEADINGS if self._open_tags[tag]), default=0)
-            self._found.append((" ".join(words), len(words), min(linked, len(words)), level, self._pieces[0][1]))
+    def _end_block(self, holder: _Element | None = None) -> None:
+        """Adverts that are set into a paragraph become a block of their own after it."""
+        for is_inset in (False, True) if self._pieces else ():
+            pieces = [(text, element) for text, element in self._pieces if element.is_inset == is_inset]
+            if words := "".join([text for text, _ in pieces]).split():
+                unlinked = max(len(words) - sum(len(text.split()) for text, element in pieces if element.is_link), 0)
+                level = min((int(tag[1]) for tag in _HEADINGS if self._open_tags[tag]), default=0)
+                element = pieces[0][1]
+                container = (holder or element).container
+                self._found.append(_Found(" ".join(words), len(words), unlinked, level, container, element))
         self._pieces.clear()
-
-
-@lru_cache(maxsize=1 << 12)
-def _marked_region(tag: str, names: str) -> Region:
-    if tag in ("html", "body"):
-        return Region.UNMARKED
-    spelt_out = (" ".join(_NAME_WORD.findall(name)).lower() for name in names.split())
-    labels = [name for name in spelt_out if not _MODIFIER.search(name)]
-    if tag in _FURNITURE or tag == "form" or tag != "main" and any(map(_FURNITURE_NAME.search, labels)):
-        return Region.FURNITURE
-    if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, labels)):
-        return Region.ARTICLE
-    return Region.MAIN if tag == "main" or any(map(_MAIN_NAME.fullmatch, labels)) else Region.UNMARKED

@@ -2,48 +2,33 @@
 
 It follows Kohlschuetter, Fankhauser and Nejdl, "Boilerplate Detection using Shallow Text Features" (2010). A page
 is a flat list of text blocks. A decision tree keeps or drops each one by its word count and link density, by those
-of the blocks before and after it, and by what the markup around it says. No page is shuffled.
+of the blocks before and after it, and by its place in the page. What the markup says is two more features, which the
+tree weighs like any other. No page is shuffled.
 """
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.decision_tree import Tree, decide, grow_by_kind
-from tallybook.llm.html_blocks import text_blocks
+from tallybook.llm.decision_tree import Tree, decide, grow_tree
+from tallybook.llm.html_blocks import Block, text_blocks
 from tallybook.llm.tasks import apply_to_texts
 
 # Each feature is a field of the block itself (0), of the one before (-1) or of the one after (1).
 FEATURES = (
-    ("region", 0),
-    ("link_density", 0),
-    ("words", 0),
-    ("link_density", -1),
-    ("words", -1),
-    ("link_density", 1),
-    ("words", 1),
-    ("region", -1),
-    ("region", 1),
-    ("container_share", 0),
-    ("container_share", -1),
-    ("container_share", 1),
-    ("heading_level", 0),
+    *product(("link_density", "words"), (0, -1, 1)),
+    *product(("container_share", "enclosed_share", "container_link_density", "heading_level", "side_of_title"), [0]),
+    *product(("furniture", "content"), [0]),
 )
 
-_BLOCK = pa.struct(
-    {
-        "text": pa.string(),
-        "words": pa.int32(),
-        "link_density": pa.float64(),
-        "heading_level": pa.int32(),
-        "region": pa.int32(),
-        "container_share": pa.float64(),
-    }
-)
+_TYPES = {str: pa.string(), float: pa.float64()}
+_BLOCK = pa.struct({name: _TYPES.get(kind, pa.int32()) for name, kind in Block.__annotations__.items()})
 
 
-def fit_block_tree(labelled: DataFrame, max_blocks: int = 50_000, max_depth: int = 8, min_leaf: int = 8) -> Tree:
+def fit_block_tree(labelled: DataFrame, max_blocks: int = 50_000, max_depth: int = 14, min_leaf: int = 3) -> Tree:
     """Learn from pages with their ``html`` and their main ``text``, one block to a line.
 
     The tree sees at most ``max_blocks`` blocks. Pages whose text is null are unlabelled and ignored.
@@ -64,7 +49,7 @@ def fit_block_tree(labelled: DataFrame, max_blocks: int = 50_000, max_depth: int
         .limit(max_blocks)
     )
     table = np.array([row.numbers for row in examples.collect()]).reshape(-1, len(FEATURES) + 1)
-    return grow_by_kind(table[:, 1:], table[:, 0] > 0, max_depth, min_leaf)
+    return grow_tree(table[:, 1:], table[:, 0] > 0, max_depth, min_leaf)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
@@ -72,7 +57,7 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
 
     A null or empty page, and one without main text, gives an empty text. Broken markup is read leniently, and a
     tag or comment that never ends hides what follows it. A single ``<br>`` is a space and two end a block. A column
-    named ``text`` is replaced and all others are kept.
+    named ``text`` is replaced and all others are kept. An empty table gives no rows.
     """
     blocks = F.col("text")
     kept = F.filter(blocks, lambda _, place: decide(tree, _features(blocks, place)))

@@ -59,20 +59,40 @@ _AFTER = [
     "<footer>{4-25}</footer>",
 ]
 
+# Parts whose names mislead or say too little, so that only their words and links can tell what they are.
+_TEASER = "<article><h3><a href=/>{3-10}</a></h3><p>{4-20}</p></article>"
+_TRICKY_BEFORE = ["<div class=banner-blue>{3-20}</div>", "<div class=ad>{1-60}</div>"]
+_TRICKY_BETWEEN = [
+    "<h3>[1-7]</h3>",
+    "<h4>[1-7]</h4>",
+    "<p>[1-40] <span class=ad>{1-12}</span></p>",
+    "<section id=social-life><h2>[1-7]</h2><p>[15-80]</p></section>",
+]
+_TRICKY_ENDINGS = [
+    "<section><h2>[0-7]</h2><p>[5-120]</p></section>",
+    "<section id=related-work><h2>[0-7]</h2><p>[5-120]</p></section>",
+    f"<section>{_COMMENT * 2}</section>",
+    "<section id=comments><h3>{0-3}</h3><article><p>{4-150}</p></article></section>",
+]
+_TRICKY_WRAPPERS = ["%s", "<div class=with-sidebar>%s</div>", "<form>%s</form>"]
+_TRICKY_AFTER = [f"<div>{_TEASER * 2}</div>", "<div class=weekly-newsletter>{4-40}</div>", "<footer>{1-60}</footer>"]
+_STUBS = ["<h1>[1-3]</h1><p>[1-3]</p>", "<h1>[1-14]</h1><p>[1-14]</p>", "<p>[1-4]</p>", "<p>[1-9]</p><p>[1-4]</p>"]
+
 _SLOT = re.compile(r"([{\[])(\d+)-(\d+)[}\]]")
 _ARTICLE_TAG = re.compile(r"(?<=[</])(article|main)\b")
 _FURNITURE_TAG = re.compile(r"(?<=[</])(header|nav|aside|footer|section|div)\b[^>]*")
 
 
-def labelled_layouts(spark: SparkSession, pages: int = 1200, seed: int = 0) -> DataFrame:
+def labelled_layouts(spark: SparkSession, pages: int = 2100, seed: int = 0, tricky_share: float = 0.4) -> DataFrame:
     """Rows of ``html`` and its main ``text``.
 
     A third of the pages do not mark the article and a third mark nothing. Half of those have no containers either.
+    A ``tricky_share`` of the pages that mark their article are also given tricky parts, or a mere stub of a text.
     """
     draws = random.Random(seed)
     rows = []
     for number in range(pages):
-        layout = _layout(draws)
+        layout = _layout(draws, is_tricky=number % 3 == 0 and number < tricky_share * pages)
         for telling_tag in (_ARTICLE_TAG, _FURNITURE_TAG)[: number % 3]:
             layout = telling_tag.sub("div", layout)
         if number % 6 == 5:
@@ -81,14 +101,18 @@ def labelled_layouts(spark: SparkSession, pages: int = 1200, seed: int = 0) -> D
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
-def _layout(draws: random.Random) -> str:
+def _layout(draws: random.Random, is_tricky: bool) -> str:
+    between, endings = (_TRICKY_BETWEEN, _TRICKY_ENDINGS) if is_tricky else (_BETWEEN_PARAGRAPHS, _ENDINGS)
     body = [draws.choice(_TITLES), draws.choice(_PARAGRAPHS)]
     for _ in range(draws.randint(0, 5)):
-        body += [*draws.sample(_BETWEEN_PARAGRAPHS, draws.randint(0, 1)), draws.choice(_PARAGRAPHS)]
-    article = draws.choice(_WRAPPERS) % "".join([*body, draws.choice(_ENDINGS)])
+        body += [*draws.sample(between, draws.randint(0, 1)), draws.choice(_PARAGRAPHS)]
+    wrapper, story = draws.choice(_WRAPPERS), "".join([*body, draws.choice(endings)])
+    if is_tricky:
+        wrapper, story = draws.choice(_TRICKY_WRAPPERS) % wrapper, draws.choice([story, story, draws.choice(_STUBS)])
     clutter = draws.choice([0, 0.3, 0.5, 0.7])
-    before, after = ("".join(part for part in parts if draws.random() < clutter) for parts in (_BEFORE, _AFTER))
-    return f"<html><body>{before}{article}{after}</body></html>"
+    around = (_BEFORE + _TRICKY_BEFORE, _AFTER + _TRICKY_AFTER) if is_tricky else (_BEFORE, _AFTER)
+    before, after = ("".join(part for part in parts if draws.random() < clutter) for parts in around)
+    return f"<html><body>{before}{wrapper % story}{after}</body></html>"
 
 
 def _filled(layout: str, draws: random.Random) -> dict[str, str]:

@@ -4,8 +4,8 @@ import re
 import numpy as np
 import pytest
 
-from tallybook.llm import jobs
-from tallybook.llm.decision_tree import Split, grow_tree
+from tallybook.llm import html_extraction, jobs
+from tallybook.llm.decision_tree import Split, best_cut, grow_tree
 from tallybook.llm.html_blocks import text_blocks
 from tallybook.llm.html_extraction import FEATURES, extract_main_text, fit_block_tree
 from tallybook.llm.html_layouts import labelled_layouts
@@ -30,16 +30,44 @@ def extracted(spark, tree, pages):
     return column(extract_main_text(rows, tree), "text", "page_id")
 
 
-def test_the_stored_pages_give_exactly_their_articles(spark, medium_dir):
-    def article(page):
-        pieces = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(piece).split()) for piece in pieces)))
-        return text, len(text)
+def article(page):
+    pieces = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
+    text = "\n".join(filter(None, (" ".join(html.unescape(piece).split()) for piece in pieces)))
+    return text, len(text)
+
+
+def overlap(texts, wanted):
+    pairs = [(set(one.split("\n")), set(other.split("\n"))) for one, other in zip(texts, wanted, strict=True)]
+    return sum(len(a & b) for a, b in pairs) / sum(len(a | b) for a, b in pairs)
 
+
+def test_the_stored_pages_give_exactly_their_articles(spark, medium_dir):
     expected = [(row["page_id"], row["url"], *article(row["html"])) for row in stored(medium_dir, "pages")]
     assert_same_rows(jobs.main_texts(spark, medium_dir), expected)
 
 
+def test_the_stored_pages_hardly_need_their_markup(spark, tree, medium_dir):
+    pages = [row["html"] for row in stored(medium_dir, "pages")]
+    unmarked = [re.sub(r"(?<=[</])(article|nav|footer|div)\b[^<>]*>", "div>", page) for page in pages]
+    assert overlap(extracted(spark, tree, unmarked), [article(page)[0] for page in pages]) > 0.98
+
+
+def test_names_that_mislead(spark, tree):
+    comment = f"<div><p><a href=/u>someone</a> on Monday<p>{CHATTER}</div>"
+    pages = [
+        f"<div class=content-sidebar-wrap><article>{STORY}</article></div>",
+        f"<div class='page header-fixed'>{MENU}<div>{STORY}</div></div>",
+        f"<div class='page sidebar'><article>{STORY}</article><aside>{CHATTER}</aside></div>",
+        f"<article class='post comments-open'>{STORY}</article>",
+        f"<article class='post topic-social'>{STORY}</article>",
+        f"<article><h1>A made-up title</h1><p>{FIRST}<section id=binary-search><h2>Short.</h2><p>{SECOND}</section>",
+        f"<article>{STORY}<section id=discussion><p>{CHATTER}</p></section></article>",
+        f"<article>{STORY}<div class=x7>{comment * 3}</div></article>",
+        f"<article>{STORY.replace('Short.', 'Sho<span class=ad>Buy <b>now</b></span>rt.')}</article>",
+    ]
+    assert extracted(spark, tree, pages) == [STORY_TEXT] * len(pages)
+
+
 def test_layouts_written_by_hand(spark, tree):
     pages = [
         f"<header><h1>Site</h1>{MENU}</header><main><article>{STORY}<section id=comments><article><p>{CHATTER}"
@@ -59,14 +87,38 @@ def test_held_out_accuracy_needs_the_neighbours(spark, tree):
     def steps(node):
         return {FEATURES[node.feature][1], *steps(node.at_most), *steps(node.above)} if isinstance(node, Split) else ()
 
-    rows = extract_main_text(labelled_layouts(spark, seed=1).withColumnRenamed("text", "wanted"), tree).collect()
+    pages, wanted = zip(*labelled_layouts(spark, 1200, seed=1, tricky_share=0).collect())
+    texts = extracted(spark, tree, pages)
     # Without any markup, a notice between two paragraphs looks exactly like a third.
-    for pages, needed in ((rows[0::3], 0.99), (rows[1::3], 0.97), (rows[2::3], 0.8)):
-        pairs = [(set(row.text.split("\n")), set(row.wanted.split("\n"))) for row in pages]
-        assert sum(len(a & b) for a, b in pairs) / sum(len(a | b) for a, b in pairs) > needed
+    for kind, needed in enumerate((0.99, 0.97, 0.85)):
+        assert overlap(texts[kind::3], wanted[kind::3]) > needed
     assert steps(tree) == {-1, 0, 1}
 
 
+def test_words_and_links_decide_more_than_markup_does(spark, tree, monkeypatch):
+    pages, wanted = zip(*labelled_layouts(spark, 300, seed=1).collect())
+
+    def accuracy(features):
+        monkeypatch.setattr(html_extraction, "FEATURES", features)
+        return overlap(extracted(spark, fit_block_tree(labelled_layouts(spark, 600)), pages), wanted)
+
+    markup = [feature for feature in FEATURES if feature[0] in ("furniture", "content")]
+    assert FEATURES[tree.feature] not in markup
+    assert accuracy([feature for feature in FEATURES if feature not in markup]) > accuracy(markup) + 0.1
+
+
+def test_the_split_search_against_every_threshold():
+    draws = np.random.default_rng(0)
+    features = draws.integers(0, 9, (200, 4))
+    labels = features @ draws.normal(size=4) + draws.normal(size=200) > 0
+
+    def impurity(cut):
+        sides = [labels[(features[:, cut[0]] <= cut[1]) == is_low] for is_low in (True, False)]
+        return sum((side.sum() * (~side).sum()) ** 0.5 for side in sides)
+
+    assert best_cut(features, labels, 1) == min(((f, at + 0.5) for f in range(4) for at in range(8)), key=impurity)
+
+
 def test_odd_broken_and_very_long_pages(spark, tree):
     cases = [
         (None, ""),
@@ -110,6 +162,7 @@ def test_word_counts_and_link_density():
 
 def test_a_tree_learns_from_its_own_labels_or_keeps_everything(spark):
     assert grow_tree(np.array([[0, 1], [0, 3], [0, 5]]), np.array([False, False, True]), 3, 1) == (1, 4, False, True)
-    labelled = frame(spark, "html string, text string", [("<nav>keep</nav><p>drop", "keep"), ("<p>x", None)])
+    rows = [("<nav>keep</nav><p>drop", "keep"), ("<p>drop<nav>keep</nav><p>drop", "keep"), ("<p>x", None)]
+    labelled = frame(spark, "html string, text string", rows)
     assert extracted(spark, fit_block_tree(labelled, min_leaf=1), ["<p>a<nav>b</nav>"]) == ["b"]
     assert fit_block_tree(labelled.limit(0)) is True
