@@ -6,14 +6,12 @@
 4. Each candidate is checked on the words themselves: by their longest common subsequence with the item, and
    where that is short of a plain copy, by whether the item's answer stands there too.
 
-Only sums of bounded size and the matches leave the task that reads a text.
+Items too short to be reworded are looked up word for word. Only sums of bounded size and the matches leave the task
+that reads a text. The corpus is read three times, and once more for each further block of a very large benchmark.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallybook.llm.lookups import stored_lookup
-from tallybook.llm.passages import PASSAGE_WORDS, Passages, cut_passages, inverse_frequencies, plain_words, terms_of
-from tallybook.llm.randomized_svd import SparseRows, right_singular_vectors
+from tallybook.llm.passages import TermSpace, count_terms, cut_passages, inverse_frequencies, plain_words
+from tallybook.llm.probes import Criteria, Finder, cut_probes
+from tallybook.llm.randomized_svd import right_singular_vectors
 from tallybook.llm.tasks import map_chunks, readable
 from tallybook.operators.rows import join_lookup
-from tallybook.workspace import materialize
-
-# Passages overlap by this much in the search, so every copy of a probe lies whole within one of them.
-PROBE_WORDS = PASSAGE_WORDS // 2
-# A longer item is judged by the excerpt around each probe, so that a leak of a part of it counts.
-EXCERPT_WORDS = 64
-SLACK_WORDS = 12
-_COSINES_AT_ONCE = 1 << 20
-_CANDIDATES_AT_ONCE = 1 << 12
+from tallybook.workspace import materialize, materialize_observing
 
 _KEYS = ["doc_id", "text_hash"]
 _MATCH = pa.schema(
@@ -49,50 +40,26 @@ _MATCH = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class Criteria:
-    """When a text counts as holding an item. Shares are of the item, or of an excerpt of a long one."""
-
-    # Of its words in order, and also of its TF-IDF weight, which common words alone cannot supply.
-    min_share: float = 0.6
-    min_share_with_answer: float = 0.4
-    # A candidate reaches this part of the cosine that an exact copy of the probe would have.
-    min_cosine_share: float = 0.4
-    # Shorter items occur by chance and are ignored.
-    min_item_words: int = 5
-    rank: int = 128
-    # The benchmark is searched for in blocks of about this size, each with its own latent space.
-    block_bytes: int = 1 << 20
-
-
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """The items that each text holds: doc_id, text_hash, item_id, lcs_share, answer_found and the latent cosine.
 
     It reads ``doc_id`` and the whole ``text`` of ``docs``, and ``item_id``, ``text`` and, if there is one,
-    ``answer`` of ``benchmark``. Without an answer, an item's last sentence stands for it. Null and empty texts
-    match nothing on either side. Null ids are passed through. A repeated item counts once, a repeated document
-    repeats its matches, and of equally good places in a text the one with the answer is reported.
+    ``answer`` of ``benchmark``. Without an answer, an item's last sentence stands for it. Items of any length count,
+    so one that is a single common word matches wherever that stands; such short ones have no cosine. Texts without
+    letters or digits, null ones included, match nothing on either side, and an empty table gives no rows. Null ids
+    are passed through. A repeated item counts once, a repeated document repeats its matches, and of equally good
+    places in a text the one with the answer is reported.
     """
     docs = _keyed(docs).select(*_KEYS, "text")
-    items = _items(benchmark)
-    block_count = math.ceil((items.agg(F.sum("size")).first()[0] or 1) / criteria.block_bytes)
-    weights, passage_count = inverse_frequencies(docs)
+    items, measured = materialize_observing(_items(benchmark), size=F.sum("size"))
+    block_count = math.ceil((measured["size"] or 1) / criteria.block_bytes)
+    space, basis = _latent_space(docs, items, criteria)
 
     def search(block: int) -> DataFrame:
-        probes = _Probes(items.where(F.pmod(F.xxhash64("*"), block_count) == block).toArrow(), weights, criteria)
-        if not len(probes.passages.terms):
-            return docs.sparkSession.createDataFrame(_MATCH.empty_table())
-        # All probes together weigh as much as the corpus, so that its size does not crowd them out of the space.
-        emphasis = math.sqrt(max(1, passage_count / len(probes.passages.terms)))
-        _, basis = right_singular_vectors(
-            docs,
-            lambda texts: probes.unit_rows(cut_passages(plain_words(texts))),
-            probes.unit_rows(probes.passages, emphasis),
-            criteria.rank,
-        )
-        finder = _Finder(probes, basis, criteria)
-        found = map_chunks(docs, lambda chunks: map(finder.matches, chunks), from_arrow_schema(_MATCH).toDDL())
-        return materialize(found)
+        held = items.where(F.pmod(F.xxhash64("*"), block_count) == block).toArrow()
+        finder = Finder(held.sort_by([(name, "ascending") for name in held.column_names]), space, basis, criteria)
+        matches = partial(map, partial(_matches, finder))
+        return materialize(map_chunks(docs, matches, from_arrow_schema(_MATCH).toDDL()))
 
     return reduce(DataFrame.union, map(search, range(block_count)))
 
@@ -119,16 +86,26 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: Criteria
     return join_lookup(rows, leaks, _KEYS, "anti").select("row.*")
 
 
-def common_subsequence_length(words: Sequence, others: Sequence) -> int:
-    """The length of the longest common subsequence, with a row of the usual table held in the bits of one integer."""
-    places: dict = {}
-    for place, word in enumerate(words):
-        places[word] = places.get(word, 0) | 1 << place
-    full = unmatched = (1 << len(words)) - 1
-    for word in others:
-        if matched := unmatched & places.get(word, 0):
-            unmatched = ((unmatched + matched) | (unmatched - matched)) & full
-    return len(words) - unmatched.bit_count()
+def _latent_space(docs: DataFrame, items: DataFrame, criteria: Criteria) -> tuple[TermSpace, np.ndarray]:
+    """The probes' terms, and the leading singular vectors over them of all passages and probes."""
+    counts, passage_count = count_terms(docs)
+    in_probes, probe_count = count_terms(items, partial(cut_probes, criteria=criteria))
+    space = TermSpace(inverse_frequencies(counts, passage_count), np.flatnonzero(in_probes))
+    if not probe_count:
+        return space, np.zeros((space.size, 0), np.float32)
+    # All probes together weigh as much as the corpus, so that its size does not crowd them out of the space.
+    emphasis = math.sqrt(max(1, passage_count / probe_count))
+    corpora = [
+        (docs, lambda texts: space.unit_rows(cut_passages(plain_words(texts)))),
+        (items, lambda texts: space.unit_rows(cut_probes(plain_words(texts), criteria), emphasis)),
+    ]
+    return space, right_singular_vectors(corpora, space.size, criteria.rank)[1]
+
+
+def _matches(finder: Finder, chunk: pa.RecordBatch) -> pa.RecordBatch:
+    found = finder.matches(chunk["text"].to_pylist())
+    rows = [(*(chunk[key][text].as_py() for key in _KEYS), item, *evidence) for (text, item), evidence in found.items()]
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_MATCH)))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -138,7 +115,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _items(benchmark: DataFrame) -> DataFrame:
     answer = readable("answer") if "answer" in benchmark.columns else F.lit("")
-    last_sentence = F.reverse(F.regexp_extract(F.reverse(readable("text")), r"^[\s.?!]*([^.?!\n]*)", 1))
+    last_sentence = F.reverse(F.regexp_extract(F.reverse(readable("text")), r"^[\s.?!。？！]*([^.?!。？！\n]*)", 1))
     return (
         benchmark.select(
             F.col("item_id").cast("bigint"),
@@ -148,95 +125,3 @@ def _items(benchmark: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("size", F.octet_length("text") + F.octet_length("answer") + 8)
     )
-
-
-class _Evidence(NamedTuple):
-    lcs_share: float
-    answer_found: bool
-
-
-class _Probes:
-    """A block of the benchmark. Its terms are the matrix's columns: other terms only add to a passage's length."""
-
-    def __init__(self, items: pa.Table, weights: np.ndarray, criteria: Criteria):
-        items = items.sort_by([(name, "ascending") for name in ("text", "answer", "item_id")])
-        items = items.filter(np.diff(plain_words(items["text"].to_pylist()).offsets) >= criteria.min_item_words)
-        self.item_ids = items["item_id"].to_pylist()
-        self.words = plain_words(items["text"].to_pylist())
-        self.answers = plain_words(items["answer"].to_pylist())
-        self.passages = cut_passages(self.words, PROBE_WORDS, PROBE_WORDS)
-        self.weights = weights
-        vocabulary = np.union1d(self.passages.terms, [0])
-        self._column_weights = weights[vocabulary]
-        self._columns = np.zeros(len(weights), np.min_scalar_type(len(vocabulary)))
-        self._columns[vocabulary] = np.arange(len(vocabulary))
-
-    def unit_rows(self, passages: Passages, length: float = 1.0) -> SparseRows:
-        lengths = np.linalg.norm(self.weights[passages.terms], axis=1)
-        return SparseRows(self._columns[passages.terms], length / lengths, self._column_weights)
-
-
-class _Finder:
-    """Searches chunks of texts for one block of the benchmark, inside a task."""
-
-    def __init__(self, probes: _Probes, basis: np.ndarray, criteria: Criteria):
-        self._probes, self._basis, self._criteria = probes, basis, criteria
-        rows = probes.unit_rows(probes.passages)
-        latent = rows.times(basis)
-        retained = np.maximum(np.linalg.norm(latent, axis=1), np.float32(1e-9))
-        # A passage p that holds a whole probe has a cosine of about this over |p| with the probe's latent form.
-        self._copy_strengths = retained / rows.row_weights
-        self._directions = (latent / (retained * self._copy_strengths)[:, None]).T
-
-    def matches(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
-        words = plain_words(chunk["text"].to_pylist())
-        passages = cut_passages(words, PROBE_WORDS)
-        best: dict[tuple, tuple] = {}
-        for passage, probe, cosine in self._candidates(passages):
-            text = passages.texts[passage]
-            if evidence := self._verify(words.of(text), passages.starts[passage], probe):
-                key = text, self._probes.item_ids[self._probes.passages.texts[probe]]
-                best[key] = max(best.get(key, ()), (*evidence, round(cosine, 3)))
-        rows = [(*(chunk[key][text].as_py() for key in _KEYS), item, *found) for (text, item), found in best.items()]
-        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_MATCH)))
-
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """The passages and probes that are close in the latent space, and stay so when their terms are compared."""
-        rows = self._probes.unit_rows(passages)
-        latent = rows.times(self._basis) / rows.row_weights[:, None]
-        probe_count = self._directions.shape[1]
-        step = max(1, _COSINES_AT_ONCE // probe_count)
-        for first in range(0, len(latent), step):
-            shares = (latent[first : first + step] @ self._directions).ravel()
-            close = np.flatnonzero(shares >= self._criteria.min_cosine_share)
-            for cells in np.split(close, range(_CANDIDATES_AT_ONCE, len(close), _CANDIDATES_AT_ONCE)):
-                found, probes = first + cells // probe_count, cells % probe_count
-                cosines = shares[cells] * self._copy_strengths[probes] * rows.row_weights[found]
-                holds = self._weight_shares(probes, passages.terms[found]) >= self._criteria.min_cosine_share
-                yield from zip(found[holds].tolist(), probes[holds].tolist(), cosines[holds].tolist())
-
-    def _weight_shares(self, probes: np.ndarray, passage_terms: np.ndarray) -> np.ndarray:
-        terms = self._probes.passages.terms[probes]
-        is_present = (terms[:, :, None] == passage_terms[:, None, :]).any(axis=2)
-        squares = self._probes.weights[terms] ** 2
-        return (squares * is_present).sum(axis=1) / squares.sum(axis=1)
-
-    def _verify(self, words: np.ndarray, start: int, probe: int) -> _Evidence | None:
-        """Compare the item around the probe with the text around the passage."""
-        item, offset = self._probes.passages.texts[probe], self._probes.passages.starts[probe]
-        item_words, answer = self._probes.words.of(item), self._probes.answers.of(item)
-        first = max(0, min(offset - (EXCERPT_WORDS - PROBE_WORDS) // 2, len(item_words) - EXCERPT_WORDS))
-        excerpt = item_words[first : first + EXCERPT_WORDS]
-        begin = start - (offset - first) - SLACK_WORDS
-        end = begin + max(len(excerpt), PROBE_WORDS) + PROBE_WORDS + 2 * SLACK_WORDS
-        window = words[max(begin, 0) : end]
-
-        lcs_share = common_subsequence_length(excerpt.tolist(), window.tolist()) / len(excerpt)
-        if lcs_share < self._criteria.min_share_with_answer:
-            return None
-        weights = self._probes.weights[terms_of(excerpt)]
-        share = min(lcs_share, weights[np.isin(excerpt, window)].sum() / weights.sum())
-        nearby = words[max(begin, 0) : end + PASSAGE_WORDS + len(answer)]
-        answer_found = len(answer) > 0 and answer.tobytes() in nearby.tobytes()
-        needed = self._criteria.min_share_with_answer if answer_found else self._criteria.min_share
-        return _Evidence(lcs_share, answer_found) if share >= needed else None

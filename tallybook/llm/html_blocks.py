@@ -29,7 +29,8 @@ class Block(NamedTuple):
 
 # Elements by their part in a page. Any other element is inline.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_PROSE = _HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption caption address summary hr header".split())
+_LISTS = set("ul ol li dl dt dd".split())
+_PROSE = _HEADINGS | _LISTS | set("p pre blockquote figure figcaption caption address summary hr header".split())
 _SECTIONS = set("html body main article section div center fieldset details table tr td th".split())
 _CONTAINERS = _SECTIONS | FURNITURE_TAGS - _PROSE
 _UNSHOWN = set("title script style noscript template svg iframe object canvas select textarea button label".split())

@@ -1,15 +1,26 @@
 """Passages of texts as TF-IDF vectors over hashed terms. Passages are short, so a term counts once in each."""
 
+import re
+from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tallybook.llm.randomized_svd import SparseRows
 from tallybook.llm.tasks import count_codes
 from tallybook.llm.words import Words, hash_words, letters_and_digits, offsets_of
 
 PASSAGE_WORDS = 48
 TERMS = 1 << 20
+MAX_COLUMNS = 1 << 14
+
+# The scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and the Chinese characters.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f"
+    r"\U00020000-\U000323af]+"
+)
 
 
 class Passages(NamedTuple):
@@ -20,9 +31,35 @@ class Passages(NamedTuple):
     terms: np.ndarray
 
 
+class TermSpace:
+    """The columns of a TF-IDF matrix: one per chosen term. Other terms only add to a passage's length.
+
+    Of more than ``MAX_COLUMNS`` terms, the rarer ones share columns with those of nearly the same weight.
+    """
+
+    def __init__(self, weights: np.ndarray, terms: np.ndarray):
+        self.weights = weights
+        terms, ranks = terms[np.argsort(weights[terms], kind="stable")], np.arange(len(terms))
+        own = MAX_COLUMNS // 2
+        columns = 1 + np.minimum(ranks, own + (ranks - own) // max(1, (len(terms) - 1) // own))
+        self.size = int(columns.max(initial=0)) + 1
+        self._columns, self._column_weights = np.zeros(TERMS, np.uint16), np.zeros(self.size, np.float32)
+        self._columns[terms], self._column_weights[columns] = columns, weights[terms]
+
+    def unit_rows(self, passages: Passages, length: float = 1.0) -> SparseRows:
+        lengths = np.linalg.norm(self.weights[passages.terms], axis=1)
+        return SparseRows(self._columns[passages.terms], length / lengths, self._column_weights)
+
+
 def plain_words(texts: list[str]) -> Words:
-    """The words without case, punctuation and layout."""
-    return hash_words(texts, letters_and_digits())
+    """The words without case, punctuation and layout. In unspaced scripts, each pair of neighbours stands for one."""
+
+    def in_pairs(run: re.Match) -> str:
+        letters = "".join(filter(str.isalnum, run[0]))
+        return f" {' '.join(map(''.join, pairwise(letters))) or letters} "
+
+    spaced = [text if text.isascii() else _UNSPACED.sub(in_pairs, text) for text in texts]
+    return hash_words(spaced, letters_and_digits())
 
 
 def terms_of(word_hashes: np.ndarray) -> np.ndarray:
@@ -45,15 +82,18 @@ def cut_passages(words: Words, stride: int = PASSAGE_WORDS, width: int = PASSAGE
     return Passages(texts, starts, terms)
 
 
-def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """Each term's smoothed inverse frequency among the passages of all texts, and the number of passages."""
+def count_terms(docs: DataFrame, cut: Callable[[Words], Passages] = cut_passages) -> tuple[np.ndarray, int]:
+    """How many passages of all texts hold each term, and how many passages there are."""
 
     def terms_and_passages(texts: list[str]) -> np.ndarray:
-        terms = cut_passages(plain_words(texts)).terms
+        terms = cut(plain_words(texts)).terms
         # No word has term 0, so its count serves for the passages.
         return np.pad(terms[terms > 0], (0, len(terms)))
 
     counts = count_codes(docs, terms_and_passages, TERMS)
-    weights = np.log((counts[0] + 2) / (counts + 1)).astype(np.float32)
-    weights[0] = 0
-    return weights, int(counts[0])
+    return np.append(0, counts[1:]), int(counts[0])
+
+
+def inverse_frequencies(counts: np.ndarray, passage_count: int) -> np.ndarray:
+    """Each term's smoothed inverse frequency, and 0 for the filler."""
+    return np.append(0, np.log((passage_count + 2) / (counts[1:] + 1))).astype(np.float32)

@@ -5,7 +5,7 @@ matrix ``Q``, and Spark sums those products. See Halko, Martinsson and Tropp, "F
 Randomness" (2011), for the subspace iteration and the Nystrom step that finishes it without another pass.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -53,19 +53,17 @@ class SparseRows(NamedTuple):
 
 
 def right_singular_vectors(
-    docs: DataFrame,
-    rows_of: Callable[[list[str]], SparseRows],
-    extra_rows: SparseRows,
+    corpora: Sequence[tuple[DataFrame, Callable[[list[str]], SparseRows]]],
+    height: int,
     rank: int,
     passes: int = 1,
     seed: int = 0,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``rank`` singular values, and their vectors as columns, of ``extra_rows`` and the rows of all texts."""
-    height = len(extra_rows.column_weights)
+    """Up to ``rank`` singular values, and their vectors as columns, of the rows that each corpus makes of its texts."""
     sketch = np.random.default_rng(seed).standard_normal((height, min(rank + OVERSAMPLING, height)))
     for _ in range(passes):
         basis = np.linalg.qr(sketch).Q.astype(np.float32)
-        sketch = _corpus_gram_times(docs, rows_of, basis) + extra_rows.gram_times(basis)
+        sketch = sum(_corpus_gram_times(docs, rows_of, basis) for docs, rows_of in corpora)
 
     strengths, turns = np.linalg.eigh(basis.T @ sketch)
     is_signal = strengths > 1e-6 * strengths.max()

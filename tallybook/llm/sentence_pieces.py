@@ -101,7 +101,7 @@ class PieceModel:
 def encode_documents(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFrame:
     """Every row, repeated or not, with ``ids``, ``score`` and ``alternatives`` from ``PieceModel.encode``.
 
-    Only ``text`` is read, whole at any length. Columns of these names are replaced.
+    Only ``text`` is read, whole at any length. Columns of these names are replaced. An empty table gives no rows.
     """
     encoded = docs.withColumn("ids", model.encode("text", n_best))
     return encoded.withColumns({field.name: F.col("ids")[field.name] for field in _ENCODING})

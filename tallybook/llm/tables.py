@@ -7,8 +7,8 @@ DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source
 # Judgements of some documents, each 0 or 1.
 LABELS = Table("labels", "doc_id bigint, quality bigint, toxic bigint")
 
-# Evaluation items that must stay out of the training data.
-BENCHMARK = Table("benchmark", "item_id bigint, text string")
+# Evaluation items that must stay out of the training data. A table without answers reads as if all were null.
+BENCHMARK = Table("benchmark", "item_id bigint, text string, answer string")
 
 # Web pages as fetched.
 PAGES = Table("pages", "page_id bigint, url string, html string")

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 
@@ -6,18 +7,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallybook.llm import jobs
-from tallybook.llm.decontamination import (
-    Criteria,
-    benchmark_matches,
-    common_subsequence_length,
-    drop_contaminated,
-    flag_contamination,
-)
+from tallybook.llm import jobs, passages, probes
+from tallybook.llm.decontamination import benchmark_matches, drop_contaminated, flag_contamination
+from tallybook.llm.probes import Criteria, common_subsequence_length
 from tallybook.llm.randomized_svd import SparseRows, right_singular_vectors
-from tests.builders import frame
+from tallybook.workspace import materialize
+from tests.builders import frame, task_metrics
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, VERY_LONG, column, documents, prose, stored, with_clashes
+from tests.llm.corpus import ODD_TEXTS, VERY_LONG, column, documents, prose, stored, with_clashes, write_corpus
 
 CLEAN = [prose(seed, 200) for seed in range(1000, 1200)]
 
@@ -54,7 +51,8 @@ def test_the_distributed_svd_against_numpy(spark):
         return SparseRows(np.array([text.split() for text in texts], int), np.ones(len(texts)), weights)
 
     texts = [" ".join(map(str, row)) for row in columns]
-    values, vectors = right_singular_vectors(documents(spark, texts[1:]), rows_of, rows_of(texts[:1]), 4, passes=3)
+    corpora = [(documents(spark, part), rows_of) for part in (texts[:1], texts[1:])]
+    values, vectors = right_singular_vectors(corpora, 40, 4, passes=3)
     dense = np.zeros((300, 40))
     np.put_along_axis(dense, columns, weights[columns], axis=1)
     exact = np.linalg.svd(dense)
@@ -100,6 +98,65 @@ def test_a_loose_paraphrase_counts_only_beside_its_answer(spark):
     assert_same_rows(found.select("doc_id", "item_id", "lcs_share", "answer_found"), [(0, 5, 0.5, True)])
 
 
+def test_of_two_equal_copies_the_one_with_the_answer_is_reported(spark):
+    question = prose(1, 30)
+    benchmark = frame(spark, "item_id bigint, text string, answer string", [(5, question, "Forty-two")])
+    places = [f"{question} {CLEAN[0]}", f"{question} Forty-two {CLEAN[1]}"]
+    docs = documents(spark, [" ".join(places), " ".join(reversed(places)), places[0], *CLEAN])
+    assert column(benchmark_matches(docs, benchmark), "answer_found") == [True, True, False]
+
+
+def test_recall_against_the_verifier_on_all_pairs_with_and_without_the_index(spark, monkeypatch):
+    draws = random.Random(1)
+    rows = [(seed, prose(seed, draws.choice([10, 20, 35, 60])), f"answer {seed}") for seed in range(150)]
+    replaced = [lambda place: place % 2, lambda _: draws.random() < 0.5, lambda _: draws.random() < 0.35]
+    leaks = [hidden_in_prose(f"{reworded(text, replaced[n % 3])} {end * (n % 3 < 2)}", n) for n, text, end in rows]
+    docs, benchmark = documents(spark, leaks), frame(spark, "item_id bigint, text string, answer string", rows)
+
+    def found(**criteria):
+        return set(benchmark_matches(docs, benchmark, Criteria(**criteria)).select("doc_id", "item_id").collect())
+
+    accepted = found(min_cosine_share=-math.inf, min_term_share=0)
+    assert len(accepted) > 100 and len(found() & accepted) >= 0.97 * len(accepted)
+
+    # As crowded as a far larger benchmark would leave the latent space and its columns.
+    monkeypatch.setattr(passages, "MAX_COLUMNS", 256)
+    indexed = found(rank=16)
+    assert len(indexed & accepted) >= 0.9 * len(accepted)
+    monkeypatch.setattr(probes, "PROBES_PER_DIMENSION", math.inf)
+    assert found(rank=16) == indexed
+
+
+def test_the_job_finds_short_items_unspaced_scripts_and_answers(spark, tmp_path):
+    # Made-up questions in Chinese and Thai.
+    chinese = "一个农夫有十七只羊，除了九只以外其余的都跑掉了，请问农夫现在还剩下多少只羊可以在集市上出售？"
+    thai, question = "ชาวนามีแกะสิบเจ็ดตัวและวิ่งหนีไปแปดตัวจะเหลือแกะกี่ตัว", prose(1, 40)
+    benchmark = [(0, "Who painted this fence?"), (1, chinese), (2, thai), (3, "九只"), (4, question, "Forty-two")]
+    cases = {
+        hidden_in_prose("WHO painted,\nthis fence", 5): [0],
+        "who painted that fence? this fence: who painted": [],
+        "this fence": [],
+        chinese: [1, 3],
+        f"今天的题目是{chinese.replace('农夫', '牧民').replace('九', '八')}答案见下页": [1],
+        f"โจทย์{thai}เฉลย": [2],
+        "农夫在集市上买了十七只鸡。": [],
+        f"{reworded(question, lambda place: place % 2)} forty-two": [4],
+    }
+    data_dir = write_corpus(tmp_path, documents=enumerate([*cases, *CLEAN]), benchmark=benchmark)
+    assert column(jobs.benchmark_contamination(spark, data_dir), "item_ids") == [*cases.values(), *[[]] * len(CLEAN)]
+
+
+def test_a_benchmark_of_megabytes_adds_no_scan_of_the_corpus(spark, tmp_path_factory):
+    texts = [prose(seed, 150) for seed in range(5000, 7000)]
+    docs = materialize(documents(spark, [texts[7], *CLEAN]).coalesce(1))
+    for count in (20, len(texts)):
+        benchmark, found = items(spark, texts[:count]), []
+        log = tmp_path_factory.mktemp("log")
+        tasks = task_metrics(spark, log, lambda: found.extend(column(benchmark_matches(docs, benchmark), "item_id")))
+        assert found == [7]
+        assert sum(task["Input Metrics"]["Records Read"] == len(CLEAN) + 1 for task in tasks) == 3
+
+
 def test_a_part_of_a_long_item_and_an_item_that_a_third_of_the_corpus_holds(spark):
     long_item, popular = prose(1, 900), prose(2, 16)
     part = " ".join(long_item.split()[400:470])
@@ -111,8 +168,10 @@ def test_a_part_of_a_long_item_and_an_item_that_a_third_of_the_corpus_holds(spar
 def test_odd_rows_on_both_sides(spark):
     item, unnumbered = prose(11, 30), prose(12, 30)
     benchmark = [(1, item), (1, item), (None, unnumbered), *enumerate(ODD_TEXTS, 2)]
-    clean = [*enumerate(ODD_TEXTS), (None, CLEAN[0]), (20, CLEAN[1]), (20, CLEAN[1])]
+    wordless = [row for row in enumerate(ODD_TEXTS) if not re.search(r"\w", row[1] or "")]
+    clean = [*wordless, (None, CLEAN[0]), (20, CLEAN[1]), (20, CLEAN[1])]
     leaks = [(None, item), (20, item), (21, unnumbered), (22, f"{VERY_LONG} {item}")]
+    leaks += set(enumerate(ODD_TEXTS)) - set(wordless)
     docs = with_clashes(frame(spark, "doc_id bigint, text string", clean + leaks), "text_hash", "item_id", "row")
     kept = drop_contaminated(docs, frame(spark, "item_id bigint, text string", benchmark))
     assert_same_rows(kept, [(*row, "mine", "mine", "mine") for row in clean])

@@ -55,7 +55,8 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
 
 
 @pytest.mark.parametrize(
-    "token", ["1d10t", "f00l", "l3tt3r", "g*od!", "a1!b.c", "ssstuu9", "l0 ser", "tr as h", "fool letter", "go od fo ol"]
+    "token",
+    ["1d10t", "f00l", "l3tt3r", "g*od!", "a1!b.c", "ssstuu9", "l0 ser", "tr as h", "fool letter", "go od fo ol"],
 )
 def test_viterbi_finds_the_cheapest_of_all_readings(model, token):
     costs = model.characters.costs.reshape(32, 32, 32, 32)
