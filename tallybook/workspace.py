@@ -5,9 +5,9 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
@@ -57,7 +57,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     and gives the optimizer the true size. The table lasts until the application ends.
     """
     spark = spark or rows.sparkSession
-    table = (_brief_scratch.get() or shared_folder(spark).new_scratch()) / uuid.uuid4().hex
+    return _stored(rows, _brief_scratch.get() or shared_folder(spark).new_scratch(), spark)
+
+
+def _stored(rows: DataFrame, scratch: Folder, spark: SparkSession) -> DataFrame:
+    table = scratch / uuid.uuid4().hex
     rows.write.parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
 
@@ -89,6 +93,21 @@ def discarding_scratch(spark: SparkSession) -> Iterator[None]:
             _brief_scratch.reset(token)
 
 
+def materialize_in_turn(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before. Only the last result outlasts the step that reads it."""
+    spark = rows.sparkSession
+    shared = shared_folder(spark)
+    with ExitStack() as all_results:
+        previous = ExitStack()
+        for number, step in enumerate(steps, 1):
+            current = all_results.enter_context(ExitStack())
+            home = shared.new_scratch() if number == len(steps) else current.enter_context(shared.brief_scratch())
+            with previous, discarding_scratch(spark):
+                rows = _stored(step(rows), home, spark)
+            previous = current
+    return rows
+
+
 @contextmanager
 def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle as soon as it ends, not at some later garbage collection.

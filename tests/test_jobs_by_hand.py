@@ -432,7 +432,8 @@ def test_every_plain_file_is_logged_and_the_unread_ones_are_reported(spark, run,
 
 
 def test_both_stages_from_a_saved_journal_keep_ledgers_and_text_apart(run):
-    first = booked(("2030-01-10", "400", -100, ' a\r\n"b" '), ("2030-01-10", "100", 100, "🎈"), ("2030-03-01", "200", -7))
+    first = booked(("2030-01-10", "400", -100, ' a\r\n"b" '), ("2030-01-10", "100", 100, "🎈"))
+    first += entry(5, "2030-03-01", ("200", -7))
     assert_same_rows(
         run("close_from_saved_journal", postings=first + booked(("2030-01-31", "500", 3), ledger=2)),
         [

@@ -1,10 +1,18 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallybook.sources.stored import StoredTable
-from tallybook.workspace import SHARED_FOLDER_SETTING, job_folder, materialize, run_together, shared_folder
+from tallybook.workspace import (
+    SHARED_FOLDER_SETTING,
+    job_folder,
+    materialize,
+    materialize_in_turn,
+    run_together,
+    shared_folder,
+)
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 
@@ -74,3 +82,16 @@ def test_actions_run_together_return_in_order_and_report_failures(spark):
     assert run_together(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_a_chain_of_steps_keeps_only_the_table_that_is_still_needed(spark):
+    def table_count():
+        return len(list(Path(shared_folder(spark).path).glob("scratch-*/*/_SUCCESS")))
+
+    def step(rows):
+        counts.append(table_count() - before)
+        return materialize(rows).selectExpr("id + 1 AS id")
+
+    before, counts = table_count(), []
+    assert_same_rows(materialize_in_turn(spark.range(1), [step] * 3), [(3,)])
+    assert [*counts, table_count() - before] == [0, 1, 1, 1]
