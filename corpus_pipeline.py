@@ -6,6 +6,8 @@ texts fail the quality stage. Deduplication leaves one row per id and none witho
 and no rows in give no rows out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tallybook.llm.sentence_pieces import PieceModel, encode_documents
 from tallybook.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tallybook.llm.training import in_fold
 from tallybook.llm.vocabularies import vocabulary_path
-from tallybook.workspace import materialize
+from tallybook.workspace import materialize_in_turn
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -66,10 +68,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared storage as Parquet and read again."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return materialize_in_turn(DOCUMENTS.read(spark, sf_dir), steps)
 
 
 if __name__ == "__main__":
