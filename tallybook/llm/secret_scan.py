@@ -44,7 +44,7 @@ _SECRET_VALUE = r"[A-Za-z0-9+/_.=-]+"
 # A comma, semicolon or ampersand belongs to a password unless it ends it or another setting follows.
 _PASSWORD_REST = r"""(?:[^\s"',;&]++|[,;&](?=[^\s"'])(?![\w.-]{1,64}+[:=]))++"""
 _ANY_PASSWORD = r"""(?=[^\s"',;&]{4})""" + _PASSWORD_REST
-_LONG_START = r"[A-Za-z0-9+/_.=-]{12,4096}+(?![A-Za-z0-9+/_.=-])"
+_LONG_START = r"[A-Za-z0-9+/_.=-]{12,}+"
 _UP_TO_QUOTE = [rf"(?<={quote}){_LONG_START}[^{quote}\r\n]{{1,256}}+(?={quote})" for quote in "\"'"]
 _PASSPHRASE_NAME = r"(?i:pwd|pass(?:phrase)?|(?:secret|access|private)_?key)" + _ASSIGNED
 _USER_NAME = r"(?i:user(?:_?name|_?id)?|login|uid|(?:client|account|key)_?id)" + _ASSIGNED
@@ -61,7 +61,9 @@ BASE_KINDS = (
 )
 # An assigned secret may go on beyond the characters that keys are made of, and its end is as secret as its start.
 _WHOLE_VALUE = "|".join([*_UP_TO_QUOTE, _LONG_START + _PASSWORD_REST])
-STRONG_KINDS = (*BASE_KINDS, Kind("whole_value", "secret", _SECRET_NAME, _WHOLE_VALUE, _SIGNS))
+# One that does not is passed over with an empty span, so that names within it do not each start another scan.
+_WHOLE_LEAD = f"{_SECRET_NAME}(?:(?!{_WHOLE_VALUE}){_LONG_START})?+"
+STRONG_KINDS = (*BASE_KINDS, Kind("whole_value", "secret", _WHOLE_LEAD, f"(?:{_WHOLE_VALUE})?", _SIGNS))
 WEAK_KINDS = (
     Kind("short_secret", "secret", _SECRET_NAME + r"(?![A-Za-z0-9+/_.=-]{12})", _ANY_PASSWORD, _SIGNS),
     Kind("passphrase", "secret", _PASSPHRASE_NAME, _ANY_PASSWORD, _SIGNS),
