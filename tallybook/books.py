@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.charts import ACCOUNT_KEY
-from tallybook.operators.closing import carried_pivot, carryover_rows, close_months, closed_journal, unbooked_carryover
+from tallybook.operators.closing import carried_pivot, closed_journal
 from tallybook.operators.journal import POSTING_KEY, first_per_number, numbered_lines
 from tallybook.operators.rows import may_be_among, stack
 from tallybook.operators.statements import CLASS_TOTALS, MONTH_KEY, accumulate, with_results
@@ -21,6 +21,7 @@ from tallybook.operators.updates import (
     unbooked,
     with_actions,
 )
+from tallybook.rules import Rules
 from tallybook.sources.folders import Folder
 from tallybook.sources.stored import StoredTable
 from tallybook.sources.tables import POSTINGS
@@ -31,11 +32,17 @@ class StoredBooks:
     """Postings that lines are merged into. A change writes only the rows it touches, all or none.
 
     ``line_id`` names the line behind a row and is null on the opening postings, which are stored
-    only if the folder holds no books yet.
+    only if the folder holds no books yet. A folder must always be opened with the same rules.
     """
 
-    def __init__(self, folder: Folder, opening_postings: DataFrame):
-        self.table = StoredTable(folder, f"{POSTINGS.schema}, line_id bigint", POSTING_KEY)
+    def __init__(self, folder: Folder, opening_postings: DataFrame, rules: Rules = Rules()):
+        if rules.keep_legs:
+            raise ValueError("stored books hold one row per posting number, so they cannot keep all legs")
+        if getattr(opening_postings.schema["amount"].dataType, "scale", 0) > rules.notation.decimals:
+            raise ValueError("the opening postings have more decimals than the rules allow")
+        self.rules = rules
+        self.schema = POSTINGS.schema.replace("amount bigint", f"amount {rules.notation.sum_type}")
+        self.table = StoredTable(folder, f"{self.schema}, line_id bigint", POSTING_KEY)
         self.table.append(opening_postings.selectExpr("*", "bigint(NULL) AS line_id"), version=0)
 
     def read(self) -> DataFrame:
@@ -44,22 +51,25 @@ class StoredBooks:
 
     def merge(self, lines: DataFrame) -> None:
         """Insert the lines whose number is not booked yet; booked rows stay as they are."""
-        earliest = materialize(first_per_number(numbered_lines(lines)))
+        earliest = materialize(first_per_number(self._numbered(lines)))
         new_rows = unbooked(earliest, self.read()).selectExpr("*", "string(NULL) AS subject")
         self.table.append(new_rows, self.table.next_version())
 
     def correct(self, lines: DataFrame) -> DataFrame:
         """Replace or insert the rows that lines name by number, and return what each line did."""
-        applied = materialize(with_actions(materialize(latest_corrections(lines)), self.read()))
+        applied = materialize(with_actions(materialize(latest_corrections(lines, self.rules.notation)), self.read()))
         self.table.upsert(applied.where("action != 'unchanged'"), self.table.next_version())
         return applied.drop("subject")
 
     def amend(self, lines: DataFrame) -> None:
         """``correct`` and then ``merge``, in a single step. Lines that change nothing write nothing."""
-        changed = materialize(amendments(lines, self.read()))
+        changed = materialize(amendments(self._numbered(lines), self.read()))
         if not changed.isEmpty():
             self.table.upsert(changed, self.table.next_version())
 
+    def _numbered(self, lines: DataFrame) -> DataFrame:
+        return numbered_lines(lines, self.rules.layout, notation=self.rules.notation)
+
 
 class ClosedBooks:
     """Stored books together with their stored closed journal, which follows them version by version.
@@ -68,11 +78,12 @@ class ClosedBooks:
     an earlier version, and the next call brings it up to date. Only the ledgers that changed are closed again.
     """
 
-    def __init__(self, folder: Folder, opening_postings: DataFrame):
-        self.books = StoredBooks(folder / "books", opening_postings)
-        self.closed = StoredTable(folder / "closed", f"{POSTINGS.schema}, is_carryover boolean", POSTING_KEY)
+    def __init__(self, folder: Folder, opening_postings: DataFrame, rules: Rules = Rules()):
+        self.rules = rules
+        self.books = StoredBooks(folder / "books", opening_postings, rules)
+        self.closed = StoredTable(folder / "closed", f"{self.books.schema}, is_carryover boolean", POSTING_KEY)
         if not self.closed.next_version():
-            self.closed.append(close_months(self.books.table.read(before=1)), version=0)
+            self.closed.append(rules.closed(self.books.table.read(before=1)), version=0)
 
     def reclose(self, lines: DataFrame) -> DataFrame:
         """Apply corrections and late lines, and return what was inserted, updated or deleted in the closed journal."""
@@ -87,7 +98,8 @@ class ClosedBooks:
         """Only the amended numbers and their ledgers' carryover rows can differ, so no other row is compared."""
         ledgers = amended.select("ledger_id")
         books, closed = self.books.table.read(matching=ledgers), self.closed.read(matching=ledgers)
-        carried = unbooked_carryover(carryover_rows(materialize(carried_pivot(books))), books)
+        pivot = materialize(carried_pivot(books, truncate=not self.rules.keep_fractions))
+        carried = self.rules.unbooked(self.rules.carryover(pivot), books)
         new = closed_journal(books.join(amended, POSTING_KEY, "semi"), carried)
         old = stack(closed.where("NOT is_carryover").join(amended, POSTING_KEY, "semi"), closed.where("is_carryover"))
         return closing_differences(new, old)

@@ -190,3 +190,10 @@ class ClosingCycle:
             (claims / name).mark_done()
         if claims.done_names() != [name]:
             raise DifferentRunError(f"{self.progress.path} holds a run with other files, rules or outputs")
+
+
+def close_lines(lines: DataFrame, chart_files: DataFrame, folder: Folder, rules: Rules = Rules()) -> DataFrame:
+    """Run the cycle on any table of raw lines, replacing the exports in the folder, and return its reconciliation."""
+    cycle = ClosingCycle(Inputs.typed(lines, chart_files), Outputs.under(folder), rules)
+    cycle.run()
+    return cycle.reconciliation()

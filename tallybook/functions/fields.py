@@ -32,6 +32,11 @@ class Notation:
         if not 0 <= self.decimals <= MAX_DECIMALS:
             raise ValueError(f"decimals must be from 0 to {MAX_DECIMALS}")
 
+    @property
+    def sum_type(self) -> str:
+        """A type for stored amounts that has room for any sum of them as well."""
+        return f"decimal(32,{self.decimals})" if self.decimals else "bigint"
+
     def is_code(self, text: Column) -> Column:
         return text.rlike(ANY_CODE_PATTERN if self.any_codes else CODE_PATTERN)
 

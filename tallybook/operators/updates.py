@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.functions.fields import PLAIN, Notation
 from tallybook.functions.money import or_zero
 from tallybook.operators.journal import POSTING_COLUMNS, POSTING_KEY, numbered_lines
 from tallybook.operators.rows import keep_last, stack
@@ -32,9 +33,9 @@ def earlier_than(lines: DataFrame, recorded: DataFrame) -> DataFrame:
     return winners.drop("rival_line_id")
 
 
-def latest_corrections(lines: DataFrame) -> DataFrame:
+def latest_corrections(lines: DataFrame, notation: Notation = PLAIN) -> DataFrame:
     """The latest valid line for each number that lines bring along themselves."""
-    supplied = numbered_lines(lines.where("given_no != ''")).select(*POSTING_COLUMNS, "line_id")
+    supplied = numbered_lines(lines.where("given_no != ''"), notation=notation).select(*POSTING_COLUMNS, "line_id")
     return keep_last(supplied, POSTING_KEY, ["line_id"])
 
 
@@ -47,7 +48,8 @@ def with_actions(corrections: DataFrame, books: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        corrections.join(booked, POSTING_KEY, "left")
+        _in_money_of(books, corrections)
+        .join(booked, POSTING_KEY, "left")
         .withColumn("action", action)
         .selectExpr(
             *corrections.columns,
@@ -59,12 +61,12 @@ def with_actions(corrections: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
-def amendments(lines: DataFrame, books: DataFrame) -> DataFrame:
-    """The rows that correcting the books and then merging the lines would replace or insert.
+def amendments(numbered: DataFrame, books: DataFrame) -> DataFrame:
+    """The rows that correcting the books and then merging the ``numbered_lines`` would replace or insert.
 
     One pass settles each number: its latest correction if it has any, and else its earliest line.
     """
-    numbered = numbered_lines(lines).selectExpr(*POSTING_COLUMNS, "line_id", "given_no IS NOT NULL AS is_correction")
+    numbered = numbered.selectExpr(*POSTING_COLUMNS, "line_id", "given_no IS NOT NULL AS is_correction")
     settled = keep_last(numbered, POSTING_KEY, ["is_correction", F.expr("if(is_correction, line_id, ~line_id)")])
     applied = with_actions(materialize(settled), books)
     return applied.where("action = 'inserted' OR action = 'updated' AND is_correction")
@@ -81,7 +83,7 @@ def closing_differences(new: DataFrame, old: DataFrame) -> DataFrame:
         return rows.select(*POSTING_KEY, F.struct(*compared).alias(side), F.col("subject").alias(f"{side}_subject"))
 
     return (
-        packed(new, "new")
+        packed(_in_money_of(old, new), "new")
         .join(packed(old, "old"), POSTING_KEY, "full")
         .where("NOT (new <=> old AND new_subject <=> old_subject)")
         .selectExpr(
@@ -136,3 +138,8 @@ def sheet_differences(new: DataFrame, old: DataFrame) -> DataFrame:
             "total_assets - old.total_assets AS assets_change",
         )
     )
+
+
+def _in_money_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Structs compare only if their decimals have the same width."""
+    return rows.withColumn("amount", F.col("amount").cast(stored.schema["amount"].dataType))

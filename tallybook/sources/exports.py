@@ -68,7 +68,7 @@ def read_csv(folder: Folder, schema: StructType) -> DataFrame:
     Every part's header must name the schema's columns and every value must fit, or the read fails.
     """
     titled = StructType([StructField(HEADERS.get(field.name, field.name), field.dataType) for field in schema])
-    reader = folder.spark.read.options(**_DIALECT, **_EXACT_READ).schema(titled)
+    reader = folder.spark.read.options(**_DIALECT, **_EXACT_READ, maxColumns=len(schema) + 1).schema(titled)
     return reader.csv(latest_complete(folder).path).toDF(*schema.names)
 
 

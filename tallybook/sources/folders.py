@@ -83,18 +83,18 @@ class Folder:
             stream.write(content)
         return (self / name).path
 
-    def new_scratch(self) -> Folder:
+    def new_scratch(self, prefix: str = "scratch") -> Folder:
         """Create a uniquely named subfolder that is removed when the application ends."""
-        scratch = self / f"scratch-{uuid.uuid4().hex}"
+        scratch = self / f"{prefix}-{uuid.uuid4().hex}"
         files, path = scratch._resolve()
         files.mkdirs(path)
         files.deleteOnExit(path)
         return scratch
 
     @contextmanager
-    def brief_scratch(self) -> Iterator[Folder]:
+    def brief_scratch(self, prefix: str = "scratch") -> Iterator[Folder]:
         """A ``new_scratch`` that is removed as soon as the block ends."""
-        scratch = self.new_scratch()
+        scratch = self.new_scratch(prefix)
         try:
             yield scratch
         finally:

@@ -24,8 +24,6 @@ from tallybook.sources.batches import Runs, map_stretches
 from tallybook.sources.folders import Folder, open_store
 from tallybook.workspace import materialize
 
-DRAFTS = "_drafts"
-
 _BUFFER_BYTES = 1 << 20
 _FILE = {"ledger_id": pa.int64(), "file_name": pa.string()}
 _PIECE = pa.schema(_FILE | {"piece": pa.string(), "size": pa.int64()})
@@ -44,7 +42,7 @@ def publish_files(lines: DataFrame, folder: Folder, ledger_folder: str = "{}") -
         .sortWithinPartitions(*_FILE, "place", "text")
         .select(*_FILE, F.concat(F.make_valid_utf8("text"), F.lit("\n")).alias("text"))
     )
-    with (folder / DRAFTS).brief_scratch() as drafts:
+    with folder.brief_scratch("_drafts") as drafts:
         pieces = map_stretches(in_order, list(_FILE), partial(_save_piece, drafts.arrow_uri()), _PIECE)
         in_turn = F.sort_array(F.collect_list(F.struct("task", "piece")))["piece"]
         files = (

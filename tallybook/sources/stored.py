@@ -40,7 +40,8 @@ class StoredTable:
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str] = (), upserts_per_snapshot: int = 20):
         self.folder = folder
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self._fields = StructType.fromDDL(schema)
+        self.columns = self._fields.names
         self.keys = list(keys)
         self.upserts_per_snapshot = upserts_per_snapshot
 
@@ -103,7 +104,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, version: int, kind: str, remove_if: Column | None = None, since: int = 0) -> None:
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
         bookkeeping = F.lit(version).cast("bigint").alias("_version"), removed.alias("_removed")
-        rows = rows.select(*self.columns, *bookkeeping)
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields), *bookkeeping)
         suffix = f"-{since}" if since else ""
         target = self.folder / f"{version:08d}-{kind}-{uuid.uuid4().hex}{suffix}"
         in_order = rows.sortWithinPartitions(*self.keys) if self.keys else rows

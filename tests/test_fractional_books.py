@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallybook.cycle import ClosingCycle, Inputs, Outputs
+from tallybook.cycle import close_lines
 from tallybook.functions.fields import Notation
 from tallybook.operators.validation import rejected_lines, valid_lines
 from tallybook.rules import Rules
@@ -106,10 +106,8 @@ def test_sums_stay_exact_far_beyond_what_a_float_holds(spark, folder):
     amount = Decimal("999999999999.999999")
     raw = lines(spark, *(line(at, "100", amount, number=str(at)) for at in range(77)), line(99, "200", "-0.000001"))
     rules = Rules(keep_fractions=True, notation=Notation(decimals=6))
-    cycle = ClosingCycle(Inputs.typed(raw, sample_chart(spark)), Outputs.under(folder), rules)
-    cycle.run()
-    debt = Decimal("-0.000001")
+    cells, debt = close_lines(raw, sample_chart(spark), folder, rules), Decimal("-0.000001")
     assert_same_rows(
-        cycle.reconciliation().select("subject_code", "exact_sum", "movement", "total_equity", "carried"),
+        cells.select("subject_code", "exact_sum", "movement", "total_equity", "carried"),
         [(code, total, total, 77 * amount - debt, True) for code, total in (("100", 77 * amount), ("200", debt))],
     )

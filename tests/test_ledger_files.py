@@ -14,7 +14,7 @@ from tallybook.ledger_files import CLOSED_FILE, publish_books, read_published
 from tallybook.operators.closing import close_months
 from tallybook.sources import named_files
 from tallybook.sources.tables import POSTINGS
-from tests.builders import books, entry, file_times, frame, task_metrics
+from tests.builders import books, entry, frame, task_metrics
 from tests.comparing import assert_same_rows
 from tests.test_exports import odd_postings
 
@@ -56,7 +56,7 @@ def test_the_files_worked_by_hand_and_their_listing(folder, tmp_path, postings):
         (-2, "sheet.csv", 1, f'YearMonth,"5,1",{TOTALS}2030-12,7,0,0,0,7,-7,0\n'),
     ]
     assert published(tmp_path) == {f"{ledger}/{name}": text for ledger, name, _, text in files}
-    assert len(file_times(tmp_path)) == len(files)
+    assert folder.names() == ["-2", "1"]
     digests = [(*file, len(text.encode()), hashlib.sha256(text.encode()).hexdigest()) for *file, text in files]
     assert_same_rows(listing, digests)
 

@@ -1,11 +1,14 @@
 """The stored closed journal follows the books through corrections, late lines and stops."""
 
 import random
+from decimal import Decimal
 
 import pytest
 
 from tallybook.books import ClosedBooks, StoredBooks
+from tallybook.functions.fields import Notation
 from tallybook.operators.closing import close_months
+from tallybook.rules import Rules
 from tallybook.sources.folders import Folder
 from tests.builders import books, entry, file_times, line, lines
 from tests.comparing import assert_same_rows
@@ -38,7 +41,7 @@ def late_lines(spark):
 
 
 def assert_freshly_closed(stored):
-    assert_same_rows(stored.closed.read(), close_months(stored.books.read().drop("line_id")))
+    assert_same_rows(stored.closed.read(), stored.rules.closed(stored.books.read().drop("line_id")))
 
 
 def test_late_lines_alter_remove_and_displace_carryover_rows_once(folder, tmp_path, postings, late_lines):
@@ -100,3 +103,15 @@ def test_random_lines_leave_what_correcting_merging_and_closing_afresh_would(spa
         stepwise.merge(typed)
     assert_same_rows(stored.books.read(), stepwise.read())
     assert_freshly_closed(stored)
+
+
+def test_cents_typed_into_whole_books_restate_every_later_balance(spark, folder, postings):
+    rules = Rules(carry_balances=True, keep_fractions=True, notation=Notation(decimals=2))
+    stored = ClosedBooks(folder, postings, rules)
+    changes = stored.reclose(lines(spark, line(1, "100", "-30.25", day="2030-04-10", number="20")))
+    restated = [(20, Decimal("-30.25"), -30), (20300501991, Decimal("69.75"), 70), (20300701991, Decimal("74.75"), 75)]
+    assert_same_rows(changes.select("posting_no", "amount", "old_amount"), restated)
+    assert sorted(stored.closed.read().collect()) == sorted(rules.closed(stored.books.read().drop("line_id")).collect())
+    for opening, unfit in [(stored.books.read(), Rules()), (postings, Rules(keep_legs=True))]:
+        with pytest.raises(ValueError):
+            StoredBooks(folder / "other", opening, unfit)
