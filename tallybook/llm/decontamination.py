@@ -27,6 +27,7 @@ from tallybook.llm.tasks import map_chunks, readable
 from tallybook.operators.rows import join_lookup
 from tallybook.workspace import materialize, materialize_observing
 
+_TASK_PASSAGES = 1 << 19
 _KEYS = ["doc_id", "text_hash"]
 _MATCH = pa.schema(
     {
@@ -95,8 +96,10 @@ def _latent_space(docs: DataFrame, items: DataFrame, criteria: Criteria) -> tupl
         return space, np.zeros((space.size, 0), np.float32)
     # All probes together weigh as much as the corpus, so that its size does not crowd them out of the space.
     emphasis = math.sqrt(max(1, passage_count / probe_count))
+    # Each task hands in a whole matrix, so small splits are taken together.
+    tasks = max(2 * docs.sparkSession.sparkContext.defaultParallelism, passage_count // _TASK_PASSAGES)
     corpora = [
-        (docs, lambda texts: space.unit_rows(cut_passages(plain_words(texts)))),
+        (docs.coalesce(tasks), lambda texts: space.unit_rows(cut_passages(plain_words(texts)))),
         (items, lambda texts: space.unit_rows(cut_probes(plain_words(texts), criteria), emphasis)),
     ]
     return space, right_singular_vectors(corpora, space.size, criteria.rank)[1]

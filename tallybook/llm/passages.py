@@ -15,6 +15,8 @@ from tallybook.llm.words import Words, hash_words, letters_and_digits, offsets_o
 PASSAGE_WORDS = 48
 TERMS = 1 << 20
 MAX_COLUMNS = 1 << 14
+# Hashing takes some thirty bytes a character, and is quickest while those fit the processor's cache.
+_CACHED_CHARACTERS = 1 << 15
 
 # The scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and the Chinese characters.
 _UNSPACED = re.compile(
@@ -47,19 +49,18 @@ class TermSpace:
         self._columns[terms], self._column_weights[columns] = columns, weights[terms]
 
     def unit_rows(self, passages: Passages, length: float = 1.0) -> SparseRows:
-        lengths = np.linalg.norm(self.weights[passages.terms], axis=1)
-        return SparseRows(self._columns[passages.terms], length / lengths, self._column_weights)
+        weights = self.weights.take(passages.terms)
+        lengths = np.sqrt(np.einsum("pt,pt->p", weights, weights))
+        return SparseRows(self._columns.take(passages.terms), length / lengths, self._column_weights)
 
 
 def plain_words(texts: list[str]) -> Words:
     """The words without case, punctuation and layout. In unspaced scripts, each pair of neighbours stands for one."""
-
-    def in_pairs(run: re.Match) -> str:
-        letters = "".join(filter(str.isalnum, run[0]))
-        return f" {' '.join(map(''.join, pairwise(letters))) or letters} "
-
-    spaced = [text if text.isascii() else _UNSPACED.sub(in_pairs, text) for text in texts]
-    return hash_words(spaced, letters_and_digits())
+    firsts = np.flatnonzero(np.diff(offsets_of(list(map(len, texts))) // _CACHED_CHARACTERS)) + 1
+    groups = (texts[first:stop] for first, stop in pairwise([0, *firsts, len(texts)]))
+    parts = [hash_words(list(map(_spaced, group)), letters_and_digits()) for group in groups]
+    counts = np.concatenate([np.diff(part.offsets) for part in parts])
+    return Words(np.concatenate([part.hashes for part in parts]), offsets_of(counts))
 
 
 def terms_of(word_hashes: np.ndarray) -> np.ndarray:
@@ -97,3 +98,13 @@ def count_terms(docs: DataFrame, cut: Callable[[Words], Passages] = cut_passages
 def inverse_frequencies(counts: np.ndarray, passage_count: int) -> np.ndarray:
     """Each term's smoothed inverse frequency, and 0 for the filler."""
     return np.append(0, np.log((passage_count + 2) / (counts[1:] + 1))).astype(np.float32)
+
+
+def _spaced(text: str) -> str:
+    def in_pairs(run: re.Match) -> str:
+        letters = "".join(filter(str.isalnum, run[0]))
+        return f" {' '.join(map(''.join, pairwise(letters))) or letters} "
+
+    # Encoding is far quicker than searching.
+    is_latin = len(text.encode("latin-1", "ignore")) == len(text)
+    return text if is_latin else _UNSPACED.sub(in_pairs, text)

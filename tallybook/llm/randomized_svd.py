@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.tasks import map_chunks
+from tallybook.llm.words import offsets_of
 
 OVERSAMPLING = 8
-_CACHED_ROWS = 512
+_CACHED_ROWS = 256
+_RUN_ROWS = 64
 
 
 class SparseRows(NamedTuple):
@@ -30,25 +32,23 @@ class SparseRows(NamedTuple):
     column_weights: np.ndarray
 
     def times(self, dense: np.ndarray) -> np.ndarray:
-        weighted = (dense * self.column_weights[:, None]).astype(np.float32)
-        product = np.zeros((len(self.columns), dense.shape[1]), np.float32)
-        for first in range(0, len(product), _CACHED_ROWS):
-            rows = slice(first, first + _CACHED_ROWS)
-            places = np.sort(self.columns[rows], axis=1).T
-            for columns in places[places.any(axis=1)]:
-                product[rows] += weighted.take(columns, axis=0)
-        return product * self.row_weights[:, None].astype(np.float32)
+        weighted = np.multiply(dense, self.column_weights[:, None], dtype=np.float32)
+        return _summed_rows(weighted, self.columns) * self.row_weights[:, None].astype(np.float32)
 
     def gram_times(self, dense: np.ndarray) -> np.ndarray:
-        """``A' A dense``."""
-        images = np.ascontiguousarray((self.times(dense) * self.row_weights[:, None]).T, np.float32)
-        rows, places = np.nonzero(self.columns)
-        columns = self.columns[rows, places]
-        order = np.argsort(columns, kind="stable")
-        used, starts = np.unique(columns[order], return_index=True)
-        rows = rows[order]
-        product = np.zeros(dense.shape)
-        product[used] = np.column_stack([np.add.reduceat(image.take(rows), starts) for image in images])
+        """``A' A dense``. The transpose lists each column's rows, counted from 1, in runs of a fixed length."""
+        images = np.pad(self.times(dense) * self.row_weights[:, None].astype(np.float32), [(1, 0), (0, 0)])
+        entries = np.flatnonzero(self.columns)
+        entries = entries[np.argsort(self.columns.take(entries), kind="stable")]
+        counts = np.bincount(self.columns.take(entries), minlength=len(dense))
+        runs = offsets_of(counts // _RUN_ROWS + 1)
+        transposed = np.zeros((runs[-1], _RUN_ROWS), np.int32)
+        places = np.arange(len(entries)) + np.repeat((_RUN_ROWS * runs - offsets_of(counts))[:-1], counts)
+        transposed.put(places, entries // self.columns.shape[1] + 1)
+        sums = _summed_rows(images, transposed)
+        product = sums[runs[:-1]]
+        for column in np.flatnonzero(counts > _RUN_ROWS).tolist():
+            product[column] = sums[runs[column] : runs[column + 1]].sum(axis=0)
         return product * self.column_weights[:, None]
 
 
@@ -72,6 +72,19 @@ def right_singular_vectors(
     return values[:rank], vectors[:, :rank].astype(np.float32)
 
 
+def _summed_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """For each row of ``picks``, the sum of those rows of the table. Its row 0 is all zeros and is mostly skipped."""
+    order = np.argsort(np.count_nonzero(picks, axis=1))
+    sums = np.empty((len(picks), table.shape[1]), np.float32)
+    for rows in np.split(order, range(_CACHED_ROWS, len(order), _CACHED_ROWS)):
+        layers = np.sort(picks[rows], axis=1).T
+        total = np.zeros((len(rows), table.shape[1]), np.float32)
+        for layer in layers[layers.any(axis=1)].astype(np.intp):
+            total += table.take(layer, axis=0)
+        sums[rows] = total
+    return sums
+
+
 def _corpus_gram_times(docs: DataFrame, rows_of: Callable[[list[str]], SparseRows], dense: np.ndarray) -> np.ndarray:
     width = dense.shape[1]
 
@@ -80,10 +93,11 @@ def _corpus_gram_times(docs: DataFrame, rows_of: Callable[[list[str]], SparseRow
         for chunk in chunks:
             product += rows_of(chunk["text"].to_pylist()).gram_times(dense)
         used = np.flatnonzero(product.any(axis=1))
-        yield pa.record_batch({"term": used, "cells": pa.array(list(product[used]), pa.list_(pa.float64()))})
+        cells = pa.array(list(product[used].astype(np.float32)), pa.list_(pa.float32()))
+        yield pa.record_batch({"term": used, "cells": cells})
 
     sums = (
-        map_chunks(docs.select("text"), multiply, "term bigint, cells array<double>")
+        map_chunks(docs.select("text"), multiply, "term bigint, cells array<float>")
         .groupBy("term")
         .agg(F.expr(f"array({', '.join(f'sum(cells[{n}])' for n in range(width))})").alias("cells"))
         .toArrow()
