@@ -5,6 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.fields import PLAIN, Notation
+from tallybook.functions.money import decimals_of
 from tallybook.operators.charts import ACCOUNT_KEY
 from tallybook.operators.closing import carried_pivot, closed_journal
 from tallybook.operators.journal import POSTING_KEY, first_per_number, numbered_lines
@@ -24,7 +26,7 @@ from tallybook.operators.updates import (
 from tallybook.rules import Rules
 from tallybook.sources.folders import Folder
 from tallybook.sources.stored import StoredTable
-from tallybook.sources.tables import POSTINGS
+from tallybook.sources.tables import postings_schema
 from tallybook.workspace import materialize
 
 
@@ -38,10 +40,9 @@ class StoredBooks:
     def __init__(self, folder: Folder, opening_postings: DataFrame, rules: Rules = Rules()):
         if rules.keep_legs:
             raise ValueError("stored books hold one row per posting number, so they cannot keep all legs")
-        if getattr(opening_postings.schema["amount"].dataType, "scale", 0) > rules.notation.decimals:
-            raise ValueError("the opening postings have more decimals than the rules allow")
+        rules.notation.require_room_for(opening_postings)
         self.rules = rules
-        self.schema = POSTINGS.schema.replace("amount bigint", f"amount {rules.notation.sum_type}")
+        self.schema = postings_schema(rules.notation)
         self.table = StoredTable(folder, f"{self.schema}, line_id bigint", POSTING_KEY)
         self.table.append(opening_postings.selectExpr("*", "bigint(NULL) AS line_id"), version=0)
 
@@ -109,18 +110,20 @@ class StoredSheet:
     """The running class totals of fixed postings plus all the lines that were folded in since.
 
     Lines are recorded first and the sheet follows from that record, version by version. So a stop
-    between the two is made good by the next call, and no line counts twice.
+    between the two is made good by the next call, and no line counts twice. A folder must always be opened with the
+    same notation.
     """
 
-    def __init__(self, folder: Folder, postings: DataFrame):
-        self.postings = postings
+    def __init__(self, folder: Folder, postings: DataFrame, notation: Notation = PLAIN):
+        notation.require_room_for(postings)
+        self.postings, self.notation = postings, notation
         self.lines = StoredTable(
             folder / "lines",
             "ledger_id bigint, posting_no bigint, line_id bigint, posting_date date, subject_code string, "
-            "amount bigint",
+            f"amount {notation.sum_type}",
             POSTING_KEY,
         )
-        totals = ", ".join(f"{name} bigint" for name in CLASS_TOTALS)
+        totals = ", ".join(f"{name} {notation.sum_type}" for name in CLASS_TOTALS)
         self.months = StoredTable(
             folder / "months", f"ledger_id bigint, month date, posting_count bigint, {totals}", MONTH_KEY
         )
@@ -138,8 +141,9 @@ class StoredSheet:
 
     def fold(self, lines: DataFrame, version: int) -> None:
         """Count each unbooked number's earliest line, withdrawing a later one that arrived before it."""
+        numbered = numbered_lines(lines, notation=self.notation)
         # The lines may be a micro-batch, so they are read back in the session of the tables they meet.
-        earliest = materialize(first_per_number(numbered_lines(lines)).drop("remarks"), self.lines.folder.spark)
+        earliest = materialize(first_per_number(numbered).drop("remarks"), self.lines.folder.spark)
         counted = self.lines.read(before=version, matching=earliest.select(*POSTING_KEY))
         books = self.postings.where(may_be_among(earliest, "ledger_id"))
         self.lines.upsert(earlier_than(unbooked(earliest, books), counted), version)
@@ -158,8 +162,9 @@ class CondensedBooks:
     """Books whose old postings move to an archive. An opening row stands for the ``replaced`` ones of its account."""
 
     def __init__(self, folder: Folder, opening_postings: DataFrame):
-        self.books = StoredTable(folder / "books", f"{POSTINGS.schema}, replaced bigint")
-        self.archive = StoredTable(folder / "archive", POSTINGS.schema)
+        schema = postings_schema(Notation(decimals_of(opening_postings)))
+        self.books = StoredTable(folder / "books", f"{schema}, replaced bigint")
+        self.archive = StoredTable(folder / "archive", schema)
         self.books.append(opening_postings.selectExpr("*", "bigint(NULL) AS replaced"), version=0)
 
     def condense(self, cut_off: date) -> None:

@@ -185,10 +185,7 @@ class ClosingCycle:
         """Tie the progress folder to these uploads, rules and outputs, so that no run counts on another's stages."""
         locations = [folder.path.rstrip("/") for folder in self.outputs]
         name = hashlib.sha256(f"{self.inputs.fingerprint()} {self.rules} {locations}".encode()).hexdigest()
-        claims = self.progress / "inputs"
-        if not claims.done_names():
-            (claims / name).mark_done()
-        if claims.done_names() != [name]:
+        if not (self.progress / "inputs").claim(name):
             raise DifferentRunError(f"{self.progress.path} holds a run with other files, rules or outputs")
 
 

@@ -2,9 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.money import decimals_of
+
 # The accepted spellings. Digits are ASCII and nothing is trimmed. Spreadsheets append the '.0'.
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 MONTH_PATTERN = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
@@ -37,6 +39,11 @@ class Notation:
         """A type for stored amounts that has room for any sum of them as well."""
         return f"decimal(32,{self.decimals})" if self.decimals else "bigint"
 
+    def require_room_for(self, postings: DataFrame) -> None:
+        """Refuse postings that would lose places if they were stored as ``sum_type``."""
+        if decimals_of(postings) > self.decimals:
+            raise ValueError("the opening postings have more decimals than the rules allow")
+
     def is_code(self, text: Column) -> Column:
         return text.rlike(ANY_CODE_PATTERN if self.any_codes else CODE_PATTERN)
 

@@ -1,9 +1,19 @@
 """Aggregates over amounts. Money is a bigint or an exact decimal; debits are positive and credits negative."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def decimals_of(rows: DataFrame) -> int:
+    """The places after the point in the rows' ``amount``; 0 for whole money."""
+    return getattr(rows.schema["amount"].dataType, "scale", 0)
+
+
+def share_of(part: Column | str, whole: Column | str) -> Column:
+    """One amount over another as a double, null over 0. Spark would round a quotient of decimals to six places."""
+    return F.try_divide((F.col(part) if isinstance(part, str) else part).cast("double"), whole)
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

@@ -50,7 +50,7 @@ def _with_own_features(months: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list("expense").over(by_month.rowsBetween(since, -1)))
 
     def middle(name: str) -> Column:
-        return F.expr(f"(get({name}, int((size({name}) - 1) / 2)) + get({name}, int(size({name}) / 2))) / 2")
+        return F.expr(f"double(get({name}, int((size({name}) - 1) / 2)) + get({name}, int(size({name}) / 2))) / 2")
 
     def deviation(value: Column) -> Column:
         share = F.greatest(F.least(value / F.col("level") - 1, F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION))

@@ -8,7 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.money import or_zero, with_idle_codes
+from tallybook.functions.money import or_zero, share_of, with_idle_codes
 from tallybook.models.profiles import spending_profiles
 from tallybook.operators.statements import distinct_codes
 from tallybook.workspace import materialize, run_together
@@ -31,7 +31,7 @@ def segment_ledgers(postings: DataFrame, count: int = 6, restarts: int = 3) -> S
     codes = distinct_codes(profiles.select(F.explode("codes").alias("subject_code")))
     all_codes = F.lit(codes).cast("array<string>")
     spending = F.sort_array(with_idle_codes(F.col("codes"), F.col("amounts"), all_codes))
-    shares = F.transform(spending, lambda account: or_zero(account["amount"]) / F.col("spent"))
+    shares = F.transform(spending, lambda account: share_of(or_zero(account["amount"]), "spent"))
     points = materialize(profiles.select("ledger_id", "spent", shares.alias("shares")))
     points = points.withColumn("features", array_to_vector("shares"))
     placed = _best_model(points, count, restarts).transform(points) if codes else points.withColumn("segment", F.lit(0))

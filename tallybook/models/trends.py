@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.money import decimals_of
 from tallybook.functions.periods import months_apart
 from tallybook.operators.charts import ACCOUNT_KEY
 from tallybook.operators.spending import active_months
@@ -13,9 +14,10 @@ def expense_trends(postings: DataFrame, min_months: int = 6) -> DataFrame:
 
     Idle months count as 0 and add nothing to the sums, and the sums over evenly spaced months have
     closed forms, so no series is filled in. Decimal sums keep one outsized amount from costing the
-    others their precision.
+    others their precision. They count in the money's smallest unit, so that squares of cents stay exact too.
     """
-    spent = F.col("amount").cast("decimal(19,0)")
+    per_unit = 10 ** decimals_of(postings)
+    spent = (F.col("amount") * per_unit).cast("decimal(19,0)")
     months_back = months_apart("month", "last_month")
     return (
         active_months(postings)
@@ -29,10 +31,10 @@ def expense_trends(postings: DataFrame, min_months: int = 6) -> DataFrame:
         .where(F.col("n") >= max(min_months, 2))
         .selectExpr(
             "*",
-            "double(total) / n AS mean",
-            "double((n - 1) * total - 2 * weighted_total) / 2 AS co_spread",
+            f"double(total) / n / {per_unit} AS mean",
+            f"double((n - 1) * total - 2 * weighted_total) / 2 / {per_unit} AS co_spread",
             "(pow(n, 3) - n) / 12 AS month_spread",
-            "double(n * squares - total * total) / n AS amount_spread",
+            f"double(n * squares - total * total) / n / {per_unit**2} AS amount_spread",
         )
         .selectExpr("*", "co_spread / month_spread AS slope")
         .selectExpr(

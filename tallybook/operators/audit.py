@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.accounts import EXPENSE, INCOME, PROFIT_AND_LOSS, in_class, is_spending
-from tallybook.functions.money import or_zero, sum_credits, sum_debits, sum_where
+from tallybook.functions.money import decimals_of, or_zero, sum_credits, sum_debits, sum_where
 from tallybook.functions.numbering import entry_no
 from tallybook.functions.remarks import day_number_text
 from tallybook.operators.charts import ACCOUNT_KEY
@@ -23,13 +23,13 @@ LAST_ORDINARY_NUMBER = 49
 def unbalanced_causes(postings: DataFrame) -> DataFrame:
     """The entries whose debits and credits differ, with the slip that most likely explains it.
 
-    Swapping two digits of a number always changes it by a multiple of nine.
+    Swapping two digits of a number always changes it by a multiple of nine of its smallest unit.
     """
     cause = F.expr(
-        """CASE WHEN posting_count = 1 THEN 'lone_leg'
+        f"""CASE WHEN posting_count = 1 THEN 'lone_leg'
                 WHEN least(debits, credits) = 0 THEN 'same_sign'
                 WHEN try_multiply(least(debits, credits), 10) = greatest(debits, credits) THEN 'extra_zero'
-                WHEN (debits - credits) % 9 = 0 THEN 'swapped_digits'
+                WHEN (debits - credits) * {10 ** decimals_of(postings)} % 9 = 0 THEN 'swapped_digits'
                 ELSE 'other' END"""
     )
     return (
@@ -121,7 +121,7 @@ def exact_medians(counted: DataFrame, keys: Sequence[str], value: str, ties_by:
         .transform(join_lookup, sizes, keys, "inner")
         .where("group_weight BETWEEN 2 * (weight_so_far - weight) AND 2 * weight_so_far")
         .groupBy(*keys, "group_weight")
-        .agg(F.avg(value).alias("median"))
+        .agg(F.avg(value).cast("double").alias("median"))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.accounts import ASSET, in_class, is_carried
+from tallybook.functions.money import decimals_of
 from tallybook.functions.periods import each_month
 from tallybook.operators.charts import ACCOUNT_KEY
 
@@ -37,7 +38,8 @@ def average_daily_balances(postings: DataFrame) -> DataFrame:
     """The mean, lowest and highest daily balance of asset and liability accounts over whole months."""
     days_held = F.expr("datediff(least(last_day, last_day(month)), greatest(first_day, month)) + 1")
     month_length = F.dayofmonth(F.last_day("month"))
-    balance_days = F.sum(F.col("balance").cast("decimal(19,0)") * days_held)
+    places = decimals_of(postings)
+    balance_days = F.sum(F.col("balance").cast(f"decimal({19 + places},{places})") * days_held)
     # Days that no span covers precede the account's first posting, when its balance was 0.
     before_opening = F.when(F.sum(days_held) < month_length, 0)
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.accounts import ASSET, EXPENSE, INCOME, in_class
+from tallybook.functions.money import share_of
 from tallybook.functions.numbering import entry_no
 from tallybook.operators.rows import stack
 from tallybook.workspace import materialize, materialize_observing
@@ -24,7 +25,7 @@ def account_flows(postings: DataFrame) -> DataFrame:
         return legs.repartition(*_ENTRY_KEY).groupBy(*_ENTRY_KEY, code).agg(F.sum(amount).alias(amount))
 
     credits, debits = _entry_sides(postings)
-    debit_share = F.col("debit") / F.sum("debit").over(Window.partitionBy(*_ENTRY_KEY))
+    debit_share = share_of("debit", F.sum("debit").over(Window.partitionBy(*_ENTRY_KEY)))
     return (
         per_account(debits, "to_code", "debit")
         .withColumn("share", debit_share)

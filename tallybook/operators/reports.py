@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.accounts import ASSET, CASH, EQUITY, EXPENSE, INCOME, LIABILITY, in_class
-from tallybook.functions.money import sum_credits, sum_debits, sum_where
+from tallybook.functions.money import share_of, sum_credits, sum_debits, sum_where
 from tallybook.functions.numbering import entry_no
 from tallybook.operators.charts import ACCOUNT_KEY, attach_categories
 from tallybook.operators.journal import POSTING_KEY
@@ -77,7 +77,7 @@ def income_statement(postings: DataFrame) -> DataFrame:
             {
                 "year_to_date": F.sum("amount").over(in_year),
                 "prior_year": F.sum("amount").over(by_month.rangeBetween(-12, -12)),
-                "section_share": F.try_divide("amount", F.sum("amount").over(section)),
+                "section_share": share_of("amount", F.sum("amount").over(section)),
             }
         )
     )

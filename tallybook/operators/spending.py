@@ -43,7 +43,7 @@ def top_payees(postings: DataFrame, count: int = 5) -> DataFrame:
     ).where(F.col("place") <= count)
     totals = payees.groupBy(*year).agg(F.sum("spent").alias("year_spent"))
     return leaders.join(totals, year).selectExpr(
-        *year, "place", "payee", "spent", "posting_count", "spent / year_spent AS share"
+        *year, "place", "payee", "spent", "posting_count", "double(spent) / year_spent AS share"
     )
 
 
@@ -70,7 +70,7 @@ def spending_trend(postings: DataFrame, months: int = 3, spike_factor: int = 2)
         )
         .selectExpr(
             "* EXCEPT (trailing_sum)",
-            f"trailing_sum / {months} AS trailing_mean",
+            f"double(trailing_sum) / {months} AS trailing_mean",
             f"(trailing_sum > 0 AND spent * {months} > trailing_sum * {spike_factor}) IS TRUE AS is_spike",
         )
     )

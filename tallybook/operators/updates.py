@@ -117,6 +117,7 @@ def restated_months(sheet: DataFrame, changes: DataFrame) -> DataFrame:
         name: or_zero(F.last(f"old.{name}", ignorenulls=True).over(so_far)) + or_zero(F.sum(name).over(so_far))
         for name in CLASS_TOTALS
     }
+    totals = {name: value.cast(sheet.schema[name].dataType) for name, value in totals.items()}
     return (
         old.join(changes, MONTH_KEY, "full")
         .withColumns({"posting_count": or_zero("old.posting_count") + or_zero("posting_count"), **totals})

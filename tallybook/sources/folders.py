@@ -72,6 +72,12 @@ class Folder:
         files, pattern = (self / "*" / DONE_MARKER)._resolve()
         return sorted(entry.getPath().getParent().getName() for entry in files.globStatus(pattern) or [])
 
+    def claim(self, name: str) -> bool:
+        """Record a name unless the folder has one already, and tell whether it is this one."""
+        if not self.done_names():
+            (self / name).mark_done()
+        return self.done_names() == [name]
+
     def create(self) -> None:
         files, path = self._resolve()
         files.mkdirs(path)

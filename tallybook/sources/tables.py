@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybook.functions.fields import Notation
+
 
 class Table(NamedTuple):
     """An input table. It is always read with its declared schema, never an inferred one."""
@@ -53,3 +55,8 @@ SHEET_FILES = Table("sheet_files", f"{_UPLOAD}, csv_text string")
 CATEGORY_FILES = Table("category_files", "scheme_id bigint, json_text string")
 
 ALL_TABLES = (LEDGERS, JOURNAL_LINES, POSTINGS, JOURNAL_FILES, CHART_FILES, PIVOT_FILES, SHEET_FILES, CATEGORY_FILES)
+
+
+def postings_schema(notation: Notation) -> str:
+    """The schema of ``POSTINGS`` with the money of a notation."""
+    return POSTINGS.schema.replace("amount bigint", f"amount {notation.sum_type}")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.fields import PLAIN, Notation
 from tallybook.functions.numbering import entry_no
 from tallybook.functions.periods import MICROS_PER_MINUTE, time_slot
 from tallybook.operators.journal import numbered_lines
@@ -23,17 +24,17 @@ class OpenEntries(StreamJob):
     A cleared entry leaves the list, but its totals are remembered in case a later line reopens it.
     """
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, notation: Notation = PLAIN):
+        super().__init__(folder, notation)
         schema = (
-            "ledger_id bigint, entry_no bigint, imbalance bigint, line_count bigint, opened_line_id bigint, "
-            "opened_at timestamp"
+            f"ledger_id bigint, entry_no bigint, imbalance {notation.sum_type}, line_count bigint, "
+            "opened_line_id bigint, opened_at timestamp"
         )
         self.entries = StoredTable(folder / "entries", f"{schema}, was_open boolean", ENTRY_KEY)
         self.open = StoredTable(folder / "open", schema, ENTRY_KEY)
 
     def flows(self, feed: DataFrame) -> dict[str, Flow]:
-        return {"entries": (_legs(feed).drop("subject_code"), self._store)}
+        return {"entries": (_legs(feed, self.notation).drop("subject_code"), self._store)}
 
     def result(self) -> DataFrame:
         return self.open.read()
@@ -77,22 +78,22 @@ def advance_entries(entries: DataFrame, legs: DataFrame) -> DataFrame:
 class LegPairs(StreamJob):
     """Appends each pair of a credit and a debit of one entry that were typed close together, once."""
 
-    def __init__(self, folder: Folder, within_minutes: int = 60):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, within_minutes: int = 60, notation: Notation = PLAIN):
+        super().__init__(folder, notation)
         self.reach = within_minutes * MICROS_PER_MINUTE
         self.legs = StoredTable(
             folder / "legs",
             "ledger_id bigint, entry_no bigint, line_id bigint, entered_at timestamp, subject_code string, "
-            "amount bigint",
+            f"amount {notation.sum_type}",
         )
         self.pairs = StoredTable(
             folder / "pairs",
             "credit_line_id bigint, debit_line_id bigint, ledger_id bigint, entry_no bigint, from_code string, "
-            "to_code string, credit_amount bigint, debit_amount bigint",
+            f"to_code string, credit_amount {notation.sum_type}, debit_amount {notation.sum_type}",
         )
 
     def flows(self, feed: DataFrame) -> dict[str, Flow]:
-        return {"pairs": (_legs(feed).where("amount != 0"), self._store)}
+        return {"pairs": (_legs(feed, self.notation).where("amount != 0"), self._store)}
 
     def result(self) -> DataFrame:
         return self.pairs.read()
@@ -150,7 +151,7 @@ def new_pairs(old: DataFrame, new: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _legs(lines: DataFrame) -> DataFrame:
-    return numbered_lines(lines).select(
+def _legs(lines: DataFrame, notation: Notation) -> DataFrame:
+    return numbered_lines(lines, notation=notation).select(
         "ledger_id", entry_no().alias("entry_no"), "line_id", "entered_at", "subject_code", "amount"
     )

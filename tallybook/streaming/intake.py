@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.fields import PLAIN, Notation
 from tallybook.functions.money import or_zero
 from tallybook.operators.charts import attach_subjects
 from tallybook.operators.journal import POSTING_KEY, first_per_number, numbered_lines
@@ -12,7 +13,7 @@ from tallybook.operators.validation import judged_lines, rejected_lines, valid_l
 from tallybook.sources.folders import Folder
 from tallybook.sources.journals import RAW_FIELDS, text_records
 from tallybook.sources.stored import StoredTable
-from tallybook.sources.tables import JOURNAL_LINES, POSTINGS
+from tallybook.sources.tables import JOURNAL_LINES, postings_schema
 from tallybook.streaming.job import Flow, StreamJob
 from tallybook.workspace import materialize, run_together
 
@@ -23,16 +24,16 @@ class JournalProcessing(StreamJob):
     The journal is its own memory: a batch reads the rows of its ledgers, and no other state is kept.
     """
 
-    def __init__(self, folder: Folder, charts: DataFrame):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, charts: DataFrame, notation: Notation = PLAIN):
+        super().__init__(folder, notation)
         self.charts = materialize(charts)
-        self.journal = StoredTable(folder / "journal", f"{POSTINGS.schema}, line_id bigint", POSTING_KEY)
+        self.journal = StoredTable(folder / "journal", f"{postings_schema(notation)}, line_id bigint", POSTING_KEY)
         self.quarantine = StoredTable(folder / "quarantine", f"{JOURNAL_LINES.schema}, reason string")
 
     def flows(self, feed: DataFrame) -> dict[str, Flow]:
         return {
-            "journal": (numbered_lines(feed), self._store),
-            "quarantine": (rejected_lines(feed), self.quarantine.append),
+            "journal": (numbered_lines(feed, notation=self.notation), self._store),
+            "quarantine": (rejected_lines(feed, self.notation), self.quarantine.append),
         }
 
     def result(self) -> DataFrame:
@@ -47,20 +48,20 @@ class JournalProcessing(StreamJob):
 class FileIngestion(StreamJob):
     """Splits each uploaded journal file into valid and quarantined records, and logs every file once."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, notation: Notation = PLAIN):
+        super().__init__(folder, notation)
         record = "file_id bigint, record_no int, ledger_id bigint"
         self.records = StoredTable(
             folder / "records",
             f"{record}, entry_date string, posting_date date, given_no bigint, subject_code string, "
-            "amount bigint, remarks string",
+            f"amount {notation.sum_type}, remarks string",
         )
         raw_fields = ", ".join(f"{name} string" for name in RAW_FIELDS)
         self.quarantine = StoredTable(folder / "quarantine", f"{record}, {raw_fields}, reason string")
         self.log = StoredTable(
             folder / "log",
-            "file_id bigint, ledger_id bigint, valid_records bigint, invalid_records bigint, valid_sum bigint, "
-            "first_date date, last_date date, status string",
+            "file_id bigint, ledger_id bigint, valid_records bigint, invalid_records bigint, "
+            f"valid_sum {notation.sum_type}, first_date date, last_date date, status string",
         )
 
     def flows(self, feed: DataFrame) -> dict[str, Flow]:
@@ -74,13 +75,13 @@ class FileIngestion(StreamJob):
         records = materialize(text_records(files).hint("rebalance"))
         run_together(
             self.folder.spark,
-            lambda: self.records.append(valid_lines(records), batch_no),
-            lambda: self.quarantine.append(rejected_lines(records), batch_no),
+            lambda: self.records.append(valid_lines(records, self.notation), batch_no),
+            lambda: self.quarantine.append(rejected_lines(records, self.notation), batch_no),
         )
-        self.log.append(ingestion_log(files, records), batch_no)
+        self.log.append(ingestion_log(files, records, self.notation), batch_no)
 
 
-def ingestion_log(files: DataFrame, records: DataFrame) -> DataFrame:
+def ingestion_log(files: DataFrame, records: DataFrame, notation: Notation = PLAIN) -> DataFrame:
     """One row per file, also without records, with the counts, sum and date range of its valid records."""
     status = F.expr(
         """CASE WHEN valid_records + invalid_records = 0 THEN 'empty'
@@ -89,7 +90,7 @@ def ingestion_log(files: DataFrame, records: DataFrame) -> DataFrame:
                 ELSE 'clean' END"""
     )
     return (
-        stack(judged_lines(records), files.select("file_id", "ledger_id"))
+        stack(judged_lines(records, notation), files.select("file_id", "ledger_id"))
         .groupBy("file_id", "ledger_id")
         .agg(
             F.count_if("is_valid").alias("valid_records"),

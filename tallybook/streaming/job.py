@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallybook.functions.fields import PLAIN, Notation
 from tallybook.sources.folders import Folder
 from tallybook.sources.stored import StoredTable
 from tallybook.workspace import discarding_scratch
@@ -29,10 +30,14 @@ class StreamJob(ABC):
     Each batch is stored as the table version with the batch's number. Spark repeats an unfinished
     batch with the same number and rows, so a restart neither loses nor doubles anything. There are
     no watermarks: a line counts however late it comes.
+
+    ``notation`` says which amounts and codes are valid and how money is stored. A folder stays tied to its first.
     """
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
+    def __init__(self, folder: Folder, notation: Notation = PLAIN):
+        if not (folder / "notation").claim(f"decimals-{notation.decimals}{'-any-codes' * notation.any_codes}"):
+            raise ValueError(f"{folder.path} holds a job with another notation")
+        self.folder, self.notation = folder, notation
 
     @abstractmethod
     def flows(self, feed: DataFrame) -> dict[str, Flow]:

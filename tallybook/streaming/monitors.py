@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.accounts import ASSET, in_class
+from tallybook.functions.fields import PLAIN, Notation
 from tallybook.functions.money import or_zero, sum_debits
 from tallybook.functions.periods import MICROS_PER_MINUTE, time_slot
 from tallybook.operators.charts import ACCOUNT_KEY
@@ -19,18 +20,19 @@ from tallybook.workspace import materialize, run_together
 class IntakeQuality(StreamJob):
     """Keeps the share of invalid lines over sliding windows of typing time, aligned to UTC."""
 
-    def __init__(self, folder: Folder, length: str = "24 hours", slide: str = "6 hours"):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, length: str = "24 hours", slide: str = "6 hours", notation: Notation = PLAIN):
+        super().__init__(folder, notation)
         self.length, self.slide = length, slide
         self.windows = StoredTable(
             folder / "windows",
-            "window_start timestamp, line_count bigint, invalid_lines bigint, invalid_share double, debits bigint",
+            "window_start timestamp, line_count bigint, invalid_lines bigint, invalid_share double, "
+            f"debits {notation.sum_type}",
             ["window_start"],
         )
 
     def flows(self, feed: DataFrame) -> dict[str, Flow]:
         changed_windows = (
-            judged_lines(feed)
+            judged_lines(feed, self.notation)
             .groupBy(F.window("entered_at", self.length, self.slide)["start"].alias("window_start"))
             .agg(
                 F.count("*").alias("line_count"),
@@ -52,18 +54,18 @@ class TypingSessions(StreamJob):
     sittings are merged in the stored table instead.
     """
 
-    def __init__(self, folder: Folder, max_pause_minutes: int = 30):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, max_pause_minutes: int = 30, notation: Notation = PLAIN):
+        super().__init__(folder, notation)
         self.max_pause = max_pause_minutes * MICROS_PER_MINUTE
         self.sessions = StoredTable(
             folder / "sessions",
             "ledger_id bigint, first_at timestamp, last_at timestamp, line_count bigint, invalid_lines bigint, "
-            "imbalance bigint",
+            f"imbalance {notation.sum_type}",
             ["ledger_id", "first_at"],
         )
 
     def flows(self, feed: DataFrame) -> dict[str, Flow]:
-        lines = judged_lines(feed).select("ledger_id", "entered_at", "is_valid", "amount")
+        lines = judged_lines(feed, self.notation).select("ledger_id", "entered_at", "is_valid", "amount")
         return {"sessions": (lines, self._store)}
 
     def result(self) -> DataFrame:
@@ -122,21 +124,20 @@ def merge_sessions(sessions: DataFrame, bursts: DataFrame, max_pause: int) -> Da
 class OverdraftAlerts(StreamJob):
     """Appends an alert whenever a line takes an asset below zero. Lines must arrive in ``line_id`` order."""
 
-    def __init__(self, folder: Folder, postings: DataFrame):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, postings: DataFrame, notation: Notation = PLAIN):
+        notation.require_room_for(postings)
+        super().__init__(folder, notation)
+        account, money = "ledger_id bigint, subject_code string", notation.sum_type
         self.alerts = StoredTable(
             folder / "alerts",
-            "line_id bigint, ledger_id bigint, subject_code string, balance_before bigint, balance_after bigint, "
-            "alert_no int",
-        )
-        self.accounts = StoredTable(
-            folder / "accounts", "ledger_id bigint, subject_code string, balance bigint, alert_count int", ACCOUNT_KEY
+            f"line_id bigint, {account}, balance_before {money}, balance_after {money}, alert_no int",
         )
+        self.accounts = StoredTable(folder / "accounts", f"{account}, balance {money}, alert_count int", ACCOUNT_KEY)
         opening = postings.where(in_class(ASSET)).groupBy(*ACCOUNT_KEY).agg(F.sum("amount").alias("balance"))
         self.accounts.append(opening.withColumn("alert_count", F.lit(0)), version=0)
 
     def flows(self, feed: DataFrame) -> dict[str, Flow]:
-        lines = valid_lines(feed.where(in_class(ASSET))).select("line_id", *ACCOUNT_KEY, "amount")
+        lines = valid_lines(feed.where(in_class(ASSET)), self.notation).select("line_id", *ACCOUNT_KEY, "amount")
         return {"alerts": (lines, self._store)}
 
     def result(self) -> DataFrame:

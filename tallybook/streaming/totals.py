@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.books import StoredSheet
+from tallybook.functions.fields import PLAIN, Notation
 from tallybook.operators.statements import spell_months, with_month
 from tallybook.operators.validation import valid_lines
 from tallybook.sources.folders import Folder
@@ -14,18 +15,18 @@ from tallybook.streaming.job import Flow, StreamJob, upsert_into
 class MonthlyTotals(StreamJob):
     """Keeps the sum and count of valid lines per ledger, month and code. Repeats count each time."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, notation: Notation = PLAIN):
+        super().__init__(folder, notation)
         self.totals = StoredTable(
             folder / "totals",
-            "ledger_id bigint, month date, subject_code string, amount bigint, line_count bigint, "
+            f"ledger_id bigint, month date, subject_code string, amount {notation.sum_type}, line_count bigint, "
             "last_entered_at timestamp",
             ["ledger_id", "month", "subject_code"],
         )
 
     def flows(self, feed: DataFrame) -> dict[str, Flow]:
         changed_totals = (
-            with_month(valid_lines(feed))
+            with_month(valid_lines(feed, self.notation))
             .groupBy(*self.totals.keys)
             .agg(
                 F.sum("amount").alias("amount"),
@@ -42,9 +43,10 @@ class MonthlyTotals(StreamJob):
 class LiveBalanceSheet(StreamJob):
     """Keeps the running balance sheet of the books plus every arriving line with an unbooked number."""
 
-    def __init__(self, folder: Folder, postings: DataFrame):
-        super().__init__(folder)
-        self.sheet = StoredSheet(folder / "sheet", postings)
+    def __init__(self, folder: Folder, postings: DataFrame, notation: Notation = PLAIN):
+        notation.require_room_for(postings)
+        super().__init__(folder, notation)
+        self.sheet = StoredSheet(folder / "sheet", postings, notation)
 
     def flows(self, feed: DataFrame) -> dict[str, Flow]:
         return {"sheet": (feed, self._store)}
