@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tallybook import plans, stages
+from tallybook.book_reports import BOOK_REPORTS, SharedNumbersError
 from tallybook.cycle import ClosingCycle, DifferentRunError, Inputs, Outputs
 from tallybook.functions.accounts import BROAD, NARROW
 from tallybook.functions.fields import MAX_DECIMALS, Notation
@@ -23,6 +24,7 @@ from tallybook.session import build_session
 from tallybook.sources import files
 from tallybook.sources.exports import write_csv, write_table
 from tallybook.sources.folders import Folder
+from tallybook.sources.staging import NoSuchVersionError, restore, shared_versions
 from tallybook.streaming.job import ChangedTableError
 from tallybook.workspace import job_folder, materialize
 
@@ -39,6 +41,15 @@ _RULE_SWITCHES = {
 }
 _JOURNAL_HELP = "a journal CSV file, or a folder of them"
 _PROCESSED_HELP = "a processed journal in CSV, such as OUT/processed"
+_USER_ERRORS = (
+    AnalysisException,
+    ChangedTableError,
+    DifferentRunError,
+    FaultyJournalError,
+    FileExistsError,
+    NoSuchVersionError,
+    SharedNumbersError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -46,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (AnalysisException, ChangedTableError, DifferentRunError, FaultyJournalError, FileExistsError) as error:
+    except _USER_ERRORS as error:
         print(f"tallybook: {error}", file=sys.stderr)
         return 1
     return 0
@@ -89,7 +100,9 @@ def _parser() -> argparse.ArgumentParser:
     close_months = add_command("close-months", _close_months, ["keep-legs", *carrying], processed=_PROCESSED_HELP)
     close_months.add_argument("--carryover", help="saved carryover rows to use instead of the journal's own")
     publish = add_command("publish", _publish, _RULE_SWITCHES, processed=_PROCESSED_HELP)
-    for command in (close, sheet, close_months, publish):
+    report = add_command("report", _report, processed=_PROCESSED_HELP)
+    report.add_argument("name", choices=BOOK_REPORTS, metavar="name", help=f"one of {', '.join(BOOK_REPORTS)}")
+    for command in (close, sheet, close_months, publish, report):
         command.add_argument("--strict", action="store_true", help="stop on invalid lines or unbalanced entries")
         command.add_argument("--faults", help="the folder in which --strict lists every fault")
 
@@ -97,12 +110,20 @@ def _parser() -> argparse.ArgumentParser:
     carry = add_command("carry-sheet", _carry_sheet, sheet="a balance sheet in CSV, or a folder such as OUT/sheet")
     for command in (total, carry):
         command.add_argument("--places", action="store_true", help="say which file and row each result comes from")
-    for command in (close, sheet, close_months, publish, total, carry):
+    for command in (close, sheet, close_months, publish, report, total, carry):
         command.add_argument(
             "--decimals", type=int, default=0, choices=range(MAX_DECIMALS + 1), help="the places that amounts may have"
         )
     add_command("categorize", _categorize, journal=_JOURNAL_HELP, chart="a nested chart in JSON")
 
+    versions = commands.add_parser("versions", help=inspect.getdoc(_list_versions))
+    versions.set_defaults(command=_list_versions)
+    roll_back = commands.add_parser("restore", help=inspect.getdoc(_restore))
+    roll_back.set_defaults(command=_restore)
+    roll_back.add_argument("--version", help="a name that 'tallybook versions' lists; by default the latest")
+    for command in (versions, roll_back):
+        command.add_argument("exports", nargs="+", help="export folders that belong together")
+
     run = commands.add_parser("run", help="Run one job on a folder of Parquet tables.")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=available_jobs(), metavar="job", help="a name that 'tallybook jobs' lists")
@@ -179,6 +200,13 @@ def _publish(arguments: argparse.Namespace) -> None:
         stages.publishing_stage(*folders, _rules(arguments), arguments.strict).orderBy("ledger_id", "file_name").show()
 
 
+def _report(arguments: argparse.Namespace) -> None:
+    """Draw up an accounting or audit report from a processed journal."""
+    folders = _folders(arguments.processed, arguments.out)
+    with _listing_faults(arguments):
+        stages.report_stage(*folders, arguments.name, _rules(arguments), arguments.strict).show()
+
+
 def _total_pivot(arguments: argparse.Namespace) -> None:
     """Work out the six running totals of a saved month-by-account table."""
     rules = _rules(arguments)
@@ -196,6 +224,16 @@ def _categorize(arguments: argparse.Namespace) -> None:
     stages.category_stage(*_folders(arguments.chart, arguments.out), records)
 
 
+def _list_versions(arguments: argparse.Namespace) -> None:
+    """List the earlier versions that exports have in common, oldest first."""
+    sys.stdout.writelines(f"{name}\n" for name in shared_versions(*_folders(*arguments.exports)))
+
+
+def _restore(arguments: argparse.Namespace) -> None:
+    """Put an earlier version of exports back, all of them or none."""
+    print("restored", restore(*_folders(*arguments.exports), version=arguments.version))
+
+
 def _folders(*paths: str | None) -> list[Folder | None]:
     spark = build_session()
     return [Folder(spark, path) if path else None for path in paths]

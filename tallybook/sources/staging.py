@@ -4,8 +4,8 @@ New content is written to a draft under ``_versions``, a hidden folder beside th
 renames: the earlier output moves under ``_versions`` and the draft takes its place. So where folders are renamed in
 one step, as on HDFS and local disks, a reader finds all of one run's files and never a mix.
 
-Replaced outputs are kept. Nothing here deletes them, so give them a retention rule of your own. An output has one
-writer at a time.
+Replaced outputs are kept, and ``restore`` brings them back by the same two renames. Nothing here deletes them, so give
+them a retention rule of your own. An output has one writer at a time.
 """
 
 import re
@@ -18,17 +18,22 @@ from tallybook.sources.folders import DONE_MARKER, Folder
 
 VERSIONS = "_versions"
 
-# Put into an earlier output once its successor is in place.
+# Put into an earlier output once its successor is in place. It ends in the version's name, since it stays when the
+# output is restored and says nothing about the next time that it is set aside.
 _REPLACED_MARKER = "_REPLACED"
 _KEPT_PREFIX = "until-"
 # What a finished or half-written export consists of, with the checksum files of a local disk.
-_EXPORT_ENTRY = re.compile(rf"\.?(part-[0-9]{{5,}}.*|_SUCCESS|_temporary|{DONE_MARKER}|{_REPLACED_MARKER})(\.crc)?")
+_EXPORT_ENTRY = re.compile(rf"\.?(part-[0-9]{{5,}}.*|_SUCCESS|_temporary|{DONE_MARKER}|{_REPLACED_MARKER}.*)(\.crc)?")
 
 
 class Draft(Folder):
     """A location that no reader knows of yet."""
 
 
+class NoSuchVersionError(ValueError):
+    """Outputs were never replaced together, or not at the time that was asked for."""
+
+
 @contextmanager
 def staged(*outputs: Folder) -> Iterator[list[Folder]]:
     """A draft to write for each output. All are published when the block ends, or none if anything fails.
@@ -47,7 +52,7 @@ def latest_complete(output: Folder) -> Folder:
     """Where to read an output. It is elsewhere only between the two renames, or if a writer was killed there."""
     if not output.exists():
         for kept in earlier_versions(output)[-1:]:
-            if not (kept / _REPLACED_MARKER).exists():
+            if not (kept / _replaced_marker(kept)).exists():
                 return kept
     return output
 
@@ -58,7 +63,35 @@ def earlier_versions(output: Folder) -> list[Folder]:
     return [versions / name for name in versions.names() if name.startswith(_KEPT_PREFIX)]
 
 
-def _publish(drafts: dict[Folder, Draft]) -> None:
+def shared_versions(*outputs: Folder) -> list[str]:
+    """The names of the versions in which all the outputs were replaced together, oldest first."""
+    return sorted(set.intersection(*({_name(kept) for kept in earlier_versions(output)} for output in outputs)))
+
+
+def restore(*outputs: Folder, version: str | None = None) -> str:
+    """Put one of the ``shared_versions`` back, by default the latest, and return its name. No file is copied.
+
+    All outputs change or none. What they held becomes the latest version, so restoring again undoes it. This also
+    repairs outputs whose writer was killed when it had published only some of them.
+    """
+    _require_replaceable(outputs)
+    candidates = [name for name in shared_versions(*outputs) if version in (None, name)]
+    if not candidates:
+        wanted = f"version {version}" if version else "earlier version"
+        raise NoSuchVersionError(f"there is no {wanted} of {' and '.join(output.path for output in outputs)}")
+    _publish({output: _versions_of(output) / candidates[-1] for output in outputs})
+    return candidates[-1]
+
+
+def _name(kept: Folder) -> str:
+    return kept.path.rpartition("/")[2]
+
+
+def _replaced_marker(kept: Folder) -> str:
+    return f"{_REPLACED_MARKER}-{_name(kept)}"
+
+
+def _publish(drafts: dict[Folder, Folder]) -> None:
     until = f"{_KEPT_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
     set_aside = [(output, _versions_of(output) / until) for output in drafts if output.exists()]
     with ExitStack() as undo:
@@ -68,7 +101,7 @@ def _publish(drafts: dict[Folder, Draft]) -> None:
         undo.pop_all()
     for output in drafts:
         for kept in earlier_versions(output)[-1:]:
-            kept.write_file(_REPLACED_MARKER, b"")
+            kept.write_file(_replaced_marker(kept), b"")
             output.spark.catalog.refreshByPath(output.path)
 
 
