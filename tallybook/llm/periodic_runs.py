@@ -10,6 +10,8 @@ scales, from some q to 1.5 q, and found through minimizers:
 3. Consecutive equal minimizers therefore seed every run. A seed is extended both ways on the words themselves.
 
 So the result is exact, and a text of n words takes about log n passes. No text is shuffled.
+
+The same search runs on arrays of token ids. That finds loops in scripts without spaces, and in encoded corpora.
 """
 
 from collections.abc import Iterator
@@ -20,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.tasks import apply_to_rows, readable
+from tallybook.llm.tasks import apply_to_arrays, apply_to_rows, readable
 from tallybook.llm.words import offsets_of, scramble
 
 MIN_WORDS = 24
@@ -39,9 +41,8 @@ def find_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int = MI
     is read, whole and of any length, so repeated rows get equal runs. Null and blank texts have none, and an
     empty table gives no rows. A column named ``runs`` is replaced and all others are kept.
     """
-    if min_repeats < MIN_REPEATS:
-        raise ValueError(f"minimizers are sure to find a run only if it has {MIN_REPEATS} periods")
-    runs = apply_to_rows(lambda rows: _runs_of(rows["text"], min_words, min_repeats), pa.list_(_RUN))
+    _require_findable(min_repeats)
+    runs = apply_to_rows(lambda rows: _runs_of(_words(rows["text"]), min_words, min_repeats), pa.list_(_RUN))
     return docs.withColumn("runs", runs)
 
 
@@ -50,30 +51,49 @@ def collapse_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int
 
     A word goes with the white space before it. Texts without runs, null ones included, stay as they are.
     """
-    kept = F.when(F.size("runs") > 0, _without_repeats(readable("text"), F.col("runs"))).otherwise(F.col("text"))
+    split_once = F.array(F.regexp_extract_all(readable("text"), F.lit(r"\s*+\S*+"), 0))
+    collapsed = F.transform(split_once, lambda words: F.array_join(_without_repeats(words), ""))[0]
+    kept = F.when(F.size("runs") > 0, collapsed).otherwise(F.col("text"))
     return find_runs(docs, min_words, min_repeats).withColumn("text", kept)
 
 
-def _without_repeats(text: Column, runs: Column) -> Column:
+def collapse_token_runs(docs: DataFrame, min_tokens: int = MIN_WORDS, min_repeats: int = MIN_REPEATS) -> DataFrame:
+    """``collapse_runs`` on the array ``ids`` instead of the text, with ``runs`` counted in its elements.
+
+    The elements may be numbers or strings, and null is a token like any other. Null and empty arrays have no runs and
+    stay as they are. Arrays of any length are searched whole, so repeated rows agree, and an empty table gives no
+    rows. A column named ``runs`` is replaced and all others are kept.
+    """
+    _require_findable(min_repeats)
+    runs = apply_to_arrays("ids", lambda arrays: _runs_of(arrays, min_tokens, min_repeats), pa.list_(_RUN))
+    kept = F.when(F.size("runs") > 0, _without_repeats(F.col("ids"))).otherwise(F.col("ids"))
+    return docs.withColumn("runs", runs).withColumn("ids", kept)
+
+
+def _require_findable(min_repeats: int) -> None:
+    if min_repeats < MIN_REPEATS:
+        raise ValueError(f"minimizers are sure to find a run only if it has {MIN_REPEATS} periods")
+
+
+def _without_repeats(words: Column) -> Column:
     def edges(field: str) -> Column:
-        return F.sort_array(F.transform(runs, lambda run: (run["start"] + run[field]).cast("int")))
+        return F.sort_array(F.transform("runs", lambda run: (run["start"] + run[field]).cast("int")))
+
+    # Where the n-th repeat begins after the end before it, both in ascending order, none is open.
+    firsts, stops = F.array_prepend(edges("length"), 0), F.array_append(edges("period"), F.size(words))
+    return F.flatten(F.zip_with(firsts, stops, lambda low, high: F.slice(words, low + 1, F.greatest(high, low) - low)))
 
-    def kept(words: Column) -> Column:
-        # Where the n-th repeat begins after the end before it, both in ascending order, none is open.
-        firsts, stops = F.array_prepend(edges("length"), 0), F.array_append(edges("period"), F.size(words))
-        ranges = F.zip_with(firsts, stops, lambda low, high: F.slice(words, low + 1, F.greatest(high, low) - low))
-        return F.array_join(F.flatten(ranges), "")
 
-    split_once = F.array(F.regexp_extract_all(text, F.lit(r"\s*+\S*+"), 0))
-    return F.transform(split_once, kept)[0]
+def _words(texts: pa.Array) -> pa.ListArray:
+    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
 
 
-def _runs_of(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Array:
-    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
-    counts = split.value_lengths().to_numpy()
+def _runs_of(texts: pa.ListArray, min_words: int, min_repeats: int) -> pa.Array:
+    counts = texts.value_lengths().fill_null(0).to_numpy()
     owners, offsets = np.repeat(np.arange(len(texts)), counts), offsets_of(counts)
+    numbers = texts.flatten().dictionary_encode(null_encoding="encode").indices.to_numpy()
     # The same word gets another number in each text, so that no run crosses from one text into the next.
-    words = split.flatten().dictionary_encode().indices.to_numpy().astype(np.int64) * len(texts) + owners
+    words = numbers.astype(np.int64) * len(texts) + owners
 
     def long_enough(stretches: np.ndarray) -> np.ndarray:
         starts, periods, stops = stretches.T

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tallybook.workspace import ship_package
 
 CHUNK_BYTES = 1 << 20
+CHUNK_TOKENS = 1 << 18
 BATCH_BYTES = 4 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -52,6 +53,18 @@ def apply_to_rows(function: Callable[[pa.RecordBatch], pa.Array], returns: pa.Da
     return F.arrow_udf(apply, from_arrow_type(returns)).asNondeterministic()(row)
 
 
+def apply_to_arrays(arrays: Column | str, function: Callable[[pa.Array], pa.Array], returns: pa.DataType) -> Column:
+    """``apply_to_rows`` for a column of token arrays, which may be null."""
+    _prepare_session()
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for rows in _chunks(batch.value_lengths().fill_null(0), CHUNK_TOKENS):
+                yield function(batch[rows])
+
+    return F.arrow_udf(apply, from_arrow_type(returns)).asNondeterministic()(arrays)
+
+
 def map_chunks(
     docs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
@@ -90,12 +103,16 @@ def _prepare_session() -> None:
 
 
 def _chunk_rows(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Runs of rows with at most ``chunk_bytes`` of text. A longer text is a run of its own."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    return _chunks(pc.binary_length(texts), chunk_bytes)
+
+
+def _chunks(sizes: pa.Array, limit: int) -> Iterator[slice]:
+    """Runs of rows whose sizes add up to at most the limit. A larger row is a run of its own."""
+    ends = np.cumsum(sizes.to_numpy(), dtype=np.int64)
     first = 0
-    while first < len(texts):
+    while first < len(sizes):
         before = ends[first - 1] if first else 0
-        stop = max(first + 1, int(np.searchsorted(ends, before + chunk_bytes, side="right")))
+        stop = max(first + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield slice(first, stop)
         first = stop
     pa.default_memory_pool().release_unused()

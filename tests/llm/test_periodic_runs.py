@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallybook.llm import jobs
-from tallybook.llm.periodic_runs import collapse_runs, find_runs
+from tallybook.llm.periodic_runs import collapse_runs, collapse_token_runs, find_runs
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, VERY_LONG, column, documents, stored, with_clashes
@@ -87,6 +87,24 @@ def test_odd_repeated_and_very_long_rows(spark):
     assert collapse_runs(docs.limit(0)).isEmpty()
 
 
+def test_runs_of_token_ids_against_every_lag(spark):
+    tokens = {"a": 0, "b": -7, "c": None, "d": 2**31 - 1}
+    arrays = [[tokens[word] for word in nested_repeats(random.Random(seed), seed % 5)] for seed in range(200)]
+    collapsed = collapse_token_runs(frame(spark, "doc_id bigint, ids array<int>", enumerate(arrays)))
+    spelt = collapsed.selectExpr("doc_id", "runs", "array_join(cast(ids AS array<string>), ' ', 'None') AS text")
+    assert_as_brute_force(spelt, [" ".join(map(str, ids)) for ids in arrays])
+
+
+def test_odd_repeated_and_very_long_token_arrays(spark):
+    untouched = [(1, None), (2, []), (3, ["x"] * 12), (3, ["x"] * 12), (None, [None])]
+    rows = [*untouched, (4, list("你好世界" * 100_000)), (5, None)]
+    docs = with_clashes(frame(spark, "doc_id bigint, ids array<string>", rows), "runs", "text")
+    found = [(*row[:2], list(map(tuple, row.runs)), row.text) for row in collapse_token_runs(docs).collect()]
+    expected = [(*row, [], "mine") for row in [*untouched, (5, None)]]
+    assert_same_rows(found, [*expected, (4, list("你好世界"), [(0, 400_000, 4)], "mine")])
+    assert collapse_token_runs(docs.limit(0)).isEmpty()
+
+
 def test_fewer_than_three_repeats_are_refused(spark):
     with pytest.raises(ValueError):
         find_runs(documents(spark, []), min_repeats=2)
