@@ -10,6 +10,7 @@ block is then searched. The draws, the rearranging and the restoring are Spark S
 
 import string
 from dataclasses import astuple, dataclass
+from enum import Enum, auto
 from functools import reduce
 from itertools import permutations, product
 from operator import or_
@@ -30,6 +31,23 @@ _CUTS = pa.struct({"n_units": pa.int64(), "first": pa.int32(), "second": pa.int3
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
+class Unit(Enum):
+    """What a cut never divides."""
+
+    CODE_POINT = auto()
+    # A run of ASCII letters, or any other code point.
+    WORD = auto()
+    # A line with its line feed, which suits source code.
+    LINE = auto()
+
+    def continues(self, content: np.ndarray) -> np.ndarray:
+        """Whether a code point that starts at each byte would belong to the unit before it."""
+        if self is Unit.LINE:
+            return np.roll(content != ord("\n"), 1)
+        is_joined = _IS_LETTER.take(content) & (self is Unit.WORD)
+        return is_joined & np.roll(is_joined, 1)
+
+
 @dataclass(frozen=True)
 class Sentinels:
     """The marks before the three parts. They must not overlap, or text and mark together could spell another."""
@@ -51,11 +69,11 @@ def fill_in_middle(
     spm_percent: int = 20,
     seed: int = 1,
     sentinels: Sentinels = Sentinels(),
-    whole_words: bool = True,
+    unit: Unit = Unit.WORD,
 ) -> DataFrame:
     """Every row with ``output``, ``form``, ``n_units``, and ``prefix_chars`` and ``middle_chars`` in code points.
 
-    A unit is a code point or, with ``whole_words``, a run of ASCII letters. ``percent`` of the texts are rearranged:
+    Both cuts fall before or after a ``unit``, never within one. ``percent`` of the texts are rearranged:
     ``spm_percent`` of those as suffix, prefix, middle ("spm") and the rest as prefix, suffix, middle ("psm").
     The others stay "plain", with null lengths, as do empty texts and those that hold a sentinel. A null text is empty.
 
@@ -69,7 +87,7 @@ def fill_in_middle(
     is_plain = reduce(or_, map(text.contains, astuple(sentinels)), (is_cut % 100 >= percent) | (text == ""))
     located = docs.withColumns(
         {
-            "output": apply_to_rows(lambda rows: _cuts(rows, whole_words), _CUTS, one=one, other=other),
+            "output": apply_to_rows(lambda rows: _cuts(rows, unit), _CUTS, one=one, other=other),
             "form": F.when(is_plain, "plain").when(order % 100 < spm_percent, "spm").otherwise("psm"),
         }
     )
@@ -104,8 +122,8 @@ def restored_text(output: Column, form: Column, sentinels: Sentinels = Sentinels
     )
 
 
-def _cuts(rows: pa.RecordBatch, whole_words: bool) -> pa.Array:
-    index = _UnitIndex(rows["text"], whole_words)
+def _cuts(rows: pa.RecordBatch, unit: Unit) -> pa.Array:
+    index = _UnitIndex(rows["text"], unit)
     units = np.sort([rows[draw].to_numpy() % (index.n_units + 1) for draw in ("one", "other")], axis=0)
     places = (index.code_points_in(leading).astype(np.int32) for leading in units)
     return pa.StructArray.from_arrays([index.n_units, *places], type=_CUTS)
@@ -114,15 +132,14 @@ def _cuts(rows: pa.RecordBatch, whole_words: bool) -> pa.Array:
 class _UnitIndex:
     """The blocks of several texts, with one Fenwick tree for each text."""
 
-    def __init__(self, texts: pa.Array, whole_words: bool):
+    def __init__(self, texts: pa.Array, unit: Unit):
         lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
         self._offsets = offsets_of(lengths)
         # The filler lets a block be read whole even where it begins after the last text.
         encoded = [*texts.cast(pa.large_binary()).to_pylist(), bytes(2 * BLOCK_BYTES)]
         content = np.frombuffer(b"".join(encoded), np.uint8)
         self._starts_point = content & 0xC0 != 0x80
-        is_joined = _IS_LETTER.take(content) & whole_words
-        self._starts_unit = self._starts_point & ~(is_joined & np.roll(is_joined, 1))
+        self._starts_unit = self._starts_point & ~unit.continues(content)
         self._starts_unit[self._offsets] = True
 
         sizes = -(-lengths // BLOCK_BYTES)

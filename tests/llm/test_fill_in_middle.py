@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm import jobs, sql
 from tallybook.llm.fenwick import FenwickForest
-from tallybook.llm.fill_in_middle import BLOCK_BYTES, Sentinels, fill_in_middle, restored_text
+from tallybook.llm.fill_in_middle import BLOCK_BYTES, Sentinels, Unit, fill_in_middle, restored_text
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, VERY_LONG, assert_matches_sql, column, documents, with_clashes
@@ -50,11 +50,13 @@ def test_the_trees_against_plain_sums(trees, limit):
     assert forest.totals().tolist() == [[sum(tree), len(tree)] for tree in trees]
 
 
-@pytest.mark.parametrize(("whole_words", "unit"), [(True, "[A-Za-z]+|[^A-Za-z]"), (False, ".")])
-def test_cuts_against_a_list_of_all_units(spark, whole_words, unit):
+@pytest.mark.parametrize(
+    ("unit", "pattern"), [(Unit.WORD, "[A-Za-z]+|[^A-Za-z]"), (Unit.CODE_POINT, "."), (Unit.LINE, "[^\n]*\n|[^\n]+")]
+)
+def test_cuts_against_a_list_of_all_units(spark, unit, pattern):
     texts = tricky_texts(1500)
-    cut = fill_in_middle(documents(spark, texts), whole_words=whole_words).select("doc_id", *ADDED)
-    assert_same_rows(cut, [(doc_id, *by_regex(doc_id, text, unit)) for doc_id, text in enumerate(texts)])
+    cut = fill_in_middle(documents(spark, texts), unit=unit).select("doc_id", *ADDED)
+    assert_same_rows(cut, [(doc_id, *by_regex(doc_id, text, pattern)) for doc_id, text in enumerate(texts)])
 
 
 @pytest.mark.parametrize("sentinels", [Sentinels(), Sentinels("<|fim_prefix|>", "<|fim_suffix|>", "😀")])
