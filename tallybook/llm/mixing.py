@@ -59,6 +59,31 @@ class Mixture:
             "doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies", "chance"
         )
 
+    def report(self) -> DataFrame:
+        """What the draw made of each source, from the stored sizes and without reading a text.
+
+        ``taken`` counts repeats and ``seen`` does not. ``epochs`` is taken over the source's size, ``miss`` the
+        relative distance from the target and ``share`` the source's part of the mixture; each is null over 0.
+        """
+        sources, mixed = materialize_observing(
+            self.allocations()
+            .groupBy("source", "source_size", "target")
+            .agg(
+                F.count("*").alias("documents"),
+                F.count_if(F.col("copies") > 0).alias("documents_taken"),
+                F.sum("taken").alias("taken"),
+                F.sum(F.least("size", "taken")).alias("seen"),
+            ),
+            words=F.sum("taken"),
+        )
+        return sources.withColumns(
+            {
+                "epochs": F.try_divide("taken", "source_size"),
+                "miss": F.try_divide("taken", "target") - 1,
+                "share": F.try_divide("taken", F.lit(mixed["words"] or 0)),
+            }
+        )
+
     def documents(self) -> DataFrame:
         """The mixed corpus: every row with all its columns once per copy, and ``copy_no`` from 1 added or replaced."""
         return (
