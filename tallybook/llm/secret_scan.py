@@ -86,12 +86,13 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     A span has a ``start`` and an exclusive ``end`` in code points from 0, a ``kind``, its ``role``, ``is_strong``
     and ``partner``: the start of the nearest complementary part at most ``reach`` characters away, the earlier
-    of two equally near, or null. Texts are scanned whole, and a null one is empty. Rows with null or repeated ids
+    of two equally near, or null. ``match_start`` is where its match begins, with any lead such as ``token=``.
+    Texts are scanned whole, and a null one is empty. Rows with null or repeated ids
     each get the spans of their own text. A column named ``spans`` is replaced and all others are kept.
     An empty table gives no rows.
     """
     parts = materialize(_parts(docs))
-    span = F.struct("kind", "start", "end", "role", "is_strong", "partner").alias("span")
+    span = F.struct("kind", "start", "end", "role", "is_strong", "partner", "match_start").alias("span")
     found = (
         _with_partners(parts, reach)
         .where("is_strong OR partner IS NOT NULL")
@@ -124,6 +125,21 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", reach: int
     return scanned.select(F.col("original").withField("text", text).alias("row")).select("row.*")
 
 
+def with_whole_base_matches(spans: Column) -> Column:
+    """The spans with each of a base kind widened to its whole match, so that an assignment includes its name.
+
+    They are again ordered by start and then by kind.
+    """
+    names = F.lit([kind.name for kind in _KINDS])
+
+    def placed(span: Column) -> Column:
+        rank = F.array_position(names, span["kind"])
+        start = F.when(rank <= len(BASE_KINDS), span["match_start"]).otherwise(span["start"])
+        return F.struct(start.alias("start"), rank.alias("rank"), span.withField("start", start).alias("span"))
+
+    return F.sort_array(F.transform(spans, placed))["span"]
+
+
 def describe_spans(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
     described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
@@ -164,7 +180,7 @@ def _parts(docs: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("end", F.sum("advance").over(Window.partitionBy(*_KEYS, "kind_no").orderBy("place")))
         .withColumns({"start": F.col("end") - F.col("length"), "traits": kinds[F.col("kind_no")]})
-        .select(*_KEYS, "kind_no", "start", "end", "traits.*")
+        .selectExpr(*_KEYS, "kind_no", "start", "end", "end - match_length AS match_start", "traits.*")
         .where("end - start >= min_length")
         .withColumn("scope", F.count_if(F.col("role") == _SCOPE_BREAK.role).over(document.orderBy("start")))
         .where(F.col("role") != _SCOPE_BREAK.role)
@@ -191,6 +207,7 @@ def _matches(kind: Kind) -> Column:
             place.alias("place"),
             (F.length(piece["gap"]) + F.length(piece["whole"])).alias("advance"),
             F.length(piece["value"]).alias("length"),
+            F.length(piece["whole"]).alias("match_length"),
         ),
     )
     may_match = reduce(or_, map(F.col("text").contains, kind.needs_one_of))
@@ -215,6 +232,6 @@ def _with_partners(parts: DataFrame, reach: int) -> DataFrame:
     nearest = F.min(F.when(distance.isNotNull(), F.struct(distance, "other_start")))["other_start"]
     return (
         join_lookup(seeking, offered, place, where=distance.between(0, reach))
-        .groupBy(*_KEYS, "kind_no", "kind", "start", "end", "role", "is_strong")
+        .groupBy(*_KEYS, "kind_no", "kind", "start", "end", "role", "is_strong", "match_start")
         .agg(nearest.alias("partner"))
     )
