@@ -98,7 +98,8 @@ def name_history(chart_files: DataFrame) -> DataFrame:
     following = previous(F.struct("file_id", "uploaded_at"))
     uploads = _one_row_per_file(charts).withColumn("newest_first", F.bitwise_not("file_id"))
     uploads = with_running(uploads, ["ledger_id"], ["newest_first"], {"next_upload": following})
-    names = materialize(account_names(charts).join(uploads.select("file_id", "uploaded_at", "next_upload"), "file_id"))
+    uploads = uploads.select("file_id", "uploaded_at", "next_upload")
+    names = materialize(_names_to_join(charts).join(uploads, "file_id"))
 
     expected = previous(F.struct(F.col("next_upload.file_id"), "subject"))
     starts_run = ~F.col("expected").eqNullSafe(F.struct("file_id", "subject"))
@@ -123,7 +124,7 @@ def stale_names(postings: DataFrame, chart_files: DataFrame) -> DataFrame:
         .withColumns({"file_id": F.max("file_id").over(by_day), "until_day": F.lead("from_day").over(by_day)})
     )
     on_that_day = F.expr("posting_date >= from_day AND (until_day IS NULL OR posting_date < until_day)")
-    names = account_names(charts).selectExpr("file_id", "subject_code", "subject AS new_subject")
+    names = _names_to_join(charts).selectExpr("file_id", "subject_code", "subject AS new_subject")
     return (
         join_lookup(postings, in_force, ["ledger_id"], where=on_that_day)
         .transform(join_lookup, names, ["file_id", "subject_code"])
@@ -154,5 +155,13 @@ def _index(chart_files: DataFrame) -> DataFrame:
     return keep_first(members, file_and_code, ["member_no"], name_count=F.count("member_no").cast("int"))
 
 
+def _names_to_join(charts: DataFrame) -> DataFrame:
+    """``account_names`` that a join deals out over its tasks.
+
+    Stored names compress to a byte or two each, so by their size on disk Spark would broadcast millions of them.
+    """
+    return account_names(charts).hint("shuffle_hash")
+
+
 def _one_row_per_file(charts: DataFrame) -> DataFrame:
     return charts.where("member_no = 1 OR member_no IS NULL")
