@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from tallybook.outputs import export_journal
 from tallybook.sources import archive
 from tallybook.sources.exports import read_csv, write_csv, write_table
+from tallybook.sources.files import read_processed_journal
 from tallybook.sources.tables import POSTINGS
-from tests.builders import books, entry, exported_text, file_times, frame
+from tests.builders import books, entry, exported_text, file_times, frame, task_metrics
 from tests.comparing import assert_same_rows
 
 
@@ -39,6 +40,24 @@ def test_any_text_survives_export(spark, folder, tmp_path):
     assert remarks == [row[5] or "" for row in rows]
 
 
+def test_a_large_saved_journal_is_read_back_in_one_pass(spark, folder, tmp_path_factory, monkeypatch):
+    monkeypatch.setattr("tallybook.sources.files.WHOLE_FILE_BYTES", 1000)
+    rows, found = odd_postings(), []
+    postings = frame(spark, POSTINGS.schema, rows)
+    export_journal(postings.select("amount", *postings.drop("amount").columns), folder)
+    log = tmp_path_factory.mktemp("log")
+    tasks = task_metrics(spark, log, lambda: found.extend(read_processed_journal(spark, folder.path).collect()))
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 1.1 * len(rows)
+    assert_same_rows(found, rows)
+
+
+def test_a_file_added_to_an_export_is_read_by_its_own_header(spark, folder, tmp_path):
+    export_journal(books(spark, entry(7, "2030-01-02", ("100", -5))), folder)
+    (tmp_path / "part-00099.csv").write_bytes(b"Amount,Date,LedgerId,ID,SubjectCode\r\n+5,2030-1-2,2,71.0,500\r\n")
+    read = read_processed_journal(spark, folder.path).select("ledger_id", "posting_no", "subject_code", "amount")
+    assert_same_rows(read, [(1, 70, "100", -5), (2, 71, "500", 5)])
+
+
 def test_a_rerun_replaces_the_export(spark, folder, tmp_path):
     export_journal(books(spark, *(entry(at, "2030-01-01", ("100", at)) for at in range(50))), folder)
     export_journal(books(spark, entry(7, "2030-01-02", ("100", -5), ("500", 5), remarks='a "b" 01')), folder)
