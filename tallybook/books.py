@@ -10,7 +10,7 @@ from tallybook.functions.money import decimals_of
 from tallybook.operators.charts import ACCOUNT_KEY
 from tallybook.operators.closing import carried_pivot, closed_journal
 from tallybook.operators.journal import POSTING_KEY, first_per_number, numbered_lines
-from tallybook.operators.rows import may_be_among, stack
+from tallybook.operators.rows import keep_last, may_be_among, split_by_keys, stack
 from tallybook.operators.statements import CLASS_TOTALS, MONTH_KEY, accumulate, with_results
 from tallybook.operators.updates import (
     amendments,
@@ -21,6 +21,7 @@ from tallybook.operators.updates import (
     restated_months,
     sheet_differences,
     unbooked,
+    whole_rows_under,
     with_actions,
 )
 from tallybook.rules import Rules
@@ -90,20 +91,37 @@ class ClosedBooks:
         """Apply corrections and late lines, and return what was inserted, updated or deleted in the closed journal."""
         self.books.amend(lines)
         pending = range(self.closed.next_version(), self.books.table.next_version())
-        changes = materialize(self._changes(self.books.table.written_in(*pending).select(*POSTING_KEY)))
+        changes = materialize(self._changes(pending))
         if pending:
             self.closed.upsert(changes, pending[-1], remove_if=F.col("action") == "deleted")
         return changes.where("action != 'renamed'").drop("subject")
 
-    def _changes(self, amended: DataFrame) -> DataFrame:
-        """Only the amended numbers and their ledgers' carryover rows can differ, so no other row is compared."""
-        ledgers = amended.select("ledger_id")
-        books, closed = self.books.table.read(matching=ledgers), self.closed.read(matching=ledgers)
-        pivot = materialize(carried_pivot(books, truncate=not self.rules.keep_fractions))
-        carried = self.rules.unbooked(self.rules.carryover(pivot), books)
-        new = closed_journal(books.join(amended, POSTING_KEY, "semi"), carried)
-        old = stack(closed.where("NOT is_carryover").join(amended, POSTING_KEY, "semi"), closed.where("is_carryover"))
-        return closing_differences(new, old)
+    def _changes(self, pending: range) -> DataFrame:
+        """Only the amended numbers and their ledgers' carryover rows can differ, so no other row is compared.
+
+        Of the postings that stay and those that are new, only numbers and monthly sums need a shuffle.
+        """
+        amended = self.books.table.written_in(*pending)
+        ledgers = materialize(amended.select("ledger_id").distinct())
+        if len(pending) > 1:
+            versions = (self.books.table.written_in(at).withColumn("version", F.lit(at)) for at in pending)
+            amended = materialize(keep_last(stack(*versions), POSTING_KEY, ["version"]).drop("version"))
+        may_differ = may_be_among(ledgers, "ledger_id")
+        closed = self.closed.read().where(may_differ)
+        replaced = materialize(whole_rows_under(amended, closed))
+        _, kept = split_by_keys(self.books.table.read(before=pending.start).where(may_differ), replaced, POSTING_KEY)
+        books = stack(kept, amended)
+        pivot = carried_pivot(books, truncate=not self.rules.keep_fractions)
+        pivot = materialize(pivot.join(ledgers, "ledger_id", "semi"))
+        carried = materialize(self.rules.unbooked(self.rules.carryover(pivot), books))
+
+        replacing, added = split_by_keys(amended, replaced, POSTING_KEY)
+        carried_before = closed.where("is_carryover").join(ledgers, "ledger_id", "semi")
+        old = stack(replaced.where("NOT is_carryover"), carried_before)
+        return stack(
+            closing_differences(closed_journal(replacing, carried), old),
+            closing_differences(added.withColumn("is_carryover", F.lit(False)), old.limit(0)),
+        )
 
 
 class StoredSheet:

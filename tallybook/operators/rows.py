@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 TILE = ["left_block", "right_block"]
 MAX_PUSHED_VALUES = 1000
+SCREEN_WORDS = 1 << 19
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
@@ -60,6 +61,25 @@ def join_lookup(
     return rows.join(lookup, same_keys if where is None else same_keys & where, how).drop(*their_keys)
 
 
+def split_by_keys(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that have the keys of a ``chosen`` row, and all others. Keys are of equal types, and nulls never match.
+
+    A Bloom filter of at most ``SCREEN_WORDS`` words settles most rows where they lie, and only the rest are shuffled
+    for an exact join. Beyond some millions of chosen keys it settles fewer, with the same result.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({key_hash}, {SCREEN_WORDS})")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (40, 46, 52)))
+    screen = chosen.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    screened = rows.join(F.broadcast(screen), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    # An outer join, because Spark would move a semi or anti join ahead of the filter.
+    marks = chosen.select(*keys).distinct().withColumn("_is_chosen", F.lit(True))
+    checked = screened.where(may_match).join(marks.hint("merge"), list(keys), "left")
+    others = stack(screened.where(~may_match), checked.where("_is_chosen IS NULL"))
+    return checked.where("_is_chosen").select(*rows.columns), others.select(*rows.columns)
+
+
 def tiled(rows: DataFrame, keys: Sequence[str], is_left: Column, row_id: str, block_rows: int) -> DataFrame:
     """Deal out two kinds of rows so that each left row meets each right row of its key in exactly one ``TILE``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.fields import PLAIN, Notation
 from tallybook.functions.money import or_zero
 from tallybook.operators.journal import POSTING_COLUMNS, POSTING_KEY, numbered_lines
-from tallybook.operators.rows import keep_last, stack
+from tallybook.operators.rows import keep_last, split_by_keys, stack
 from tallybook.operators.statements import CLASS_TOTALS, MONTH_KEY, class_sums, with_month
 from tallybook.workspace import materialize
 
@@ -21,6 +21,12 @@ def booked_under(numbered: DataFrame, books: DataFrame) -> DataFrame:
     return books.join(numbered.select(*POSTING_KEY), POSTING_KEY, "left_semi")
 
 
+def whole_rows_under(numbered: DataFrame, books: DataFrame) -> DataFrame:
+    """``booked_under`` for callers that need every column. The numbers meet alone, and then their rows are fetched."""
+    numbers = materialize(booked_under(numbered.hint("shuffle_hash"), books.select(*POSTING_KEY)))
+    return split_by_keys(books, numbers, POSTING_KEY)[0]
+
+
 def unbooked(numbered: DataFrame, books: DataFrame) -> DataFrame:
     """The lines whose number their ledger's books lack."""
     return numbered.join(booked_under(numbered, books), POSTING_KEY, "left_anti")
@@ -41,7 +47,7 @@ def latest_corrections(lines: DataFrame, notation: Notation = PLAIN) -> DataFram
 
 def with_actions(corrections: DataFrame, books: DataFrame) -> DataFrame:
     """Each correction with its ``action`` on the books. The booked name is kept while the code is."""
-    booked = booked_under(corrections, books).select(*POSTING_KEY, F.struct(*_VALUES).alias("old"), "subject")
+    booked = whole_rows_under(corrections, books).select(*POSTING_KEY, F.struct(*_VALUES).alias("old"), "subject")
     action = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("old") == F.struct(*_VALUES), "unchanged")
@@ -68,7 +74,7 @@ def amendments(numbered: DataFrame, books: DataFrame) -> DataFrame:
     """
     numbered = numbered.selectExpr(*POSTING_COLUMNS, "line_id", "given_no IS NOT NULL AS is_correction")
     settled = keep_last(numbered, POSTING_KEY, ["is_correction", F.expr("if(is_correction, line_id, ~line_id)")])
-    applied = with_actions(materialize(settled), books)
+    applied = with_actions(settled, books)
     return applied.where("action = 'inserted' OR action = 'updated' AND is_correction")
 
 

@@ -10,7 +10,7 @@ from tallybook.functions.fields import Notation
 from tallybook.operators.closing import close_months
 from tallybook.rules import Rules
 from tallybook.sources.folders import Folder
-from tests.builders import books, entry, file_times, line, lines
+from tests.builders import books, entry, file_times, line, lines, task_metrics
 from tests.comparing import assert_same_rows
 
 
@@ -115,3 +115,14 @@ def test_cents_typed_into_whole_books_restate_every_later_balance(spark, folder,
     for opening, unfit in [(stored.books.read(), Rules()), (postings, Rules(keep_legs=True))]:
         with pytest.raises(ValueError):
             StoredBooks(folder / "other", opening, unfit)
+
+
+def test_the_text_of_untouched_postings_is_not_shuffled(spark, folder, configure, tmp_path_factory):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    chance, count, length = random.Random(0), 2000, 1000
+    entries = (entry(at, "2030-01-10", ("100", 1), remarks=chance.randbytes(length // 2).hex()) for at in range(count))
+    stored = ClosedBooks(folder, books(spark, *entries))
+    typed = lines(spark, line(1, "100", 7, number="10"), line(2, "100", 3))
+    tasks = task_metrics(spark, tmp_path_factory.mktemp("log"), lambda: stored.reclose(typed))
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < count * length / 10
+    assert_freshly_closed(stored)

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallybook.operators.rows import join_lookup, keep_first, keep_last, stack
+from tallybook.operators.rows import join_lookup, keep_first, keep_last, split_by_keys, stack
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 
@@ -44,3 +44,15 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configu
     joined = join_lookup(rows, lookup, ["grp"], how).groupBy("grp").agg(F.max(F.hash("*")))
     assert len(joined.collect()) == kept
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_splitting_by_keys_is_exact_however_full_the_screen_is(spark, monkeypatch, words):
+    monkeypatch.setattr("tallybook.operators.rows.SCREEN_WORDS", words)
+    rows = [(at % 3, at, "once") for at in range(300)] + [(0, 0, "twice"), (None, 0, "no group")]
+    chosen = [(at % 2, at) for at in range(0, 400, 5)] + [(0, 0), (None, 0)]
+    keys = "grp bigint, id bigint"
+    among, others = split_by_keys(frame(spark, f"{keys}, note string", rows), frame(spark, keys, chosen), ["grp", "id"])
+    matching = [row for row in rows if row[:2] in chosen and None not in row]
+    assert_same_rows(among, matching)
+    assert_same_rows(others, [row for row in rows if row not in matching])
