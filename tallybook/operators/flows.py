@@ -19,19 +19,34 @@ _ENTRY_KEY = ["ledger_id", "entry_no"]
 
 
 def account_flows(postings: DataFrame) -> DataFrame:
-    """How much went from each account to each other one. A credit is shared out over its entry's debits."""
+    """How much went from each account to each other one. A credit is shared out over its entry's debits.
 
-    def per_account(legs: DataFrame, code: str, amount: str) -> DataFrame:
-        return legs.repartition(*_ENTRY_KEY).groupBy(*_ENTRY_KEY, code).agg(F.sum(amount).alias(amount))
-
-    credits, debits = _entry_sides(postings)
-    debit_share = share_of("debit", F.sum("debit").over(Window.partitionBy(*_ENTRY_KEY)))
+    One sort brings an entry's few legs together, so a task holds no table of its entries and joins nothing.
+    """
+    in_entry = Window.partitionBy(*_ENTRY_KEY).orderBy("subject_code", "amount")
+    whole_entry = in_entry.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_debit = F.col("amount") > 0
+    debit = F.struct(F.col("subject_code").alias("to_code"), "amount")
+    # An entry counts once for two accounts, at the first leg of each. An account's credits sort before its debits.
+    is_first_leg = ~F.lag(F.struct("subject_code")).over(in_entry).eqNullSafe(F.struct("subject_code"))
+    is_first_pair = F.expr("is_first_leg AND (place = 0 OR NOT get(debits, place - 1).to_code <=> debit.to_code)")
     return (
-        per_account(debits, "to_code", "debit")
-        .withColumn("share", debit_share)
-        .join(per_account(credits, "from_code", "credit"), _ENTRY_KEY)
-        .groupBy(*LINK_KEY)
-        .agg(F.expr("sum(credit * share) AS flow"), F.count("*").alias("entry_count"))
+        postings.select("ledger_id", entry_no().alias("entry_no"), "subject_code", "amount")
+        .where("amount != 0 AND ledger_id IS NOT NULL AND entry_no IS NOT NULL")
+        .withColumns(
+            {
+                "debits": F.collect_list(F.when(is_debit, debit)).over(whole_entry),
+                "debited": F.sum(F.when(is_debit, F.col("amount"))).over(whole_entry),
+                "is_first_leg": is_first_leg,
+            }
+        )
+        .where(~is_debit)
+        .select("*", F.posexplode("debits").alias("place", "debit"))
+        .groupBy("ledger_id", F.col("subject_code").alias("from_code"), F.col("debit.to_code").alias("to_code"))
+        .agg(
+            F.sum(-F.col("amount") * share_of("debit.amount", "debited")).alias("flow"),
+            F.count_if(is_first_pair).alias("entry_count"),
+        )
     )
 
 

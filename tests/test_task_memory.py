@@ -4,10 +4,11 @@ import json
 
 import pytest
 
-from tallybook.plans import accounts
+from tallybook.plans import accounts, insights
 from tests.builders import START, entry, line, task_metrics, write_tables
 
 LEDGERS, CODES = 40, 900
+ENTRIES = 5000
 
 
 @pytest.fixture
@@ -30,9 +31,26 @@ def many_names(tmp_path):
     )
 
 
+@pytest.fixture
+def many_entries(tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    entries = (entry(at, "2030-01-05", ("400", -5), ("500", 5)) for at in range(ENTRIES))
+    return write_tables(tmp_path, postings=[posting for legs in entries for posting in legs])
+
+
 def shuffled_rows(tasks: list[dict]) -> int:
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def most_pages(spark, tasks: list[dict]) -> float:
+    """Among the tasks that are dealt many entries. Every sort and every hash table takes a page of memory or more."""
+    busy = (task for task in tasks if task["Shuffle Read Metrics"]["Total Records Read"] > ENTRIES / 10)
+    return max(task["Peak Execution Memory"] for task in busy) / spark._jsc.sc().env().memoryManager().pageSizeBytes()
+
+
 def test_stale_names_are_found_without_broadcasting_the_names(tasks_of, many_names):
     assert shuffled_rows(tasks_of(accounts.stale_account_names, many_names)) >= LEDGERS * CODES
+
+
+def test_flows_hold_one_sort_and_one_table_of_sums(spark, tasks_of, many_entries):
+    assert most_pages(spark, tasks_of(insights.account_flows, many_entries)) < 3
