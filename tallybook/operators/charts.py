@@ -40,7 +40,7 @@ def unreadable_charts(charts: DataFrame) -> DataFrame:
 
 def attach_subjects(rows: DataFrame, charts: DataFrame) -> DataFrame:
     """Add each row's account name as ``subject`` from one chart per ledger, null if that lacks the code."""
-    return join_lookup(rows, account_names(charts).select(*ACCOUNT_KEY, "subject"), ACCOUNT_KEY)
+    return join_lookup(rows, _names_to_join(charts).select(*ACCOUNT_KEY, "subject"), ACCOUNT_KEY)
 
 
 def unknown_accounts(rows: DataFrame, charts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,16 +80,29 @@ class StoredTable:
 
     def _merged(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
         settled = parts[:1] + list(takewhile(lambda part: part.kind == _APPEND, parts[1:]))
-        rows, changes = self._scan(settled), self._scan(parts[len(settled) :])
         if parts and matching is not None:
-            is_wanted = may_be_among(matching, self.keys[0])
             wanted = matching.distinct()
-            rows, changes = (scan.where(is_wanted).join(wanted, wanted.columns, "semi") for scan in (rows, changes))
+            found = self._scan(parts).where(may_be_among(matching, self.keys[0])).join(wanted, wanted.columns, "semi")
+            return found if len(settled) == len(parts) else self._current(found, settled[-1].version)
+        rows = self._scan(settled)
         if len(settled) == len(parts):
             return rows
-        changes = keep_last(changes, self.keys, ["_version"])
+        changes = keep_last(self._scan(parts[len(settled) :]), self.keys, ["_version"])
         return rows.join(changes, self.keys, "left_anti").unionByName(changes)
 
+    def _current(self, rows: DataFrame, settled_version: int) -> DataFrame:
+        """Each key's latest change, and the settled rows that none replaces.
+
+        Joining the two kinds would put three copies of the step that found them, with all its sorts, into one task.
+        """
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        has_null_key = " OR ".join(f"{key} IS NULL" for key in self.keys)
+        return (
+            rows.withColumns({"_age": F.row_number().over(newest_first), "_last": F.max("_version").over(newest_first)})
+            .where(f"_age = 1 OR if({has_null_key}, _version, _last) <= {settled_version}")
+            .drop("_age", "_last")
+        )
+
     def _sum_up(self, version: int) -> None:
         """Replace the newest parts by one. An older part joins in only once those after it are half its size."""
         parts = self._live_parts()

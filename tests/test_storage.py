@@ -95,3 +95,16 @@ def test_a_chain_of_steps_keeps_only_the_table_that_is_still_needed(spark):
     before, counts = table_count(), []
     assert_same_rows(materialize_in_turn(spark.range(1), [step] * 3), [(3,)])
     assert [*counts, table_count() - before] == [0, 1, 1, 1]
+
+
+def test_reading_matching_rows_takes_few_sorts(spark, folder, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    schema = "grp bigint, id bigint, note string"
+    table = StoredTable(folder, schema, ["grp", "id"])
+    table.append(frame(spark, schema, [(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (1, None, "c"), (2, 1, "d")]), 0)
+    table.upsert(frame(spark, schema, [(1, 1, "e"), (1, 3, "f"), (1, None, "g")]), 1)
+    table.upsert(frame(spark, schema, [(1, 3, "h")]), 2)
+    found = table.read(matching=frame(spark, "grp bigint", [(1,)]))
+    found.explain()
+    assert capsys.readouterr().out.count("Sort [") <= 3
+    assert_same_rows(found, table.read().where("grp = 1"))

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tallybook.plans import accounts, insights
+from tallybook.plans import accounts, insights, live
 from tests.builders import START, entry, line, task_metrics, write_tables
 
 LEDGERS, CODES = 40, 900
@@ -52,5 +52,9 @@ def test_stale_names_are_found_without_broadcasting_the_names(tasks_of, many_nam
     assert shuffled_rows(tasks_of(accounts.stale_account_names, many_names)) >= LEDGERS * CODES
 
 
+def test_a_stream_is_named_without_broadcasting_the_names(tasks_of, many_names):
+    assert shuffled_rows(tasks_of(live.stream_process_journal, many_names)) >= LEDGERS * CODES
+
+
 def test_flows_hold_one_sort_and_one_table_of_sums(spark, tasks_of, many_entries):
     assert most_pages(spark, tasks_of(insights.account_flows, many_entries)) < 3
