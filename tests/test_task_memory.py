@@ -58,3 +58,7 @@ def test_a_stream_is_named_without_broadcasting_the_names(tasks_of, many_names):
 
 def test_flows_hold_one_sort_and_one_table_of_sums(spark, tasks_of, many_entries):
     assert most_pages(spark, tasks_of(insights.account_flows, many_entries)) < 3
+
+
+def test_funding_sources_hold_the_entries_only_in_one_sort(spark, tasks_of, many_entries):
+    assert most_pages(spark, tasks_of(insights.expense_funding_sources, many_entries)) < 3
