@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tallybook.plans import accounts, insights, live
+from tallybook.plans import accounts, insights, journals, live
 from tests.builders import START, entry, line, task_metrics, write_tables
 
 LEDGERS, CODES = 40, 900
@@ -62,3 +62,7 @@ def test_flows_hold_one_sort_and_one_table_of_sums(spark, tasks_of, many_entries
 
 def test_funding_sources_hold_the_entries_only_in_one_sort(spark, tasks_of, many_entries):
     assert most_pages(spark, tasks_of(insights.expense_funding_sources, many_entries)) < 3
+
+
+def test_a_journal_is_named_without_broadcasting_the_names(tasks_of, many_names):
+    assert shuffled_rows(tasks_of(journals.process_journal, many_names)) >= LEDGERS * CODES
