@@ -66,3 +66,7 @@ def test_funding_sources_hold_the_entries_only_in_one_sort(spark, tasks_of, many
 
 def test_a_journal_is_named_without_broadcasting_the_names(tasks_of, many_names):
     assert shuffled_rows(tasks_of(journals.process_journal, many_names)) >= LEDGERS * CODES
+
+
+def test_all_legs_are_named_without_broadcasting_the_names(tasks_of, many_names):
+    assert shuffled_rows(tasks_of(journals.process_journal_keep_legs, many_names)) >= LEDGERS * CODES
