@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.accounts import ASSET, EXPENSE, INCOME, in_class
 from tallybook.functions.money import share_of
 from tallybook.functions.numbering import entry_no
-from tallybook.operators.rows import stack
+from tallybook.operators.rows import stack, task_count
 from tallybook.workspace import materialize, materialize_observing
 
 LINK_KEY = ["ledger_id", "from_code", "to_code"]
@@ -22,6 +22,7 @@ def account_flows(postings: DataFrame) -> DataFrame:
     """How much went from each account to each other one. A credit is shared out over its entry's debits.
 
     One sort brings an entry's few legs together, so a task holds no table of its entries and joins nothing.
+    Larger books get more tasks, not larger ones.
     """
     in_entry = Window.partitionBy(*_ENTRY_KEY).orderBy("subject_code", "amount")
     whole_entry = in_entry.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -30,10 +31,12 @@ def account_flows(postings: DataFrame) -> DataFrame:
     # An entry counts once for two accounts, at the first leg of each. An account's credits sort before its debits.
     is_first_leg = ~F.lag(F.struct("subject_code")).over(in_entry).eqNullSafe(F.struct("subject_code"))
     is_first_pair = F.expr("is_first_leg AND (place = 0 OR NOT get(debits, place - 1).to_code <=> debit.to_code)")
+    legs = postings.select("ledger_id", entry_no().alias("entry_no"), "subject_code", "amount")
+    legs = legs.where("amount != 0 AND ledger_id IS NOT NULL AND entry_no IS NOT NULL")
+    if tasks := task_count(postings):
+        legs = legs.repartition(tasks, *_ENTRY_KEY)
     return (
-        postings.select("ledger_id", entry_no().alias("entry_no"), "subject_code", "amount")
-        .where("amount != 0 AND ledger_id IS NOT NULL AND entry_no IS NOT NULL")
-        .withColumns(
+        legs.withColumns(
             {
                 "debits": F.collect_list(F.when(is_debit, debit)).over(whole_entry),
                 "debited": F.sum(F.when(is_debit, F.col("amount"))).over(whole_entry),

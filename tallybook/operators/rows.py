@@ -1,5 +1,6 @@
 """General row operations that stay evenly spread when one key holds much of the data."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -9,6 +10,20 @@ from pyspark.sql import functions as F
 TILE = ["left_block", "right_block"]
 MAX_PUSHED_VALUES = 1000
 SCREEN_WORDS = 1 << 19
+TASK_ROWS_SETTING = "spark.tallybook.taskRows"
+TASK_ROWS = 500_000
+
+
+def task_count(rows: DataFrame) -> int | None:
+    """How many tasks must share a sort for each to get ``TASK_ROWS``; None if Spark's own choice is enough.
+
+    Spark sizes tasks by compressed bytes, of which a posting takes few, and makes no more of them than the session's
+    shuffle partitions. This counts the rows, so they should be cheap to read, as a stored table is.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, None) or TASK_ROWS))
+    at_least = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return needed if needed > at_least else None
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from tallybook.operators.rows import TASK_ROWS_SETTING
 from tallybook.plans import accounts, insights, journals, live
 from tests.builders import START, entry, line, task_metrics, write_tables
 
@@ -70,3 +71,15 @@ def test_a_journal_is_named_without_broadcasting_the_names(tasks_of, many_names)
 
 def test_all_legs_are_named_without_broadcasting_the_names(tasks_of, many_names):
     assert shuffled_rows(tasks_of(journals.process_journal_keep_legs, many_names)) >= LEDGERS * CODES
+
+
+def test_more_entries_are_funded_in_more_tasks_not_larger_ones(spark, configure, many_entries, tmp_path_factory):
+    configure({TASK_ROWS_SETTING: 1000})
+    funded = []
+    tasks = task_metrics(
+        spark,
+        tmp_path_factory.mktemp("log"),
+        lambda: funded.extend(insights.expense_funding_sources(spark, many_entries).collect()),
+    )
+    assert funded == [(1, "500", "400", 5.0 * ENTRIES)]
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 1500
