@@ -1,15 +1,18 @@
 """What grows with the books is dealt out over the tasks, and no single process holds it whole."""
 
+import csv
 import json
+from pathlib import Path
 
 import pytest
 
 from tallybook.operators.rows import TASK_ROWS_SETTING
 from tallybook.plans import accounts, insights, journals, live
-from tests.builders import START, entry, line, task_metrics, write_tables
+from tests.builders import START, entry, exported_text, line, task_metrics, write_tables
 
 LEDGERS, CODES = 40, 900
 ENTRIES = 5000
+LEDGER_LINES = {1: 40_000, **dict.fromkeys(range(2, 22), 1000)}
 
 
 @pytest.fixture
@@ -39,6 +42,30 @@ def many_entries(tmp_path, configure):
     return write_tables(tmp_path, postings=[posting for legs in entries for posting in legs])
 
 
+@pytest.fixture
+def long_journal(tmp_path, configure):
+    """Lines for six tasks, most of them in one ledger, typed from the last number to the first."""
+    configure({TASK_ROWS_SETTING: 10_000})
+    typed = enumerate(reversed(journal_keys()))
+    return write_tables(
+        tmp_path,
+        chart_files=[(1, 1, START, "{}")],
+        journal_lines=[line(at, "100", 5, number=str(number), ledger=ledger) for at, (ledger, number) in typed],
+    )
+
+
+def journal_keys() -> list[tuple[int, int]]:
+    return [(ledger, number) for ledger, count in LEDGER_LINES.items() for number in range(1, count + 1)]
+
+
+def exported_keys(folder: Path) -> list[tuple[int, int]]:
+    return [(int(record["LedgerId"]), int(record["ID"])) for record in csv.DictReader(exported_text(folder))]
+
+
+def longest_part(folder: Path) -> int:
+    return max(part.read_bytes().count(b"\n") for part in folder.glob("part-*"))
+
+
 def shuffled_rows(tasks: list[dict]) -> int:
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
@@ -83,3 +110,10 @@ def test_more_entries_are_funded_in_more_tasks_not_larger_ones(spark, configure,
     )
     assert funded == [(1, "500", "400", 5.0 * ENTRIES)]
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 1500
+
+
+def test_a_long_journal_is_numbered_in_more_tasks_not_larger_ones(spark, long_journal, tmp_path):
+    numbered = journals.process_journal(spark, long_journal, str(tmp_path / "out"))
+    assert numbered.where("row_no = posting_no").count() == len(journal_keys())
+    assert exported_keys(tmp_path / "out" / "processed") == journal_keys()
+    assert longest_part(tmp_path / "out" / "processed") < 30_000
