@@ -117,3 +117,9 @@ def test_a_long_journal_is_numbered_in_more_tasks_not_larger_ones(spark, long_jo
     assert numbered.where("row_no = posting_no").count() == len(journal_keys())
     assert exported_keys(tmp_path / "out" / "processed") == journal_keys()
     assert longest_part(tmp_path / "out" / "processed") < 30_000
+
+
+def test_all_legs_are_exported_by_more_tasks_not_larger_ones(spark, long_journal, tmp_path):
+    journals.process_journal_keep_legs(spark, long_journal, str(tmp_path / "out"))
+    assert exported_keys(tmp_path / "out" / "processed") == journal_keys()
+    assert longest_part(tmp_path / "out" / "processed") < 15_000
