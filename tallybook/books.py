Reuse the replaced postings when reclose_books closes again

Symptom: reclose_books read 80.5 M rows for 4.4 M postings and 2.0 M lines, passing over the stored postings eight times after the first close.
Evidence: The event log shows the replaced rows being looked up once for the books and again for the closed journal, and the remaining postings being split off twice, at two scans each.
Fix: Amending hands on the rows it found, and their amounts are subtracted from the monthly sums. Plain inserts go straight to the closed journal. Only a restart looks the rows up again.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1749 -> 1355 s, shuffle 3.42 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 7.80 -> 5.49 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 7409 -> 5915 s, shuffle 20.80 -> 18.07 GB, spill 0.67 -> 1.21 GB, read 48.46 -> 34.39 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 1309 -> 1244 MB; with hot keys, at 1 GB of input CPU 1479 -> 1569 s, shuffle 3.19 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 5.22 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -1,6 +1,7 @@
 """Books and balance sheets that are kept in storage and brought up to date with new lines."""
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from tallybook.functions.fields import PLAIN, Notation
 from tallybook.functions.money import decimals_of
 from tallybook.operators.charts import ACCOUNT_KEY
-from tallybook.operators.closing import carried_pivot, closed_journal
+from tallybook.operators.closing import carried_pivot, closed_journal, could_be_carryover
 from tallybook.operators.journal import POSTING_KEY, first_per_number, numbered_lines
 from tallybook.operators.rows import keep_last, may_be_among, split_by_keys, stack
 from tallybook.operators.statements import CLASS_TOTALS, MONTH_KEY, accumulate, with_results
 from tallybook.operators.updates import (
     amendments,
+    booked_under,
     closing_differences,
     earlier_than,
     latest_corrections,
@@ -31,6 +33,13 @@ from tallybook.sources.tables import postings_schema
 from tallybook.workspace import materialize
 
 
+class Amendment(NamedTuple):
+    """The rows written to the books, each with its ``action``, and earlier rows that include all those replaced."""
+
+    written: DataFrame
+    booked: DataFrame
+
+
 class StoredBooks:
     """Postings that lines are merged into. A change writes only the rows it touches, all or none.
 
@@ -59,15 +68,19 @@ class StoredBooks:
 
     def correct(self, lines: DataFrame) -> DataFrame:
         """Replace or insert the rows that lines name by number, and return what each line did."""
-        applied = materialize(with_actions(materialize(latest_corrections(lines, self.rules.notation)), self.read()))
+        corrections = materialize(latest_corrections(lines, self.rules.notation))
+        applied = materialize(with_actions(corrections, whole_rows_under(corrections, self.read())))
         self.table.upsert(applied.where("action != 'unchanged'"), self.table.next_version())
         return applied.drop("subject")
 
-    def amend(self, lines: DataFrame) -> None:
+    def amend(self, lines: DataFrame) -> Amendment:
         """``correct`` and then ``merge``, in a single step. Lines that change nothing write nothing."""
-        changed = materialize(amendments(self._numbered(lines), self.read()))
+        numbered = self._numbered(lines)
+        booked = materialize(whole_rows_under(numbered.select(*POSTING_KEY).distinct(), self.read()))
+        changed = materialize(amendments(numbered, booked))
         if not changed.isEmpty():
             self.table.upsert(changed, self.table.next_version())
+        return Amendment(changed, booked)
 
     def _numbered(self, lines: DataFrame) -> DataFrame:
         return numbered_lines(lines, self.rules.layout, notation=self.rules.notation)
@@ -89,40 +102,52 @@ class ClosedBooks:
 
     def reclose(self, lines: DataFrame) -> DataFrame:
         """Apply corrections and late lines, and return what was inserted, updated or deleted in the closed journal."""
-        self.books.amend(lines)
+        was_behind = self.closed.next_version() < self.books.table.next_version()
+        amendment = self.books.amend(lines)
         pending = range(self.closed.next_version(), self.books.table.next_version())
-        changes = materialize(self._changes(pending))
+        changes = self._changes(pending, None if was_behind else amendment)
         if pending:
             self.closed.upsert(changes, pending[-1], remove_if=F.col("action") == "deleted")
         return changes.where("action != 'renamed'").drop("subject")
 
-    def _changes(self, pending: range) -> DataFrame:
+    def _changes(self, pending: range, amendment: Amendment | None) -> DataFrame:
         """Only the amended numbers and their ledgers' carryover rows can differ, so no other row is compared.
 
-        Of the postings that stay and those that are new, only numbers and monthly sums need a shuffle.
+        Of the postings that stay and those that are new, only monthly sums need a shuffle. ``amendment`` is what the
+        pending versions did, if that is still at hand.
         """
-        amended = self.books.table.written_in(*pending)
-        ledgers = materialize(amended.select("ledger_id").distinct())
-        if len(pending) > 1:
-            versions = (self.books.table.written_in(at).withColumn("version", F.lit(at)) for at in pending)
-            amended = materialize(keep_last(stack(*versions), POSTING_KEY, ["version"]).drop("version"))
+        ledgers = materialize(self.books.table.written_in(*pending).select("ledger_id").distinct())
         may_differ = may_be_among(ledgers, "ledger_id")
-        closed = self.closed.read().where(may_differ)
-        replaced = materialize(whole_rows_under(amended, closed))
-        _, kept = split_by_keys(self.books.table.read(before=pending.start).where(may_differ), replaced, POSTING_KEY)
-        books = stack(kept, amended)
-        pivot = carried_pivot(books, truncate=not self.rules.keep_fractions)
+        before = self.books.table.read(before=pending.start).where(may_differ)
+        amended, booked = amendment or self._recovered(pending, before)
+        may_replace = (F.col("action") == "updated") | could_be_carryover().eqNullSafe(True)
+        replacing = materialize(amended.where(may_replace))
+        replaced = materialize(booked_under(replacing, booked))
+
+        pivot = carried_pivot(stack(before, amended), not self.rules.keep_fractions, withdrawn=replaced)
         pivot = materialize(pivot.join(ledgers, "ledger_id", "semi"))
-        carried = materialize(self.rules.unbooked(self.rules.carryover(pivot), books))
+        # Only numbers count here, and a replaced posting leaves its number booked.
+        carried = self.rules.unbooked(self.rules.carryover(pivot), stack(before, replacing))
 
-        replacing, added = split_by_keys(amended, replaced, POSTING_KEY)
-        carried_before = closed.where("is_carryover").join(ledgers, "ledger_id", "semi")
-        old = stack(replaced.where("NOT is_carryover"), carried_before)
+        carried_before = self.closed.read().where(may_differ & F.col("is_carryover")).join(ledgers, "ledger_id", "semi")
+        old = closed_journal(replaced, carried_before.drop("is_carryover"))
+        added = amended.where(~may_replace).withColumn("is_carryover", F.lit(False))
         return stack(
-            closing_differences(closed_journal(replacing, carried), old),
-            closing_differences(added.withColumn("is_carryover", F.lit(False)), old.limit(0)),
+            materialize(closing_differences(closed_journal(replacing, carried), old)),
+            closing_differences(added, old.limit(0)),
         )
 
+    def _recovered(self, pending: range, before: DataFrame) -> Amendment:
+        """What some stored versions did to the books ``before`` them, taken together."""
+        amended = self.books.table.written_in(*pending)
+        if len(pending) > 1:
+            versions = (self.books.table.written_in(at).withColumn("version", F.lit(at)) for at in pending)
+            amended = materialize(keep_last(stack(*versions), POSTING_KEY, ["version"]).drop("version"))
+        booked = materialize(whole_rows_under(amended, before))
+        updated, inserted = split_by_keys(amended, booked, POSTING_KEY)
+        written = stack(updated.withColumn("action", F.lit("updated")), inserted).fillna("inserted", "action")
+        return Amendment(materialize(written), booked)
+
 
 class StoredSheet:
     """The running class totals of fixed postings plus all the lines that were folded in since.

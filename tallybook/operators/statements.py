@@ -116,17 +116,21 @@ def net_worth(postings: DataFrame) -> DataFrame:
     )
 
 
-def pivot_rows(postings: DataFrame, *totals: Column, truncate: bool = False, **counts: Column) -> DataFrame:
+def pivot_rows(
+    postings: DataFrame, *totals: Column, truncate: bool = False, having: str = "true", **counts: Column
+) -> DataFrame:
     """One row per ledger and month, whose ``movements`` maps each code used that month to its sum.
 
     This is the pivot in sparse form: ledgers with different accounts share one schema. Postings
     with a null code make their month appear but get no cell. ``counts`` are as in ``monthly_totals``.
     ``truncate`` cuts each exact sum toward zero, to whole units, before anything is made of it.
+    ``having`` is a condition on the ``counts`` of a month's code. One that fails it is taken to have no postings.
     """
     cell = F.when(F.col("subject_code").isNotNull(), F.struct("subject_code", "amount"))
     counted = (F.sum(name).alias(name) for name in counts)
     return (
         monthly_totals(postings, **counts)
+        .where(having)
         .withColumn("amount", F.col("amount").cast("bigint") if truncate else F.col("amount"))
         .repartition("ledger_id")
         .groupBy(*MONTH_KEY)

@@ -46,8 +46,11 @@ def latest_corrections(lines: DataFrame, notation: Notation = PLAIN) -> DataFram
 
 
 def with_actions(corrections: DataFrame, books: DataFrame) -> DataFrame:
-    """Each correction with its ``action`` on the books. The booked name is kept while the code is."""
-    booked = whole_rows_under(corrections, books).select(*POSTING_KEY, F.struct(*_VALUES).alias("old"), "subject")
+    """Each correction with its ``action`` on the books. The booked name is kept while the code is.
+
+    The books are shuffled, so narrow them to the ``whole_rows_under`` the corrections first.
+    """
+    booked = books.select(*POSTING_KEY, F.struct(*_VALUES).alias("old"), "subject")
     action = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("old") == F.struct(*_VALUES), "unchanged")
@@ -71,6 +74,7 @@ def amendments(numbered: DataFrame, books: DataFrame) -> DataFrame:
     """The rows that correcting the books and then merging the ``numbered_lines`` would replace or insert.
 
     One pass settles each number: its latest correction if it has any, and else its earliest line.
+    Narrow the books as for ``with_actions``.
     """
     numbered = numbered.selectExpr(*POSTING_COLUMNS, "line_id", "given_no IS NOT NULL AS is_correction")
     settled = keep_last(numbered, POSTING_KEY, ["is_correction", F.expr("if(is_correction, line_id, ~line_id)")])

@@ -1,6 +1,7 @@
 """The stored closed journal follows the books through corrections, late lines and stops."""
 
 import random
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -126,3 +127,65 @@ def test_the_text_of_untouched_postings_is_not_shuffled(spark, folder, configure
     tasks = task_metrics(spark, tmp_path_factory.mktemp("log"), lambda: stored.reclose(typed))
     assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < count * length / 10
     assert_freshly_closed(stored)
+
+
+def test_untouched_postings_are_read_four_times_at_most(spark, folder, tmp_path_factory):
+    count = 2000
+    stored = ClosedBooks(folder, books(spark, *(entry(at, "2030-01-10", ("100", 1)) for at in range(count))))
+    typed = lines(spark, line(1, "100", 7, number="10"), line(2, "100", 3))
+    tasks = task_metrics(spark, tmp_path_factory.mktemp("log"), lambda: stored.reclose(typed).collect())
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 4.5 * count
+    assert_freshly_closed(stored)
+
+
+def test_a_code_and_a_month_that_lose_their_last_posting_are_no_longer_carried(spark, folder):
+    opening = books(spark, entry(1, "2030-01-10", ("101", 4), ("101", -4)), entry(2, "2030-02-10", ("100", -5)))
+    stored = ClosedBooks(folder, opening)
+    stored.reclose(lines(spark, line(1, "500", -5, day="2030-01-10", number="20")))
+    assert_same_rows(
+        stored.closed.read().where("is_carryover").select("posting_no", "subject_code", "amount"),
+        [(20300201991, "101", 0)],
+    )
+    assert_freshly_closed(stored)
+
+
+@pytest.mark.parametrize("is_behind", [False, True])
+def test_repeated_numbers_and_nulls_give_the_same_changes_at_once_and_later(spark, folder, is_behind):
+    day = date(2030, 1, 10)
+    # Made-up rows that sound books would not hold.
+    opening = [
+        (1, 10, day, "100", 5, "Shop 01"),
+        (1, 10, day, "100", 7, "Shop 01"),
+        (1, 20, day, "100", None),
+        (1, 30, day, None, 2),
+        (1, None, day, "100", 100),
+        (None, 10, day, "100", 9),
+        (2, 10, None, "100", 1),
+    ]
+    typed = lines(
+        spark,
+        line(1, "100", 7, day="2030-01-10", number="10"),
+        line(2, "100", 20, None, "2030-01-10", number="20"),
+        line(3, "100", 300, day="2030-01-10", number="30"),
+        line(4, "100", 8, number="10", ledger=None),
+        line(5, "100", 6, number="20300201991", ledger=None),
+        line(6, "100", 1, number="10", ledger=2),
+    )
+    stored = ClosedBooks(folder, books(spark, opening))
+    if is_behind:
+        stored.books.amend(typed)
+    changes = stored.reclose(lines(spark) if is_behind else typed)
+    assert_same_rows(
+        changes.select("ledger_id", "posting_no", "action", "amount", "old_amount"),
+        [
+            (1, 10, "updated", 7, 5),
+            (1, 20, "updated", 20, None),
+            (1, 30, "updated", 300, 2),
+            (1, 20300201991, "updated", 427, 112),
+            (2, 10, "updated", 1, 1),
+            (2, None, "deleted", 1, 1),
+            (2, 20300201991, "inserted", 1, None),
+            (None, 10, "inserted", 8, None),
+            (None, 20300201991, "inserted", 6, None),
+        ],
+    )
