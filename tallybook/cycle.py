@@ -3,10 +3,11 @@
 import hashlib
 from collections.abc import Callable
 from functools import cached_property, partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallybook.operators import charts, closing, statements
 from tallybook.operators.journal import PROCESSED_COLUMNS
@@ -31,11 +32,13 @@ class Inputs(NamedTuple):
     journal_files: DataFrame
     chart_files: DataFrame
     records: DataFrame | None = None
+    is_table: bool = False  # the records need no parsing, so a stored copy would be no cheaper to read
 
     @classmethod
     def typed(cls, lines: DataFrame, chart_files: DataFrame) -> "Inputs":
         """Raw lines from a table instead of files. Each counts as an upload of its own."""
-        return cls(lines.selectExpr("line_id AS file_id", "ledger_id", "entered_at AS uploaded_at"), chart_files, lines)
+        uploads = lines.selectExpr("line_id AS file_id", "ledger_id", "entered_at AS uploaded_at")
+        return cls(uploads, chart_files, lines, is_table=True)
 
     def journal_records(self) -> DataFrame:
         return text_records(self.journal_files) if self.records is None else self.records
@@ -60,6 +63,13 @@ class Outputs(NamedTuple):
         return cls(*(folder / name for name in cls._fields))
 
 
+class _Stage(NamedTuple):
+    """A stage's stored table, with its number of rows if it was written in this sitting."""
+
+    rows: DataFrame
+    row_count: int | None = None
+
+
 class DifferentRunError(ValueError):
     """A progress folder belongs to a run with other files, rules or outputs."""
 
@@ -79,12 +89,13 @@ class ClosingCycle:
         self.rules = rules
         self.progress = progress or shared_folder(self.spark).new_scratch()
         self._is_resumable = progress is not None
+        self._sheet_schema: StructType | None = None
         if progress:
             self._claim_progress()
 
     def process(self) -> None:
         """Run the first stage only: store and export the processed journal."""
-        self._export("processed", export_journal, self.processed, self.outputs)
+        self._export_processed(self._processed, self.outputs)
 
     def run(self) -> None:
         """Run all stages. Each export is written while the next stage is being computed."""
@@ -94,9 +105,13 @@ class ClosingCycle:
             with staged(self.outputs.processed, self.outputs.sheet, self.outputs.closed) as drafts:
                 self._run_into(Outputs(*drafts, self.outputs.reports))
 
-    @cached_property
+    @property
     def processed(self) -> DataFrame:
         """The processed journal."""
+        return self._processed.rows
+
+    @cached_property
+    def _processed(self) -> _Stage:
         return self._table("processed", self._store_processed)
 
     @cached_property
@@ -107,13 +122,17 @@ class ClosingCycle:
     @cached_property
     def _counted_sheet(self) -> DataFrame:
         counts = {name: F.expr(condition) for name, condition in _ROW_COUNTS.items()}
-        return self._table("sheet", partial(write_table, self.rules.sheet(self.processed, **counts)))
+        return self._table("sheet", partial(_write_stage, self.rules.sheet(self.processed, **counts))).rows
 
-    @cached_property
+    @property
     def carried(self) -> DataFrame:
         """The carryover rows that the closed journal has beyond the processed one."""
+        return self._carried.rows
+
+    @cached_property
+    def _carried(self) -> _Stage:
         added = self.rules.unbooked(self.rules.carryover(self.sheet), self.processed)
-        return self._table("carried", partial(write_table, added))
+        return self._table("carried", partial(_write_stage, added))
 
     @property
     def closed(self) -> DataFrame:
@@ -126,12 +145,14 @@ class ClosingCycle:
 
     def read_sheet(self) -> DataFrame:
         """The balance sheet as ``run`` exported it, with one column per code."""
-        codes = statements.pivot_codes(self.sheet, self.rules.notation)
-        return read_csv(self.outputs.sheet, statements.wide_sheet(self.sheet, codes).schema)
+        if self._sheet_schema is None:
+            codes = statements.pivot_codes(self.sheet, self.rules.notation)
+            self._sheet_schema = statements.wide_sheet(self.sheet, codes).schema
+        return read_csv(self.outputs.sheet, self._sheet_schema)
 
     def reconciliation(self) -> DataFrame:
         """The exported sheet's cells beside the exported journal's exact sums, to show what truncation left out."""
-        return closing.reconciled_cells(self.read_sheet(), self.read_closed())
+        return closing.reconciled_cells(self.read_sheet(), self.read_closed(), statements.ledger_codes(self.sheet))
 
     def summary(self) -> DataFrame:
         """Per ledger and month: the rows processed, the running totals and what was carried over."""
@@ -145,41 +166,52 @@ class ClosingCycle:
             .transform(statements.spell_months)
         )
 
-    def _store_processed(self, folder: Folder) -> None:
+    def _store_processed(self, folder: Folder) -> _Stage:
+        lines = self.inputs.journal_records()
         records, newest = run_together(
             self.spark,
-            lambda: materialize(self.inputs.journal_records()),
+            lambda: lines if self.inputs.is_table else materialize(lines),
             lambda: materialize(charts.newest_charts(self.inputs.chart_files)),
         )
         rows = self.rules.processed(records, newest)
         journal, _ = run_together(
             self.spark,
-            lambda: write_table(rows.select(*PROCESSED_COLUMNS), folder),
+            lambda: _write_stage(rows.select(*PROCESSED_COLUMNS), folder),
             lambda: write_table(rejected_lines(records, self.rules.notation), self.outputs.reports / "quarantine"),
         )
-        report_chart_gaps(journal, newest, self.outputs.reports)
+        report_chart_gaps(journal.rows, newest, self.outputs.reports)
+        return journal
 
     def _run_into(self, outputs: Outputs) -> None:
-        export = partial(self._export, "processed", export_journal, self.processed, outputs)
+        export = partial(self._export_processed, self._processed, outputs)
         run_together(self.spark, export, partial(self._balance, outputs))
 
     def _balance(self, outputs: Outputs) -> None:
-        write = partial(export_sheet, notation=self.rules.notation)
-        export = partial(self._export, "sheet", write, self.sheet, outputs)
-        run_together(self.spark, export, lambda: self._export("closed", export_journal, self.closed, outputs))
+        export = partial(self._export_sheet, self.sheet, outputs)
+        run_together(self.spark, export, partial(self._export_closed, outputs))
+
+    def _export_processed(self, journal: _Stage, to: Outputs) -> None:
+        self._once("processed_export", lambda _: export_journal(journal.rows, to.processed, journal.row_count))
 
-    def _export(self, name: str, write: Callable[[DataFrame, Folder], object], rows: DataFrame, to: Outputs) -> None:
-        self._once(f"{name}_export", lambda _: write(rows, getattr(to, name)))
+    def _export_sheet(self, sheet: DataFrame, to: Outputs) -> None:
+        self._sheet_schema = self._once("sheet_export", lambda _: export_sheet(sheet, to.sheet, self.rules.notation))
 
-    def _once(self, step: str, action: Callable[[Folder], object]) -> Folder:
+    def _export_closed(self, to: Outputs) -> None:
+        counts = self._processed.row_count, self._carried.row_count
+        row_count = None if None in counts else sum(counts)
+        self._once("closed_export", lambda _: export_journal(self.closed, to.closed, row_count))
+
+    def _once(self, step: str, action: Callable[[Folder], Any]) -> Any:
+        """What the action returns, or None if the step was done before."""
         folder = self.progress / step
-        if not folder.is_done():
-            action(folder)
-            folder.mark_done()
-        return folder
+        if folder.is_done():
+            return None
+        result = action(folder)
+        folder.mark_done()
+        return result
 
-    def _table(self, step: str, store: Callable[[Folder], object]) -> DataFrame:
-        return self.spark.read.parquet(self._once(step, store).path)
+    def _table(self, step: str, store: Callable[[Folder], _Stage]) -> _Stage:
+        return self._once(step, store) or _Stage(self.spark.read.parquet((self.progress / step).path))
 
     def _claim_progress(self) -> None:
         """Tie the progress folder to these uploads, rules and outputs, so that no run counts on another's stages."""
@@ -194,3 +226,9 @@ def close_lines(lines: DataFrame, chart_files: DataFrame, folder: Folder, rules:
     cycle = ClosingCycle(Inputs.typed(lines, chart_files), Outputs.under(folder), rules)
     cycle.run()
     return cycle.reconciliation()
+
+
+def _write_stage(rows: DataFrame, folder: Folder) -> _Stage:
+    written = Observation()
+    table = write_table(rows.observe(written, F.count("*").alias("rows")), folder)
+    return _Stage(table, written.get["rows"])

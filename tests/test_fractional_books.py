@@ -8,7 +8,8 @@ from tallybook.cycle import close_lines
 from tallybook.functions.fields import Notation
 from tallybook.operators.validation import rejected_lines, valid_lines
 from tallybook.rules import Rules
-from tests.builders import exported_text, line, lines, sample_chart
+from tallybook.workspace import materialize
+from tests.builders import exported_text, line, lines, sample_chart, task_metrics
 from tests.comparing import assert_same_rows
 from tests.test_cycle import close_command, command, write_file
 
@@ -111,3 +112,34 @@ def test_sums_stay_exact_far_beyond_what_a_float_holds(spark, folder):
         cells.select("subject_code", "exact_sum", "movement", "total_equity", "carried"),
         [(code, total, total, 77 * amount - debt, True) for code, total in (("100", 77 * amount), ("200", debt))],
     )
+
+
+def test_a_close_neither_copies_its_table_nor_counts_its_journals_again(spark, folder, tmp_path_factory):
+    count, rules, cells = 2000, Rules(notation=Notation(decimals=2)), []
+    raw = materialize(lines(spark, *(line(at, "100", "0.25", number=str(at)) for at in range(count))))
+    tasks = task_metrics(
+        spark,
+        tmp_path_factory.mktemp("log"),
+        lambda: cells.extend(close_lines(raw, sample_chart(spark), folder, rules).collect()),
+    )
+    assert [(cell.exact_sum, cell.movement, cell.carried) for cell in cells] == [(500, 500, True)]
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 10.5 * count
+
+
+def test_repeated_lines_nulls_and_no_lines_at_all_are_reconciled(spark, folder):
+    def cells(*rows):
+        closed = close_lines(lines(spark, *rows), sample_chart(spark), folder, Rules(notation=Notation(2, True)))
+        return closed.select("ledger_id", "year_month", "subject_code", "exact_sum", "movement", "carried")
+
+    # Made-up lines that a sound table would not hold.
+    odd = [line(1, "007", "1.50")] * 2 + [line(2, "100", 3, ledger=None), line(3, None, 4), line(4, "100", 5, None)]
+    assert_same_rows(
+        cells(*odd, line(5, "1", "-0.50", day="2030-03-01")),
+        [
+            (1, "2030-01", "007", Decimal("1.50"), 1, False),
+            (1, "2030-01", "1", Decimal("0.00"), 0, True),
+            (1, "2030-03", "007", Decimal("0.00"), 0, False),
+            (1, "2030-03", "1", Decimal("-0.50"), 0, True),
+        ],
+    )
+    assert cells().isEmpty()
