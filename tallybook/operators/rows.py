Read each batch twice and skip old legs in stream_leg_pairs

Symptom: stream_leg_pairs read 20.8 M rows for 2.0 M lines, and every batch read more than the one before.
Evidence: The event log shows five scans of each batch's legs and two of all earlier ones, as Parquet cannot skip by Spark's timestamps. The legs were also shuffled to meet an empty list of crowded slots.
Fix: Legs are stored with their minute, which scans can skip by, and a batch's time range is taken while it is written. One scan gives each leg its slots, two instead of three, and crowded slots are counted before the legs move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1294 -> 1052 s, shuffle 8.14 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.64 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 6117 -> 4348 s, shuffle 49.58 -> 19.40 GB, spill 2.06 -> 0.00 GB, read 20.70 -> 15.58 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 1275 -> 805 MB; with hot keys, at 1 GB of input CPU 1441 -> 1458 s, shuffle 7.94 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.75 GB, longest task 14 -> 25 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.workspace import materialize
+
 TILE = ["left_block", "right_block"]
 MAX_PUSHED_VALUES = 1000
 SCREEN_WORDS = 1 << 19
@@ -96,11 +98,14 @@ def split_by_keys(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> tu
     return checked.where("_is_chosen").select(*rows.columns), others.select(*rows.columns)
 
 
-def tiled(rows: DataFrame, keys: Sequence[str], is_left: Column, row_id: str, block_rows: int) -> DataFrame:
+def tiled(
+    rows: DataFrame, keys: Sequence[str], is_left: Column, row_id: str, block_rows: int, count_first: bool = False
+) -> DataFrame:
     """Deal out two kinds of rows so that each left row meets each right row of its key in exactly one ``TILE``.
 
     A crowded key is cut into tiles of about ``block_rows`` rows a side. The number of tasks is fixed, because
     adaptive execution goes by a task's input and cannot see that its work is the product of the two sides.
+    ``count_first`` stores the crowded keys at once. While they are few, the rows are then shuffled once, not twice.
     """
     counts = {"_lefts": F.count_if(is_left), "_rights": F.count_if(~is_left)}
     crowded = (
@@ -115,7 +120,7 @@ def tiled(rows: DataFrame, keys: Sequence[str], is_left: Column, row_id: str, bl
         return F.when(is_own_side, F.array(own)).otherwise(F.sequence(F.lit(0), count - 1))
 
     return (
-        join_lookup(rows, crowded, keys)
+        join_lookup(rows, materialize(crowded) if count_first else crowded, keys)
         .withColumn(TILE[0], F.explode(blocks(is_left, "_lefts")))
         .withColumn(TILE[1], F.explode(blocks(~is_left, "_rights")))
         .drop(*counts)

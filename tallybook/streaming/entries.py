@@ -1,6 +1,6 @@
 """Following entries while their legs are being typed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallybook.functions.fields import PLAIN, Notation
@@ -84,7 +84,7 @@ class LegPairs(StreamJob):
         self.legs = StoredTable(
             folder / "legs",
             "ledger_id bigint, entry_no bigint, line_id bigint, entered_at timestamp, subject_code string, "
-            f"amount {notation.sum_type}",
+            f"amount {notation.sum_type}, minute bigint",
         )
         self.pairs = StoredTable(
             folder / "pairs",
@@ -99,14 +99,23 @@ class LegPairs(StreamJob):
         return self.pairs.read()
 
     def _store(self, legs: DataFrame, batch_no: int) -> None:
-        self.legs.append(legs, batch_no)
-        new = self.legs.written_in(batch_no)
-        # The time range reaches the scan, which so skips the files of batches that are too old.
+        start, end = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in self._store_legs(legs, batch_no))
+        # A scan cannot skip by Spark's timestamps, but it can by ``minute``. Legs stored without one are read anyway.
+        minutes = (time_slot(bound, MICROS_PER_MINUTE) for bound in (start, end))
+        may_be_in_reach = F.col("minute").between(*minutes) | F.col("minute").isNull()
+        old = self.legs.read(before=batch_no).where(may_be_in_reach & F.col("entered_at").between(start, end))
+        self.pairs.append(new_pairs(old, self.legs.written_in(batch_no), self.reach), batch_no)
+
+    def _store_legs(self, legs: DataFrame, batch_no: int) -> tuple[int | None, int | None]:
+        """Append a batch's legs unless that is done, and return the first and last microsecond in their reach."""
         typed = F.unix_micros("entered_at")
-        bounds = new.agg(F.min(typed) - self.reach, F.max(typed) + self.reach).first()
-        in_reach = F.col("entered_at").between(*(F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds))
-        old = self.legs.read(before=batch_no).where(in_reach)
-        self.pairs.append(new_pairs(old, new, self.reach), batch_no)
+        bounds = (F.min(typed) - self.reach).alias("start"), (F.max(typed) + self.reach).alias("end")
+        if batch_no < self.legs.next_version():
+            return self.legs.written_in(batch_no).agg(*bounds).first()
+        written = Observation()
+        legs = legs.withColumn("minute", time_slot("entered_at", MICROS_PER_MINUTE))
+        self.legs.append(legs.observe(written, *bounds), batch_no)
+        return written.get["start"], written.get["end"]
 
 
 def new_pairs(old: DataFrame, new: DataFrame, reach: int) -> DataFrame:
@@ -114,25 +123,33 @@ def new_pairs(old: DataFrame, new: DataFrame, reach: int) -> DataFrame:
 
     Legs meet only within neighbouring time slots, so the work follows the number of pairs even for
     an entry number that is reused all year. A crowded slot is tiled, so many tasks share its pairs.
+
+    A slot lasts twice the reach. A partner waits in its own slot (``step`` 0), and a new leg seeks it in the two
+    slots that hold the ends of its reach (``step`` -1 and 1).
     """
-    slot = time_slot("entered_at", reach)
-    leg = F.struct("line_id", "subject_code", "amount", F.unix_micros("entered_at").alias("typed"))
-    seeking = new.select(
-        *ENTRY_KEY,
-        F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"),
-        (F.col("amount") > 0).alias("partner_is_credit"),
-        leg.alias("leg"),
-    )
     # A pair of two new legs is found from its credit only.
-    partners = stack(old, new.where("amount > 0")).select(
-        *ENTRY_KEY, slot.alias("slot"), (F.col("amount") < 0).alias("partner_is_credit"), leg.alias("partner")
+    steps = F.explode(F.expr("if(amount > 0, array(-1, 0, 1), array(-1, 1))"))
+    typed, step, seeks = F.unix_micros("entered_at"), F.col("step").cast("bigint"), F.col("seeks")
+    legs = (
+        stack(old.withColumn("step", F.lit(0)), new.withColumn("step", steps))
+        .where("entered_at IS NOT NULL")
+        .select(
+            *ENTRY_KEY,
+            time_slot(F.timestamp_micros(typed + step * reach), 2 * reach).alias("slot"),
+            F.expr("if(step = 0, amount < 0, amount > 0) AS partner_is_credit"),
+            (step != 0).alias("seeks"),
+            "line_id",
+            "subject_code",
+            "amount",
+            typed.alias("typed"),
+        )
     )
     meeting = [*ENTRY_KEY, "slot", "partner_is_credit"]
-    legs = stack(seeking, partners).withColumn("line_id", F.coalesce("leg.line_id", "partner.line_id"))
+    leg = F.struct("line_id", "subject_code", "amount", "typed")
     return (
-        tiled(legs, meeting, F.col("leg").isNotNull(), "line_id", BLOCK_LEGS)
+        tiled(legs, meeting, seeks, "line_id", BLOCK_LEGS, count_first=True)
         .groupBy(*meeting, *TILE)
-        .agg(F.collect_list("leg").alias("legs"), F.collect_list("partner").alias("partners"))
+        .agg(F.collect_list(F.when(seeks, leg)).alias("legs"), F.collect_list(F.when(~seeks, leg)).alias("partners"))
         .withColumn("partner", F.explode("partners"))
         .withColumn("leg", F.explode("legs"))
         .where(f"abs(leg.typed - partner.typed) <= {reach}")

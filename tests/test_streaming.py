@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallybook.operators.charts import newest_charts
 from tallybook.operators.journal import numbered_lines
 from tallybook.sources.folders import Folder
+from tallybook.sources.stored import StoredTable
 from tallybook.sources.tables import CHART_FILES, JOURNAL_FILES, JOURNAL_LINES, POSTINGS
 from tallybook.streaming.entries import LegPairs, OpenEntries, new_pairs
 from tallybook.streaming.intake import FileIngestion, JournalProcessing
@@ -123,6 +124,50 @@ def test_many_tasks_share_the_pairs_of_one_crowded_entry(spark, configure):
     assert max(counts) < sum(counts) / 5
 
 
+def test_pairing_reads_new_legs_twice_and_skips_those_out_of_reach(spark, folder, tmp_path_factory):
+    count, job = 1000, LegPairs(folder)
+
+    def legs(first, minute):
+        return (line(at, "100", at % 2 or -1, minute=minute, ledger=at // 2) for at in range(first, first + count))
+
+    deliver(job, *legs(0, minute=0))
+    tasks = task_metrics(spark, tmp_path_factory.mktemp("log"), lambda: deliver(job, *legs(count, minute=62)))
+    assert job.result().count() == count
+    # The third read is that of the arriving lines.
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 3.5 * count
+
+
+def test_legs_pair_up_to_the_hour_with_repeats_nulls_and_empty_batches(folder):
+    minutes = [-61, -60, 0, 59.5, 60, 60.5, 119.5, 120, 120.5, 180, 240.5]
+    legs = [(1, minute, amount) for minute in minutes for amount in (-5, 5)] + [(None, 0, -5), (None, 1, 5)]
+    legs = [(at, *leg) for at, leg in enumerate(legs)]
+    # Made-up lines that a sound feed would not hold: repeated ids, and no ledger or time.
+    legs += legs[4:6]
+    timeless = [(at, 1, None, *line(at, "100", amount)[3:]) for at, amount in [(90, -5), (91, 5)]]
+    typed = [line(at, "100", amount, minute=minute, ledger=ledger) for at, ledger, minute, amount in legs]
+
+    job = LegPairs(folder)
+    for batch in (typed[::3] + timeless, [line(99, "100", "bad")], typed[1::3] + typed[2::3]):
+        deliver(job, *batch)
+    assert_same_rows(
+        job.result().select("credit_line_id", "debit_line_id"),
+        [
+            (credit, debit)
+            for credit, ledger, minute, amount in legs
+            for debit, their_ledger, their_minute, their_amount in legs
+            if amount < 0 < their_amount and ledger == their_ledger and abs(minute - their_minute) <= 60
+        ],
+    )
+
+
+def test_legs_that_were_stored_without_their_minute_still_find_partners(spark, folder):
+    job = LegPairs(folder)
+    credit = numbered_lines(lines(spark, line(1, "100", -5))).selectExpr("*", "posting_no div 10 AS entry_no")
+    StoredTable(job.legs.folder, job.legs.schema.replace(", minute bigint", "")).append(credit, version=0)
+    deliver(job, line(1, "100", -5))
+    assert_same_rows(deliver(job, line(2, "500", 5, minute=30)).select("credit_line_id", "debit_line_id"), [(1, 2)])
+
+
 @pytest.mark.parametrize(
     "name", ["stream_balance_sheet", "stream_open_entries", "stream_typing_sessions", "stream_overdraft_alerts"]
 )
