Keep replaced postings out of broadcasts in reclose_books

Symptom: The largest broadcast of reclose_books on the small input had grown from 1 to 3 MB.
Evidence: The rows found under the lines' numbers are now a stored table. Spark judges it and its join partner by their small size on disk and may broadcast them.
Fix: Both joins on those rows are sort-merge joins, and only real updates look for the row they replace.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1749 -> 1355 s, shuffle 3.42 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 7.80 -> 5.49 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 7409 -> 5915 s, shuffle 20.80 -> 18.07 GB, spill 0.67 -> 1.21 GB, read 48.46 -> 34.39 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 1309 -> 1244 MB; with hot keys, at 1 GB of input CPU 1479 -> 1569 s, shuffle 3.19 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 5.22 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -77,7 +77,8 @@ class StoredBooks:
         """``correct`` and then ``merge``, in a single step. Lines that change nothing write nothing."""
         numbered = self._numbered(lines)
         booked = materialize(whole_rows_under(numbered.select(*POSTING_KEY).distinct(), self.read()))
-        changed = materialize(amendments(numbered, booked))
+        # Stored postings take few bytes each, so by their size on disk Spark would broadcast very many of them.
+        changed = materialize(amendments(numbered, booked.hint("merge")))
         if not changed.isEmpty():
             self.table.upsert(changed, self.table.next_version())
         return Amendment(changed, booked)
@@ -120,9 +121,10 @@ class ClosedBooks:
         may_differ = may_be_among(ledgers, "ledger_id")
         before = self.books.table.read(before=pending.start).where(may_differ)
         amended, booked = amendment or self._recovered(pending, before)
-        may_replace = (F.col("action") == "updated") | could_be_carryover().eqNullSafe(True)
+        is_update = F.col("action") == "updated"
+        may_replace = is_update | could_be_carryover().eqNullSafe(True)
         replacing = materialize(amended.where(may_replace))
-        replaced = materialize(booked_under(replacing, booked))
+        replaced = materialize(booked_under(replacing.where(is_update).hint("merge"), booked))
 
         pivot = carried_pivot(stack(before, amended), not self.rules.keep_fractions, withdrawn=replaced)
         pivot = materialize(pivot.join(ledgers, "ledger_id", "semi"))

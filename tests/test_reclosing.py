@@ -138,6 +138,17 @@ def test_untouched_postings_are_read_four_times_at_most(spark, folder, tmp_path_
     assert_freshly_closed(stored)
 
 
+def test_the_rows_that_corrections_replace_are_not_broadcast(spark, folder, tmp_path_factory):
+    chance, count, length = random.Random(0), 200, 1000
+    entries = (entry(at, "2030-01-10", ("100", 1), remarks=chance.randbytes(length // 2).hex()) for at in range(count))
+    stored = StoredBooks(folder, books(spark, *entries))
+    typed = lines(spark, *(line(at, "100", 7, number=str(10 * at)) for at in range(count)))
+    tasks = task_metrics(spark, tmp_path_factory.mktemp("log"), lambda: stored.amend(typed))
+    # The old text goes through a shuffle twice: to be fetched, and to meet its correction.
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) > 1.5 * count * length
+    assert stored.read().where("amount = 7").count() == count
+
+
 def test_a_code_and_a_month_that_lose_their_last_posting_are_no_longer_carried(spark, folder):
     opening = books(spark, entry(1, "2030-01-10", ("101", 4), ("101", -4)), entry(2, "2030-02-10", ("100", -5)))
     stored = ClosedBooks(folder, opening)
